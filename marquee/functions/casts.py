@@ -71,7 +71,7 @@ def to_flag(text: Column, true_value: str = "True") -> Column:
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Epoch seconds to TIMESTAMP_NTZ in UTC, whatever the session time zone."""
-    return F.timestampadd("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def epoch_day(seconds: Column) -> Column:

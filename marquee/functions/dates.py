@@ -14,7 +14,7 @@ reads as form 4.  Non-existent dates give null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Full English month names, January to December.
@@ -73,3 +73,11 @@ def token_to_date(token: Column) -> Column:
 def parse_release_date(text: Column) -> Column:
     """First recognisable release date in free text, or null."""
     return token_to_date(date_token(text))
+
+
+def add_release_date(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the first recognisable date in the text column ``text``.
+
+    The token gets its own projection, as the conversion reads it many times.
+    """
+    return df.withColumn(out, date_token(F.col(text))).withColumn(out, token_to_date(F.col(out)))

@@ -10,7 +10,7 @@ So unreadable text gives 0 while a missing text stays null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUNNING_TIME = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
@@ -40,3 +40,8 @@ def matches_strict_minutes(text: Column) -> Column:
 
 def matches_relaxed_minutes(text: Column) -> Column:
     return text.rlike(_FLAGS + "(?i)" + RELAXED_MINUTES)
+
+
+def add_running_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``, the minutes of the text column ``text``."""
+    return df.withColumn(out, parse_running_time(F.col(text)))

@@ -10,7 +10,7 @@ only at ``\\n``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Form one: "$123.4 million" or "billion", with the misspellings millon/billon.
@@ -73,3 +73,16 @@ def parse_money(text: Column, citations: bool = False) -> Column:
     if citations:
         cleaned = strip_citations(cleaned)
     return token_to_dollars(money_token(cleaned))
+
+
+def add_dollars(df: DataFrame, text: str, out: str, citations: bool = False) -> DataFrame:
+    """Add ``out``, the dollar amount of the text column ``text``.
+
+    The token is computed in its own projection: it is read four times by
+    the conversion, and the optimizer keeps a non-trivial expression that is
+    read several times in a projection of its own instead of inlining it.
+    """
+    cleaned = collapse_range(F.col(text))
+    if citations:
+        cleaned = strip_citations(cleaned)
+    return df.withColumn(out, money_token(cleaned)).withColumn(out, token_to_dollars(F.col(out)))

@@ -16,7 +16,7 @@ from marquee.functions.variants import string_value, value_json, value_kind, val
 from marquee.operators import profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
 from marquee.operators.tables import dedup_first
-from marquee.session import table_path
+from marquee.session import checkpoint_root, table_path
 from marquee.sources.records import FIELDS, JSON, ORD, explode_fields, parse_records, read_record_table, records_to_table
 
 # A record describes a film when it names a director (either key), links to
@@ -116,13 +116,22 @@ def merged_field_text(target: str) -> Column:
 
 def parsed_fields(recs: DataFrame) -> DataFrame:
     """record_ord with the four parsed facts of each record (null when the field is absent)."""
-    return recs.select(
+    texts = recs.select(
         ORD,
-        money.parse_money(field_text("Box office")).alias("box_office"),
-        money.parse_money(field_text("Budget"), citations=True).alias("budget"),
-        dates.parse_release_date(merged_field_text("Release date")).alias("release_date"),
-        durations.parse_running_time(merged_field_text("Running time")).alias("running_time"),
+        field_text("Box office").alias("box_office"),
+        field_text("Budget").alias("budget"),
+        merged_field_text("Release date").alias("release_date"),
+        merged_field_text("Running time").alias("running_time"),
     )
+    return parse_facts(texts)
+
+
+def parse_facts(texts: DataFrame) -> DataFrame:
+    """Replace the texts in box_office, budget, release_date and running_time by their parsed values."""
+    out = money.add_dollars(texts, "box_office", "box_office")
+    out = money.add_dollars(out, "budget", "budget", citations=True)
+    out = dates.add_release_date(out, "release_date", "release_date")
+    return durations.add_running_time(out, "running_time", "running_time")
 
 
 def as_text_list(v: Column) -> Column:
@@ -179,7 +188,12 @@ def sparse_report(deduped: DataFrame) -> DataFrame:
 
 def deduplicated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Film records, normalised, first per imdb_id: imdb_id, record_ord, record_json, fields."""
-    return first_per_imdb(normalize(film_filter(records(spark, tables_dir))))
+    return deduplicate(read_record_table(spark, table_path(tables_dir, "wiki_infobox")))
+
+
+def deduplicate(raw: DataFrame) -> DataFrame:
+    """Raw records (record_ord, record_json) to normalised film records, first per imdb_id."""
+    return first_per_imdb(normalize(film_filter(parse_records(raw))))
 
 
 def wide_films(deduped: DataFrame, keep_needed: bool = True) -> DataFrame:
@@ -192,8 +206,17 @@ def wide_films(deduped: DataFrame, keep_needed: bool = True) -> DataFrame:
 
 
 def clean_infobox_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed row per imdb_id: texts, lists of texts, and the parsed money, date and duration."""
-    deduped = deduplicated_films(spark, tables_dir)
+    return clean_records(read_record_table(spark, table_path(tables_dir, "wiki_infobox")))
+
+
+def clean_records(raw: DataFrame) -> DataFrame:
+    """One typed row per imdb_id: texts, lists of texts, and the parsed money, date and duration.
+
+    The deduplicated records are read twice (null counts, then the table),
+    so they are checkpointed to the shared checkpoint folder once.
+    """
+    checkpoint_root(raw.sparkSession)
+    deduped = deduplicate(raw).checkpoint()
     wide = wide_films(deduped)
     raw = {"Box office", "Budget", "Release date", "Running time"}
     out = [F.col(ORD), F.col("imdb_id")]
@@ -208,12 +231,12 @@ def clean_infobox_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         else:
             out.append(as_text_list(v).alias(name))
     out += [
-        money.parse_money(value_text(F.col("`Box office`"))).alias("box_office"),
-        money.parse_money(value_text(F.col("`Budget`")), citations=True).alias("budget"),
-        dates.parse_release_date(value_text(F.col("`Release date`"))).alias("release_date"),
-        durations.parse_running_time(value_text(F.col("`Running time`"))).alias("running_time"),
+        value_text(F.col("`Box office`")).alias("box_office"),
+        value_text(F.col("`Budget`")).alias("budget"),
+        value_text(F.col("`Release date`")).alias("release_date"),
+        value_text(F.col("`Running time`")).alias("running_time"),
     ]
-    return wide.select(*out)
+    return parse_facts(wide.select(*out))
 
 
 # ---------------------------------------------------------------- registered reports
@@ -299,27 +322,27 @@ def non_string_infobox_values(spark: SparkSession, tables_dir: str) -> DataFrame
 def box_office_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir)
     text = field_text("Box office")
-    return recs.where(text.isNotNull()).select(ORD, money.parse_money(text).alias("box_office"))
+    texts = recs.select(ORD, text.alias("box_office")).where(F.col("box_office").isNotNull())
+    return money.add_dollars(texts, "box_office", "box_office")
 
 
 def budget_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir)
     text = field_text("Budget")
-    return recs.where(text.isNotNull()).select(ORD, money.parse_money(text, citations=True).alias("budget"))
+    texts = recs.select(ORD, text.alias("budget")).where(F.col("budget").isNotNull())
+    return money.add_dollars(texts, "budget", "budget", citations=True)
 
 
 def release_dates_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir).select(ORD, merged_field_text("Release date").alias("text"))
-    return recs.where(F.col("text").isNotNull()).select(
-        ORD, dates.parse_release_date(F.col("text")).alias("release_date")
-    )
+    texts = recs.where(F.col("text").isNotNull())
+    return dates.add_release_date(texts, "text", "release_date").select(ORD, "release_date")
 
 
 def running_times_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = records(spark, tables_dir).select(ORD, merged_field_text("Running time").alias("text"))
-    return recs.where(F.col("text").isNotNull()).select(
-        ORD, durations.parse_running_time(F.col("text")).alias("running_time")
-    )
+    texts = recs.where(F.col("text").isNotNull())
+    return durations.add_running_time(texts, "text", "running_time").select(ORD, "running_time")
 
 
 def _money_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

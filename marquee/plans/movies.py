@@ -60,13 +60,17 @@ def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     Unused columns are pruned by the optimizer before the join.
     """
     firsts = infobox.first_per_imdb(infobox.film_filter(infobox.records(spark, tables_dir)))
-    facts = infobox.parsed_fields(firsts.where(F.col("imdb_id").isNotNull()))
-    left = firsts.where(F.col("imdb_id").isNotNull()).select(
+    texts = firsts.where(F.col("imdb_id").isNotNull()).select(
         "imdb_id",
         ORD,
         infobox.field_text("title").alias("title_wiki"),
         value_json(infobox.field_value("Language")).alias("language"),
-    ).join(facts, ORD)
+        infobox.field_text("Box office").alias("box_office"),
+        infobox.field_text("Budget").alias("budget"),
+        infobox.merged_field_text("Release date").alias("release_date"),
+        infobox.merged_field_text("Running time").alias("running_time"),
+    )
+    left = infobox.parse_facts(texts)
     cat = clean_catalog(spark, tables_dir).select(
         F.col("imdb_id").alias("_cat_imdb"),
         F.col("id").alias("kaggle_id"),

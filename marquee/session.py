@@ -49,3 +49,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of one input table in a folder of parquet tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def table_glob(tables_dir: str, name: str) -> str:
+    """A glob naming one table's file; a file stream source needs a folder or a glob."""
+    return f"{tables_dir.rstrip('/')}/{name}[.]parquet"

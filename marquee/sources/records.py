@@ -70,10 +70,14 @@ def parse_records(records: DataFrame, json_col: str = JSON, out: str = FIELDS) -
     """
     allow_duplicate_json_keys(records.sparkSession)
     as_map = F.try_variant_get(F.parse_json(F.col(json_col)), "$", "map<string,variant>")
-    checked = F.when(as_map.isNotNull(), as_map).otherwise(
-        F.raise_error(F.concat(F.lit("record is not a JSON object: "), F.substring(F.col(json_col), 1, 200)))
+    checked = F.coalesce(
+        as_map,
+        F.raise_error(F.concat(F.lit("record is not a JSON object: "), F.substring(F.col(json_col), 1, 200))),
     )
-    return records.withColumn(out, checked)
+    # The parsed map comes out of a one-row generator: filters on values read
+    # from it cannot be pushed below the parse, so each record is parsed once.
+    others = [F.col(c) for c in records.columns if c != out]
+    return records.select(*others, F.inline(F.array(F.struct(checked.alias(out)))))
 
 
 def explode_fields(records: DataFrame, fields: str = FIELDS, keep: tuple[str, ...] = (ORD,)) -> DataFrame:
