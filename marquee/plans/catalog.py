@@ -103,3 +103,86 @@ def catalog_blank_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_catalog_distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct texts per raw catalog column; small counts exact."""
     return approx.approx_distinct_per_column(raw_catalog(spark, tables_dir), list(CATALOG_COLUMNS))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the tables;
+# the tests compare the Spark jobs with them.
+
+CLEAN_CATALOG_SQL = """
+SELECT belongs_to_collection, CAST(budget AS BIGINT) AS budget, genres, homepage, CAST(id AS BIGINT) AS id,
+       imdb_id, original_language, original_title, overview, CAST(popularity AS DOUBLE) AS popularity,
+       poster_path, production_companies, production_countries, CAST(release_date AS DATE) AS release_date,
+       CAST(revenue AS DOUBLE) AS revenue, CAST(runtime AS DOUBLE) AS runtime, spoken_languages, status,
+       tagline, title, coalesce(video = 'True', false) AS video,
+       CAST(vote_average AS DOUBLE) AS vote_average, CAST(vote_count AS DOUBLE) AS vote_count
+FROM film_catalog WHERE adult = 'False'
+"""
+
+CATALOG_OUT_OF_DOMAIN_ROWS_SQL = """
+SELECT adult, id, imdb_id, title, budget, release_date FROM film_catalog
+WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+CATALOG_VALUE_COUNTS_SQL = """
+SELECT 'adult' AS column_name, adult AS value, count(*)::BIGINT AS rows FROM film_catalog GROUP BY adult
+UNION ALL
+SELECT 'video', video, count(*)::BIGINT FROM film_catalog GROUP BY video
+"""
+
+_CLEAN_TYPES = {
+    "budget": "BIGINT", "id": "BIGINT", "popularity": "DOUBLE", "release_date": "DATE", "revenue": "DOUBLE",
+    "runtime": "DOUBLE", "video": "BOOLEAN", "vote_average": "DOUBLE", "vote_count": "DOUBLE",
+}
+_CLEAN_COLUMNS = [c for c in CATALOG_COLUMNS if c != "adult"]
+
+CATALOG_COLUMN_PROFILE_SQL = "WITH c AS (" + CLEAN_CATALOG_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{_CLEAN_TYPES.get(c, 'STRING')}' AS data_type, "
+    f"(count(*) - count({c}))::BIGINT AS nulls, count({c})::BIGINT AS non_nulls FROM c"
+    for c in _CLEAN_COLUMNS
+)
+
+CATALOG_CONSTANT_COLUMNS_SQL = "WITH c AS (" + CLEAN_CATALOG_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CASE WHEN count({c}) = 0 THEN NULL ELSE CAST(min({c}) AS VARCHAR) END AS value "
+    f"FROM c HAVING count(*) > 0 AND (count({c}) = 0 OR (count({c}) = count(*) AND min({c}) = max({c})))"
+    for c in _CLEAN_COLUMNS
+)
+
+CATALOG_NUMERIC_SUMMARY_SQL = "WITH c AS (" + CLEAN_CATALOG_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c})::BIGINT AS n, avg({c}::DOUBLE) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS std, min({c})::DOUBLE AS min, "
+    f"quantile_cont({c}::DOUBLE, 0.25) AS q25, quantile_cont({c}::DOUBLE, 0.5) AS q50, "
+    f"quantile_cont({c}::DOUBLE, 0.75) AS q75, max({c})::DOUBLE AS max FROM c"
+    for c in NUMERIC_SUMMARY
+)
+
+CATALOG_RUNTIME_HISTOGRAM_SQL = """
+WITH c AS (""" + CLEAN_CATALOG_SQL + """),
+v AS (SELECT runtime AS x FROM c WHERE runtime IS NOT NULL),
+r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v HAVING count(*) > 0),
+b AS (SELECT CAST(range + 1 AS INTEGER) AS bin FROM range(10)),
+e AS (SELECT bin, lo + (bin - 1) * ((hi - lo) / 10) AS lower, lo + bin * ((hi - lo) / 10) AS upper FROM b, r),
+binned AS (SELECT x, CASE WHEN x >= (SELECT max(upper) FROM e) THEN 10
+                          ELSE (SELECT max(bin) FROM e WHERE e.lower <= v.x) END AS bin FROM v)
+SELECT e.bin, e.lower, e.upper, (SELECT count(*) FROM binned WHERE binned.bin = e.bin)::BIGINT AS rows FROM e
+"""
+
+CATALOG_CAST_FAILURES_SQL = """
+WITH k AS (SELECT * FROM film_catalog WHERE adult = 'False')
+SELECT 'budget' AS column_name, id, budget AS value FROM k
+ WHERE budget IS NULL OR NOT regexp_full_match(budget, '[+-]?[0-9]+') OR TRY_CAST(budget AS BIGINT) IS NULL
+UNION ALL SELECT 'id', id, id FROM k
+ WHERE id IS NULL OR NOT regexp_full_match(id, '[+-]?[0-9]+') OR TRY_CAST(id AS BIGINT) IS NULL
+""" + "".join(
+    f"UNION ALL SELECT '{c}', id, {c} FROM k WHERE {c} IS NOT NULL AND NOT "
+    f"regexp_full_match({c}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')\n"
+    for c in DECIMAL_COLUMNS
+) + """UNION ALL SELECT 'release_date', id, release_date FROM k WHERE release_date IS NOT NULL AND
+ (NOT regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_STRPTIME(release_date, '%Y-%m-%d') IS NULL)
+"""
+
+CATALOG_BLANK_TITLES_SQL = """
+WITH c AS (""" + CLEAN_CATALOG_SQL + """)
+SELECT id, imdb_id, title FROM c WHERE title IS NULL OR title = ''
+"""

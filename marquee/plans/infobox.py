@@ -466,3 +466,247 @@ def clean_infobox(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records to one typed row per film-database id."""
     return clean_infobox_frame(spark, tables_dir)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the tables;
+# the tests compare the Spark jobs with them.  DuckDB's regular expressions
+# have no look-ahead and an ASCII-only \s, so white space is spelled out and
+# the look-ahead of the range rule becomes a captured next character.
+
+_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_MONTHS_SQL = "(January|February|March|April|May|June|July|August|September|October|November|December)"
+
+
+def _sql_text(v: str) -> str:
+    """value_text of a JSON value in DuckDB."""
+    return (
+        f"CASE json_type({v}) WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN {v}->>'$' "
+        f"WHEN 'ARRAY' THEN array_to_string(json_extract_string({v}, '$[*]'), ' ') ELSE CAST({v} AS VARCHAR) END"
+    )
+
+
+def _sql_quote(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _sql_merged_text(target: str) -> str:
+    sources = dict(ALIAS_RULES)[target]
+    whens = " ".join(
+        f"WHEN list_contains(json_keys(record_json), {_sql_quote(k)}) THEN {_sql_text('(record_json->' + _sql_quote(k) + ')')}"
+        for k in sources
+    )
+    return f"CASE {whens} END"
+
+
+_SQL_FILMS = (
+    "(list_contains(json_keys(record_json), 'Director') OR list_contains(json_keys(record_json), 'Directed by')) "
+    "AND list_contains(json_keys(record_json), 'imdb_link') AND NOT list_contains(json_keys(record_json), 'No. of episodes')"
+)
+_SQL_IMDB = (
+    "CASE WHEN json_type(record_json->'imdb_link') = 'VARCHAR' "
+    "THEN nullif(regexp_extract(record_json->>'imdb_link', 'tt[0-9]{7}'), '') END"
+)
+_MONEY_ONE = r"\$" + _WS + r"*\d+\.?\d*" + _WS + r"*[mb]illi?on"
+_MONEY_TWO = r"\$" + _WS + r"*\d{1,3}(?:[,.]\d{3})+"
+
+
+def _sql_dollars(text: str, citations: bool) -> str:
+    ranged = f"regexp_replace({text}, '^((?s:.*?))\\$[^\\n]*[-—–]([^a-z]|$)', '\\1$\\2')"
+    if citations:
+        ranged = f"regexp_replace({ranged}, '\\[\\d+\\]{_WS}*', '', 'g')"
+    tok = f"regexp_extract({ranged}, '(?i)({_MONEY_ONE}|{_MONEY_TWO})', 1)"
+    return (
+        f"(SELECT CASE WHEN tok = '' THEN NULL "
+        f"WHEN regexp_full_match(tok, '(?i){_MONEY_ONE}') THEN "
+        f"TRY_CAST(regexp_replace(tok, '\\$|{_WS}|[a-zA-Z]', '', 'g') AS DOUBLE) * "
+        f"CASE WHEN regexp_matches(lower(tok), 'milli?on$') THEN 1e6 ELSE 1e9 END "
+        f"ELSE TRY_CAST(regexp_replace(tok, '[$,]|{_WS}', '', 'g') AS DOUBLE) END FROM (SELECT {tok} AS tok))"
+    )
+
+
+_DATE_ONE = _MONTHS_SQL + _WS + r"([123]\d)," + _WS + r"(\d{4})"
+_DATE_TWO = r"(\d{4})[^\n]([01]\d)[^\n]([123]\d)"
+_DATE_THREE = _MONTHS_SQL + _WS + r"(\d{4})"
+_DATE_FOUR = r"(\d{4})"
+_MONTH_LIST = "['January','February','March','April','May','June','July','August','September','October','November','December']"
+
+
+def _sql_date(text: str) -> str:
+    months = _MONTHS_SQL[1:-1]
+    forms = [
+        f"(?:{months}){_WS}[123]\\d,{_WS}\\d{{4}}",
+        "\\d{4}[^\\n][01]\\d[^\\n][123]\\d",
+        f"(?:{months}){_WS}\\d{{4}}",
+        "\\d{4}",
+    ]
+    tok = f"regexp_extract({text}, '{'|'.join(forms)}', 0)"
+
+    def ymd(y, m, d):
+        return f"TRY_CAST(printf('%04d-%02d-%02d', TRY_CAST({y} AS INTEGER), TRY_CAST({m} AS INTEGER), TRY_CAST({d} AS INTEGER)) AS DATE)"
+
+    return (
+        "(SELECT CASE "
+        f"WHEN regexp_full_match(tok, '{_DATE_ONE}') THEN "
+        + ymd(f"regexp_extract(tok, '{_DATE_ONE}', 3)", f"list_position({_MONTH_LIST}, regexp_extract(tok, '{_DATE_ONE}', 1))", f"regexp_extract(tok, '{_DATE_ONE}', 2)")
+        + f" WHEN regexp_full_match(tok, '{_DATE_TWO}') THEN "
+        + ymd(f"regexp_extract(tok, '{_DATE_TWO}', 1)", f"regexp_extract(tok, '{_DATE_TWO}', 2)", f"regexp_extract(tok, '{_DATE_TWO}', 3)")
+        + f" WHEN regexp_full_match(tok, '{_DATE_THREE}') THEN "
+        + ymd(f"regexp_extract(tok, '{_DATE_THREE}', 2)", f"list_position({_MONTH_LIST}, regexp_extract(tok, '{_DATE_THREE}', 1))", "1")
+        + f" WHEN regexp_full_match(tok, '{_DATE_FOUR}') THEN "
+        + ymd("tok", "1", "1")
+        + f" END FROM (SELECT {tok} AS tok))"
+    )
+
+
+_RUNNING = r"(\d+)" + _WS + r"*ho?u?r?s?" + _WS + r"*(\d*)|(\d+)" + _WS + r"*m"
+
+
+def _sql_minutes(text: str) -> str:
+    def part(g):
+        return f"coalesce(TRY_CAST(regexp_extract({text}, '{_RUNNING}', {g}) AS DOUBLE), 0)"
+
+    return f"CASE WHEN {text} IS NULL THEN NULL WHEN {part(3)} <> 0 THEN {part(3)} ELSE {part(1)} * 60 + {part(2)} END"
+
+
+FILM_RECORDS_SQL = f"SELECT record_ord FROM wiki_infobox WHERE {_SQL_FILMS}"
+
+IMDB_IDS_SQL = f"SELECT record_ord, {_SQL_IMDB} AS imdb_id FROM wiki_infobox"
+
+FIRST_RECORD_PER_IMDB_SQL = f"""
+SELECT imdb_id, min(record_ord) AS record_ord FROM (SELECT record_ord, {_SQL_IMDB} AS imdb_id FROM wiki_infobox WHERE {_SQL_FILMS})
+GROUP BY imdb_id
+"""
+
+DUPLICATE_IMDB_LINKS_SQL = f"""
+SELECT imdb_id, count(*)::BIGINT AS records, count(DISTINCT record_json)::BIGINT AS distinct_texts,
+       min(record_ord) AS first_ord
+FROM (SELECT record_ord, record_json, {_SQL_IMDB} AS imdb_id FROM wiki_infobox WHERE {_SQL_FILMS})
+WHERE imdb_id IS NOT NULL GROUP BY imdb_id HAVING count(*) >= 2
+"""
+
+INFOBOX_KEY_PRESENCE_SQL = """
+SELECT key, count(*)::BIGINT AS present,
+       count(*) FILTER (WHERE json_type(json_extract(record_json, key)) <> 'NULL')::BIGINT AS non_null
+FROM (SELECT record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM wiki_infobox)
+GROUP BY key
+"""
+
+INFOBOX_KEY_VALUES_SQL = f"""
+SELECT record_ord, key,
+       CASE json_type(v) WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS value_kind,
+       CASE WHEN json_type(v) = 'OBJECT' THEN NULL ELSE {_sql_text('v')} END AS value_text
+FROM (SELECT record_ord, key, json_extract(record_json, key) AS v
+      FROM (SELECT record_ord, record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM wiki_infobox))
+"""
+
+ALT_TITLES_FOLD_SQL = f"""
+SELECT record_ord, key, {_sql_text('v')} AS value_text
+FROM (SELECT record_ord, key, json_extract(record_json, key) AS v
+      FROM (SELECT record_ord, record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM wiki_infobox))
+WHERE key IN ({", ".join(_sql_quote(k) for k in ALT_TITLE_KEYS)})
+"""
+
+MERGED_ALIAS_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT record_ord, {_sql_quote(target)} AS target, source_key, "
+    f"{_sql_text('json_extract(record_json, source_key)')} AS value_text FROM ("
+    f"SELECT record_ord, record_json, CASE "
+    + " ".join(f"WHEN list_contains(json_keys(record_json), {_sql_quote(k)}) THEN {_sql_quote(k)}" for k in sources)
+    + " END AS source_key FROM wiki_infobox) WHERE source_key IS NOT NULL"
+    for target, sources in ALIAS_RULES
+)
+
+BOX_OFFICE_AMOUNTS_SQL = f"""
+SELECT record_ord, {_sql_dollars('text', False)} AS box_office
+FROM (SELECT record_ord, {_sql_text("(record_json->'Box office')")} AS text FROM wiki_infobox) WHERE text IS NOT NULL
+"""
+
+BUDGET_AMOUNTS_SQL = f"""
+SELECT record_ord, {_sql_dollars('text', True)} AS budget
+FROM (SELECT record_ord, {_sql_text("(record_json->'Budget')")} AS text FROM wiki_infobox) WHERE text IS NOT NULL
+"""
+
+RELEASE_DATES_WIKI_SQL = f"""
+SELECT record_ord, {_sql_date('text')} AS release_date
+FROM (SELECT record_ord, {_sql_merged_text('Release date')} AS text FROM wiki_infobox) WHERE text IS NOT NULL
+"""
+
+RUNNING_TIMES_WIKI_SQL = f"""
+SELECT record_ord, {_sql_minutes('text')} AS running_time
+FROM (SELECT record_ord, {_sql_merged_text('Running time')} AS text FROM wiki_infobox) WHERE text IS NOT NULL
+"""
+
+_MONEY_TEXTS = f"""(SELECT record_ord, 'box_office' AS field, {_sql_text("(record_json->'Box office')")} AS text FROM wiki_infobox
+ UNION ALL SELECT record_ord, 'budget', {_sql_text("(record_json->'Budget')")} FROM wiki_infobox)"""
+
+MONEY_PATTERN_COVERAGE_SQL = f"""
+SELECT field, count(*)::BIGINT AS texts, count(*) FILTER (WHERE f1)::BIGINT AS form_one,
+       count(*) FILTER (WHERE f2)::BIGINT AS form_two, count(*) FILTER (WHERE f1 AND f2)::BIGINT AS both,
+       count(*) FILTER (WHERE NOT f1 AND NOT f2)::BIGINT AS neither
+FROM (SELECT field, regexp_matches(text, '(?i){_MONEY_ONE}') AS f1, regexp_matches(text, '(?i){_MONEY_TWO}') AS f2
+      FROM {_MONEY_TEXTS} WHERE text IS NOT NULL)
+GROUP BY field
+"""
+
+MONEY_UNMATCHED_VALUES_SQL = f"""
+SELECT field, record_ord, text FROM {_MONEY_TEXTS}
+WHERE text IS NOT NULL AND NOT regexp_matches(text, '(?i){_MONEY_ONE}') AND NOT regexp_matches(text, '(?i){_MONEY_TWO}')
+"""
+
+_RUNNING_TEXTS = f"(SELECT record_ord, {_sql_merged_text('Running time')} AS text FROM wiki_infobox)"
+
+RUNNING_TIME_PATTERN_COVERAGE_SQL = f"""
+SELECT count(*)::BIGINT AS texts,
+       count(*) FILTER (WHERE regexp_full_match(text, '(?i)\\d*{_WS}*minutes'))::BIGINT AS strict,
+       count(*) FILTER (WHERE regexp_matches(text, '(?i)^\\d*{_WS}*m'))::BIGINT AS relaxed,
+       count(*) FILTER (WHERE NOT regexp_matches(text, '(?i)^\\d*{_WS}*m')
+                          AND NOT regexp_full_match(text, '(?i)\\d*{_WS}*minutes'))::BIGINT AS neither
+FROM {_RUNNING_TEXTS} WHERE text IS NOT NULL
+"""
+
+RUNNING_TIME_UNMATCHED_VALUES_SQL = f"""
+SELECT record_ord, text FROM {_RUNNING_TEXTS}
+WHERE text IS NOT NULL AND NOT regexp_matches(text, '(?i)^\\d*{_WS}*m')
+"""
+
+_RELEASE_TEXTS = f"(SELECT record_ord, {_sql_merged_text('Release date')} AS text FROM wiki_infobox)"
+_DATE_MATCH = [
+    f"regexp_matches(text, '{_DATE_ONE}')",
+    f"regexp_matches(text, '{_DATE_TWO}')",
+    f"regexp_matches(text, '{_DATE_THREE}')",
+    f"regexp_matches(text, '{_DATE_FOUR}')",
+]
+
+RELEASE_DATE_PATTERN_COVERAGE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT {i + 1} AS form, count(*)::BIGINT AS texts, count(*) FILTER (WHERE {m})::BIGINT AS matched "
+        f"FROM {_RELEASE_TEXTS} WHERE text IS NOT NULL"
+        for i, m in enumerate(_DATE_MATCH)
+    ]
+    + [
+        f"SELECT 0, count(*)::BIGINT, count(*) FILTER (WHERE NOT ({' OR '.join(_DATE_MATCH)}))::BIGINT "
+        f"FROM {_RELEASE_TEXTS} WHERE text IS NOT NULL"
+    ]
+)
+
+RELEASE_DATE_UNMATCHED_VALUES_SQL = f"""
+SELECT record_ord, text FROM {_RELEASE_TEXTS} WHERE text IS NOT NULL AND NOT ({' OR '.join(_DATE_MATCH)})
+"""
+
+NON_STRING_INFOBOX_VALUES_SQL = f"""
+SELECT record_ord, key,
+       CASE json_type(v) WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean'
+            ELSE 'number' END AS value_kind, CAST(v AS VARCHAR) AS value_json
+FROM (SELECT record_ord, key, json_extract(record_json, key) AS v
+      FROM (SELECT record_ord, record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM wiki_infobox))
+WHERE key IN ({", ".join(_sql_quote(k) for k in CHECKED_FIELDS)}) AND json_type(v) NOT IN ('VARCHAR', 'NULL')
+"""
+
+RECORD_SLICES_SQL = """
+WITH o AS (SELECT record_ord, record_json, (row_number() OVER (ORDER BY record_ord) - 1)::BIGINT AS position,
+                  count(*) OVER () AS n FROM wiki_infobox)
+SELECT 'head' AS slice, position, record_ord, record_json FROM o WHERE position < 5
+UNION ALL SELECT 'tail', position, record_ord, record_json FROM o WHERE position >= n - 5
+UNION ALL SELECT 'middle', position, record_ord, record_json FROM o WHERE position BETWEEN 3600 AND 3604
+"""

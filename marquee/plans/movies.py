@@ -16,6 +16,7 @@ from marquee.operators.aggregates import distinct_values, pivot_counts
 from marquee.operators.joins import join_with_suffixes, left_join
 from marquee.operators.tables import drop_rows, fill_zero_from, mismatched_rows, select_columns, rename_columns
 from marquee.plans import infobox
+from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
 from marquee.plans.catalog import clean_catalog, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
 from marquee.sources.records import FIELDS, ORD
@@ -217,3 +218,70 @@ def movies_with_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def typed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed(raw_ratings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the tables;
+# the tests compare the Spark jobs with them.
+
+_MATCHED_SQL = f"""
+WITH firsts AS ({infobox.FIRST_RECORD_PER_IMDB_SQL}),
+recs AS (SELECT f.imdb_id, w.record_ord, w.record_json FROM firsts f JOIN wiki_infobox w USING (record_ord)
+         WHERE f.imdb_id IS NOT NULL),
+facts AS (SELECT imdb_id, record_ord, record_json,
+                 {infobox._sql_text("(record_json->'title')")} AS title_wiki,
+                 CASE WHEN json_type(record_json->'Language') IS NULL OR json_type(record_json->'Language') = 'NULL'
+                      THEN NULL ELSE CAST(record_json->'Language' AS VARCHAR) END AS language,
+                 {infobox._sql_text("(record_json->'Box office')")} AS bo_text,
+                 {infobox._sql_text("(record_json->'Budget')")} AS bu_text,
+                 {infobox._sql_merged_text('Release date')} AS rd_text,
+                 {infobox._sql_merged_text('Running time')} AS rt_text
+          FROM recs),
+parsed AS (SELECT *, {infobox._sql_dollars('bo_text', False)} AS box_office,
+                  {infobox._sql_dollars('bu_text', True)} AS budget_wiki,
+                  {infobox._sql_date('rd_text')} AS release_date_wiki,
+                  {infobox._sql_minutes('rt_text')} AS running_time
+           FROM facts),
+cat AS ({CLEAN_CATALOG_SQL_REF})
+SELECT p.imdb_id, p.record_ord, c.id AS kaggle_id, p.title_wiki, c.title AS title_kaggle, p.language,
+       p.box_office, p.budget_wiki, p.release_date_wiki, p.running_time,
+       c.runtime AS runtime_kaggle, CAST(c.budget AS DOUBLE) AS budget_kaggle, c.revenue AS revenue_kaggle,
+       c.release_date AS release_date_kaggle, c.original_language
+FROM parsed p JOIN cat c ON p.imdb_id = c.imdb_id
+"""
+
+MATCHED_FILMS_SQL = f"SELECT imdb_id, record_ord, kaggle_id, title_wiki, title_kaggle FROM ({_MATCHED_SQL})"
+
+TITLE_MISMATCHES_SQL = f"""
+SELECT record_ord, kaggle_id, title_wiki, title_kaggle FROM ({_MATCHED_SQL})
+WHERE title_wiki IS NULL OR title_kaggle IS NULL OR title_wiki <> title_kaggle
+"""
+
+DATE_CONFLICT_MATCHES_SQL = f"""
+SELECT record_ord, kaggle_id, title_wiki, title_kaggle, release_date_wiki, release_date_kaggle FROM ({_MATCHED_SQL})
+WHERE release_date_wiki > DATE '{CONFLICT_WIKI_AFTER}' AND release_date_kaggle < DATE '{CONFLICT_CATALOG_BEFORE}'
+"""
+
+FILLED_RUNTIME_BUDGET_REVENUE_SQL = f"""
+SELECT record_ord, kaggle_id,
+       CASE WHEN runtime_kaggle = 0 THEN running_time ELSE runtime_kaggle END AS runtime,
+       CASE WHEN budget_kaggle = 0 THEN budget_wiki ELSE budget_kaggle END AS budget,
+       CASE WHEN revenue_kaggle = 0 THEN box_office ELSE revenue_kaggle END AS revenue
+FROM ({_MATCHED_SQL})
+"""
+
+LANGUAGE_VALUE_COUNTS_SQL = f"SELECT language, count(*)::BIGINT AS rows FROM ({_MATCHED_SQL}) GROUP BY language"
+
+ORIGINAL_LANGUAGE_COUNTS_SQL = (
+    f"SELECT original_language, count(*)::BIGINT AS rows FROM ({_MATCHED_SQL}) GROUP BY original_language"
+)
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'raw_records' AS stage, count(*)::BIGINT AS rows FROM wiki_infobox
+UNION ALL SELECT 'film_records', count(*) FROM ({infobox.FILM_RECORDS_SQL})
+UNION ALL SELECT 'deduplicated_records', count(*) FROM ({infobox.FIRST_RECORD_PER_IMDB_SQL})
+UNION ALL SELECT 'catalog_rows', count(*) FROM film_catalog
+UNION ALL SELECT 'catalog_kept', count(*) FROM film_catalog WHERE adult = 'False'
+UNION ALL SELECT 'matched', count(*) FROM ({_MATCHED_SQL})
+UNION ALL SELECT 'ratings_rows', count(*) FROM film_ratings
+"""

@@ -108,3 +108,54 @@ def approx_rating_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_raters_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per film: estimated distinct raters (about 3% error), exact for small films."""
     return approx.approx_distinct_by_key(raw_ratings(spark, tables_dir), "movieId", "userId", rsd=0.03, out="raters")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results over views named like the tables;
+# the tests compare the Spark jobs with them.
+
+RATINGS_DESCRIBE_SQL = """
+SELECT count(rating)::BIGINT AS n, avg(rating) AS mean,
+       CASE WHEN count(rating) >= 2 THEN stddev_samp(rating) END AS std, min(rating) AS min,
+       quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50, quantile_cont(rating, 0.75) AS q75,
+       max(rating) AS max
+FROM film_ratings
+"""
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT rating, count(*)::BIGINT AS rows FROM film_ratings WHERE rating IS NOT NULL GROUP BY rating
+"""
+
+RATINGS_GROUP_COUNTS_SQL = """
+SELECT movieId, count(userId)::BIGINT AS users, count(rating)::BIGINT AS ratings,
+       count(timestamp)::BIGINT AS timestamps
+FROM film_ratings WHERE movieId IS NOT NULL GROUP BY movieId
+"""
+
+UNRATED_CATALOG_FILMS_SQL = """
+SELECT CAST(id AS BIGINT) AS id, min(title) AS title FROM film_catalog
+WHERE adult = 'False'
+  AND CAST(id AS BIGINT) NOT IN (SELECT movieId FROM film_ratings WHERE rating IS NOT NULL)
+GROUP BY 1
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT movieId, count(*)::BIGINT AS rows FROM film_ratings
+WHERE movieId NOT IN (SELECT TRY_CAST(id AS BIGINT) FROM film_catalog
+                      WHERE regexp_full_match(id, '[0-9]+') AND TRY_CAST(id AS BIGINT) IS NOT NULL)
+GROUP BY movieId
+"""
+
+RATINGS_PER_YEAR_SQL = """
+SELECT CAST(year(to_timestamp(timestamp)::TIMESTAMP) AS INTEGER) AS year, count(*)::BIGINT AS rows,
+       avg(rating) AS mean_rating
+FROM film_ratings GROUP BY 1
+"""
+
+MOST_RATED_FILMS_SQL = """
+WITH c AS (SELECT movieId, count(*)::BIGINT AS ratings FROM film_ratings WHERE rating IS NOT NULL GROUP BY movieId),
+r AS (SELECT movieId, ratings, CAST(rank() OVER (ORDER BY ratings DESC) AS INTEGER) AS rank FROM c)
+SELECT r.movieId, r.ratings, r.rank,
+       (SELECT min(title) FROM film_catalog f WHERE f.id = CAST(r.movieId AS VARCHAR)) AS title
+FROM r WHERE rank <= 10
+"""
