@@ -20,30 +20,42 @@ from marquee.names import col
 EXACT_BELOW = 200
 
 
+def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per input row and column: (column_name, value as text)."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
+    return df.select(F.explode(pairs).alias("e")).select("e.*")
+
+
 def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
     """Per column: exact row count and estimated distinct non-null values.
 
-    Columns with a small estimate are recounted exactly, in one grouped pass
-    over just those columns, so small cardinalities are exact.
+    The columns are stacked as (column_name, value) and sketched in one
+    grouped aggregation: one HyperLogLog++ sketch per column, built per task
+    and merged in the shuffle.  Columns whose estimate is small are then
+    recounted exactly in one grouped pass over just those columns, so small
+    cardinalities are exact.
     """
-    est = df.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.approx_count_distinct(col(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)],
-    ).first()
-    rows = est["__rows"]
-    result = {c: est[f"d{i}"] for i, c in enumerate(columns)}
-    small = [c for c in columns if result[c] <= EXACT_BELOW]
-    if small:
-        stacked = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("k"), col(c).cast("string").alias("v")) for c in small])).alias("e")
-        ).select("e.*")
-        exact = stacked.where(F.col("v").isNotNull()).groupBy("k").agg(F.count_distinct("v").alias("n"))
-        found = {r["k"]: r["n"] for r in exact.collect()}
-        for c in small:
-            result[c] = found.get(c, 0)
-    spark = df.sparkSession
-    data = [(c, rows, int(result[c])) for c in columns]
-    return spark.createDataFrame(data, "column_name STRING, rows BIGINT, distinct_values BIGINT")
+    stacked = _stacked(df, columns)
+    est = stacked.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("value", rsd).alias("distinct_values")
+    )
+    small = [r["column_name"] for r in est.where(F.col("distinct_values") <= EXACT_BELOW).collect()]
+    if not small:
+        return est
+    exact = (
+        _stacked(df, small)
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name")
+        .agg(F.count_distinct("value").alias("exact"))
+    )
+    return est.join(exact, "column_name", "left").select(
+        "column_name",
+        "rows",
+        F.when(F.col("column_name").isin(*small), F.coalesce(F.col("exact"), F.lit(0)))
+        .otherwise(F.col("distinct_values"))
+        .cast("long")
+        .alias("distinct_values"),
+    )
 
 
 def approx_distinct_by_key(df: DataFrame, key: str, counted: str, rsd: float = 0.03, out: str = "distinct") -> DataFrame:
