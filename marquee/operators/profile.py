@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.names import col
+from marquee.session import checkpoint_root
 
 
 def row_count(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -158,28 +159,41 @@ def bin_of(x: Column, lo: Column, hi: Column, bins: int) -> Column:
     return F.least(F.greatest(b, F.lit(1)), F.lit(bins))
 
 
-def _range(df: DataFrame, c: Column):
-    r = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi")).first()
-    return r["lo"], r["hi"]
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Write a narrow intermediate to the shared checkpoint folder and read it from there.
+
+    The bounds and the counts are then two cheap scans of it instead of two
+    runs of whatever produced it, and a lost executor costs no recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _widened(lo: float, hi: float) -> tuple[float, float]:
+    return (lo - 0.5, hi + 0.5) if lo == hi else (lo, hi)
 
 
 def histogram(df: DataFrame, column: str | Column, bins: int = 10) -> DataFrame:
     """Equal-width bin counts of the non-null values, empty bins included.
 
-    The minimum and maximum are found first (one small job); the counts are
-    then one aggregation.  No row when there are no values.
+    The values are checkpointed, their range read (one row to the driver),
+    and the counts are one aggregation with the bounds as literals; the
+    ``bins`` edge rows are joined to the at most ``bins`` count rows.  No row
+    when there are no values.
     """
     x = (col(column) if isinstance(column, str) else column).cast("double")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull())
-    lo, hi = _range(vals, F.col("x"))
+    vals = _checkpointed(df.select(x.alias("x")).where(F.col("x").isNotNull()))
+    r = vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     spark = df.sparkSession
-    if lo is None:
+    if r["lo"] is None:
         return spark.createDataFrame([], "bin INT, lower DOUBLE, upper DOUBLE, rows BIGINT")
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
+    lo, hi = _widened(r["lo"], r["hi"])
     w = (hi - lo) / bins
-    counts = vals.select(bin_of(F.col("x"), F.lit(lo), F.lit(hi), bins).alias("bin")).groupBy("bin").count()
-    # The bin list has exactly ``bins`` rows.
+    counts = (
+        vals.select(bin_of(F.col("x"), F.lit(r["lo"]), F.lit(r["hi"]), bins).alias("bin"))
+        .groupBy("bin")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     edges = spark.range(1, bins + 1).select(
         F.col("id").cast("int").alias("bin"),
         (F.lit(lo) + (F.col("id") - 1) * F.lit(w)).alias("lower"),
@@ -187,7 +201,7 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 10) -> DataFrame:
     )
     return (
         edges.join(F.broadcast(counts), "bin", "left")
-        .select("bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
+        .select("bin", "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("rows"))
         .orderBy("bin")
     )
 
@@ -195,9 +209,13 @@ def histogram(df: DataFrame, column: str | Column, bins: int = 10) -> DataFrame:
 def pair_density(df: DataFrame, x: Column, y: Column, bins: int = 10) -> DataFrame:
     """Two-dimensional equal-width bin counts of (x, y); only non-empty cells.
 
-    Rows with a null on either axis are skipped; fill them first to count them.
+    Rows with a null on either axis are skipped; fill them first to count
+    them.  The points are checkpointed and their ranges read first, as in
+    ``histogram``.
     """
-    pts = df.select(x.alias("x"), y.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    pts = _checkpointed(
+        df.select(x.alias("x"), y.alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    )
     r = pts.agg(F.min("x").alias("xl"), F.max("x").alias("xh"), F.min("y").alias("yl"), F.max("y").alias("yh")).first()
     if r["xl"] is None:
         return df.sparkSession.createDataFrame([], "x_bin INT, y_bin INT, rows BIGINT")
