@@ -104,16 +104,94 @@ def constant_columns(df: DataFrame) -> DataFrame:
     return a.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e")).select("e.*")
 
 
-def _quantile_exprs(c: Column, probs: Sequence[float]) -> Column:
-    return F.percentile(c, F.array(*[F.lit(p) for p in probs]))
+# Distinct values per range partition when locating exact order statistics.
+VALUES_PER_PARTITION = 1_000_000
+
+
+def exact_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)
+) -> dict[str, list[float | None]]:
+    """Exact quantiles by linear interpolation (position p × (n - 1), 0-based), per column.
+
+    Distributed selection: the columns are stacked as (column, value) and
+    counted per distinct value; the counts are range-partitioned on
+    (column, value) and checkpointed, so every partition holds a contiguous,
+    ordered slice of one or more columns.  Only per-partition totals reach
+    the driver; the partitions holding the wanted ranks are then scanned with
+    a running sum inside each partition.  Memory per task is bounded by the
+    partition size whatever the number of rows or distinct values.
+    """
+    from pyspark.sql import Window
+
+    spark = df.sparkSession
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("k"), col(c).cast("double").alias("v")) for c in columns])).alias("e")
+    ).select("e.*")
+    counts = stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
+    distinct = counts.count()
+    parts = max(1, -(-distinct // VALUES_PER_PARTITION))
+    checkpoint_root(spark)
+    ranged = counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("k", "pid").agg(F.sum("c").alias("t")).orderBy("k", "pid").collect()
+    spans: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
+    for r in totals:
+        start = spans[r["k"]][-1][2] if spans[r["k"]] else 0
+        spans[r["k"]].append((r["pid"], start, start + r["t"]))
+    wanted: dict[tuple[str, int], tuple[int, int]] = {}
+    plan: dict[str, list[tuple[int, int, float]]] = {}
+    for c in columns:
+        n = spans[c][-1][2] if spans[c] else 0
+        plan[c] = []
+        for p in probs:
+            if n == 0:
+                continue
+            pos = p * (n - 1)
+            lo_rank = int(pos)
+            hi_rank = min(lo_rank + 1, n - 1)
+            plan[c].append((lo_rank, hi_rank, pos - lo_rank))
+            for rank in (lo_rank, hi_rank):
+                pid, start, _ = next(s for s in spans[c] if s[1] <= rank < s[2])
+                wanted[(c, rank)] = (pid, rank - start)
+    found: dict[tuple[str, int], float] = {}
+    if wanted:
+        pids = sorted({pid for pid, _ in wanted.values()})
+        running = F.sum("c").over(
+            Window.partitionBy("k", "pid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        scanned = ranged.where(F.col("pid").isin(*pids)).withColumn("cum", running)
+        asks = spark.createDataFrame(
+            [(c, rank, pid, local) for (c, rank), (pid, local) in wanted.items()],
+            "k STRING, rank BIGINT, pid INT, local BIGINT",
+        )
+        # Per wanted rank, the smallest value whose running count passes it.
+        hits = (
+            scanned.join(F.broadcast(asks), ["k", "pid"])
+            .where(F.col("cum") > F.col("local"))
+            .groupBy("k", "rank")
+            .agg(F.min("v").alias("v"))
+            .collect()
+        )
+        found = {(r["k"], r["rank"]): r["v"] for r in hits}
+    out: dict[str, list[float | None]] = {}
+    for c in columns:
+        if not plan[c]:
+            out[c] = [None] * len(probs)
+            continue
+        vals = []
+        for lo_rank, hi_rank, frac in plan[c]:
+            a, b = found[(c, lo_rank)], found[(c, hi_rank)]
+            vals.append(a + (b - a) * frac if frac else a)
+        out[c] = vals
+    return out
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample deviation, min, quantiles (linear interpolation) and max per column.
 
-    All columns are summarised in one aggregation.  Quantiles are exact;
-    Spark's exact ``percentile`` keeps one counter per distinct value.
+    Moments come from one aggregation over all columns; the quantiles are
+    exact order statistics found by ``exact_quantiles``.
     """
+    quantiles = exact_quantiles(df, columns, probs)
     aggs = []
     for i, c in enumerate(columns):
         x = col(c).cast("double")
@@ -122,13 +200,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
-            _quantile_exprs(x, probs).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     a = df.agg(*aggs)
     rows = []
     for i, c in enumerate(columns):
-        q = F.col(f"q{i}")
+        q = quantiles[c]
         rows.append(
             F.struct(
                 F.lit(c).alias("column_name"),
@@ -136,9 +213,9 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
                 F.col(f"mean{i}").alias("mean"),
                 F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")).alias("std"),
                 F.col(f"min{i}").alias("min"),
-                q[0].alias("q25"),
-                q[1].alias("q50"),
-                q[2].alias("q75"),
+                F.lit(q[0]).cast("double").alias("q25"),
+                F.lit(q[1]).cast("double").alias("q50"),
+                F.lit(q[2]).cast("double").alias("q75"),
                 F.col(f"max{i}").alias("max"),
             )
         )

@@ -129,3 +129,20 @@ def test_histogram_edges(spark):
     assert [r.rows for r in rows] == [1, 0, 0, 0, 0, 1, 0, 0, 0, 1]
     one = profile.histogram(spark.createDataFrame([(3.0,)], "v double"), "v", bins=10).collect()
     assert one[0].lower == 2.5 and one[-1].upper == 3.5 and sum(r.rows for r in one) == 1
+
+
+def test_exact_quantiles_across_many_range_partitions(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(profile, "VALUES_PER_PARTITION", 7)
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 60, 500).astype(float)
+    b = rng.normal(size=300)
+    rows = [(float(x), float(b[i]) if i < len(b) else None) for i, x in enumerate(a)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = profile.exact_quantiles(df, ["a", "b"], (0.25, 0.5, 0.75, 0.9))
+    for name, vals in (("a", a), ("b", b)):
+        want = np.percentile(vals, [25, 50, 75, 90])
+        assert np.allclose(got[name], want), (name, got[name], want)
+    empty = profile.exact_quantiles(df.where("a < 0"), ["a"], (0.5,))
+    assert empty == {"a": [None]}
