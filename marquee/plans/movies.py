@@ -19,7 +19,8 @@ from marquee.plans import infobox
 from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
 from marquee.plans.catalog import clean_catalog, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
-from marquee.sources.records import FIELDS, ORD
+from marquee.session import table_path
+from marquee.sources.records import FIELDS, ORD, read_record_table
 
 # Columns of the movies table, in order, before renaming.
 MOVIE_COLUMNS = (
@@ -157,7 +158,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     recs = infobox.records(spark, tables_dir)
     films = infobox.film_filter(recs)
     stages = [
-        profile.row_count(recs.select(ORD), "raw_records"),
+        profile.row_count(read_record_table(spark, table_path(tables_dir, "wiki_infobox")), "raw_records"),
         profile.row_count(films.select(ORD), "film_records"),
         profile.row_count(infobox.first_per_imdb(films).select(ORD), "deduplicated_records"),
         profile.row_count(raw_catalog(spark, tables_dir).select("id"), "catalog_rows"),

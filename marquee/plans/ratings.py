@@ -86,8 +86,9 @@ def most_rated_films(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
         .groupBy("movieId")
         .agg(F.count(F.lit(1)).alias("ratings"))
     )
-    threshold = counts.orderBy(F.desc("ratings")).limit(k).agg(F.min("ratings").alias("t"))
-    top = counts.join(threshold, counts["ratings"] >= threshold["t"]).drop("t")
+    # The k-th largest count, as a scalar subquery over a distributed top-k.
+    threshold = counts.orderBy(F.desc("ratings")).limit(k).select(F.min("ratings")).scalar()
+    top = counts.where(F.col("ratings") >= threshold)
     ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.desc("ratings"))).cast("int"))
     titles = (
         raw_catalog(spark, tables_dir)
