@@ -14,10 +14,10 @@ from marquee.functions.variants import value_json
 from marquee.operators import profile
 from marquee.operators.aggregates import distinct_values, pivot_counts
 from marquee.operators.joins import join_with_suffixes, left_join
-from marquee.operators.tables import drop_rows, fill_zero_from, mismatched_rows, select_columns, rename_columns
+from marquee.operators.tables import drop_rows, keep_flag, fill_zero_from, mismatched_rows, select_columns, rename_columns
 from marquee.plans import infobox
 from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
-from marquee.plans.catalog import clean_catalog, raw_catalog
+from marquee.plans.catalog import clean, clean_catalog, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
 from marquee.session import table_path
 from marquee.sources.records import FIELDS, ORD, read_record_table
@@ -73,7 +73,8 @@ def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         infobox.merged_field_text("Running time").alias("running_time"),
     )
     left = infobox.parse_facts(texts)
-    cat = clean_catalog(spark, tables_dir).select(
+    # Reports on the matches show dirty catalog values as null instead of stopping.
+    cat = clean(raw_catalog(spark, tables_dir), strict=False).select(
         F.col("imdb_id").alias("_cat_imdb"),
         F.col("id").alias("kaggle_id"),
         F.col("title").alias("title_kaggle"),
@@ -162,7 +163,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         profile.row_count(films.select(ORD), "film_records"),
         profile.row_count(infobox.first_per_imdb(films).select(ORD), "deduplicated_records"),
         profile.row_count(raw_catalog(spark, tables_dir).select("id"), "catalog_rows"),
-        profile.row_count(clean_catalog(spark, tables_dir), "catalog_kept"),
+        profile.row_count(keep_flag(raw_catalog(spark, tables_dir), "adult", "False"), "catalog_kept"),
         profile.row_count(matched_films(spark, tables_dir).select(ORD), "matched"),
         profile.row_count(raw_ratings(spark, tables_dir).select("movieId"), "ratings_rows"),
     ]

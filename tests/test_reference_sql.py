@@ -54,15 +54,15 @@ CASES = [
 
 
 # On the odd tables some kept catalog rows have no id or budget, so the strict
-# cleaning step must stop every job that reads those columns of its output.
+# cleaning step must stop every job over its output.
 STOPS_ON_ODD = {
     "clean_catalog",
     "catalog_column_profile",
     "catalog_constant_columns",
     "catalog_numeric_summary",
+    "catalog_runtime_histogram",
+    "catalog_blank_titles",
     "unrated_catalog_films",
-    "matched_films",
-    "filled_runtime_budget_revenue",
 }
 
 
