@@ -32,14 +32,12 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True) -> Dat
     array, which is parsed whole inside one task.  ``record_ord`` is unique
     and ascending in (file name, position) order, with gaps.
     """
-    files = sorted(spark.read.text(path).inputFiles())
-    ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), F.col("_metadata.file_path"))
     if lines:
         raw = (
             spark.read.text(path)
             .select(
                 F.col("value").alias(JSON),
-                ordinal.alias("_file"),
+                F.col("_metadata.file_path").alias("_file"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_pos"),
             )
@@ -48,9 +46,12 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True) -> Dat
         # A range-partitioned sort makes the ids ascending across partitions.
         ordered = raw.orderBy("_file", "_block", "_pos")
         return ordered.select(F.monotonically_increasing_id().alias(ORD), JSON)
+    from pyspark.sql import Window
+
     allow_duplicate_json_keys(spark)
+    # One row per file here, so ranking the files is a small window.
     whole = spark.read.text(path, wholetext=True).select(
-        ordinal.alias("_file"), F.parse_json("value").alias("_doc")
+        F.dense_rank().over(Window.orderBy(F.col("_metadata.file_path"))).alias("_file"), F.parse_json("value").alias("_doc")
     )
     items = whole.select(
         "_file",
