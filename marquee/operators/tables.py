@@ -124,3 +124,21 @@ def filter_bounds(df: DataFrame, above: Mapping[str, object] = {}, below: Mappin
 
 def quoted(names: Iterable[str]) -> list[str]:
     return [quote(n) for n in names]
+
+
+def non_string_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose VARIANT cell holds a list, number, boolean or object (not a string, not null)."""
+    from marquee.functions.variants import value_kind
+
+    kind = value_kind(col(column))
+    return df.where(kind.isNotNull() & ~kind.isin("string", "null"))
+
+
+def unmatched_rows(df: DataFrame, column: str, patterns: Sequence[str], ignore_case: bool = True) -> DataFrame:
+    """Non-null rows whose text matches none of the regular expressions."""
+    flag = "(?i)" if ignore_case else ""
+    c = col(column)
+    cond = c.isNotNull()
+    for p in patterns:
+        cond = cond & ~c.rlike(flag + p)
+    return df.where(cond)

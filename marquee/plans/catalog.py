@@ -205,3 +205,29 @@ CATALOG_BLANK_TITLES_SQL = """
 WITH c AS (""" + CLEAN_CATALOG_SQL + """)
 SELECT id, imdb_id, title FROM c WHERE title IS NULL OR title = ''
 """
+
+
+# The catalog's genres column holds a Python list literal of dicts, e.g.
+# [{'id': 18, 'name': 'Drama'}]; a name is quoted with ' unless it contains one.
+GENRE_NAME = r"""'name': ('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+
+
+def genre_names(genres):
+    """The genre names of one genres literal, in order."""
+    quoted = F.regexp_extract_all(genres, F.lit(GENRE_NAME), 1)
+    return F.transform(quoted, lambda q: F.substring(q, F.lit(2), F.length(q) - 2))
+
+
+def catalog_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many kept catalog rows list each genre name (repeated rows count each time)."""
+    kept = keep_flag(raw_catalog(spark, tables_dir), "adult", "False")
+    names = kept.select(F.explode(F.array_distinct(genre_names(F.col("genres")))).alias("genre"))
+    return names.groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+
+
+CATALOG_GENRE_COUNTS_SQL = """
+SELECT substring(q, 2, length(q) - 2) AS genre, count(*)::BIGINT AS films
+FROM (SELECT unnest(list_distinct(regexp_extract_all(genres, '""" + GENRE_NAME.replace("'", "''") + """', 1))) AS q
+      FROM film_catalog WHERE adult = 'False')
+GROUP BY 1
+"""

@@ -15,7 +15,7 @@ from marquee.functions.ids import imdb_id as extract_imdb_id
 from marquee.functions.variants import string_value, value_json, value_kind, value_text
 from marquee.operators import profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
-from marquee.operators.tables import dedup_first
+from marquee.operators.tables import dedup_first, require_columns
 from marquee.session import checkpoint_root, table_path
 from marquee.sources.records import FIELDS, JSON, ORD, explode_fields, parse_records, read_record_table, records_to_table
 
@@ -199,6 +199,8 @@ def deduplicate(raw: DataFrame) -> DataFrame:
 def wide_films(deduped: DataFrame, keep_needed: bool = True) -> DataFrame:
     """The deduplicated records as a wide table of the keys that survive the 90% null rule."""
     report = sparse_report(deduped).collect()
+    # The id comes from the link column; without it no record can be matched.
+    require_columns(deduped.select(*[F.lit(None).alias(r["key"]) for r in report]), [LINK_KEY])
     kept = sorted(r["key"] for r in report if r["kept"] and r["key"] != "imdb_id")
     if keep_needed:
         kept = sorted(set(kept) | (set(NEEDED_COLUMNS) - {"imdb_id"}))

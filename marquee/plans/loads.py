@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators import profile
 from marquee.plans import infobox, movies
 from marquee.plans.catalog import clean, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
@@ -24,6 +25,8 @@ class EtlResult:
     movies: DataFrame
     movies_with_ratings: DataFrame
     ratings: DataFrame
+    # Movies columns holding a single value (reported, not dropped).
+    constant_columns: DataFrame
 
 
 def run_etl(
@@ -50,7 +53,7 @@ def run_etl(
         write_table(built, movies_target, mode="overwrite")
     if ratings_target is not None:
         load_in_batches(typed_ratings, ratings_target)
-    return EtlResult(built, with_counts, typed_ratings)
+    return EtlResult(built, with_counts, typed_ratings, profile.constant_columns(built))
 
 
 def _folder_target(spark: SparkSession, purpose: str, name: str) -> TableTarget:

@@ -287,3 +287,32 @@ UNION ALL SELECT 'catalog_kept', count(*) FROM film_catalog WHERE adult = 'False
 UNION ALL SELECT 'matched', count(*) FROM ({_MATCHED_SQL})
 UNION ALL SELECT 'ratings_rows', count(*) FROM film_ratings
 """
+
+
+def movies_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null and non-null counts of every column of the movies table, the check after the join."""
+    return profile.column_profile(build_movies(spark, tables_dir))
+
+
+def rating_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per movie, the sum of its rating_<value> counts next to its complete ratings.
+
+    A consistency check of the pivot: ``counted`` must equal ``complete``,
+    the rating rows of the film with both a user and a rating.
+    """
+    ratings = raw_ratings(spark, tables_dir)
+    with_counts = attach_rating_counts(build_movies(spark, tables_dir), ratings)
+    labels = [c for c in with_counts.columns if c.startswith(RATING_PREFIX)]
+    counted = with_counts.select(
+        "kaggle_id", sum((F.col(f"`{c}`") for c in labels), F.lit(0)).alias("counted")
+    )
+    complete = (
+        ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movieId")
+        .agg(F.count(F.lit(1)).alias("complete"))
+    )
+    return (
+        counted.join(complete, counted["kaggle_id"] == complete["movieId"], "left")
+        .select("kaggle_id", "counted", F.coalesce(F.col("complete"), F.lit(0)).alias("complete"))
+        .withColumn("agree", F.col("counted") == F.col("complete"))
+    )

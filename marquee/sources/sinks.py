@@ -146,3 +146,21 @@ def load_in_batches(
     if report:
         report(target.name, total, seconds)
     return LoadReport(target.name, total, batches, seconds)
+
+
+def bulk_load_csv(
+    spark: SparkSession,
+    path: str,
+    target: TableTarget,
+    schema: T.StructType | str | None = None,
+    batch_rows: int = BATCH_ROWS,
+    report: Callable[[str, int, float], None] | None = _print_progress,
+) -> LoadReport:
+    """Load a large CSV with a header into the target unchanged, in bounded batches.
+
+    Without a schema every column is read as text; give one (the ratings
+    reader's, for example) to store typed columns.
+    """
+    reader = spark.read.option("header", True)
+    df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
+    return load_in_batches(df, target, batch_rows=batch_rows, report=report)

@@ -114,3 +114,27 @@ def test_infobox_upsert_any_order(spark, data_dir):
         if r.imdb_id is not None
     )
     assert got == want
+
+
+def test_bulk_load_csv_keeps_every_row(spark):
+    from marquee.sources.sinks import bulk_load_csv
+    from marquee.sources.tables import RATINGS_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="bulk-")
+    with open(f"{folder}/ratings.csv", "w") as out:
+        out.write("userId,movieId,rating,timestamp\n")
+        for i in range(2500):
+            out.write(f"{i % 7},{i % 31},{(i % 10 + 1) / 2},{1260759144 + i}\n")
+        out.write("1,31,4.0,1260759144\n1,31,4.0,1260759144\n")
+    target = TableTarget("ratings", path=f"{folder}/stored")
+    report = bulk_load_csv(spark, f"{folder}/ratings.csv", target, schema=RATINGS_SCHEMA, batch_rows=600, report=None)
+    stored = read_table(spark, target)
+    assert report.rows == 2502 and stored.count() == 2502
+    assert stored.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 600
+
+
+def test_pivot_counts_agree_with_ratings(spark, data_dir):
+    from marquee.plans.movies import rating_count_totals
+
+    rows = rating_count_totals(spark, f"{data_dir}/sf0.01").collect()
+    assert rows and all(r.agree for r in rows)

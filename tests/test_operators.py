@@ -146,3 +146,13 @@ def test_exact_quantiles_across_many_range_partitions(spark, monkeypatch):
         assert np.allclose(got[name], want), (name, got[name], want)
     empty = profile.exact_quantiles(df.where("a < 0"), ["a"], (0.5,))
     assert empty == {"a": [None]}
+
+
+def test_non_string_and_unmatched_rows(spark):
+    from marquee.operators.tables import non_string_rows, unmatched_rows
+
+    recs = _records(spark, [{"v": "s"}, {"v": None}, {"v": [1]}, {"v": 3}, {}])
+    cells = recs.select("record_ord", F.try_element_at("fields", F.lit("v")).alias("v"))
+    assert sorted(r.record_ord for r in non_string_rows(cells, "v").collect()) == [2, 3]
+    texts = spark.createDataFrame([("102 minutes",), ("1 hr",), (None,), ("Unknown",)], "t string")
+    assert [r.t for r in unmatched_rows(texts, "t", [r"^\d*\s*m", r"hr"]).collect()] == ["Unknown"]

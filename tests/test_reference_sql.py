@@ -50,6 +50,7 @@ CASES = [
     (movies.language_value_counts, movies.LANGUAGE_VALUE_COUNTS_SQL),
     (movies.original_language_counts, movies.ORIGINAL_LANGUAGE_COUNTS_SQL),
     (movies.stage_row_counts, movies.STAGE_ROW_COUNTS_SQL),
+    (catalog.catalog_genre_counts, catalog.CATALOG_GENRE_COUNTS_SQL),
 ]
 
 
