@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from marquee.names import col, quote
 
 
-def require_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Stop with a message naming every missing column."""
-    missing = [c for c in cols if c not in df.columns]
+def require_columns(df: DataFrame | Iterable[str], cols: Iterable[str]):
+    """Stop with a message naming every missing column; ``df`` may also be a list of names."""
+    present = df.columns if isinstance(df, DataFrame) else list(df)
+    missing = [c for c in cols if c not in present]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
     return df

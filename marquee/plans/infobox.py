@@ -200,7 +200,7 @@ def wide_films(deduped: DataFrame, keep_needed: bool = True) -> DataFrame:
     """The deduplicated records as a wide table of the keys that survive the 90% null rule."""
     report = sparse_report(deduped).collect()
     # The id comes from the link column; without it no record can be matched.
-    require_columns(deduped.select(*[F.lit(None).alias(r["key"]) for r in report]), [LINK_KEY])
+    require_columns([r["key"] for r in report], [LINK_KEY])
     kept = sorted(r["key"] for r in report if r["kept"] and r["key"] != "imdb_id")
     if keep_needed:
         kept = sorted(set(kept) | (set(NEEDED_COLUMNS) - {"imdb_id"}))
