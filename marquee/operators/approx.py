@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.names import col
+from marquee.operators.joins import BROADCAST_ROWS
+from marquee.session import checkpoint_root
 
 # Estimates at or below this are recounted exactly: with a relative error of
 # a few percent, a true count of 100 never estimates above it.
@@ -61,17 +63,22 @@ def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], rsd: float
 def approx_distinct_by_key(df: DataFrame, key: str, counted: str, rsd: float = 0.03, out: str = "distinct") -> DataFrame:
     """Per key, an estimate of distinct non-null ``counted`` values; small groups exact.
 
-    One sketch aggregation over all rows, then an exact recount restricted
-    (by a semi-join) to keys whose estimate is small, whose rows are few.
+    One sketch aggregation over all rows (checkpointed, as it is read
+    twice), then an exact recount restricted by a semi-join to keys whose
+    estimate is small, whose rows are few.
     """
-    est = df.groupBy(col(key)).agg(F.approx_count_distinct(col(counted), rsd).alias("_est"))
+    checkpoint_root(df.sparkSession)
+    est = df.groupBy(col(key)).agg(F.approx_count_distinct(col(counted), rsd).alias("_est")).checkpoint()
     small_keys = est.where(F.col("_est") <= EXACT_BELOW).select(key)
-    exact = (
-        df.where(col(counted).isNotNull())
-        .join(small_keys, key, "left_semi")
-        .groupBy(col(key))
-        .agg(F.count_distinct(col(counted)).alias("_exact"))
-    )
+    rows = df.where(col(counted).isNotNull()).select(col(key), col(counted))
+    if small_keys.count() <= BROADCAST_ROWS:
+        # Few small keys: filter the rows map-side against a broadcast copy.
+        exact_rows = rows.join(F.broadcast(small_keys), key, "left_semi").distinct()
+    else:
+        # Many: deduplicate (key, value) pairs first, shuffled on both columns,
+        # so the hot keys shrink before the shuffle on the key alone.
+        exact_rows = rows.distinct().join(small_keys, key, "left_semi")
+    exact = exact_rows.groupBy(col(key)).agg(F.count(F.lit(1)).alias("_exact"))
     return (
         est.join(exact, key, "left")
         .select(
