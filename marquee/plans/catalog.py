@@ -124,7 +124,7 @@ def approx_catalog_distinct_values(spark: SparkSession, tables_dir: str) -> Data
     return approx.approx_distinct_per_column(raw_catalog(spark, tables_dir), list(CATALOG_COLUMNS))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements of the same results over views named like the tables;
 # the tests compare the Spark jobs with them.
 

@@ -470,7 +470,7 @@ def clean_infobox(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements of the same results over views named like the tables;
 # the tests compare the Spark jobs with them.  DuckDB's regular expressions
 # have no look-ahead and an ASCII-only \s, so white space is spelled out and

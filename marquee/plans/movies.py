@@ -222,7 +222,7 @@ def typed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed(raw_ratings(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements of the same results over views named like the tables;
 # the tests compare the Spark jobs with them.
 

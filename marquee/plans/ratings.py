@@ -111,7 +111,7 @@ def approx_distinct_raters_per_film(spark: SparkSession, tables_dir: str) -> Dat
     return approx.approx_distinct_by_key(raw_ratings(spark, tables_dir), "movieId", "userId", rsd=0.03, out="raters")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements of the same results over views named like the tables;
 # the tests compare the Spark jobs with them.
 

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement matches it on the sf0.01 tables."""
+"""Every job with a DuckDB statement of its result matches it on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ STOPS_ON_ODD = {
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, job, sql, scale):
+def test_matches_duckdb_sql(spark, data_dir, job, sql, scale):
     tables = f"{data_dir}/{scale}"
     if scale == "odd" and job.__name__ in STOPS_ON_ODD:
         with pytest.raises(Exception, match="cannot convert"):

@@ -71,7 +71,10 @@ def test_daily_activity_restart_matches_batch(spark, data_dir):
     landing = f"{work}/landing"
     os.makedirs(landing)
     os.rename(f"{src}/part01", f"{landing}/part01")
-    stream = lambda: ratings_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+
+    def stream():
+        return ratings_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+
     for q in daily_activity(stream(), f"{work}/out"):
         q.awaitTermination()
     for p in ("part02", "part03"):
@@ -102,7 +105,10 @@ def test_infobox_upsert_any_order(spark, data_dir):
     landing = f"{work}/landing"
     os.makedirs(landing)
     os.rename(f"{src}/part01", f"{landing}/part01")
-    stream = lambda: records_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+
+    def stream():
+        return records_stream(spark, f"{landing}/*", max_files_per_trigger=1)
+
     upsert_first_records(stream(), f"{work}/table", f"{work}/cp").awaitTermination()
     for p in ("part02", "part03"):
         os.rename(f"{src}/{p}", f"{landing}/{p}")
