@@ -23,70 +23,84 @@ def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _committed(spark: SparkSession, table: str) -> int | None:
-    """Latest committed version of the table, from its commit markers."""
+# Buckets of the upserted table: a micro-batch rewrites only the buckets its records fall in.
+BUCKETS = 64
+
+
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("imdb_id")), F.lit(buckets)).cast("int")
+
+
+def _commits(spark: SparkSession, table: str) -> DataFrame | None:
+    """Commit markers (version, bucket): bucket ``bucket`` was rewritten in ``version``."""
     try:
-        marks = spark.read.schema("version BIGINT").json(f"{table}/_commits")
-        return marks.agg(F.max("version")).first()[0]
-    except Exception as err:  # no marker written yet
+        return spark.read.schema("version BIGINT, bucket INT").json(f"{table}/_commits")
+    except Exception as err:  # nothing committed yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
 
 
+def _bucket_paths(spark: SparkSession, table: str, before: int | None = None, buckets=None) -> list[str]:
+    """Folder of the latest committed version of every bucket (older than ``before`` if given)."""
+    marks = _commits(spark, table)
+    if marks is None:
+        return []
+    if before is not None:
+        marks = marks.where(F.col("version") < before)
+    if buckets is not None:
+        marks = marks.where(F.col("bucket").isin(*buckets))
+    latest = marks.groupBy("bucket").agg(F.max("version").alias("version")).collect()
+    return [f"{table}/v={r['version']}/b={r['bucket']}" for r in latest]
+
+
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: its latest committed version."""
-    version = _committed(spark, table)
-    if version is None:
+    """The current table: the latest committed version of every bucket."""
+    paths = _bucket_paths(spark, table)
+    if not paths:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(f"{table}/v={version}")
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths)
 
 
-def upsert_first_records(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def upsert_first_records(
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+) -> StreamingQuery:
     """Keep, per non-null imdb_id, the film record with the smallest record_ord seen so far.
 
-    Each micro-batch is merged into the latest committed version of the
-    table (smaller record_ord wins) and written as a new version, then
-    committed by a marker.  A replayed micro-batch recomputes the same
-    version from the same predecessor, so a restart neither loses nor
-    duplicates records.
+    The table is split into hash buckets of imdb_id.  Each micro-batch merges
+    its records into the buckets they fall in (smaller record_ord wins),
+    writes those buckets as a new version and then commits them with a
+    marker; untouched buckets keep their files.  A replayed micro-batch
+    rebuilds the same version from the same predecessors, so a restart
+    neither loses nor duplicates records.
     """
     films = with_imdb_id(film_filter(parse_records(stream))).where(F.col("imdb_id").isNotNull())
     films = films.select("imdb_id", ORD, JSON)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        latest = _committed(spark, table)
+        incoming = dedup_first(batch, ["imdb_id"], ORD).withColumn("b", _bucket(buckets))
+        touched = sorted(r["b"] for r in incoming.select("b").distinct().collect())
+        if not touched:
+            return
+        paths = _bucket_paths(spark, table, before=batch_id, buckets=touched)
         previous = (
-            spark.read.parquet(f"{table}/v={latest}")
-            if latest is not None and latest < batch_id
-            else _version_before(spark, table, batch_id)
+            spark.read.schema(TABLE_SCHEMA).parquet(*paths).withColumn("b", _bucket(buckets))
+            if paths
+            else spark.createDataFrame([], TABLE_SCHEMA + ", b INT")
         )
-        merged = dedup_first(previous.unionByName(batch), ["imdb_id"], ORD)
-        merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-        # A replayed micro-batch may add the same marker twice; only the highest counts.
-        spark.createDataFrame([(batch_id,)], "version BIGINT").coalesce(1).write.mode("append").json(f"{table}/_commits")
+        merged = dedup_first(previous.unionByName(incoming), ["imdb_id"], ORD)
+        merged.repartition("b").write.mode("overwrite").partitionBy("b").parquet(f"{table}/v={batch_id}")
+        # A replayed micro-batch may add the same markers again; only the highest version counts.
+        spark.createDataFrame([(batch_id, b) for b in touched], "version BIGINT, bucket INT").coalesce(1).write.mode(
+            "append"
+        ).json(f"{table}/_commits")
 
     writer = films.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def _version_before(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
-    """The latest committed version older than ``batch_id`` (a replay rebuilds from it)."""
-    try:
-        marks = spark.read.schema("version BIGINT").json(f"{table}/_commits")
-        older = marks.where(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            older = None
-        else:
-            raise
-    if older is None:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(f"{table}/v={older}")
-
-
 def stream_infobox_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert arriving records into a table keyed by imdb_id; return the final table."""
     work = new_work_dir(spark, "infobox-upsert")
