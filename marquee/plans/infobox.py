@@ -108,10 +108,18 @@ def field_text(key: str) -> Column:
 
 
 def merged_field_text(target: str) -> Column:
-    """Text of a canonical field after alias resolution, without rebuilding the record."""
-    rules = [r for r in ALIAS_RULES if r[0] == target]
-    winners = alias_winners(F.col(FIELDS), rules)
-    return value_text(F.try_element_at(winners, F.lit(1))["value"])
+    """Text of a canonical field after alias resolution, without rebuilding the record.
+
+    The first present key of the field's list wins, even when it holds JSON
+    null; a plain CASE, so it compiles with the rest of the projection.
+    """
+    fields = F.col(FIELDS)
+    winner = None
+    for key in reversed(dict(ALIAS_RULES)[target]):
+        value = F.try_element_at(fields, F.lit(key))
+        present = F.map_contains_key(fields, F.lit(key))
+        winner = F.when(present, value) if winner is None else F.when(present, value).otherwise(winner)
+    return value_text(winner)
 
 
 def parsed_fields(recs: DataFrame) -> DataFrame:
