@@ -44,15 +44,20 @@ def string_value(v: Column) -> Column:
 def value_text(v: Column, sep: str = " ") -> Column:
     """A string's own text, a list's elements joined by ``sep``, other values as JSON text.
 
-    JSON null and absent values give null.
+    JSON null and absent values give null.  A value is a list exactly when
+    it casts to ``array<string>``; any other value reads as its string text
+    (numbers, booleans and objects as JSON).  Two casts, no type dispatch,
+    so wide projections stay small for code generation.
     """
-    kind = value_kind(v)
-    return (
-        F.when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
-        .when(kind == "string", F.try_variant_get(v, "$", "string"))
-        .when(kind == "array", F.array_join(F.try_variant_get(v, "$", "array<string>"), sep))
-        .otherwise(F.to_json(v))
-    )
+    items = F.try_variant_get(v, "$", "array<string>")
+    return F.when(items.isNotNull(), F.array_join(items, sep)).otherwise(F.try_variant_get(v, "$", "string"))
+
+
+def text_list(v: Column) -> Column:
+    """A list as its texts, any other non-null value as a one-item list, null as null."""
+    items = F.try_variant_get(v, "$", "array<string>")
+    text = F.try_variant_get(v, "$", "string")
+    return F.coalesce(items, F.when(text.isNotNull(), F.array(text)))
 
 
 def value_json(v: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import dates, durations, money
 from marquee.functions.ids import imdb_id as extract_imdb_id
-from marquee.functions.variants import string_value, value_json, value_kind, value_text
+from marquee.functions.variants import string_value, text_list, value_json, value_kind, value_text
 from marquee.operators import profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
 from marquee.operators.tables import dedup_first, require_columns
@@ -142,17 +142,6 @@ def parse_facts(texts: DataFrame) -> DataFrame:
     return durations.add_running_time(out, "running_time", "running_time")
 
 
-def as_text_list(v: Column) -> Column:
-    """A string as a one-item list, a list as its texts, other values as their JSON text."""
-    kind = value_kind(v)
-    return (
-        F.when(kind.isNull() | (kind == "null"), F.lit(None).cast("array<string>"))
-        .when(kind == "string", F.array(F.try_variant_get(v, "$", "string")))
-        .when(kind == "array", F.try_variant_get(v, "$", "array<string>"))
-        .otherwise(F.array(F.to_json(v)))
-    )
-
-
 # ---------------------------------------------------------------- the cleaning job
 
 
@@ -239,7 +228,7 @@ def clean_records(raw: DataFrame) -> DataFrame:
         elif name == ALT_TITLES:
             out.append(value_json(v).alias(name))
         else:
-            out.append(as_text_list(v).alias(name))
+            out.append(text_list(v).alias(name))
     out += [
         value_text(F.col("`Box office`")).alias("box_office"),
         value_text(F.col("`Budget`")).alias("budget"),
