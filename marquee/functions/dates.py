@@ -30,17 +30,18 @@ DATE_FORM_THREE = _MONTH + r"\s\d{4}"
 DATE_FORM_FOUR = r"\d{4}"
 DATE_FORMS = (DATE_FORM_ONE, DATE_FORM_TWO, DATE_FORM_THREE, DATE_FORM_FOUR)
 
-_FLAGS = "(?U)(?d)"
+# Unicode \s and \d as in Python; "." stops only at a line feed.
+FLAGS = "(?U)(?d)"
 
 
 def has_date_form(text: Column, form: int) -> Column:
     """Whether the text contains a match of form 1 to 4 anywhere."""
-    return text.rlike(_FLAGS + DATE_FORMS[form - 1])
+    return text.rlike(FLAGS + DATE_FORMS[form - 1])
 
 
 def date_token(text: Column) -> Column:
     """The leftmost date expression in the text, or ''."""
-    return F.regexp_extract(text, _FLAGS + "(?:" + "|".join(DATE_FORMS) + ")", 0)
+    return F.regexp_extract(text, FLAGS + "(?:" + "|".join(DATE_FORMS) + ")", 0)
 
 
 def _month_number(name: Column) -> Column:
@@ -54,10 +55,10 @@ def _ymd(y: Column, m: Column, d: Column) -> Column:
 
 def token_to_date(token: Column) -> Column:
     """Date of one token; the form is recognised from the token itself."""
-    one = f"{_FLAGS}^({_MONTH[3:-1]})\\s(\\d\\d),\\s(\\d{{4}})$"
-    two = f"{_FLAGS}^(\\d{{4}}).(\\d\\d).(\\d\\d)$"
-    three = f"{_FLAGS}^({_MONTH[3:-1]})\\s(\\d{{4}})$"
-    four = f"{_FLAGS}^(\\d{{4}})$"
+    one = f"{FLAGS}^({_MONTH[3:-1]})\\s(\\d\\d),\\s(\\d{{4}})$"
+    two = f"{FLAGS}^(\\d{{4}}).(\\d\\d).(\\d\\d)$"
+    three = f"{FLAGS}^({_MONTH[3:-1]})\\s(\\d{{4}})$"
+    four = f"{FLAGS}^(\\d{{4}})$"
 
     def num(pattern: str, group: int) -> Column:
         return F.regexp_extract(token, pattern, group).try_cast("int")

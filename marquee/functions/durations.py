@@ -18,12 +18,13 @@ RUNNING_TIME = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
 STRICT_MINUTES = r"^\d*\s*minutes$"
 RELAXED_MINUTES = r"^\d*\s*m"
 
-_FLAGS = "(?U)(?d)"
+# Unicode \s and \d as in Python; "." stops only at a line feed.
+FLAGS = "(?U)(?d)"
 
 
 def parse_running_time(text: Column) -> Column:
     """Minutes as DOUBLE; 0 when nothing matches, null when the text is null."""
-    pattern = _FLAGS + RUNNING_TIME
+    pattern = FLAGS + RUNNING_TIME
 
     def part(group: int) -> Column:
         return F.coalesce(F.regexp_extract(text, pattern, group).try_cast("double"), F.lit(0.0))
@@ -35,11 +36,11 @@ def parse_running_time(text: Column) -> Column:
 
 
 def matches_strict_minutes(text: Column) -> Column:
-    return text.rlike(_FLAGS + "(?i)" + STRICT_MINUTES)
+    return text.rlike(FLAGS + "(?i)" + STRICT_MINUTES)
 
 
 def matches_relaxed_minutes(text: Column) -> Column:
-    return text.rlike(_FLAGS + "(?i)" + RELAXED_MINUTES)
+    return text.rlike(FLAGS + "(?i)" + RELAXED_MINUTES)
 
 
 def add_running_time(df: DataFrame, text: str, out: str) -> DataFrame:

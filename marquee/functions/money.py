@@ -23,7 +23,8 @@ MONEY_RANGE = r"\$.*[-—–](?![a-z])"
 # A citation mark such as "[3]" and the white space after it.
 CITATION_MARK = r"\[\d+\]\s*"
 
-_FLAGS = "(?U)(?d)"
+# Unicode \s and \d as in Python; "." stops only at a line feed.
+FLAGS = "(?U)(?d)"
 
 
 def collapse_range(text: Column) -> Column:
@@ -32,34 +33,34 @@ def collapse_range(text: Column) -> Column:
     Keeps the upper end of ``$10–12 million``; greedy, so a later dash as in
     ``(1990-91)`` swallows the amount.
     """
-    return F.regexp_replace(text, F.lit(_FLAGS + r"^([^$]*?)" + MONEY_RANGE), F.lit(r"$1\$"))
+    return F.regexp_replace(text, F.lit(FLAGS + r"^([^$]*?)" + MONEY_RANGE), F.lit(r"$1\$"))
 
 
 def strip_citations(text: Column) -> Column:
     """Remove citation marks like ``[3]`` and the white space after them."""
-    return F.regexp_replace(text, F.lit(_FLAGS + CITATION_MARK), F.lit(""))
+    return F.regexp_replace(text, F.lit(FLAGS + CITATION_MARK), F.lit(""))
 
 
 def money_token(text: Column) -> Column:
     """The leftmost money expression in the text, form one winning at equal start."""
-    pattern = f"{_FLAGS}(?i)(?:{MONEY_FORM_ONE}|{MONEY_FORM_TWO})"
+    pattern = f"{FLAGS}(?i)(?:{MONEY_FORM_ONE}|{MONEY_FORM_TWO})"
     return F.regexp_extract(text, pattern, 0)
 
 
 def has_form_one(text: Column) -> Column:
-    return text.rlike(f"{_FLAGS}(?i){MONEY_FORM_ONE}")
+    return text.rlike(f"{FLAGS}(?i){MONEY_FORM_ONE}")
 
 
 def has_form_two(text: Column) -> Column:
-    return text.rlike(f"{_FLAGS}(?i){MONEY_FORM_TWO}")
+    return text.rlike(f"{FLAGS}(?i){MONEY_FORM_TWO}")
 
 
 def token_to_dollars(token: Column) -> Column:
     """Dollar value of one money token; null for an empty or unreadable token."""
-    is_one = token.rlike(f"{_FLAGS}(?i)^{MONEY_FORM_ONE}$")
+    is_one = token.rlike(f"{FLAGS}(?i)^{MONEY_FORM_ONE}$")
     scale = F.when(F.lower(token).rlike("milli?on$"), F.lit(1e6)).otherwise(F.lit(1e9))
-    number_one = F.regexp_replace(token, f"{_FLAGS}\\$|\\s|[a-zA-Z]", "")
-    number_two = F.regexp_replace(token, f"{_FLAGS}[$,\\s]", "")
+    number_one = F.regexp_replace(token, f"{FLAGS}\\$|\\s|[a-zA-Z]", "")
+    number_two = F.regexp_replace(token, f"{FLAGS}[$,\\s]", "")
     return (
         F.when(token.isNull() | (token == ""), F.lit(None).cast("double"))
         .when(is_one, number_one.try_cast("double") * scale)

@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Kind names reported for JSON values.
-KINDS = ("null", "string", "array", "number", "boolean", "object")
-
-
 def value_kind(v: Column) -> Column:
     """'null', 'string', 'array', 'number', 'boolean' or 'object'; SQL null if absent."""
     head = F.substring_index(F.schema_of_variant(v), "<", 1)
@@ -32,10 +28,6 @@ def is_json_string(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 
-def is_json_array(v: Column) -> Column:
-    return F.coalesce(F.substring_index(F.schema_of_variant(v), "<", 1) == "ARRAY", F.lit(False))
-
-
 def string_value(v: Column) -> Column:
     """The text of a JSON string; null for every other kind."""
     return F.when(is_json_string(v), F.try_variant_get(v, "$", "string"))

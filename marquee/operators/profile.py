@@ -119,7 +119,8 @@ def exact_quantiles(
     ordered slice of one or more columns.  Only per-partition totals reach
     the driver; the partitions holding the wanted ranks are then scanned with
     a running sum inside each partition.  Memory per task is bounded by the
-    partition size whatever the number of rows or distinct values.
+    partition size whatever the number of rows or distinct values; when all
+    distinct values fit one partition's bound, the range step is skipped.
     """
     from pyspark.sql import Window
 
@@ -127,11 +128,15 @@ def exact_quantiles(
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("k"), col(c).cast("double").alias("v")) for c in columns])).alias("e")
     ).select("e.*")
-    counts = stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c"))
-    distinct = counts.count()
-    parts = max(1, -(-distinct // VALUES_PER_PARTITION))
     checkpoint_root(spark)
-    ranged = counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
+    counts = stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    distinct = counts.count()
+    if distinct <= VALUES_PER_PARTITION:
+        # Every column's values fit one bounded slice: no range partitioning needed.
+        ranged = counts.withColumn("pid", F.lit(0))
+    else:
+        parts = -(-distinct // VALUES_PER_PARTITION)
+        ranged = counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
     totals = ranged.groupBy("k", "pid").agg(F.sum("c").alias("t")).orderBy("k", "pid").collect()
     spans: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
     for r in totals:

@@ -15,7 +15,7 @@ from marquee.functions.ids import imdb_id as extract_imdb_id
 from marquee.functions.variants import string_value, text_list, value_json, value_kind, value_text
 from marquee.operators import profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
-from marquee.operators.tables import dedup_first, require_columns
+from marquee.operators.tables import dedup_first, require_columns, unmatched_rows
 from marquee.session import checkpoint_root, table_path
 from marquee.sources.records import FIELDS, JSON, ORD, explode_fields, parse_records, read_record_table, records_to_table
 
@@ -372,8 +372,8 @@ def money_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def money_unmatched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _money_texts(spark, tables_dir)
-    one, two = money.has_form_one(F.col("text")), money.has_form_two(F.col("text"))
-    return t.where(~one & ~two).select("field", ORD, "text")
+    forms = [money.FLAGS + money.MONEY_FORM_ONE, money.FLAGS + money.MONEY_FORM_TWO]
+    return unmatched_rows(t, "text", forms, ignore_case=True).select("field", ORD, "text")
 
 
 def _running_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,17 +385,13 @@ def running_time_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataF
     t = _running_texts(spark, tables_dir)
     strict = durations.matches_strict_minutes(F.col("text"))
     relaxed = durations.matches_relaxed_minutes(F.col("text"))
-    return t.agg(
-        F.count(F.lit(1)).alias("texts"),
-        F.count_if(strict).alias("strict"),
-        F.count_if(relaxed).alias("relaxed"),
-        F.count_if(~relaxed & ~strict).alias("neither"),
-    )
+    return profile.pattern_coverage(t, F.col("text"), {"strict": strict, "relaxed": relaxed, "neither": ~relaxed & ~strict})
 
 
 def running_time_unmatched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _running_texts(spark, tables_dir)
-    return t.where(~durations.matches_relaxed_minutes(F.col("text"))).select(ORD, "text")
+    relaxed = durations.FLAGS + durations.RELAXED_MINUTES
+    return unmatched_rows(t, "text", [relaxed], ignore_case=True).select(ORD, "text")
 
 
 def _release_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,8 +416,8 @@ def release_date_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataF
 
 def release_date_unmatched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _release_texts(spark, tables_dir)
-    forms = [dates.has_date_form(F.col("text"), i) for i in (1, 2, 3, 4)]
-    return t.where(~forms[0] & ~forms[1] & ~forms[2] & ~forms[3]).select(ORD, "text")
+    forms = [dates.FLAGS + f for f in dates.DATE_FORMS]
+    return unmatched_rows(t, "text", forms, ignore_case=False).select(ORD, "text")
 
 
 def record_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
