@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 RUNNING_TIME = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
 # Checks used to judge coverage of the parser: "N minutes" alone, and "N m..." at the start.
-STRICT_MINUTES = r"^\d*\s*minutes$"
+STRICT_MINUTES = r"^\d*\s*minutes\z"
 RELAXED_MINUTES = r"^\d*\s*m"
 
 # Unicode \s and \d as in Python; "." stops only at a line feed.

@@ -1,11 +1,11 @@
 """Loading tables into a relational target (JDBC) or a folder of parquet files.
 
 A load replaces the target once and then appends every row in batches of
-bounded size.  Each batch is one partition, written by one task: over JDBC
-one connection and one transaction, into files one file.  The batches are
-written by one Spark job, in parallel across executors; a rerun after a stop
-starts again by replacing the target, so it ends with every row stored
-exactly once.
+bounded size: into files, files of at most that many rows; over JDBC,
+partitions of at most that many rows, each one connection and one
+transaction.  The batches are written by one Spark job, in parallel across
+executors; a rerun after a stop starts again by replacing the target, so it
+ends with every row stored exactly once.
 """
 
 from __future__ import annotations
@@ -114,23 +114,29 @@ def load_in_batches(
 ) -> LoadReport:
     """Replace the target once, then append every row in batches of at most ``batch_rows``.
 
-    Rows are dealt round-robin into ``ceil(rows / capacity)`` partitions, so
-    batches are even; the capacity leaves room for the few rows by which
-    round-robin dealing can overshoot the mean (one per input partition).
-    Progress (rows loaded, seconds) is reported as batches finish.
+    Into files, each task writes its rows as files of at most ``batch_rows``
+    rows (``maxRecordsPerFile``): no shuffle.  Over JDBC a batch is one
+    partition, committed as one transaction, so the rows are dealt
+    round-robin into ``ceil(rows / capacity)`` even partitions first; the
+    capacity leaves room for the few rows by which round-robin dealing can
+    overshoot the mean (one per input partition).  Progress (rows loaded,
+    seconds) is reported as write tasks finish.
     """
     spark = df.sparkSession
     started = time.time()
     total = df.count()
     inputs = max(1, df.rdd.getNumPartitions())
-    capacity = max(1, batch_rows - inputs)
-    batches = max(1, math.ceil(total / capacity))
     write_table(df.limit(0), target, mode="overwrite")
-    staged = df.repartition(batches)
+    if target.url is not None:
+        batches = max(1, math.ceil(total / max(1, batch_rows - inputs)))
+        staged, tasks = df.repartition(batches), batches
+    else:
+        batches = max(1, math.ceil(total / batch_rows))
+        staged, tasks = df, inputs
     group = f"marquee-load-{uuid.uuid4().hex[:8]}"
     sc = spark.sparkContext
     sc.setJobGroup(group, f"load {target.name}")
-    watcher = _Progress(spark, group, batches, total / batches, report or (lambda *a: None), target.name)
+    watcher = _Progress(spark, group, tasks, total / tasks, report or (lambda *a: None), target.name)
     watcher.start()
     try:
         if target.url is not None:
