@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import casts
 from marquee.operators import approx, profile
 from marquee.operators.aggregates import group_counts
+from marquee.operators.joins import join_checked
 from marquee.plans.catalog import clean_catalog, raw_catalog
 from marquee.sources.tables import read_table
 
@@ -91,8 +92,7 @@ def most_rated_films(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
     top = counts.where(F.col("ratings") >= threshold)
     ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.desc("ratings"))).cast("int"))
     titles = (
-        raw_catalog(spark, tables_dir)
-        .join(ranked.select(F.col("movieId").cast("string").alias("id")), "id", "left_semi")
+        join_checked(raw_catalog(spark, tables_dir), ranked.select(F.col("movieId").cast("string").alias("id")), "id", "left_semi")
         .groupBy("id")
         .agg(F.min("title").alias("title"))
     )
@@ -160,3 +160,42 @@ SELECT r.movieId, r.ratings, r.rank,
        (SELECT min(title) FROM film_catalog f WHERE f.id = CAST(r.movieId AS VARCHAR)) AS title
 FROM r WHERE rank <= 10
 """
+
+
+def rating_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user, film) pairs rated more than once with different values: the re-ratings in the log.
+
+    Per pair: how many rating rows, how many distinct values, and the first
+    and last time.  Grouped on both keys, so a heavy rater or a hot film is
+    spread over many groups.
+    """
+    r = raw_ratings(spark, tables_dir).where(F.col("rating").isNotNull())
+    return (
+        r.groupBy("userId", "movieId")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("rating").alias("values"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+        )
+        .where(F.col("values") > 1)
+    )
+
+
+def duplicate_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows repeated exactly (all four columns equal, nulls equal), with their copies."""
+    r = raw_ratings(spark, tables_dir)
+    cols = ["userId", "movieId", "rating", "timestamp"]
+    return r.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
+RATING_REVISIONS_SQL = """
+SELECT userId, movieId, count(*)::BIGINT AS rows, count(DISTINCT rating)::BIGINT AS values,
+       min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM film_ratings WHERE rating IS NOT NULL GROUP BY userId, movieId HAVING count(DISTINCT rating) > 1
+"""
+
+DUPLICATE_RATING_ROWS_SQL = """
+SELECT userId, movieId, rating, timestamp, count(*)::BIGINT AS copies
+FROM film_ratings GROUP BY userId, movieId, rating, timestamp HAVING count(*) > 1
+"""
