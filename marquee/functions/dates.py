@@ -44,30 +44,22 @@ def date_token(text: Column) -> Column:
     return F.regexp_extract(text, FLAGS + "(?:" + "|".join(DATE_FORMS) + ")", 0)
 
 
-def _month_number(name: Column) -> Column:
-    return F.array_position(F.array(*[F.lit(m) for m in MONTHS]), name).cast("int")
-
-
-def _ymd(y: Column, m: Column, d: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", y.cast("int"), m.cast("int"), d.cast("int"))
-    return F.try_to_date(text, "yyyy-MM-dd")
-
-
 def token_to_date(token: Column) -> Column:
-    """Date of one token; the form is recognised from the token itself."""
-    one = f"{FLAGS}^({_MONTH[3:-1]})\\s(\\d\\d),\\s(\\d{{4}})$"
-    two = f"{FLAGS}^(\\d{{4}}).(\\d\\d).(\\d\\d)$"
-    three = f"{FLAGS}^({_MONTH[3:-1]})\\s(\\d{{4}})$"
-    four = f"{FLAGS}^(\\d{{4}})$"
-
-    def num(pattern: str, group: int) -> Column:
-        return F.regexp_extract(token, pattern, group).try_cast("int")
+    """Date of one token; the form is told apart by the token's shape.
 
+    A token from ``date_token`` starting with a letter is form 1 when it has a
+    comma, else form 3; one of ten characters is form 2 (any separators), one
+    of four is form 4.  Its single white-space characters become spaces, and
+    ``try_to_date`` gives null for dates that do not exist.
+    """
+    spaced = F.regexp_replace(token, F.lit(FLAGS + r"\s"), F.lit(" "))
+    letter = F.substring(token, 1, 1).rlike("^[A-Z]")
+    iso = F.concat_ws("-", F.substring(token, 1, 4), F.substring(token, 6, 2), F.substring(token, 9, 2))
     return (
-        F.when(token.rlike(one), _ymd(num(one, 3), _month_number(F.regexp_extract(token, one, 1)), num(one, 2)))
-        .when(token.rlike(two), _ymd(num(two, 1), num(two, 2), num(two, 3)))
-        .when(token.rlike(three), _ymd(num(three, 2), _month_number(F.regexp_extract(token, three, 1)), F.lit(1)))
-        .when(token.rlike(four), _ymd(num(four, 1), F.lit(1), F.lit(1)))
+        F.when(letter & (F.instr(token, ",") > 0), F.try_to_date(spaced, "MMMM dd, yyyy"))
+        .when(letter, F.try_to_date(spaced, "MMMM yyyy"))
+        .when(F.length(token) == 10, F.try_to_date(iso, "yyyy-MM-dd"))
+        .when(F.length(token) == 4, F.try_to_date(token, "yyyy"))
     )
 
 
