@@ -64,6 +64,9 @@ NEEDED_COLUMNS = (
 # Cleaned columns holding one text each; every other field becomes a list of texts.
 TEXT_COLUMNS = ("url", "title", "imdb_link", "year")
 
+# Free-text fields replaced by their parsed values in the cleaned table.
+FACT_FIELDS = ("Box office", "Budget", "Release date", "Running time")
+
 SPARSE_SHARE = 0.9
 
 
@@ -217,10 +220,9 @@ def clean_records(raw: DataFrame) -> DataFrame:
     checkpoint_root(raw.sparkSession)
     deduped = deduplicate(raw).checkpoint()
     wide = wide_films(deduped)
-    raw = {"Box office", "Budget", "Release date", "Running time"}
     out = [F.col(ORD), F.col("imdb_id")]
     for name in wide.columns:
-        if name in (ORD, "imdb_id") or name in raw:
+        if name in (ORD, "imdb_id") or name in FACT_FIELDS:
             continue
         v = F.col(f"`{name}`")
         if name in TEXT_COLUMNS:
