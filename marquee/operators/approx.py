@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.names import col
 from marquee.operators.joins import BROADCAST_ROWS
-from marquee.session import checkpoint_root
+from marquee.session import materialize
 
 # Estimates at or below this are recounted exactly: with a relative error of
 # a few percent, a true count of 100 never estimates above it.
@@ -63,12 +63,11 @@ def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], rsd: float
 def approx_distinct_by_key(df: DataFrame, key: str, counted: str, rsd: float = 0.03, out: str = "distinct") -> DataFrame:
     """Per key, an estimate of distinct non-null ``counted`` values; small groups exact.
 
-    One sketch aggregation over all rows (checkpointed, as it is read
-    twice), then an exact recount restricted by a semi-join to keys whose
+    One sketch aggregation over all rows (written once to the shared
+    folder, as it is read twice), then an exact recount restricted by a semi-join to keys whose
     estimate is small, whose rows are few.
     """
-    checkpoint_root(df.sparkSession)
-    est = df.groupBy(col(key)).agg(F.approx_count_distinct(col(counted), rsd).alias("_est")).checkpoint()
+    est = materialize(df.groupBy(col(key)).agg(F.approx_count_distinct(col(counted), rsd).alias("_est")), "estimates")
     small_keys = est.where(F.col("_est") <= EXACT_BELOW).select(key)
     rows = df.where(col(counted).isNotNull()).select(col(key), col(counted))
     if small_keys.count() <= BROADCAST_ROWS:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.names import col
-from marquee.session import checkpoint_root
+from marquee.session import materialize
 
 
 def row_count(df: DataFrame, label: str | None = None) -> DataFrame:
@@ -115,8 +115,8 @@ def exact_quantiles(
 
     Distributed selection: the columns are stacked as (column, value) and
     counted per distinct value; the counts are range-partitioned on
-    (column, value) and checkpointed, so every partition holds a contiguous,
-    ordered slice of one or more columns.  Only per-partition totals reach
+    (column, value) and written with their partition number, so every
+    partition holds a contiguous, ordered slice of one or more columns.  Only per-partition totals reach
     the driver; the partitions holding the wanted ranks are then scanned with
     a running sum inside each partition.  Memory per task is bounded by the
     partition size whatever the number of rows or distinct values; when all
@@ -128,15 +128,18 @@ def exact_quantiles(
     stacked = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("k"), col(c).cast("double").alias("v")) for c in columns])).alias("e")
     ).select("e.*")
-    checkpoint_root(spark)
-    counts = stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    counts = materialize(
+        stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")), "value-counts"
+    )
     distinct = counts.count()
     if distinct <= VALUES_PER_PARTITION:
         # Every column's values fit one bounded slice: no range partitioning needed.
         ranged = counts.withColumn("pid", F.lit(0))
     else:
         parts = -(-distinct // VALUES_PER_PARTITION)
-        ranged = counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()).checkpoint()
+        ranged = materialize(
+            counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()), "value-ranges"
+        )
     totals = ranged.groupBy("k", "pid").agg(F.sum("c").alias("t")).orderBy("k", "pid").collect()
     spans: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
     for r in totals:
@@ -247,8 +250,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     The bounds and the counts are then two cheap scans of it instead of two
     runs of whatever produced it, and a lost executor costs no recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "points")
 
 
 def _widened(lo: float, hi: float) -> tuple[float, float]:

@@ -16,7 +16,7 @@ from marquee.functions.variants import string_value, text_list, value_json, valu
 from marquee.operators import profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
 from marquee.operators.tables import dedup_first, require_columns, unmatched_rows
-from marquee.session import checkpoint_root, table_path
+from marquee.session import materialize, table_path
 from marquee.sources.records import FIELDS, JSON, ORD, explode_fields, parse_records, read_record_table, records_to_table
 
 # A record describes a film when it names a director (either key), links to
@@ -215,10 +215,9 @@ def clean_records(raw: DataFrame) -> DataFrame:
     """One typed row per imdb_id: texts, lists of texts, and the parsed money, date and duration.
 
     The deduplicated records are read twice (null counts, then the table),
-    so they are checkpointed to the shared checkpoint folder once.
+    so they are written once to the shared checkpoint folder.
     """
-    checkpoint_root(raw.sparkSession)
-    deduped = deduplicate(raw).checkpoint()
+    deduped = materialize(deduplicate(raw), "deduplicated-records")
     wide = wide_films(deduped)
     out = [F.col(ORD), F.col("imdb_id")]
     for name in wide.columns:

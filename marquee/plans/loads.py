@@ -15,7 +15,7 @@ from marquee.operators import profile
 from marquee.plans import infobox, movies
 from marquee.plans.catalog import clean, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
-from marquee.session import checkpoint_root, new_work_dir, table_path
+from marquee.session import materialize, new_work_dir, table_path
 from marquee.sources.records import read_record_table
 from marquee.sources.sinks import TableTarget, load_in_batches, read_table, write_table
 
@@ -41,12 +41,12 @@ def run_etl(
 
     ``records`` holds record_ord and record_json, ``catalog`` the catalog
     columns as text and ``ratings`` the raw log.  The movies table is
-    checkpointed once, since it is both loaded and joined with the counts.
+    written once to the shared checkpoint folder, since it is both loaded and
+    joined with the counts.
     Bad input (a missing link column, an unconvertible catalog value) stops
     the job.
     """
-    checkpoint_root(records.sparkSession)
-    built = movies.build(infobox.clean_records(records), clean(catalog), drop_date_conflicts).checkpoint()
+    built = materialize(movies.build(infobox.clean_records(records), clean(catalog), drop_date_conflicts), "movies")
     with_counts = movies.attach_rating_counts(built, ratings)
     typed_ratings = typed(ratings)
     if movies_target is not None:

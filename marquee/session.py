@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Infobox scrapes may repeat a key inside one object; the last occurrence
 # counts, as in a JSON object read into a dictionary.
@@ -54,3 +54,16 @@ def table_path(tables_dir: str, name: str) -> str:
 def table_glob(tables_dir: str, name: str) -> str:
     """A glob naming one table's file; a file stream source needs a folder or a glob."""
     return f"{tables_dir.rstrip('/')}/{name}[.]parquet"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a parquet table in a fresh folder of the shared checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint, so lost executors never recompute
+    the plan behind it, but computes that plan only once (a reliable RDD
+    checkpoint of an unpersisted DataFrame computes it twice) and stores it
+    columnar, so later reads prune columns.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

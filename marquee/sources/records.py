@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.variants import value_json
 from marquee.names import quote
-from marquee.session import allow_duplicate_json_keys, checkpoint_root
+from marquee.session import allow_duplicate_json_keys, materialize
 
 ORD = "record_ord"
 JSON = "record_json"
@@ -45,10 +45,9 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True) -> Dat
         )
         # A range-partitioned sort makes the ids ascending across partitions.
         # The sort's boundaries are sampled per action, so the ids are fixed
-        # once by a checkpoint: every later action sees the same record_ord.
+        # once by writing them: every later action sees the same record_ord.
         ordered = raw.orderBy("_file", "_block", "_pos")
-        checkpoint_root(spark)
-        return ordered.select(F.monotonically_increasing_id().alias(ORD), JSON).checkpoint()
+        return materialize(ordered.select(F.monotonically_increasing_id().alias(ORD), JSON), "json-records")
     from pyspark.sql import Window
 
     allow_duplicate_json_keys(spark)
