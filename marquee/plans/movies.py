@@ -20,7 +20,7 @@ from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
 from marquee.plans.catalog import clean, clean_catalog, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
 from marquee.session import table_path
-from marquee.sources.records import FIELDS, ORD, read_record_table
+from marquee.sources.records import ORD, read_record_table
 
 # Columns of the movies table, in order, before renaming.
 MOVIE_COLUMNS = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from marquee.operators.tables import dedup_first
 from marquee.plans import catalog, infobox, movies, ratings
 
 JOBS = [
@@ -46,3 +47,17 @@ def test_group_count_filter_reaches_scan(spark, data_dir):
     df = ratings.ratings_group_counts(spark, f"{data_dir}/sf0.001")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(movieId)]" in plan or "isnotnull(movieId" in plan
+
+
+def test_dedup_pre_aggregates_before_the_shuffle(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 3, "z")], "k string, o long, v string")
+    plan = _plan(dedup_first(df, ["k"], "o"))
+    assert "partial_min_by" in plan and "Window" not in plan
+
+
+def test_rating_pivot_is_one_shuffle(spark, data_dir):
+    from marquee.plans.movies import rating_counts
+    from marquee.plans.ratings import raw_ratings
+
+    plan = _plan(rating_counts(raw_ratings(spark, f"{data_dir}/sf0.001"), [0.5, 1.0, 4.0]))
+    assert plan.count("Exchange hashpartitioning") == 1 and "partial_count" in plan
