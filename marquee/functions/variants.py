@@ -53,5 +53,5 @@ def text_list(v: Column) -> Column:
 
 
 def value_json(v: Column) -> Column:
-    """Compact JSON text of a value, non-ASCII characters kept as they are."""
-    return F.when(v.isNotNull(), F.to_json(v))
+    """Compact JSON text of a value, non-ASCII characters kept as they are; null for JSON null."""
+    return F.when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))

@@ -156,3 +156,23 @@ def test_non_string_and_unmatched_rows(spark):
     assert sorted(r.record_ord for r in non_string_rows(cells, "v").collect()) == [2, 3]
     texts = spark.createDataFrame([("102 minutes",), ("1 hr",), (None,), ("Unknown",)], "t string")
     assert [r.t for r in unmatched_rows(texts, "t", [r"^\d*\s*m", r"hr"]).collect()] == ["Unknown"]
+
+
+def test_value_text_and_json_of_every_kind(spark):
+    from marquee.functions.variants import text_list, value_json, value_kind, value_text
+
+    # Made-up record holding one value of each JSON kind.
+    recs = _records(spark, ['{"s": "é x", "a": ["p", "q"], "n": 1988, "z": null, "b": true, "o": {"k": 1}}'])
+    m = F.col("fields")
+    row = recs.select(
+        *[value_kind(F.try_element_at(m, F.lit(k))).alias(f"k_{k}") for k in "sanzbo"],
+        *[value_text(F.try_element_at(m, F.lit(k))).alias(f"t_{k}") for k in "sanzbox"],
+        *[value_json(F.try_element_at(m, F.lit(k))).alias(f"j_{k}") for k in "sanzx"],
+        text_list(F.try_element_at(m, F.lit("s"))).alias("l_s"),
+        text_list(F.try_element_at(m, F.lit("z"))).alias("l_z"),
+    ).first()
+    assert [row[f"k_{k}"] for k in "sanzbo"] == ["string", "array", "number", "null", "boolean", "object"]
+    assert [row[f"t_{k}"] for k in "sanzbx"] == ["é x", "p q", "1988", None, "true", None]
+    assert row["t_o"] == '{"k":1}'
+    assert [row[f"j_{k}"] for k in "sanzx"] == ['"é x"', '["p","q"]', "1988", None, None]
+    assert row["l_s"] == ["é x"] and row["l_z"] is None
