@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.names import col
+from marquee.names import col, quote
 from marquee.operators.joins import BROADCAST_ROWS
 from marquee.session import materialize
 
@@ -107,13 +107,18 @@ def approx_quantiles_by_key(
     return a.select(col(key), "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def frequent_items(df: DataFrame, item: str, support: float, out: str = "estimate") -> DataFrame:
-    """Items present in at least ``support`` × rows rows, with their counts.
+def frequent_items(
+    df: DataFrame, item: str, support: float, rows: int, out: str = "estimate", k: int = 10_000, tracked: int = 200_000
+) -> DataFrame:
+    """Items occurring at least ``support`` × ``rows`` times, with estimated counts.
 
-    Counted by a grouped aggregation that pre-aggregates per task and spills
-    to disk when a task sees more distinct items than fit in memory, so the
-    pass is bounded in memory and the counts are exact.
+    One pass with a frequent-items sketch (``approx_top_k``): each task keeps
+    at most ``tracked`` counters, the sketches merge in the shuffle, and a
+    count is off by at most 3.5 / ``tracked`` of all occurrences.  ``k``
+    bounds how many items are reported.
     """
-    counts = df.groupBy(col(item)).agg(F.count(F.lit(1)).alias(out))
-    n = df.count()
-    return counts.where(F.col(out) >= F.lit(support * n)).select(col(item), F.col(out))
+    top = df.agg(F.expr(f"approx_top_k({quote(item)}, {k}, {tracked})").alias("top"))
+    found = top.select(F.explode("top").alias("e")).select(
+        F.col("e.item").alias(item), F.col("e.count").cast("long").alias(out)
+    )
+    return found.where(F.col(out) >= F.lit(support * rows))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import dates, durations, money
 from marquee.functions.ids import imdb_id as extract_imdb_id
 from marquee.functions.variants import string_value, text_list, value_json, value_kind, value_text
-from marquee.operators import profile
+from marquee.operators import approx, profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
 from marquee.operators.tables import dedup_first, require_columns, unmatched_rows
 from marquee.session import materialize, table_path
@@ -438,11 +438,17 @@ def record_sample(spark: SparkSession, tables_dir: str, n: int = 5, seed: int =
 
 
 def approx_infobox_key_frequencies(spark: SparkSession, tables_dir: str, support: float = 0.0075) -> DataFrame:
-    """Keys present in at least ``support`` of the records, with their presence counts."""
+    """Keys present in about ``support`` of the records or more, with estimated presence counts.
+
+    One bounded-memory pass: a frequent-items sketch over the keys of every
+    record.  Its error is at most 3.5 / 200,000 of all key occurrences (a
+    few dozen keys per record), well inside 0.1% of the record count, so
+    with ``support`` between 0.5% and 1% every key present in 1% of the
+    records is reported and none present in under 0.5%.
+    """
     keys = explode_fields(records(spark, tables_dir)).select("key")
     n = read_record_table(spark, table_path(tables_dir, "wiki_infobox")).count()
-    counts = keys.groupBy("key").agg(F.count(F.lit(1)).alias("present_estimate"))
-    return counts.where(F.col("present_estimate") >= F.lit(support * n))
+    return approx.frequent_items(keys, "key", support, n, out="present_estimate")
 
 
 def infobox_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from marquee.plans import catalog, infobox, ratings
 from marquee.sources.tables import CATALOG_COLUMNS
@@ -53,11 +54,12 @@ def test_rating_quartiles(spark, data_dir):
             assert ranks and min(abs(k - p * n) for k in ranks) <= max(0.01 * n, 1.0), (r.movieId, p)
 
 
-def test_key_frequencies(spark, data_dir):
-    tables = f"{data_dir}/sf0.01"
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_key_frequencies(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
     got = {r.key: r.present_estimate for r in infobox.approx_infobox_key_frequencies(spark, tables).collect()}
     exact = {r.key: r.present for r in infobox.infobox_key_presence(spark, tables).collect()}
-    n = duckdb.sql(f"SELECT count(*) FROM {_t(data_dir, 'sf0.01', 'wiki_infobox')}").fetchall()[0][0]
+    n = duckdb.sql(f"SELECT count(*) FROM {_t(data_dir, scale, 'wiki_infobox')}").fetchall()[0][0]
     for k, v in exact.items():
         if v >= 0.01 * n:
             assert k in got
