@@ -24,14 +24,20 @@ def read_record_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(ORD, JSON)
 
 
-def read_json_records(spark: SparkSession, path: str, lines: bool = True) -> DataFrame:
+def read_json_records(spark: SparkSession, path: str, lines: bool = True, keep_file_order: bool = True) -> DataFrame:
     """Read JSON records from files, keeping file order in ``record_ord``.
 
     With ``lines=True`` each line holds one object (the layout to use at
     scale: files split across tasks).  Otherwise each file holds one JSON
     array, which is parsed whole inside one task.  ``record_ord`` is unique
-    and ascending in (file name, position) order, with gaps.
+    and ascending in (file name, position) order, with gaps.  File order
+    costs one sort of the records; with ``keep_file_order=False`` the ids
+    are unique but only ascending within each input split, and no shuffle
+    happens.
     """
+    if lines and not keep_file_order:
+        text = spark.read.text(path).where(F.trim(F.col("value")) != "")
+        return text.select(F.monotonically_increasing_id().alias(ORD), F.col("value").alias(JSON))
     if lines:
         raw = (
             spark.read.text(path)

@@ -55,3 +55,13 @@ def test_ratings_csv(spark):
         out.write("userId,movieId,rating,timestamp\n1,31,4.5,1260759144\n2,31,,\n")
     rows = read_ratings_csv(spark, folder).collect()
     assert rows[0].rating == 4.5 and rows[1].rating is None and rows[1].timestamp is None
+
+
+def test_json_lines_without_file_order_keeps_every_record(spark):
+    folder = tempfile.mkdtemp(prefix="jsonl-")
+    with open(os.path.join(folder, "part.json"), "w") as out:
+        for i in range(25):
+            out.write(json.dumps({"n": i}) + "\n")
+    rows = read_json_records(spark, folder, keep_file_order=False).collect()
+    assert sorted(json.loads(r.record_json)["n"] for r in rows) == list(range(25))
+    assert len({r.record_ord for r in rows}) == 25
