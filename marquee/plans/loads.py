@@ -46,11 +46,17 @@ def run_etl(
     Bad input (a missing link column, an unconvertible catalog value) stops
     the job.
     """
-    built = materialize(movies.build(infobox.clean_records(records), clean(catalog), drop_date_conflicts), "movies")
+    built = movies.build(infobox.clean_records(records), clean(catalog), drop_date_conflicts)
+    if movies_target is not None and movies_target.path is not None:
+        # The loaded files double as the materialized table.
+        write_table(built, movies_target, mode="overwrite")
+        built = read_table(records.sparkSession, movies_target)
+    else:
+        built = materialize(built, "movies")
+        if movies_target is not None:
+            write_table(built, movies_target, mode="overwrite")
     with_counts = movies.attach_rating_counts(built, ratings)
     typed_ratings = typed(ratings)
-    if movies_target is not None:
-        write_table(built, movies_target, mode="overwrite")
     if ratings_target is not None:
         load_in_batches(typed_ratings, ratings_target)
     return EtlResult(built, with_counts, typed_ratings, profile.constant_columns(built))
