@@ -144,3 +144,25 @@ def test_pivot_counts_agree_with_ratings(spark, data_dir):
 
     rows = rating_count_totals(spark, f"{data_dir}/sf0.01").collect()
     assert rows and all(r.agree for r in rows)
+
+
+def test_whole_job_loads_both_tables(spark, data_dir):
+    from marquee.plans.catalog import raw_catalog
+    from marquee.plans.loads import run_etl
+    from marquee.sources.records import read_record_table
+
+    tables = f"{data_dir}/sf0.01"
+    folder = tempfile.mkdtemp(prefix="etl-")
+    movies_t = TableTarget("movies", path=f"{folder}/movies")
+    ratings_t = TableTarget("ratings", path=f"{folder}/ratings")
+    ratings = raw_ratings(spark, tables)
+    result = run_etl(
+        read_record_table(spark, f"{tables}/wiki_infobox.parquet"), raw_catalog(spark, tables), ratings, movies_t, ratings_t
+    )
+    stored_movies = read_table(spark, movies_t)
+    assert len(stored_movies.columns) == 31 and stored_movies.count() == result.movies.count() > 0
+    assert read_table(spark, ratings_t).count() == ratings.count()
+    counts = result.movies_with_ratings
+    assert counts.count() == stored_movies.count()
+    assert [c for c in counts.columns if c.startswith("rating_")][0] == "rating_0.5"
+    assert result.constant_columns.count() >= 0
