@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RUNNING_TIME = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
-# Checks used to judge coverage of the parser: "N minutes" alone, and "N m..." at the start.
+# Forms that measure how much of the running-time text the parser covers: "N minutes" alone, and "N m..." at the start.
 STRICT_MINUTES = r"^\d*\s*minutes\z"
 RELAXED_MINUTES = r"^\d*\s*m"
 
