@@ -27,6 +27,10 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     never one task holding the whole group.
     """
     others = [c for c in df.columns if c not in keys]
+    if others == [order_by]:
+        return df.groupBy(*[col(k) for k in keys]).agg(F.min(col(order_by)).alias(order_by)).select(
+            *[col(c) for c in df.columns]
+        )
     row = F.struct(*[col(c) for c in others])
     picked = df.groupBy(*[col(k) for k in keys]).agg(F.min_by(row, col(order_by)).alias("_row"))
     return picked.select(*[col(k) for k in keys], *[F.col("_row")[c].alias(c) for c in others]).select(

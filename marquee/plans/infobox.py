@@ -91,9 +91,13 @@ def with_imdb_id(recs: DataFrame) -> DataFrame:
     return recs.withColumn("imdb_id", link_id(F.col(FIELDS)))
 
 
-def first_per_imdb(film_recs: DataFrame) -> DataFrame:
-    """The first record in file order per imdb_id; records without an id form one group."""
-    return dedup_first(with_imdb_id(film_recs).select("imdb_id", ORD, JSON, FIELDS), ["imdb_id"], ORD)
+def first_per_imdb(film_recs: DataFrame, carry: tuple[str, ...] = (FIELDS,)) -> DataFrame:
+    """The first record in file order per imdb_id; records without an id form one group.
+
+    Only ``carry`` travels with record_ord through the shuffle, so a report
+    that needs just the ids moves nothing but ids.
+    """
+    return dedup_first(with_imdb_id(film_recs).select("imdb_id", ORD, *carry), ["imdb_id"], ORD)
 
 
 def normalize(recs: DataFrame) -> DataFrame:
@@ -187,7 +191,7 @@ def sparse_report(deduped: DataFrame) -> DataFrame:
 
 
 def deduplicated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Film records, normalised, first per imdb_id: imdb_id, record_ord, record_json, fields."""
+    """Film records, normalised, first per imdb_id: imdb_id, record_ord, fields."""
     return deduplicate(read_record_table(spark, table_path(tables_dir, "wiki_infobox")))
 
 
@@ -290,7 +294,7 @@ def imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_record_per_imdb(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first film record in file order per imdb_id (null ids as one group)."""
-    return first_per_imdb(film_filter(records(spark, tables_dir))).select("imdb_id", ORD)
+    return first_per_imdb(film_filter(records(spark, tables_dir)), carry=()).select("imdb_id", ORD)
 
 
 def duplicate_imdb_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -161,7 +161,7 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages = [
         profile.row_count(read_record_table(spark, table_path(tables_dir, "wiki_infobox")), "raw_records"),
         profile.row_count(films.select(ORD), "film_records"),
-        profile.row_count(infobox.first_per_imdb(films).select(ORD), "deduplicated_records"),
+        profile.row_count(infobox.first_per_imdb(films, carry=()).select(ORD), "deduplicated_records"),
         profile.row_count(raw_catalog(spark, tables_dir).select("id"), "catalog_rows"),
         profile.row_count(keep_flag(raw_catalog(spark, tables_dir), "adult", "False"), "catalog_kept"),
         profile.row_count(matched_films(spark, tables_dir).select(ORD), "matched"),
