@@ -14,7 +14,7 @@ from marquee.functions.variants import value_json
 from marquee.operators import profile
 from marquee.operators.aggregates import distinct_values, pivot_counts
 from marquee.operators.joins import join_with_suffixes, left_join
-from marquee.operators.tables import drop_rows, keep_flag, fill_zero_from, mismatched_rows, select_columns, rename_columns
+from marquee.operators.tables import dedup_first, drop_rows, keep_flag, fill_zero_from, mismatched_rows, select_columns, rename_columns
 from marquee.plans import infobox
 from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
 from marquee.plans.catalog import clean, clean_catalog, raw_catalog
@@ -59,10 +59,13 @@ RATING_PREFIX = "rating_"
 def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First film record per id joined to the cleaned catalog, with the facts the checks compare.
 
-    Unused columns are pruned by the optimizer before the join.
+    Unused columns are pruned by the optimizer before the join.  Records
+    without an id are dropped before the dedup; they never match.
     """
-    firsts = infobox.first_per_imdb(infobox.film_filter(infobox.records(spark, tables_dir)))
-    texts = firsts.where(F.col("imdb_id").isNotNull()).select(
+    films = infobox.with_imdb_id(infobox.film_filter(infobox.records(spark, tables_dir)))
+    # The few texts the reports compare are projected before the dedup, so
+    # its shuffle moves narrow rows instead of whole parsed records.
+    texts = films.where(F.col("imdb_id").isNotNull()).select(
         "imdb_id",
         ORD,
         infobox.field_text("title").alias("title_wiki"),
@@ -72,6 +75,7 @@ def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
         infobox.merged_field_text("Release date").alias("release_date"),
         infobox.merged_field_text("Running time").alias("running_time"),
     )
+    texts = dedup_first(texts, ["imdb_id"], ORD)
     left = infobox.parse_facts(texts)
     # Reports on the matches show dirty catalog values as null instead of stopping.
     cat = clean(raw_catalog(spark, tables_dir), strict=False).select(
