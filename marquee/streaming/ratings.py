@@ -70,13 +70,28 @@ def daily_activity(stream: DataFrame, folder: str, available_now: bool = True) -
     return [q_totals, q_users]
 
 
+ACTIVITY_SCHEMA = "day DATE, rows BIGINT, mean_rating DOUBLE, users BIGINT"
+
+
 def read_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The maintained result: day, rows, mean_rating, users."""
-    updates = spark.read.parquet(f"{folder}/totals")
+    """The maintained result: day, rows, mean_rating, users (empty before the first rows arrive)."""
+    try:
+        updates = spark.read.schema("day DATE, rows BIGINT, rating_sum DOUBLE, rated BIGINT, batch BIGINT").parquet(
+            f"{folder}/totals"
+        )
+    except Exception as err:  # no micro-batch has written yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], ACTIVITY_SCHEMA)
+        raise
     latest = updates.groupBy("day").agg(
         F.max_by(F.struct("rows", "rating_sum", "rated"), F.col("batch")).alias("t")
     )
-    users = spark.read.parquet(f"{folder}/users").groupBy("day").agg(F.count(F.lit(1)).alias("users"))
+    users = (
+        spark.read.schema("day DATE, userId BIGINT")
+        .parquet(f"{folder}/users")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
     return latest.join(users, "day", "left").select(
         "day",
         F.col("t.rows").alias("rows"),

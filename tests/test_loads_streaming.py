@@ -166,3 +166,11 @@ def test_whole_job_loads_both_tables(spark, data_dir):
     assert counts.count() == stored_movies.count()
     assert [c for c in counts.columns if c.startswith("rating_")][0] == "rating_0.5"
     assert result.constant_columns.count() >= 0
+
+
+def test_daily_activity_of_an_empty_stream(spark):
+    work = tempfile.mkdtemp(prefix="daily-empty-")
+    os.makedirs(f"{work}/landing")
+    for q in daily_activity(ratings_stream(spark, f"{work}/landing"), f"{work}/out"):
+        q.awaitTermination()
+    assert read_daily_activity(spark, f"{work}/out").count() == 0
