@@ -19,14 +19,17 @@ ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def is_whole_number(text: Column) -> Column:
+    """Optional sign and ASCII digits, within BIGINT."""
     return F.coalesce(text.rlike(WHOLE_NUMBER) & text.try_cast("bigint").isNotNull(), F.lit(False))
 
 
 def is_decimal_number(text: Column) -> Column:
+    """A decimal number, optionally with an exponent."""
     return F.coalesce(text.rlike(DECIMAL_NUMBER) & text.try_cast("double").isNotNull(), F.lit(False))
 
 
 def is_iso_date(text: Column) -> Column:
+    """A real date written YYYY-MM-DD."""
     return F.coalesce(
         text.rlike(ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.lit(False)
     )

@@ -36,10 +36,12 @@ def parse_running_time(text: Column) -> Column:
 
 
 def matches_strict_minutes(text: Column) -> Column:
+    """The whole text is 'N minutes' (case ignored)."""
     return text.rlike(FLAGS + "(?i)" + STRICT_MINUTES)
 
 
 def matches_relaxed_minutes(text: Column) -> Column:
+    """The text starts with 'N m' (case ignored)."""
     return text.rlike(FLAGS + "(?i)" + RELAXED_MINUTES)
 
 

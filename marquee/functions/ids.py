@@ -16,4 +16,5 @@ def extract_pattern(text: Column, pattern: str) -> Column:
 
 
 def imdb_id(link_text: Column) -> Column:
+    """The film-database id inside a link text."""
     return extract_pattern(link_text, IMDB_ID)

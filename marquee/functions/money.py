@@ -48,10 +48,12 @@ def money_token(text: Column) -> Column:
 
 
 def has_form_one(text: Column) -> Column:
+    """Whether the text holds a '$N million/billion' form anywhere (case ignored)."""
     return text.rlike(f"{FLAGS}(?i){MONEY_FORM_ONE}")
 
 
 def has_form_two(text: Column) -> Column:
+    """Whether the text holds a '$N,NNN,NNN' form anywhere."""
     return text.rlike(f"{FLAGS}(?i){MONEY_FORM_TWO}")
 
 

@@ -25,6 +25,7 @@ def value_kind(v: Column) -> Column:
 
 
 def is_json_string(v: Column) -> Column:
+    """Whether the value is a JSON string."""
     return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
 
 

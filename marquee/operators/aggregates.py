@@ -31,6 +31,7 @@ def distinct_values(df: DataFrame, column: str) -> list:
 
 
 def pivot_label(prefix: str, value) -> str:
+    """Column name of one pivot value."""
     return f"{prefix}{value}"
 
 

@@ -17,11 +17,13 @@ from marquee.session import materialize
 
 
 def row_count(df: DataFrame, label: str | None = None) -> DataFrame:
+    """Number of rows, optionally labelled with a stage name."""
     out = df.agg(F.count(F.lit(1)).alias("rows"))
     return out.select(F.lit(label).alias("stage"), "rows") if label is not None else out
 
 
 def type_name(dt: T.DataType) -> str:
+    """SQL name of a Spark type, upper case."""
     return dt.simpleString().upper()
 
 

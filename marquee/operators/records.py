@@ -15,6 +15,7 @@ from marquee.sources.records import FIELDS
 
 
 def has_key(fields: Column, key: str) -> Column:
+    """Whether the record holds the key, even with a JSON null value."""
     return F.map_contains_key(fields, F.lit(key))
 
 

@@ -59,6 +59,7 @@ def drop_sparse_columns(df: DataFrame, threshold: float = 0.9, keep: Sequence[st
 
 
 def filter_null(df: DataFrame, column: str, is_null: bool = False) -> DataFrame:
+    """Rows whose column is null (``is_null``) or not null."""
     c = col(column)
     return df.where(c.isNull() if is_null else c.isNotNull())
 
@@ -89,6 +90,7 @@ def drop_rows(df: DataFrame, condition: Column) -> DataFrame:
 
 
 def fill_nulls(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
+    """Replace nulls of ``cols`` by ``value``."""
     return df.withColumns({c: F.coalesce(col(c), F.lit(value)) for c in cols})
 
 
@@ -105,14 +107,17 @@ def fill_zero_from(df: DataFrame, primary: str, fallback: str) -> DataFrame:
 
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Project and reorder, names with dots or spaces included."""
     return df.select(*[col(c) for c in cols])
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Rename columns by a mapping."""
     return df.withColumnsRenamed(dict(mapping))
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop columns, stopping if one is missing."""
     require_columns(df, cols)
     return df.drop(*cols)
 

@@ -18,6 +18,7 @@ NUMERIC_SUMMARY = ("budget", "popularity", "revenue", "runtime", "vote_average",
 
 
 def raw_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film_catalog table of ``tables_dir``, every column text."""
     return read_table(spark, tables_dir, "film_catalog")
 
 
@@ -66,6 +67,7 @@ def clean(catalog: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned, typed catalog; stops on a kept row that does not convert."""
     return clean(raw_catalog(spark, tables_dir))
 
 
@@ -81,18 +83,22 @@ def catalog_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, null and non-null count of every cleaned catalog column."""
     return profile.column_profile(clean_catalog(spark, tables_dir))
 
 
 def catalog_constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned catalog columns holding exactly one value (null counts as a value)."""
     return profile.constant_columns(clean_catalog(spark, tables_dir))
 
 
 def catalog_numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the numeric catalog columns."""
     return profile.describe_numeric(clean_catalog(spark, tables_dir), NUMERIC_SUMMARY)
 
 
 def catalog_runtime_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten equal-width bins of the cleaned catalog runtimes, empty bins included."""
     return profile.histogram(clean_catalog(spark, tables_dir), "runtime", bins=10)
 
 
@@ -116,6 +122,7 @@ def catalog_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_blank_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned catalog rows whose title is missing or empty."""
     return blank_rows(clean_catalog(spark, tables_dir), "title").select("id", "imdb_id", "title")
 
 

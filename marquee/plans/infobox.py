@@ -79,6 +79,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def film_filter(recs: DataFrame) -> DataFrame:
+    """Records that name a director, link to the film database and have no episode count."""
     return filter_by_keys(recs, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,), none_of=(EPISODES_KEY,))
 
 
@@ -88,6 +89,7 @@ def link_id(fields: Column) -> Column:
 
 
 def with_imdb_id(recs: DataFrame) -> DataFrame:
+    """Add imdb_id, the seven-digit film-database id of the record link."""
     return recs.withColumn("imdb_id", link_id(F.col(FIELDS)))
 
 
@@ -106,6 +108,7 @@ def normalize(recs: DataFrame) -> DataFrame:
 
 
 def field_value(key: str) -> Column:
+    """The raw JSON value of one key of the parsed record (null when absent)."""
     return F.try_element_at(F.col(FIELDS), F.lit(key))
 
 
@@ -212,6 +215,7 @@ def wide_films(deduped: DataFrame, keep_needed: bool = True) -> DataFrame:
 
 
 def clean_infobox_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned infobox table from the wiki_infobox table of ``tables_dir``."""
     return clean_records(read_record_table(spark, table_path(tables_dir, "wiki_infobox")))
 
 
@@ -324,6 +328,7 @@ def non_string_infobox_values(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def box_office_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollar amount of every record's 'Box office' text (ranges and million/billion forms read)."""
     recs = records(spark, tables_dir)
     text = field_text("Box office")
     texts = recs.select(ORD, text.alias("box_office")).where(F.col("box_office").isNotNull())
@@ -331,6 +336,7 @@ def box_office_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def budget_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dollar amount of every record's 'Budget' text, citation marks removed first."""
     recs = records(spark, tables_dir)
     text = field_text("Budget")
     texts = recs.select(ORD, text.alias("budget")).where(F.col("budget").isNotNull())
@@ -338,12 +344,14 @@ def budget_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_dates_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First recognisable date in every release text (alias keys resolved)."""
     recs = records(spark, tables_dir).select(ORD, merged_field_text("Release date").alias("text"))
     texts = recs.where(F.col("text").isNotNull())
     return dates.add_release_date(texts, "text", "release_date").select(ORD, "release_date")
 
 
 def running_times_wiki(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes of every running-time text (alias keys resolved)."""
     recs = records(spark, tables_dir).select(ORD, merged_field_text("Running time").alias("text"))
     texts = recs.where(F.col("text").isNotNull())
     return durations.add_running_time(texts, "text", "running_time").select(ORD, "running_time")
@@ -364,6 +372,7 @@ def _money_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def money_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per money field, how many texts each of the two money forms recognises."""
     t = _money_texts(spark, tables_dir)
     one, two = money.has_form_one(F.col("text")), money.has_form_two(F.col("text"))
     return t.groupBy("field").agg(
@@ -376,6 +385,7 @@ def money_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def money_unmatched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money texts neither form recognises, to widen the parser."""
     t = _money_texts(spark, tables_dir)
     forms = [money.FLAGS + money.MONEY_FORM_ONE, money.FLAGS + money.MONEY_FORM_TWO]
     return unmatched_rows(t, "text", forms, ignore_case=True).select("field", ORD, "text")
@@ -387,6 +397,7 @@ def _running_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_time_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many running-time texts are exactly 'N minutes', start with 'N m', or neither."""
     t = _running_texts(spark, tables_dir)
     strict = durations.matches_strict_minutes(F.col("text"))
     relaxed = durations.matches_relaxed_minutes(F.col("text"))
@@ -394,6 +405,7 @@ def running_time_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def running_time_unmatched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running-time texts that do not start with 'N m'."""
     t = _running_texts(spark, tables_dir)
     relaxed = durations.FLAGS + durations.RELAXED_MINUTES
     return unmatched_rows(t, "text", [relaxed], ignore_case=True).select(ORD, "text")
@@ -405,6 +417,7 @@ def _release_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_date_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many release texts each date form matches, and how many none."""
     t = _release_texts(spark, tables_dir)
     forms = [dates.has_date_form(F.col("text"), i) for i in (1, 2, 3, 4)]
     none = ~forms[0] & ~forms[1] & ~forms[2] & ~forms[3]
@@ -420,6 +433,7 @@ def release_date_pattern_coverage(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def release_date_unmatched_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release texts that no date form matches."""
     t = _release_texts(spark, tables_dir)
     forms = [dates.FLAGS + f for f in dates.DATE_FORMS]
     return unmatched_rows(t, "text", forms, ignore_case=False).select(ORD, "text")

@@ -92,10 +92,12 @@ def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matched_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First film records joined to kept catalog rows on imdb_id, with both titles."""
     return matched_frame(spark, tables_dir).select("imdb_id", ORD, "kaggle_id", "title_wiki", "title_kaggle")
 
 
 def title_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches whose infobox and catalog titles differ (a missing title counts as different)."""
     m = mismatched_rows(matched_frame(spark, tables_dir), "title_wiki", "title_kaggle")
     return m.select(ORD, "kaggle_id", "title_wiki", "title_kaggle")
 
@@ -105,29 +107,35 @@ def _zero(c: str):
 
 
 def runtime_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infobox running time against catalog runtime of the matches, as a 10 x 10 grid of counts."""
     return profile.pair_density(matched_frame(spark, tables_dir), _zero("running_time"), _zero("runtime_kaggle"))
 
 
 def budget_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infobox budget against catalog budget of the matches, as a 10 x 10 grid of counts."""
     return profile.pair_density(matched_frame(spark, tables_dir), _zero("budget"), _zero("budget_kaggle"))
 
 
 def revenue_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infobox box office against catalog revenue of the matches, as a 10 x 10 grid of counts."""
     return profile.pair_density(matched_frame(spark, tables_dir), _zero("box_office"), _zero("revenue_kaggle"))
 
 
 def release_date_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Infobox against catalog release dates of the matches (both known), as a 10 x 10 grid."""
     m = matched_frame(spark, tables_dir)
     return profile.pair_density(m, F.unix_date(F.col("release_date")), F.unix_date(F.col("release_date_kaggle")))
 
 
 def date_conflict(wiki: str, catalog: str):
+    """Infobox date after 1996-01-01 while the catalog date is before 1965-01-01: a wrong match."""
     return (F.col(wiki) > F.lit(CONFLICT_WIKI_AFTER).cast("date")) & (
         F.col(catalog) < F.lit(CONFLICT_CATALOG_BEFORE).cast("date")
     )
 
 
 def date_conflict_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches whose release dates conflict, pointing at the wrong film."""
     m = matched_frame(spark, tables_dir).withColumnRenamed("release_date", "release_date_wiki")
     return m.where(date_conflict("release_date_wiki", "release_date_kaggle")).select(
         ORD, "kaggle_id", "title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle"
@@ -135,6 +143,7 @@ def date_conflict_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filled_runtime_budget_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog runtime, budget and revenue of the matches, zeros filled from the infobox."""
     m = matched_frame(spark, tables_dir)
     m = fill_zero_from(m, "runtime_kaggle", "running_time")
     m = fill_zero_from(m, "budget_kaggle", "budget")
@@ -149,11 +158,13 @@ def filled_runtime_budget_revenue(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of the infobox 'Language' values of the matches, lists as whole values."""
     m = matched_frame(spark, tables_dir)
     return m.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def original_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of the catalog original_language of the matches, nulls included."""
     m = matched_frame(spark, tables_dir)
     return m.groupBy("original_language").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -194,10 +205,12 @@ def build(infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflict
 
 
 def build_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 31-column movies table from the cleaned infobox and the cleaned catalog."""
     return build(infobox.clean_infobox_frame(spark, tables_dir), clean_catalog(spark, tables_dir))
 
 
 def build_movies_drop_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The movies table without the matches whose release dates conflict."""
     return build(infobox.clean_infobox_frame(spark, tables_dir), clean_catalog(spark, tables_dir), drop_date_conflicts=True)
 
 
@@ -219,10 +232,12 @@ def attach_rating_counts(movies: DataFrame, ratings: DataFrame, values: list | N
 
 
 def movies_with_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The movies table with zero-filled per-value rating counts."""
     return attach_rating_counts(build_movies(spark, tables_dir), raw_ratings(spark, tables_dir))
 
 
 def typed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ratings with their epoch time as a TIMESTAMP_NTZ."""
     return typed(raw_ratings(spark, tables_dir))
 
 

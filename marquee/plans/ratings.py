@@ -19,6 +19,7 @@ from marquee.sources.tables import read_table
 
 
 def raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film_ratings table of ``tables_dir``."""
     return read_table(spark, tables_dir, "film_ratings")
 
 
@@ -28,11 +29,13 @@ def typed(ratings: DataFrame) -> DataFrame:
 
 
 def ratings_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the rating values."""
     d = profile.describe_numeric(raw_ratings(spark, tables_dir), ["rating"])
     return d.drop("column_name")
 
 
 def rating_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each rating value occurs."""
     r = raw_ratings(spark, tables_dir).where(F.col("rating").isNotNull())
     return r.groupBy("rating").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -70,6 +73,7 @@ def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating rows and mean rating per UTC calendar year of their time."""
     r = raw_ratings(spark, tables_dir)
     year = F.year(casts.epoch_day(F.col("timestamp"))).cast("int")
     return r.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("rows"), F.avg("rating").alias("mean_rating"))

@@ -67,6 +67,7 @@ def write_table(df: DataFrame, target: TableTarget, mode: str = "overwrite") ->
 
 
 def read_table(spark: SparkSession, target: TableTarget) -> DataFrame:
+    """Read back what a target holds."""
     if target.url is not None:
         return spark.read.jdbc(target.url, target.name, properties=dict(target.properties))
     return spark.read.parquet(target.path)

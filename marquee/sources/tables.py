@@ -41,4 +41,5 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One parquet table of a folder of tables."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

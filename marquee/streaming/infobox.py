@@ -17,6 +17,7 @@ TABLE_SCHEMA = "imdb_id STRING, record_ord BIGINT, record_json STRING"
 
 
 def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet record files (record_ord, record_json) arriving under ``path``, read as a stream."""
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
