@@ -335,3 +335,38 @@ def rating_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("kaggle_id", "counted", F.coalesce(F.col("complete"), F.lit(0)).alias("complete"))
         .withColumn("agree", F.col("counted") == F.col("complete"))
     )
+
+
+def _density_sql(x: str, y: str, where: str = "TRUE") -> str:
+    """Equal-width 10 x 10 grid of (x, y) over the matched rows, in DuckDB SQL."""
+
+    def axis(v: str) -> str:
+        lo = f"CASE WHEN min({v}) OVER () = max({v}) OVER () THEN min({v}) OVER () - 0.5 ELSE min({v}) OVER () END"
+        hi = f"CASE WHEN min({v}) OVER () = max({v}) OVER () THEN max({v}) OVER () + 0.5 ELSE max({v}) OVER () END"
+        return f"{lo} AS {v}_lo, {hi} AS {v}_hi"
+
+    def bin_of(v: str) -> str:
+        w = f"(({v}_hi - {v}_lo) / 10)"
+        b = f"(CAST(floor(({v} - {v}_lo) / {w}) AS INTEGER) + 1)"
+        fixed = (
+            f"CASE WHEN {v} < {v}_lo + ({b} - 1) * {w} THEN {b} - 1 "
+            f"WHEN {v} >= {v}_lo + {b} * {w} THEN {b} + 1 ELSE {b} END"
+        )
+        return f"CAST(least(greatest({fixed}, 1), 10) AS INTEGER)"
+
+    return f"""
+WITH m AS ({_MATCHED_SQL}),
+p AS (SELECT {x} AS x, {y} AS y FROM m WHERE {where}),
+b AS (SELECT x, y, {axis('x')}, {axis('y')} FROM p)
+SELECT {bin_of('x')} AS x_bin, {bin_of('y')} AS y_bin, count(*)::BIGINT AS rows FROM b GROUP BY 1, 2
+"""
+
+
+RUNTIME_PAIR_DENSITY_SQL = _density_sql("coalesce(running_time, 0)::DOUBLE", "coalesce(runtime_kaggle, 0)::DOUBLE")
+BUDGET_PAIR_DENSITY_SQL = _density_sql("coalesce(budget_wiki, 0)::DOUBLE", "coalesce(budget_kaggle, 0)::DOUBLE")
+REVENUE_PAIR_DENSITY_SQL = _density_sql("coalesce(box_office, 0)::DOUBLE", "coalesce(revenue_kaggle, 0)::DOUBLE")
+RELEASE_DATE_PAIR_DENSITY_SQL = _density_sql(
+    "(release_date_wiki - DATE '1970-01-01')::DOUBLE",
+    "(release_date_kaggle - DATE '1970-01-01')::DOUBLE",
+    "release_date_wiki IS NOT NULL AND release_date_kaggle IS NOT NULL",
+)

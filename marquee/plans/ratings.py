@@ -203,3 +203,9 @@ DUPLICATE_RATING_ROWS_SQL = """
 SELECT userId, movieId, rating, timestamp, count(*)::BIGINT AS copies
 FROM film_ratings GROUP BY userId, movieId, rating, timestamp HAVING count(*) > 1
 """
+
+TYPED_RATINGS_SQL = """
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS timestamp FROM film_ratings
+"""
+
+RAW_RATINGS_SQL = "SELECT userId, movieId, rating, timestamp FROM film_ratings"

@@ -108,3 +108,19 @@ def stream_infobox_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = upsert_first_records(records_stream(spark, table_glob(tables_dir, "wiki_infobox")), f"{work}/table", f"{work}/_checkpoint")
     q.awaitTermination()
     return read_upserted(spark, f"{work}/table")
+
+
+# The same final table in DuckDB SQL over a view named wiki_infobox; the tests compare them.
+STREAM_INFOBOX_UPSERT_SQL = """
+SELECT f.imdb_id, f.record_ord, w.record_json
+FROM (SELECT imdb_id, min(record_ord) AS record_ord
+      FROM (SELECT record_ord,
+                   CASE WHEN json_type(record_json->'imdb_link') = 'VARCHAR'
+                        THEN nullif(regexp_extract(record_json->>'imdb_link', 'tt[0-9]{7}'), '') END AS imdb_id
+            FROM wiki_infobox
+            WHERE (list_contains(json_keys(record_json), 'Director') OR list_contains(json_keys(record_json), 'Directed by'))
+              AND list_contains(json_keys(record_json), 'imdb_link')
+              AND NOT list_contains(json_keys(record_json), 'No. of episodes'))
+      WHERE imdb_id IS NOT NULL GROUP BY imdb_id) f
+JOIN wiki_infobox w USING (record_ord)
+"""

@@ -114,3 +114,15 @@ def stream_daily_rating_activity(spark: SparkSession, tables_dir: str) -> DataFr
     for q in daily_activity(ratings_stream(spark, table_glob(tables_dir, "film_ratings")), work):
         q.awaitTermination()
     return read_daily_activity(spark, work)
+
+
+# The same final results in DuckDB SQL over a view named film_ratings; the tests compare them.
+STREAM_RATINGS_INGEST_SQL = """
+SELECT userId, movieId, rating, make_timestamp(timestamp * 1000000) AS timestamp FROM film_ratings
+"""
+
+STREAM_DAILY_RATING_ACTIVITY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS day, count(*)::BIGINT AS rows,
+       avg(rating) AS mean_rating, count(DISTINCT userId)::BIGINT AS users
+FROM film_ratings WHERE timestamp IS NOT NULL GROUP BY 1
+"""

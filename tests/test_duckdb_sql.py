@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import catalog, infobox, movies, ratings
+from marquee.plans import catalog, infobox, loads, movies, ratings
+from marquee.streaming import infobox as infobox_stream
+from marquee.streaming import ratings as ratings_stream
 from tests.compare import assert_same
 
 CASES = [
@@ -53,6 +55,15 @@ CASES = [
     (catalog.catalog_genre_counts, catalog.CATALOG_GENRE_COUNTS_SQL),
     (ratings.rating_revisions, ratings.RATING_REVISIONS_SQL),
     (ratings.duplicate_rating_rows, ratings.DUPLICATE_RATING_ROWS_SQL),
+    (movies.runtime_pair_density, movies.RUNTIME_PAIR_DENSITY_SQL),
+    (movies.budget_pair_density, movies.BUDGET_PAIR_DENSITY_SQL),
+    (movies.revenue_pair_density, movies.REVENUE_PAIR_DENSITY_SQL),
+    (movies.release_date_pair_density, movies.RELEASE_DATE_PAIR_DENSITY_SQL),
+    (loads.load_typed_ratings, ratings.TYPED_RATINGS_SQL),
+    (loads.bulk_copy_raw_ratings, ratings.RAW_RATINGS_SQL),
+    (ratings_stream.stream_ratings_ingest, ratings_stream.STREAM_RATINGS_INGEST_SQL),
+    (ratings_stream.stream_daily_rating_activity, ratings_stream.STREAM_DAILY_RATING_ACTIVITY_SQL),
+    (infobox_stream.stream_infobox_upsert, infobox_stream.STREAM_INFOBOX_UPSERT_SQL),
 ]
 
 
