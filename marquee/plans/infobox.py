@@ -616,7 +616,7 @@ INFOBOX_KEY_VALUES_SQL = f"""
 SELECT record_ord, key,
        CASE json_type(v) WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'array'
             WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END AS value_kind,
-       CASE WHEN json_type(v) = 'OBJECT' THEN NULL ELSE {_sql_text('v')} END AS value_text
+       {_sql_text('v')} AS value_text
 FROM (SELECT record_ord, key, json_extract(record_json, key) AS v
       FROM (SELECT record_ord, record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM wiki_infobox))
 """
