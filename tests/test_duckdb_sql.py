@@ -31,6 +31,7 @@ CASES = [
     (infobox.first_record_per_imdb, infobox.FIRST_RECORD_PER_IMDB_SQL),
     (infobox.duplicate_imdb_links, infobox.DUPLICATE_IMDB_LINKS_SQL),
     (infobox.infobox_key_presence, infobox.INFOBOX_KEY_PRESENCE_SQL),
+    (infobox.infobox_key_values, infobox.INFOBOX_KEY_VALUES_SQL),
     (infobox.alt_titles_fold, infobox.ALT_TITLES_FOLD_SQL),
     (infobox.merged_alias_keys, infobox.MERGED_ALIAS_KEYS_SQL),
     (infobox.box_office_amounts, infobox.BOX_OFFICE_AMOUNTS_SQL),
