@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import dates, durations, money
 from marquee.functions.ids import imdb_id as extract_imdb_id
 from marquee.functions.variants import string_value, text_list, value_json, value_kind, value_text
+from marquee.names import col as qcol
 from marquee.operators import approx, profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
 from marquee.operators.tables import dedup_first, require_columns, unmatched_rows
@@ -231,7 +232,7 @@ def clean_records(raw: DataFrame) -> DataFrame:
     for name in wide.columns:
         if name in (ORD, "imdb_id") or name in FACT_FIELDS:
             continue
-        v = F.col(f"`{name}`")
+        v = qcol(name)
         if name in TEXT_COLUMNS:
             out.append(value_text(v).alias(name))
         elif name == ALT_TITLES:
@@ -239,10 +240,10 @@ def clean_records(raw: DataFrame) -> DataFrame:
         else:
             out.append(text_list(v).alias(name))
     out += [
-        value_text(F.col("`Box office`")).alias("box_office"),
-        value_text(F.col("`Budget`")).alias("budget"),
-        value_text(F.col("`Release date`")).alias("release_date"),
-        value_text(F.col("`Running time`")).alias("running_time"),
+        value_text(qcol("Box office")).alias("box_office"),
+        value_text(qcol("Budget")).alias("budget"),
+        value_text(qcol("Release date")).alias("release_date"),
+        value_text(qcol("Running time")).alias("running_time"),
     ]
     return parse_facts(wide.select(*out))
 
@@ -473,13 +474,13 @@ def infobox_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw record as one row, one column per key seen anywhere (values as compact JSON)."""
     recs = records(spark, tables_dir)
     wide = records_to_table(recs)
-    return wide.select(ORD, *[value_json(F.col(f"`{c}`")).alias(c) for c in wide.columns if c != ORD])
+    return wide.select(ORD, *[value_json(qcol(c)).alias(c) for c in wide.columns if c != ORD])
 
 
 def drop_sparse_infobox_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated film table without columns of 90% or more nulls, needed columns kept."""
     wide = wide_films(deduplicated_films(spark, tables_dir))
-    return wide.select(ORD, "imdb_id", *[value_json(F.col(f"`{c}`")).alias(c) for c in wide.columns if c not in (ORD, "imdb_id")])
+    return wide.select(ORD, "imdb_id", *[value_json(qcol(c)).alias(c) for c in wide.columns if c not in (ORD, "imdb_id")])
 
 
 def clean_infobox(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.variants import value_json
+from marquee.names import col as qcol
 from marquee.operators import profile
 from marquee.operators.aggregates import distinct_values, pivot_counts
 from marquee.operators.joins import join_with_suffixes, left_join
@@ -228,7 +229,7 @@ def attach_rating_counts(movies: DataFrame, ratings: DataFrame, values: list | N
     counts = rating_counts(ratings, values)
     labels = [f"{RATING_PREFIX}{v}" for v in values]
     joined = left_join(movies, counts, "kaggle_id", "movieId")
-    return joined.withColumns({c: F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("long") for c in labels})
+    return joined.withColumns({c: F.coalesce(qcol(c), F.lit(0)).cast("long") for c in labels})
 
 
 def movies_with_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,7 +324,7 @@ def rating_count_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_counts = attach_rating_counts(build_movies(spark, tables_dir), ratings)
     labels = [c for c in with_counts.columns if c.startswith(RATING_PREFIX)]
     counted = with_counts.select(
-        "kaggle_id", sum((F.col(f"`{c}`") for c in labels), F.lit(0)).alias("counted")
+        "kaggle_id", sum((qcol(c) for c in labels), F.lit(0)).alias("counted")
     )
     complete = (
         ratings.where(F.col("userId").isNotNull() & F.col("rating").isNotNull())

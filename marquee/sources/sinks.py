@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.names import col as qcol
+
 BATCH_ROWS = 1_000_000
 
 
@@ -52,7 +54,7 @@ def _jdbc_ready(df: DataFrame, url: str) -> DataFrame:
         return df
     return df.select(
         *[
-            F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType)) else F.col(f"`{f.name}`")
+            F.to_json(qcol(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType)) else qcol(f.name)
             for f in df.schema.fields
         ]
     )
