@@ -731,3 +731,29 @@ SELECT 'head' AS slice, position, record_ord, record_json FROM o WHERE position
 UNION ALL SELECT 'tail', position, record_ord, record_json FROM o WHERE position >= n - 5
 UNION ALL SELECT 'middle', position, record_ord, record_json FROM o WHERE position BETWEEN 3600 AND 3604
 """
+
+_ALIAS_KEYS = sorted({k for t, srcs in ALIAS_RULES for k in (*srcs, t)})
+
+SPARSE_INFOBOX_KEYS_SQL = f"""
+WITH firsts AS ({FIRST_RECORD_PER_IMDB_SQL}),
+recs AS (SELECT f.imdb_id, w.record_json FROM firsts f JOIN wiki_infobox w USING (record_ord)),
+n AS (SELECT count(*) AS n FROM recs),
+keyed AS (SELECT record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM recs),
+plain AS (SELECT key, json_type(json_extract(record_json, key)) <> 'NULL' AS filled FROM keyed
+          WHERE key NOT IN ({", ".join(_sql_quote(k) for k in ALT_TITLE_KEYS)})
+            AND key NOT IN ({", ".join(_sql_quote(k) for k in _ALIAS_KEYS)})),
+merged AS ({" UNION ALL ".join(
+    f"SELECT {_sql_quote(target)} AS key, json_type(json_extract(record_json, src)) <> 'NULL' AS filled FROM "
+    f"(SELECT record_json, CASE "
+    + " ".join(f"WHEN list_contains(json_keys(record_json), {_sql_quote(k)}) THEN {_sql_quote(k)}" for k in sources)
+    + " END AS src FROM recs) WHERE src IS NOT NULL"
+    for target, sources in ALIAS_RULES
+)}),
+folded AS (SELECT 'alt_titles' AS key, TRUE AS filled FROM recs
+           WHERE len(list_intersect(json_keys(record_json), [{", ".join(_sql_quote(k) for k in ALT_TITLE_KEYS)}])) > 0),
+ids AS (SELECT 'imdb_id' AS key, imdb_id IS NOT NULL AS filled FROM recs),
+everything AS (SELECT * FROM plain UNION ALL SELECT * FROM merged UNION ALL SELECT * FROM folded
+               UNION ALL SELECT * FROM ids)
+SELECT key, (n - count(*) FILTER (WHERE filled))::BIGINT AS nulls, (n - count(*) FILTER (WHERE filled)) < n * 0.9 AS kept
+FROM everything, n GROUP BY key, n
+"""

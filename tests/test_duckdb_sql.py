@@ -32,6 +32,7 @@ CASES = [
     (infobox.duplicate_imdb_links, infobox.DUPLICATE_IMDB_LINKS_SQL),
     (infobox.infobox_key_presence, infobox.INFOBOX_KEY_PRESENCE_SQL),
     (infobox.infobox_key_values, infobox.INFOBOX_KEY_VALUES_SQL),
+    (infobox.sparse_infobox_keys, infobox.SPARSE_INFOBOX_KEYS_SQL),
     (infobox.alt_titles_fold, infobox.ALT_TITLES_FOLD_SQL),
     (infobox.merged_alias_keys, infobox.MERGED_ALIAS_KEYS_SQL),
     (infobox.box_office_amounts, infobox.BOX_OFFICE_AMOUNTS_SQL),
