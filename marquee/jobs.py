@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "record_slices": infobox.record_slices,
     "record_sample": infobox.record_sample,
     "approx_infobox_key_frequencies": infobox.approx_infobox_key_frequencies,
+    "infobox_list_lengths": infobox.infobox_list_lengths,
     # catalog
     "catalog_out_of_domain_rows": catalog.catalog_out_of_domain_rows,
     "catalog_value_counts": catalog.catalog_value_counts,
@@ -53,6 +54,7 @@ JOBS: dict[str, Job] = {
     "catalog_cast_failures": catalog.catalog_cast_failures,
     "catalog_blank_titles": catalog.catalog_blank_titles,
     "catalog_genre_counts": catalog.catalog_genre_counts,
+    "catalog_collection_sizes": catalog.catalog_collection_sizes,
     "approx_catalog_distinct_values": catalog.approx_catalog_distinct_values,
     # ratings
     "ratings_describe": ratings.ratings_describe,

@@ -238,3 +238,24 @@ FROM (SELECT unnest(list_distinct(regexp_extract_all(genres, '""" + GENRE_NAME.r
       FROM film_catalog WHERE adult = 'False')
 GROUP BY 1
 """
+
+
+# belongs_to_collection holds a Python dict literal such as
+# {'id': 10, 'name': 'Star Wars Collection', 'poster_path': ...}.
+COLLECTION_NAME = r"""^\{'id': [0-9]+, 'name': ('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
+
+
+def catalog_collection_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept catalog rows per collection named in belongs_to_collection (repeated rows count each time)."""
+    kept = keep_flag(raw_catalog(spark, tables_dir), "adult", "False")
+    quoted = F.regexp_extract(F.col("belongs_to_collection"), COLLECTION_NAME, 1)
+    names = kept.select(F.when(quoted != "", F.substring(quoted, F.lit(2), F.length(quoted) - 2)).alias("collection"))
+    return names.where(F.col("collection").isNotNull()).groupBy("collection").agg(F.count(F.lit(1)).alias("films"))
+
+
+CATALOG_COLLECTION_SIZES_SQL = """
+SELECT substring(q, 2, length(q) - 2) AS collection, count(*)::BIGINT AS films
+FROM (SELECT regexp_extract(belongs_to_collection, '""" + COLLECTION_NAME.replace("'", "''") + """', 1) AS q
+      FROM film_catalog WHERE adult = 'False')
+WHERE q <> '' GROUP BY 1
+"""

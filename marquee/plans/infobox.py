@@ -757,3 +757,19 @@ everything AS (SELECT * FROM plain UNION ALL SELECT * FROM merged UNION ALL SELE
 SELECT key, (n - count(*) FILTER (WHERE filled))::BIGINT AS nulls, (n - count(*) FILTER (WHERE filled)) < n * 0.9 AS kept
 FROM everything, n GROUP BY key, n
 """
+
+
+def infobox_list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, how many records hold a list of each length, to find very long lists before flattening."""
+    kv = explode_fields(records(spark, tables_dir))
+    items = F.try_variant_get(F.col("value"), "$", "array<variant>")
+    lists = kv.select("key", F.size(items).alias("length")).where(items.isNotNull())
+    return lists.groupBy("key", "length").agg(F.count(F.lit(1)).alias("records"))
+
+
+INFOBOX_LIST_LENGTHS_SQL = """
+SELECT key, CAST(json_array_length(v) AS INTEGER) AS length, count(*)::BIGINT AS records
+FROM (SELECT key, json_extract(record_json, key) AS v
+      FROM (SELECT record_json, unnest(list_distinct(json_keys(record_json))) AS key FROM wiki_infobox))
+WHERE json_type(v) = 'ARRAY' GROUP BY 1, 2
+"""

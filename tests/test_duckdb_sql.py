@@ -55,6 +55,8 @@ CASES = [
     (movies.original_language_counts, movies.ORIGINAL_LANGUAGE_COUNTS_SQL),
     (movies.stage_row_counts, movies.STAGE_ROW_COUNTS_SQL),
     (catalog.catalog_genre_counts, catalog.CATALOG_GENRE_COUNTS_SQL),
+    (catalog.catalog_collection_sizes, catalog.CATALOG_COLLECTION_SIZES_SQL),
+    (infobox.infobox_list_lengths, infobox.INFOBOX_LIST_LENGTHS_SQL),
     (ratings.rating_revisions, ratings.RATING_REVISIONS_SQL),
     (ratings.duplicate_rating_rows, ratings.DUPLICATE_RATING_ROWS_SQL),
     (movies.runtime_pair_density, movies.RUNTIME_PAIR_DENSITY_SQL),
