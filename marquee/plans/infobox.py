@@ -18,7 +18,16 @@ from marquee.operators import approx, profile
 from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
 from marquee.operators.tables import dedup_first, require_columns, unmatched_rows
 from marquee.session import materialize, table_path
-from marquee.sources.records import FIELDS, JSON, ORD, explode_fields, parse_records, read_record_table, records_to_table
+from marquee.sources.records import (
+    FIELDS,
+    JSON,
+    ORD,
+    discover_json_keys,
+    explode_fields,
+    parse_records,
+    read_record_table,
+    records_to_table,
+)
 
 # A record describes a film when it names a director (either key), links to
 # the film database and has no episode count.
@@ -473,7 +482,7 @@ def approx_infobox_key_frequencies(spark: SparkSession, tables_dir: str, support
 def infobox_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw record as one row, one column per key seen anywhere (values as compact JSON)."""
     recs = records(spark, tables_dir)
-    wide = records_to_table(recs)
+    wide = records_to_table(recs, discover_json_keys(recs))
     return wide.select(ORD, *[value_json(qcol(c)).alias(c) for c in wide.columns if c != ORD])
 
 

@@ -100,6 +100,16 @@ def discover_keys(records: DataFrame, fields: str = FIELDS) -> list[str]:
     return sorted(r.key for r in keys.collect())
 
 
+def discover_json_keys(records: DataFrame, json_col: str = JSON) -> list[str]:
+    """Every top-level key of any record's JSON text, sorted, without parsing the values.
+
+    ``json_object_keys`` streams over the top level of each object only, so
+    this discovery pass costs far less than building the records' maps.
+    """
+    keys = records.select(F.explode(F.json_object_keys(F.col(json_col))).alias("key")).distinct()
+    return sorted(r.key for r in keys.collect())
+
+
 def column_names_for(keys: list[str], taken: tuple[str, ...] = ()) -> dict[str, str]:
     """Column name per key; keys equal up to case get ``_2``, ``_3`` suffixes.
 
