@@ -371,3 +371,69 @@ RELEASE_DATE_PAIR_DENSITY_SQL = _density_sql(
     "(release_date_kaggle - DATE '1970-01-01')::DOUBLE",
     "release_date_wiki IS NOT NULL AND release_date_kaggle IS NOT NULL",
 )
+
+
+def _sql_present(key: str) -> str:
+    """The raw JSON value of a key when it is present and not JSON null, in DuckDB."""
+    v = f"(record_json->{infobox._sql_quote(key)})"
+    return f"CASE WHEN json_type({v}) IS NOT NULL AND json_type({v}) <> 'NULL' THEN {v} END"
+
+
+def _sql_merged(target: str) -> str:
+    whens = " ".join(
+        f"WHEN list_contains(json_keys(record_json), {infobox._sql_quote(k)}) THEN {_sql_present(k)}"
+        for k in dict(infobox.ALIAS_RULES)[target]
+    )
+    return f"CASE {whens} END"
+
+
+_RT_TEXT = infobox._sql_merged_text("Running time")
+_BU_TEXT = infobox._sql_text("(record_json->'Budget')")
+_BO_TEXT = infobox._sql_text("(record_json->'Box office')")
+
+_MOVIE_SOURCES = {
+    "imdb_id": ("j.imdb_id", "STRING"),
+    "kaggle_id": ("j.id", "BIGINT"),
+    "title": ("j.title", "STRING"),
+    "original_title": ("j.original_title", "STRING"),
+    "tagline": ("j.tagline", "STRING"),
+    "belongs_to_collection": ("j.belongs_to_collection", "STRING"),
+    "wikipedia_url": (_sql_present("url"), "STRING"),
+    "imdb_link": (_sql_present("imdb_link"), "STRING"),
+    "runtime": (f"CASE WHEN j.runtime = 0 THEN {infobox._sql_minutes(_RT_TEXT)} ELSE j.runtime END", "DOUBLE"),
+    "budget": (f"CASE WHEN j.budget = 0 THEN {infobox._sql_dollars(_BU_TEXT, True)} ELSE j.budget END", "DOUBLE"),
+    "revenue": (f"CASE WHEN j.revenue = 0 THEN {infobox._sql_dollars(_BO_TEXT, False)} ELSE j.revenue END", "DOUBLE"),
+    "release_date": ("j.release_date", "DATE"),
+    "popularity": ("j.popularity", "DOUBLE"),
+    "vote_average": ("j.vote_average", "DOUBLE"),
+    "vote_count": ("j.vote_count", "DOUBLE"),
+    "genres": ("j.genres", "STRING"),
+    "original_language": ("j.original_language", "STRING"),
+    "overview": ("j.overview", "STRING"),
+    "spoken_languages": ("j.spoken_languages", "STRING"),
+    "country": (_sql_merged("Country"), "ARRAY<STRING>"),
+    "production_companies": ("j.production_companies", "STRING"),
+    "production_countries": ("j.production_countries", "STRING"),
+    "distributor": (_sql_merged("Distributor"), "ARRAY<STRING>"),
+    "producers": (_sql_merged("Producer(s)"), "ARRAY<STRING>"),
+    "director": (_sql_merged("Director"), "ARRAY<STRING>"),
+    "starring": (_sql_present("Starring"), "ARRAY<STRING>"),
+    "cinematography": (_sql_present("Cinematography"), "ARRAY<STRING>"),
+    "editors": (_sql_merged("Editor(s)"), "ARRAY<STRING>"),
+    "writers": (_sql_merged("Writer(s)"), "ARRAY<STRING>"),
+    "composers": (_sql_merged("Composer(s)"), "ARRAY<STRING>"),
+    "based_on": (_sql_present("Based on"), "ARRAY<STRING>"),
+}
+
+MOVIES_COLUMN_PROFILE_SQL = f"""
+WITH firsts AS ({infobox.FIRST_RECORD_PER_IMDB_SQL}),
+recs AS (SELECT f.imdb_id, w.record_ord, w.record_json FROM firsts f JOIN wiki_infobox w USING (record_ord)
+         WHERE f.imdb_id IS NOT NULL),
+c AS ({CLEAN_CATALOG_SQL_REF}),
+j AS (SELECT r.record_json, c.* FROM recs r JOIN c ON r.imdb_id = c.imdb_id),
+mv AS (SELECT {", ".join(f"{src} AS {name}" for name, (src, _) in _MOVIE_SOURCES.items())} FROM j)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, '{typ}' AS data_type, (count(*) - count({name}))::BIGINT AS nulls, "
+    f"count({name})::BIGINT AS non_nulls FROM mv"
+    for name, (_, typ) in _MOVIE_SOURCES.items()
+)

@@ -54,6 +54,7 @@ CASES = [
     (movies.language_value_counts, movies.LANGUAGE_VALUE_COUNTS_SQL),
     (movies.original_language_counts, movies.ORIGINAL_LANGUAGE_COUNTS_SQL),
     (movies.stage_row_counts, movies.STAGE_ROW_COUNTS_SQL),
+    (movies.movies_column_profile, movies.MOVIES_COLUMN_PROFILE_SQL),
     (catalog.catalog_genre_counts, catalog.CATALOG_GENRE_COUNTS_SQL),
     (catalog.catalog_collection_sizes, catalog.CATALOG_COLLECTION_SIZES_SQL),
     (infobox.infobox_list_lengths, infobox.INFOBOX_LIST_LENGTHS_SQL),
@@ -80,6 +81,7 @@ STOPS_ON_ODD = {
     "catalog_numeric_summary",
     "catalog_runtime_histogram",
     "catalog_blank_titles",
+    "movies_column_profile",
     "unrated_catalog_films",
 }
 
