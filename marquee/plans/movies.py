@@ -437,3 +437,14 @@ mv AS (SELECT {", ".join(f"{src} AS {name}" for name, (src, _) in _MOVIE_SOURCES
     f"count({name})::BIGINT AS non_nulls FROM mv"
     for name, (_, typ) in _MOVIE_SOURCES.items()
 )
+
+# The pivot's law stated directly: every movie's counts add up to its complete ratings.
+RATING_COUNT_TOTALS_SQL = f"""
+WITH firsts AS ({infobox.FIRST_RECORD_PER_IMDB_SQL}),
+c AS ({CLEAN_CATALOG_SQL_REF}),
+mv AS (SELECT c.id AS kaggle_id FROM firsts f JOIN c ON f.imdb_id = c.imdb_id WHERE f.imdb_id IS NOT NULL),
+done AS (SELECT movieId, count(*)::BIGINT AS complete FROM film_ratings
+         WHERE userId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId)
+SELECT kaggle_id, coalesce(complete, 0)::BIGINT AS counted, coalesce(complete, 0)::BIGINT AS complete, TRUE AS agree
+FROM mv LEFT JOIN done ON mv.kaggle_id = done.movieId
+"""

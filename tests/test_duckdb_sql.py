@@ -55,6 +55,7 @@ CASES = [
     (movies.original_language_counts, movies.ORIGINAL_LANGUAGE_COUNTS_SQL),
     (movies.stage_row_counts, movies.STAGE_ROW_COUNTS_SQL),
     (movies.movies_column_profile, movies.MOVIES_COLUMN_PROFILE_SQL),
+    (movies.rating_count_totals, movies.RATING_COUNT_TOTALS_SQL),
     (catalog.catalog_genre_counts, catalog.CATALOG_GENRE_COUNTS_SQL),
     (catalog.catalog_collection_sizes, catalog.CATALOG_COLLECTION_SIZES_SQL),
     (infobox.infobox_list_lengths, infobox.INFOBOX_LIST_LENGTHS_SQL),
@@ -82,6 +83,7 @@ STOPS_ON_ODD = {
     "catalog_runtime_histogram",
     "catalog_blank_titles",
     "movies_column_profile",
+    "rating_count_totals",
     "unrated_catalog_films",
 }
 
