@@ -142,36 +142,32 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return (F.least(a, b) * 100) >= (F.greatest(a, b) * PERCENT)
 
 
-def _may_link(n: np.ndarray, bits: list[np.ndarray], one: int, others: np.ndarray) -> np.ndarray:
-    """Which of ``others`` can link with ``one``: differing bits of the signatures are differing shingles."""
-    own, out = bits[one], np.zeros(len(others), bool)
-    widths = np.array([len(bits[o]) for o in others])
-    for width in np.unique(widths).tolist():
-        at = np.flatnonzero(widths == width)
-        theirs = np.stack([bits[o] for o in others[at]])
-        least = min(width, len(own))
-        differ = np.bitwise_count(_fold(theirs, least) ^ _fold(own[None], least)).sum(axis=1, dtype=np.int64)
-        total = n[one] + n[others[at]]
-        # |A and B| is at most (total - differ) / 2, and the union total less that.
+def _may_link(n_a: np.ndarray, n_b: np.ndarray, bits_a: list[bytes], bits_b: list[bytes]) -> np.ndarray:
+    """Which pairs of sets can link, by their sizes and signatures: bits that differ are shingles that differ."""
+    out = np.zeros(len(n_a), bool)
+    wide_a, wide_b = (np.array([len(x) for x in bits], np.int64) for bits in (bits_a, bits_b))
+    for a, b in {*zip(wide_a.tolist(), wide_b.tolist(), strict=True)}:
+        at = np.flatnonzero((wide_a == a) & (wide_b == b))
+        one, other = (
+            np.frombuffer(b"".join([bits[i] for i in at.tolist()]), np.uint8).reshape(len(at), -1, min(a, b)) for bits in (bits_a, bits_b)
+        )
+        # The longer signature is folded, as if it had been made with fewer bits.
+        differ = np.bitwise_count(np.bitwise_or.reduce(one, axis=1) ^ np.bitwise_or.reduce(other, axis=1)).sum(axis=1, dtype=np.int64)
+        total = n_a[at] + n_b[at]
+        # The overlap is at most (total - differ) / 2, and the union is the total less the overlap.
         out[at] = 100 * (total - differ) >= PERCENT * (total + differ)
     return out
 
 
-def _fold(bits: np.ndarray, width: int) -> np.ndarray:
-    """Signatures shortened to ``width`` bytes, as if made with fewer bits."""
-    return np.bitwise_or.reduce(bits.reshape(len(bits), -1, width), axis=1)
-
-
 def _pairs_that_may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose sizes and signatures allow a link."""
     a, b = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits = [[np.frombuffer(x, np.uint8) for x in batch.column(f"bits_{c}").to_pylist()] for c in "ab"]
-            n = [batch.column(f"n_{c}").to_pylist() for c in "ab"]
-            fits = [bool(_may_link(np.array([n[0][i], n[1][i]]), [bits[0][i], bits[1][i]], 0, np.array([1]))[0]) for i in range(batch.num_rows)]
-            yield batch.select(["a", "b"]).filter(pa.array(fits, pa.bool_()))
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            fits = _may_link(n_a, n_b, batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist())
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     return pairs.join(a, "a").join(b, "b").where(_sizes_fit(F.col("n_a"), F.col("n_b"))).mapInArrow(keep, "a long, b long")
 
@@ -181,38 +177,54 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
 
     ``members`` holds ``shingle, id, component, n, bits``.  A tile holds the
     sets of one shingle in two neighbouring size bands.  Large tiles are dealt
-    into blocks, and every two blocks meet in one task.
+    into blocks, and every two blocks meet.  A task compares the sets of many
+    small tiles or of one pair of blocks.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / PERCENT)))
     banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
-    sizes = banded.groupBy("shingle", "band").agg(
-        F.ceil(F.count(F.lit(1)) / TILE_SETS).alias("blocks"), F.min("component").alias("low"), F.max("component").alias("high")
+    sizes = (
+        banded.groupBy("shingle", "band")
+        .agg(
+            F.ceil(F.count(F.lit(1)) / TILE_SETS).alias("blocks"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+        )
+        .where("low < high")
+        .drop("low", "high")
     )
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    dealt = (
-        banded.join(sizes.where("low < high").drop("low", "high"), ["shingle", "band"])
-        .withColumn("own", own)
+    tile = F.struct("shingle", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    dealt = materialize(
+        banded.join(sizes, ["shingle", "band"])
+        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("left", F.least("own", "other"))
-        .withColumn("right", F.greatest("own", "other"))
+        .select(F.xxhash64(tile).alias("tile"), (F.col("own") != F.col("other")).alias("across"), "own", "id", "component", "n", "bits"),
+        "jaccard-tiles",
     )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        ids, component, n, own = (tile.column(c).to_numpy() for c in ("id", "component", "n", "own"))
-        bits = [np.frombuffer(x, np.uint8) for x in tile.column("bits").to_pylist()]
-        across = tile.column("left")[0].as_py() != tile.column("right")[0].as_py()
-        a, b = [], []
-        for i in range(len(ids)):
-            near = (component != component[i]) & (ids > ids[i]) & (100 * np.minimum(n, n[i]) >= PERCENT * np.maximum(n, n[i]))
-            others = np.flatnonzero(near & (own != own[i]) if across else near)
-            if len(others):
-                found = ids[others[_may_link(n, bits, i, others)]]
-                a.append(np.full(len(found), ids[i]))
-                b.append(found)
-        none = np.empty(0, np.int64)
-        return pa.table({"a": np.concatenate([none, *a]), "b": np.concatenate([none, *b])})
-
-    return dealt.groupBy("shingle", "band", "left", "right").applyInArrow(compare, "a long, b long").distinct()
+    tasks = dealt.count() // TILE_SETS + 1
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("tile")
+        tile, across, own, ids, component, n = (rows.column(c).to_numpy() for c in ("tile", "across", "own", "id", "component", "n"))
+        bits = rows.column("bits").to_pylist()
+        pairs = [np.empty((0, 2), np.int64)]
+        near = np.arange(len(tile))
+        for step in range(1, len(tile)):  # compare each set with the one ``step`` places on, while that is in its tile
+            near = near[near + step < len(tile)]
+            near = near[tile[near] == tile[near + step]]
+            if not len(near):
+                break
+            other = near + step
+            small, large = np.minimum(n[near], n[other]), np.maximum(n[near], n[other])
+            fits = (component[near] != component[other]) & (100 * small >= PERCENT * large) & (~across[near] | (own[near] != own[other]))
+            i, j = near[fits], other[fits]
+            if len(i):
+                fits = _may_link(n[i], n[j], [bits[x] for x in i.tolist()], [bits[x] for x in j.tolist()])
+                pairs.append(np.stack([ids[i[fits]], ids[j[fits]]], axis=1))
+        found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    tasked = dealt.withColumn("task", F.pmod("tile", F.lit(tasks)))
+    return tasked.groupBy("task").applyInArrow(lambda rows: compare(rows), "a long, b long").distinct()
 
 
 def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
