@@ -22,15 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.arrow import Words, slices, window_hashes, words
+from marquee.llm.sketch import may_repeat, repeated_hashes, text_bytes
 from marquee.names import col
 from marquee.session import materialize, table_path
 
 WINDOW = 50
-#: Sketch rows, each with its own cells.
-DEPTH = 2
-#: Most cells in a row; a cell takes one bit of the broadcast sketch, so it never exceeds 256 MB.
-MOST_CELLS = 1 << 30
-_BITMAP_BITS = 32_768  # of Spark's bitmap functions
 
 
 def _windows(part: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,56 +52,19 @@ def _distinct(text_of: np.ndarray, values: np.ndarray) -> np.ndarray:
     return order[fresh]
 
 
-def _cells(anchors: np.ndarray, width: int) -> np.ndarray:
-    """Each anchor's cell in every row of the sketch; rows follow one another."""
-    rows = [(anchors >> np.uint64(31 * i)) % np.uint64(width) + np.uint64(i * width) for i in range(DEPTH)]
-    return np.stack(rows).astype(np.int64)
-
-
-def repeated_cells(documents: DataFrame, length: int, width: int) -> DataFrame:
-    """Cells of the sketch that count two or more, as Spark bitmaps ``(bucket, bits)``.
-
-    Each task counts its own anchors, once per document, and the partial
-    counts are added up.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch):
-                part = words(rows.column("text"))
-                first, _, anchors = _windows(part, length)
-                changes = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-                first, anchors = first[changes], anchors[changes]
-                anchors = anchors[_distinct(part.text_of[first], anchors)]
-                cells, counts = np.unique(_cells(anchors, width), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts.astype(np.int64))], names=["cell", "n"])
-
-    return (
-        documents.select("text")
-        .mapInArrow(count, "cell long, n long")
-        .groupBy("cell")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
-        .groupBy(F.expr("bitmap_bucket_number(cell + 1)").alias("bucket"))
-        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(cell + 1))").alias("bits"))
-    )
-
-
-def _sketch(documents: DataFrame, length: int) -> tuple[np.ndarray, int]:
-    """The sketch as one bit per cell, set where the count is two or more, and the cells in a row."""
-    size = documents.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    width = _BITMAP_BITS
-    while width < min(size // 8, MOST_CELLS):  # some ten cells for each anchor, up to the bound
-        width *= 2
-    bits = np.zeros((DEPTH * width // _BITMAP_BITS + 1, _BITMAP_BITS // 8), np.uint8)
-    for row in repeated_cells(documents, length, width).toLocalIterator():
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel(), width
+def _anchors(rows: pa.RecordBatch, length: int) -> np.ndarray:
+    """The anchors of each text's windows, once per text."""
+    part = words(rows.column("text"))
+    first, _, anchors = _windows(part, length)
+    changes = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
+    anchors = anchors[changes]
+    return anchors[_distinct(part.text_of[first[changes]], anchors)]
 
 
 def repeated_windows(documents: DataFrame, length: int = WINDOW) -> DataFrame:
     """``(doc_id, window)`` for every window hash of a document that also starts in one with a smaller id."""
-    bits, width = _sketch(documents, length)
+    # A word takes some six bytes, and there is an anchor for every thirteen words.
+    bits, width = repeated_hashes(documents.select("text"), lambda rows: _anchors(rows, length), text_bytes(documents) // 64)
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +73,7 @@ def repeated_windows(documents: DataFrame, length: int = WINDOW) -> DataFrame:
             for rows in slices(batch):
                 part = words(rows.column("text"))
                 first, hashes, anchors = _windows(part, length)
-                cells = _cells(anchors, width)
-                # In Spark's bitmaps the lowest bit of a byte comes first.
-                maybe = ((bits[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1).all(axis=0)
+                maybe = may_repeat(bits, width, anchors)
                 first, hashes = first[maybe], hashes[maybe]
                 text_of = part.text_of[first]
                 own = _distinct(text_of, hashes)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrow import mix, slices, window_hashes, words
 from marquee.llm.components import connected_components
+from marquee.llm.sketch import may_repeat, repeated_hashes, text_bytes
 from marquee.names import col
 from marquee.session import materialize, table_path
 
@@ -77,65 +78,94 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def _frequent_shingles(documents: DataFrame, n_documents: int) -> np.ndarray:
-    """Shingles in at least ``FREQUENT`` of the documents, ascending.
+_SIGNED = pa.schema(
+    {"doc_id": pa.int64(), "n": pa.int64(), "set_id": pa.int64(), "bits": pa.binary(), "shingle": pa.int64(), "often": pa.int64()}
+)
 
-    Such a shingle is as frequent in at least one block of documents, so each
-    task reports only those and the reports are added up.
+
+def _signatures(documents: DataFrame) -> DataFrame:
+    """A row ``(doc_id, n, set_id, bits)`` per document, and rows ``(shingle, often)`` for frequent shingles.
+
+    A shingle in ``FREQUENT`` of all documents is as frequent in at least one
+    block of documents, so each block reports only those.
     """
 
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
-        def block() -> pa.RecordBatch:
+        def rows(size: int, **columns) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(columns.get(f.name, [None] * size), f.type) for f in _SIGNED], schema=_SIGNED)
+
+        def report() -> pa.RecordBatch:
             shingles, counts = np.unique(np.concatenate(held), return_counts=True)
             often = counts >= max(4, FREQUENT * len(held))
-            return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(counts[often])], names=["shingle", "n"])
+            return rows(int(often.sum()), shingle=shingles[often].view(np.int64), often=counts[often])
 
-        size = 0
         for batch in batches:
             for part in slices(batch):
-                for shingles in _sets(part.column("text")):
-                    held.append(shingles)
-                    size += len(shingles)
-                if size > 4_000_000:
-                    yield block()
-                    held, size = [], 0
+                sets = list(_sets(part.column("text")))
+                yield rows(
+                    len(sets),
+                    doc_id=part.column("doc_id"),
+                    n=[len(s) for s in sets],
+                    set_id=[_set_id(s) if len(s) else None for s in sets],
+                    bits=[_signature(s) if len(s) else None for s in sets],
+                )
+                held += sets
+                if sum(map(len, held)) > 4_000_000:
+                    yield report()
+                    held = []
         if held:
-            yield block()
+            yield report()
 
+    return documents.mapInArrow(sign, "doc_id long, n long, set_id long, bits binary, shingle long, often long")
+
+
+def _frequent_shingles(signed: DataFrame, n_documents: int) -> np.ndarray:
+    """The reported shingles that are frequent in all documents, ascending."""
     found = (
-        documents.mapInArrow(report, "shingle long, n long")
+        signed.where("shingle is not null")
         .groupBy("shingle")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= max(16, FREQUENT * n_documents))
-        .orderBy(F.desc("n"), "shingle")
+        .agg(F.sum("often").alias("often"))
+        .where(F.col("often") >= max(16, FREQUENT * n_documents))
+        .orderBy(F.desc("often"), "shingle")
         .limit(MOST_FREQUENT)
     )
     return np.sort(np.array([r["shingle"] for r in found.collect()], np.int64).view(np.uint64))
 
 
-def _prefixes(documents: DataFrame, n_documents: int) -> DataFrame:
-    """``(shingle, set_id)`` for the shingles of which linked sets share at least one."""
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_shingles(documents, n_documents))
+def _prefix_rows(texts: pa.Array, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of which linked sets share at least one, and the id of the set each belongs to."""
+    first, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for shingles in _sets(texts):
+        if len(shingles):
+            n = len(shingles) + 1 - -(-PERCENT * len(shingles) // 100)
+            often = np.isin(shingles, last) if len(last) else np.zeros(len(shingles), bool)
+            first.append(np.concatenate([shingles[~often], shingles[often]])[:n])
+            owners.append(np.full(n, _set_id(shingles)))
+    return np.concatenate(first), np.concatenate(owners)
+
+
+def _prefixes(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(shingle, set_id)`` for the sets' first shingles, without most of those that only one document has."""
+    context = documents.sparkSession.sparkContext
+    last = context.broadcast(frequent)
+    # A word takes some six bytes, and a quarter of the shingles come first.
+    bits, width = repeated_hashes(
+        documents.select("text"), lambda part: _prefix_rows(part.column("text"), last.value)[0], text_bytes(documents) // 24, depth=1
+    )
+    sketch = context.broadcast(bits)
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = frequent.value
         for batch in batches:
             for part in slices(batch):
-                first, owners = [], []
-                for shingles in _sets(part.column("text")):
-                    if len(shingles):
-                        n = len(shingles) + 1 - -(-PERCENT * len(shingles) // 100)
-                        often = np.isin(shingles, last, assume_unique=True) if len(last) else np.zeros(len(shingles), bool)
-                        first.append(np.concatenate([shingles[~often], shingles[often]])[:n])
-                        owners.append(np.full(n, _set_id(shingles)))
-                if first:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owners))], names=["shingle", "set_id"]
-                    )
+                shingles, owners = _prefix_rows(part.column("text"), last.value)
+                maybe = may_repeat(sketch.value, width, shingles)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingles[maybe].view(np.int64)), pa.array(owners[maybe])], names=["shingle", "set_id"]
+                )
 
-    return documents.mapInArrow(prefix, "shingle long, set_id long")
+    return documents.select("text").mapInArrow(prefix, "shingle long, set_id long")
 
 
 def _sizes_fit(a: Column, b: Column) -> Column:
@@ -254,29 +284,32 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     are distinct integers; a row with a null key forms no links.
     """
     rows = documents.select(col(key).cast("long").alias("doc_id"), col(text).cast("string").alias("text"))
-    signed = materialize(
-        _map_sets(
-            rows,
-            {"doc_id": pa.int64(), "n": pa.int64(), "set_id": pa.int64(), "bits": pa.binary()},
-            lambda i, s: (i, len(s), _set_id(s) if len(s) else None, _signature(s) if len(s) else None),
-        ),
-        "jaccard-signatures",
-    )
+    made = materialize(_signatures(rows), "jaccard-signatures")
+    signed = made.where("n is not null")
     usable = signed.where("n > 0 and doc_id is not null")
     sets = materialize(
         usable.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "jaccard-nodes"
     )
     rows = rows.where("doc_id is not null")
-    prefixes = materialize(_prefixes(rows, signed.count()), "jaccard-prefixes")
+    prefixes = materialize(_prefixes(rows, _frequent_shingles(made, signed.count())).distinct(), "jaccard-prefixes")
+    # Shingles of one shared passage have the same sets; one of them stands for all.
+    member = F.xxhash64("set_id")
     groups = (
         prefixes.groupBy("shingle")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-        .where("low < high")
-        .select("shingle", F.col("low").alias("leader"))
+        .agg(
+            F.min("set_id").alias("leader"),
+            F.max("set_id").alias("high"),
+            F.sum(member.bitwiseAND(0xFFFFFFFF)).alias("x"),
+            F.sum(F.shiftrightunsigned(member, 32)).alias("y"),
+        )
+        .where("leader < high")
+        .groupBy("leader", "high", "x", "y")
+        .agg(F.min("shingle").alias("shingle"))
+        .select("shingle", "leader")
     )
     nodes = sets.select("set_id", "id")
     shared = materialize(
-        prefixes.join(groups, "shingle").distinct().join(nodes, "set_id").select("shingle", "leader", "id"), "jaccard-shared"
+        prefixes.join(groups, "shingle").join(nodes, "set_id").select("shingle", "leader", "id"), "jaccard-shared"
     )
     leaders = nodes.select(F.col("set_id").alias("leader"), F.col("id").alias("b"))
     stars = shared.select("leader", F.col("id").alias("a")).distinct().join(leaders, "leader").where("a <> b").select("a", "b")
