@@ -133,8 +133,12 @@ def pack(pieces: DataFrame, length: int = 2048, key: str = "doc_id", bin_pieces:
     )
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents as pieces packed into sequences of 2,048 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    documents = spark.read.parquet(table_path(tables_dir, "documents"))
-    return pack(materialize(token_pieces(documents, path), "token-pieces"))
+def pack_documents(documents: DataFrame, tokenizer_dir: str, length: int = 2048) -> DataFrame:
+    """Documents as pieces packed into sequences of ``length`` tokens; repeated rows are packed each."""
+    pieces = token_pieces(documents, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), length)
+    return pack(materialize(pieces, "token-pieces"), length)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens; ``TOKENIZER_DIR`` names the tokenizers' folder."""
+    return pack_documents(spark.read.parquet(table_path(tables_dir, "documents")), os.environ["TOKENIZER_DIR"])
