@@ -140,7 +140,7 @@ def _prefix_rows(texts: pa.Array, last: np.ndarray) -> tuple[np.ndarray, np.ndar
     for shingles in _sets(texts):
         if len(shingles):
             n = len(shingles) + 1 - -(-PERCENT * len(shingles) // 100)
-            often = np.isin(shingles, last) if len(last) else np.zeros(len(shingles), bool)
+            often = last[np.minimum(np.searchsorted(last, shingles), len(last) - 1)] == shingles if len(last) else shingles < 0
             first.append(np.concatenate([shingles[~often], shingles[often]])[:n])
             owners.append(np.full(n, _set_id(shingles)))
     return np.concatenate(first), np.concatenate(owners)

@@ -46,19 +46,26 @@ class DomainClassifier:
     def __init__(self, texts: list[str], domains: list[str], names: list[str], most_words: int = 400, steps: int = 300):
         self.names = names
         truth = np.array([names.index(d) for d in domains])
-        part = words(pa.array(texts), lower=True)
-        hashes, text_of = part.hashes(), part.text_of
-        once = np.unique(hashes ^ mix(text_of + 1), return_index=True)[1]  # each word of a text once
-        every, at = np.unique(hashes[once], return_inverse=True)
+        held, owners, at = [], [], 0
+        parts = [p.column("text") for p in slices(pa.record_batch({"text": pa.array(texts)}))]  # bounds the driver's memory
+        for part in parts:
+            found = words(part, lower=True)
+            hashes = found.hashes()
+            once = np.unique(hashes ^ mix(found.text_of + 1), return_index=True)[1]  # each word of a text once
+            held.append(hashes[once])
+            owners.append(found.text_of[once] + at)
+            at += len(part)
+        text_of = np.concatenate(owners)
+        every, at = np.unique(np.concatenate(held), return_inverse=True)
         one_hot = np.eye(len(names), dtype=np.float32)[truth]
         count = np.bincount(at, minlength=len(every)).astype(float)
         score = np.zeros(len(every))
         for k in range(len(names)):  # how far a word's count in a domain is from the expected one
             share = one_hot[:, k].mean()
-            inside = np.bincount(at, one_hot[text_of[once], k], len(every))
+            inside = np.bincount(at, one_hot[text_of, k], len(every))
             score = np.maximum(score, (inside - share * count) ** 2 / (share * count + 1))
         self.features = np.sort(every[np.argsort(-score, kind="stable")[:most_words]])
-        x = _present(pa.array(texts), self.features)[0]
+        x = np.concatenate([_present(part, self.features)[0] for part in parts])
         x = np.hstack([x, np.ones((len(x), 1), np.float32)])
         self.weights = np.zeros((x.shape[1], len(names)), np.float32)
         speed = np.zeros_like(self.weights)
@@ -80,7 +87,7 @@ class DomainClassifier:
         return p / p.sum(axis=1, keepdims=True), n
 
 
-def fit_domains(documents: DataFrame, domains: DataFrame, key: str, text: str, most_texts: int = 10_000) -> DomainClassifier | None:
+def fit_domains(documents: DataFrame, domains: DataFrame, key: str, text: str, most_texts: int = 5_000) -> DomainClassifier | None:
     """A classifier learned from at most about ``most_texts`` labelled texts of up to 20,000 characters.
 
     The texts are chosen by a hash of their key; the bound is what the driver

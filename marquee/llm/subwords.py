@@ -9,24 +9,41 @@ whole.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from itertools import chain
 
 import numpy as np
 
+#: How the tokenizer splits a text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _RUN_WITH_SPACE = re.compile(r" \s|\s ")
 #: Marks a text's first word, which has no space before it; no valid text holds this character.
 _FIRST = "\ud800"
 
 
+def _word_encoder(path: str):
+    """A faster encoder of single words, from the file that holds the same vocabulary as ranks."""
+    import tiktoken
+
+    with open(path.removesuffix(".json") + ".tiktoken", "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class SubwordEncoder:
-    """Ids of texts by a ``tokenizers`` file; keeps at most about ``most_words`` encoded words."""
+    """Ids of texts by a ``tokenizers`` file; keeps at most about ``most_words`` encoded words.
+
+    A file of the same name that ends in ``.tiktoken`` holds the same vocabulary.
+    """
 
     def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.encode_word = _word_encoder(path)
         self.most_words = most_words
         self._forget()
 
@@ -36,17 +53,18 @@ class SubwordEncoder:
         self.start = np.zeros(1 << 16, np.int64)  # where each word's ids begin; one more entry than words
 
     def _learn(self, words: list[str]) -> None:
-        coded = self.tokenizer.encode_batch_fast(
-            [w[1:] if w.startswith(_FIRST) else " " + w for w in words], add_special_tokens=False
-        )
-        ids = [e.ids for e in coded]
+        ids = []
+        for word in words:
+            part = word[1:] if word.startswith(_FIRST) else " " + word
+            plain = "<|" not in part and not _RUN_WITH_SPACE.search(part)  # else a special token or a whole text
+            ids.append(self.encode_word(part) if plain else self.tokenizer.encode(part, add_special_tokens=False).ids)
         n, used = len(self.code), int(self.start[len(self.code)])
         ends = used + np.cumsum([len(x) for x in ids])
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         while len(self.start) < n + len(words) + 1:
             self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-        self.ids[used : ends[-1]] = [i for x in ids for i in x]
+        self.ids[used : ends[-1]] = list(chain.from_iterable(ids))
         self.start[n + 1 : n + 1 + len(words)] = ends
         self.code.update(zip(words, range(n, n + len(words)), strict=True))
 
