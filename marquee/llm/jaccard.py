@@ -11,8 +11,8 @@ union.  Every step before the last only discards pairs that cannot link:
 4. The sorted shingle arrays of the remaining pairs are intersected.
 
 Large groups of near copies would meet in full in step 3.  So each set is first
-compared with one other set per shared shingle, and tiles then only compare
-sets that are not yet connected.
+compared with one other set per shared shingle, then with its most similar
+partner in each tile, and at last tiles compare all sets not yet connected.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ FREQUENT = 0.001
 MOST_FREQUENT = 1 << 18
 #: Sets of a tile that are compared in one task.
 TILE_SETS = 4096
+#: Rounds in which each set is only compared exactly with its most similar partner, before all pairs left are.
+NEAREST_ROUNDS = 2
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -53,8 +55,8 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _signature(shingles: np.ndarray) -> bytes:
-    """A bitmap with at least one bit per shingle; its length is a power of two."""
-    bits = np.zeros(max(64, 1 << int(len(shingles) - 1).bit_length()), np.uint8)
+    """A bitmap with at least two bits per shingle; its length is a power of two."""
+    bits = np.zeros(max(64, 2 << int(len(shingles) - 1).bit_length()), np.uint8)
     bits[(shingles >> np.uint64(20)) & np.uint64(len(bits) - 1)] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -173,8 +175,11 @@ def _sizes_fit(a: Column, b: Column) -> Column:
 
 
 def _may_link(n_a: np.ndarray, n_b: np.ndarray, bits_a: list[bytes], bits_b: list[bytes]) -> np.ndarray:
-    """Which pairs of sets can link, by their sizes and signatures: bits that differ are shingles that differ."""
-    out = np.zeros(len(n_a), bool)
+    """The share of shingles by which two sets differ at least, or infinity if they cannot link.
+
+    Bits that differ between their signatures are shingles that differ.
+    """
+    out = np.full(len(n_a), np.inf)
     wide_a, wide_b = (np.array([len(x) for x in bits], np.int64) for bits in (bits_a, bits_b))
     for a, b in {*zip(wide_a.tolist(), wide_b.tolist(), strict=True)}:
         at = np.flatnonzero((wide_a == a) & (wide_b == b))
@@ -185,7 +190,7 @@ def _may_link(n_a: np.ndarray, n_b: np.ndarray, bits_a: list[bytes], bits_b: lis
         differ = np.bitwise_count(np.bitwise_or.reduce(one, axis=1) ^ np.bitwise_or.reduce(other, axis=1)).sum(axis=1, dtype=np.int64)
         total = n_a[at] + n_b[at]
         # The overlap is at most (total - differ) / 2, and the union is the total less the overlap.
-        out[at] = 100 * (total - differ) >= PERCENT * (total + differ)
+        out[at] = np.where(100 * (total - differ) >= PERCENT * (total + differ), differ / total, np.inf)
     return out
 
 
@@ -197,18 +202,19 @@ def _pairs_that_may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
             fits = _may_link(n_a, n_b, batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array(fits))
+            yield batch.select(["a", "b"]).filter(pa.array(fits < np.inf))
 
     return pairs.join(a, "a").join(b, "b").where(_sizes_fit(F.col("n_a"), F.col("n_b"))).mapInArrow(keep, "a long, b long")
 
 
-def _tile_pairs(members: DataFrame) -> DataFrame:
+def _tile_pairs(members: DataFrame, nearest: bool = False) -> DataFrame:
     """Pairs of unconnected sets that share a shingle and whose sizes and signatures allow a link.
 
     ``members`` holds ``shingle, id, component, n, bits``.  A tile holds the
     sets of one shingle in two neighbouring size bands.  Large tiles are dealt
     into blocks, and every two blocks meet.  A task compares the sets of many
-    small tiles or of one pair of blocks.
+    small tiles or of one pair of blocks.  ``nearest`` keeps only each set's
+    most similar partner in a task.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / PERCENT)))
     banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
@@ -236,7 +242,7 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
         rows = rows.sort_by("tile")
         tile, across, own, ids, component, n = (rows.column(c).to_numpy() for c in ("tile", "across", "own", "id", "component", "n"))
         bits = rows.column("bits").to_pylist()
-        pairs = [np.empty((0, 2), np.int64)]
+        pairs, apart = [np.empty((0, 2), np.int64)], [np.empty(0)]
         near = np.arange(len(tile))
         for step in range(1, len(tile)):  # compare each set with the one ``step`` places on, while that is in its tile
             near = near[near + step < len(tile)]
@@ -248,9 +254,16 @@ def _tile_pairs(members: DataFrame) -> DataFrame:
             fits = (component[near] != component[other]) & (100 * small >= PERCENT * large) & (~across[near] | (own[near] != own[other]))
             i, j = near[fits], other[fits]
             if len(i):
-                fits = _may_link(n[i], n[j], [bits[x] for x in i.tolist()], [bits[x] for x in j.tolist()])
+                differ = _may_link(n[i], n[j], [bits[x] for x in i.tolist()], [bits[x] for x in j.tolist()])
+                fits = differ < np.inf
                 pairs.append(np.stack([ids[i[fits]], ids[j[fits]]], axis=1))
-        found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+                apart.append(differ[fits])
+        found = np.concatenate(pairs)
+        if nearest:
+            both, differ = np.concatenate([found, found[:, ::-1]]), np.tile(np.concatenate(apart), 2)
+            both = both[np.lexsort((differ, both[:, 0]))]
+            found = both[np.unique(both[:, 0], return_index=True)[1]]
+        found = np.unique(np.sort(found, axis=1), axis=0)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
     tasked = dealt.withColumn("task", F.pmod("tile", F.lit(tasks)))
@@ -313,16 +326,15 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     )
     leaders = nodes.select(F.col("set_id").alias("leader"), F.col("id").alias("b"))
     stars = shared.select("leader", F.col("id").alias("a")).distinct().join(leaders, "leader").where("a <> b").select("a", "b")
-    first = materialize(_links(_pairs_that_may_link(stars, sets), rows), "jaccard-links")
-    known = connected_components(first)
-    members = (
-        shared.select("shingle", "id")
-        .join(known, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-        .join(sets.select("id", "n", "bits"), "id")
-    )
-    rest = _links(_tile_pairs(members), rows)
-    groups = connected_components(first.union(rest))
+    links = materialize(_links(_pairs_that_may_link(stars, sets), rows), "jaccard-links")
+
+    def members() -> DataFrame:
+        known = shared.select("shingle", "id").join(connected_components(links), "id", "left")
+        return known.withColumn("component", F.coalesce("component", "id")).join(sets.select("id", "n", "bits"), "id")
+
+    for _ in range(NEAREST_ROUNDS):
+        links = materialize(links.union(_links(_tile_pairs(members(), nearest=True), rows)), "jaccard-links")
+    groups = connected_components(links.union(_links(_tile_pairs(members()), rows)))
     named = nodes.join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")).join(named, "set_id", "left").select(
         F.col("doc_id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
