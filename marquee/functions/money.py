@@ -59,15 +59,10 @@ def has_form_two(text: Column) -> Column:
 
 def token_to_dollars(token: Column) -> Column:
     """Dollar value of one money token; null for an empty or unreadable token."""
-    is_one = token.rlike(f"{FLAGS}(?i)^{MONEY_FORM_ONE}$")
-    scale = F.when(F.lower(token).rlike("milli?on$"), F.lit(1e6)).otherwise(F.lit(1e9))
-    number_one = F.regexp_replace(token, f"{FLAGS}\\$|\\s|[a-zA-Z]", "")
-    number_two = F.regexp_replace(token, f"{FLAGS}[$,\\s]", "")
-    return (
-        F.when(token.isNull() | (token == ""), F.lit(None).cast("double"))
-        .when(is_one, number_one.try_cast("double") * scale)
-        .otherwise(number_two.try_cast("double"))
-    )
+    number = F.regexp_extract(token, FLAGS + r"(\d[\d.,]*)", 1)
+    unit = F.lower(F.right(token, F.lit(7)))
+    scale = F.when(unit.endswith("on") & unit.contains("m"), 1e6).when(unit.endswith("on"), 1e9).otherwise(1.0)
+    return F.replace(number, F.lit(","), F.lit("")).try_cast("double") * scale
 
 
 def parse_money(text: Column, citations: bool = False) -> Column:

@@ -547,11 +547,8 @@ def _sql_dollars(text: str, citations: bool) -> str:
         ranged = f"regexp_replace({ranged}, '\\[\\d+\\]{_WS}*', '', 'g')"
     tok = f"regexp_extract({ranged}, '(?i)({_MONEY_ONE}|{_MONEY_TWO})', 1)"
     return (
-        f"(SELECT CASE WHEN tok = '' THEN NULL "
-        f"WHEN regexp_full_match(tok, '(?i){_MONEY_ONE}') THEN "
-        f"TRY_CAST(regexp_replace(tok, '\\$|{_WS}|[a-zA-Z]', '', 'g') AS DOUBLE) * "
-        f"CASE WHEN regexp_matches(lower(tok), 'milli?on$') THEN 1e6 ELSE 1e9 END "
-        f"ELSE TRY_CAST(regexp_replace(tok, '[$,]|{_WS}', '', 'g') AS DOUBLE) END FROM (SELECT {tok} AS tok))"
+        f"(SELECT TRY_CAST(replace(regexp_extract(tok, '\\d[\\d.,]*'), ',', '') AS DOUBLE) "
+        f"* CASE WHEN tok ILIKE '%m%on' THEN 1e6 WHEN tok ILIKE '%b%on' THEN 1e9 ELSE 1 END FROM (SELECT {tok} AS tok))"
     )
 
 

@@ -89,7 +89,7 @@ def bulk_copy_raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_movies_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole job into fresh tables; return the movies with their rating counts."""
-    work = new_work_dir(spark, "movies-etl")
+    work = new_work_dir(spark, "film-load")
     result = run_etl(
         read_record_table(spark, table_path(tables_dir, "wiki_infobox")),
         raw_catalog(spark, tables_dir),

@@ -197,7 +197,6 @@ def build(infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflict
     movies = join_with_suffixes(infobox_clean, catalog_clean, ["imdb_id"], suffixes=("_wiki", "_kaggle"))
     if drop_date_conflicts:
         movies = drop_rows(movies, date_conflict("release_date_wiki", "release_date_kaggle"))
-    movies = movies.drop("title_wiki", "release_date_wiki", "Language", "Production company(s)")
     movies = movies.withColumn("budget_kaggle", F.col("budget_kaggle").cast("double"))
     movies = fill_zero_from(movies, "runtime", "running_time")
     movies = fill_zero_from(movies, "budget_kaggle", "budget_wiki")

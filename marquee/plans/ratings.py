@@ -61,7 +61,7 @@ def unrated_catalog_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct ids of every catalog row (adult or not) whose id is plain ASCII digits."""
-    ids = raw_catalog(spark, tables_dir).where(F.col("id").rlike("^[0-9]+$"))
+    ids = raw_catalog(spark, tables_dir).where(F.col("id").rlike(r"^[0-9]+\z"))
     return ids.select(F.col("id").try_cast("bigint").alias("id")).where(F.col("id").isNotNull()).distinct()
 
 

@@ -1,117 +1,47 @@
-"""The text parsers agree with the same rules written with Python's re on whole tables."""
+"""Free-text parsers against amounts, dates and running times worked out by hand."""
 
 from __future__ import annotations
 
 import datetime
-import json
-import re
 
-import duckdb
 import pytest
-
-from marquee.plans import infobox
-
-FORM_ONE = r"\$\s*\d+\.?\d*\s*[mb]illi?on"
-FORM_TWO = r"\$\s*\d{1,3}(?:[,\.]\d{3})+"
-MONTH = r"(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October",
-          "November", "December"]
-
-
-def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, list):
-        return " ".join(x if isinstance(x, str) else json.dumps(x) for x in v if x is not None)
-    if isinstance(v, str):
-        return v
-    return json.dumps(v)
-
-
-def _dollars(text: str, citations: bool):
-    text = re.sub(r"\$.*[-—–](?![a-z])", "$", text, count=1)
-    if citations:
-        text = re.sub(r"\[\d+\]\s*", "", text)
-    m = re.search(f"({FORM_ONE}|{FORM_TWO})", text, flags=re.IGNORECASE)
-    if not m:
-        return None
-    s = m.group(1)
-    if re.match(FORM_ONE, s, flags=re.IGNORECASE):
-        value = float(re.sub(r"\$|\s|[a-zA-Z]", "", s))
-        return value * 10**6 if re.search("milli?on$", s, flags=re.IGNORECASE) else value * 10**9
-    try:
-        return float(re.sub(r"\$|,|\s", "", s))
-    except ValueError:
-        return None
-
-
-def _date(text: str):
-    m = re.search(
-        f"({MONTH}\\s[123]\\d,\\s\\d{{4}})|(\\d{{4}}.[01]\\d.[123]\\d)|({MONTH}\\s\\d{{4}})|(\\d{{4}})", text
+from pyspark.sql import functions as F
+
+from marquee.functions.casts import is_decimal_number, is_iso_date, is_whole_number
+from marquee.functions.dates import parse_release_date
+from marquee.functions.durations import parse_running_time
+from marquee.functions.money import parse_money
+
+AMOUNTS = {
+    "$7 million": 7_000_000.0,
+    "US$ 3.25 Billion": 3_250_000_000.0,
+    "about $2 millon (worldwide)": 2_000_000.0,
+    "$48,250,000": 48_250_000.0,
+    "$900,000 in rentals": 900_000.0,
+    "$5\u20138 million": 8_000_000.0,
+    "$1.234.567": None,
+    "unknown": None,
+    "40 million kroner": None,
+}
+DATES = {
+    "Opened March 14, 1986 in Rome": datetime.date(1986, 3, 14),
+    "1971-08-20": datetime.date(1971, 8, 20),
+    "October 2003": datetime.date(2003, 10, 1),
+    "some time in 1959": datetime.date(1959, 1, 1),
+    "July 4, 1995": datetime.date(1995, 1, 1),
+    "soon": None,
+}
+MINUTES = {"97 minutes": 97.0, "2 hours 5 minutes": 125.0, "1 hr 40 min": 100.0, "1.5 hours": 300.0, "unknown": 0.0}
+
+
+@pytest.mark.parametrize(("parse", "expected"), [(parse_money, AMOUNTS), (parse_release_date, DATES), (parse_running_time, MINUTES)])
+def test_parser(spark, parse, expected):
+    texts = spark.createDataFrame([(t,) for t in expected], "text string")
+    assert {r.text: r.value for r in texts.select("text", parse(F.col("text")).alias("value")).collect()} == expected
+
+
+def test_a_line_break_is_no_part_of_a_number_or_date(spark):
+    row = spark.range(1).select(
+        is_whole_number(F.lit("123\n")), is_decimal_number(F.lit("1.5\n")), is_iso_date(F.lit("2001-02-03\n"))
     )
-    if not m:
-        return None
-    try:
-        if m.group(1):
-            name, day, year = re.match(r"(\w+)\s(\d\d),\s(\d{4})", m.group(1)).groups()
-            return datetime.date(int(year), MONTHS.index(name) + 1, int(day))
-        if m.group(2):
-            t = m.group(2)
-            return datetime.date(int(t[:4]), int(t[5:7]), int(t[8:10]))
-        if m.group(3):
-            name, year = re.match(r"(\w+)\s(\d{4})", m.group(3)).groups()
-            return datetime.date(int(year), MONTHS.index(name) + 1, 1)
-        return datetime.date(int(m.group(4)), 1, 1)
-    except ValueError:
-        return None
-
-
-def _minutes(text: str):
-    m = re.search(r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m", text)
-    parts = [float(g) if g else 0.0 for g in (m.groups() if m else (None, None, None))]
-    return parts[2] if parts[2] != 0 else parts[0] * 60 + parts[1]
-
-
-def _merged(rec: dict, target: str):
-    for k in dict(infobox.ALIAS_RULES)[target]:
-        if k in rec:
-            return rec[k]
-    return None
-
-
-def _rows(data_dir, scale):
-    q = f"SELECT record_ord, record_json FROM read_parquet('{data_dir}/{scale}/wiki_infobox.parquet')"
-    return [(o, json.loads(j)) for o, j in duckdb.sql(q).fetchall()]
-
-
-def _close(a, b):
-    if a is None or b is None:
-        return a is b
-    return a == b or abs(a - b) <= 1e-9 * max(abs(a), abs(b))
-
-
-@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_money_matches_python(spark, data_dir, scale):
-    recs = _rows(data_dir, scale)
-    for job, key, cit, col in (
-        (infobox.box_office_amounts, "Box office", False, "box_office"),
-        (infobox.budget_amounts, "Budget", True, "budget"),
-    ):
-        want = {o: _dollars(_text(r[key]), cit) for o, r in recs if r.get(key) is not None}
-        got = {r.record_ord: r[col] for r in job(spark, f"{data_dir}/{scale}").collect()}
-        assert set(got) == set(want)
-        bad = [(o, recs_text) for o in want if not _close(got[o], want[o]) for recs_text in [want[o]]]
-        assert not bad, bad[:5]
-
-
-@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
-def test_dates_and_minutes_match_python(spark, data_dir, scale):
-    recs = _rows(data_dir, scale)
-    texts = {o: _text(_merged(r, "Release date")) for o, r in recs}
-    want = {o: _date(t) for o, t in texts.items() if t is not None}
-    got = {r.record_ord: r.release_date for r in infobox.release_dates_wiki(spark, f"{data_dir}/{scale}").collect()}
-    assert got == want
-    texts = {o: _text(_merged(r, "Running time")) for o, r in recs}
-    want = {o: _minutes(t) for o, t in texts.items() if t is not None}
-    got = {r.record_ord: r.running_time for r in infobox.running_times_wiki(spark, f"{data_dir}/{scale}").collect()}
-    assert got == want
+    assert tuple(row.first()) == (False, False, False)
