@@ -22,6 +22,7 @@ from marquee.sources.records import (
     FIELDS,
     JSON,
     ORD,
+    column_names_for,
     discover_json_keys,
     explode_fields,
     parse_records,
@@ -238,16 +239,17 @@ def clean_records(raw: DataFrame) -> DataFrame:
     deduped = materialize(deduplicate(raw), "deduplicated-records")
     wide = wide_films(deduped)
     out = [F.col(ORD), F.col("imdb_id")]
-    for name in wide.columns:
-        if name in (ORD, "imdb_id") or name in FACT_FIELDS:
-            continue
+    others = [c for c in wide.columns if c not in (ORD, "imdb_id") and c not in FACT_FIELDS]
+    # A record key may be named like one of the parsed columns.
+    parsed = ("box_office", "budget", "release_date", "running_time")
+    for name, column in column_names_for(others, taken=parsed).items():
         v = qcol(name)
         if name in TEXT_COLUMNS:
-            out.append(value_text(v).alias(name))
+            out.append(value_text(v).alias(column))
         elif name == ALT_TITLES:
-            out.append(value_json(v).alias(name))
+            out.append(value_json(v).alias(column))
         else:
-            out.append(text_list(v).alias(name))
+            out.append(text_list(v).alias(column))
     out += [
         value_text(qcol("Box office")).alias("box_office"),
         value_text(qcol("Budget")).alias("budget"),

@@ -192,9 +192,17 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the movies table
 
 
+#: Infobox fields that identify a film or compete with a catalog column.
+JOINED_FIELDS = ("imdb_id", "title", "release_date", "budget", "running_time", "box_office")
+
+
 def build(infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflicts: bool = False) -> DataFrame:
     """The 31-column movies table: catalog wins, except zero runtime, budget or revenue."""
-    movies = join_with_suffixes(infobox_clean, catalog_clean, ["imdb_id"], suffixes=("_wiki", "_kaggle"))
+    # Scraped records can use any key, also one named like a catalog column; only the fields of the movies table join.
+    catalog_names = {c.lower() for c in catalog_clean.columns}
+    fields = [c for c in infobox_clean.columns if c in JOINED_FIELDS or (c in MOVIE_COLUMNS and c.lower() not in catalog_names)]
+    wiki = infobox_clean.select(*[qcol(c) for c in fields])
+    movies = join_with_suffixes(wiki, catalog_clean, ["imdb_id"], suffixes=("_wiki", "_kaggle"))
     if drop_date_conflicts:
         movies = drop_rows(movies, date_conflict("release_date_wiki", "release_date_kaggle"))
     movies = movies.withColumn("budget_kaggle", F.col("budget_kaggle").cast("double"))
