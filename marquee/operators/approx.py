@@ -1,93 +1,47 @@
 """Approximate profiles for data too large to count exactly in one pass.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
-are built per task and merged in the shuffle, so a hot key costs one small
-sketch per task.  Where a small count must be exact, it is recounted
-exactly for the few groups whose estimate is small.
+Sketches (theta sketches for distinct counts, Greenwald-Khanna for quantiles,
+a frequent-items sketch) are built per task and merged in the shuffle, so a
+hot key costs one small sketch per task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.names import col, quote
-from marquee.operators.joins import BROADCAST_ROWS
-from marquee.session import materialize
 
-# Estimates at or below this are recounted exactly: with a relative error of
-# a few percent, a true count of 100 never estimates above it.
-EXACT_BELOW = 200
+# Most counters a frequent-items sketch can keep.
+MOST_COUNTERS = 1_000_000
 
 
-def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per input row and column: (column_name, value as text)."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
-    return df.select(F.explode(pairs).alias("e")).select("e.*")
+def _distinct_estimate(value: Column, log_size: int) -> Column:
+    """Estimated distinct non-null values, exact while they fit the sketch's 2^log_size entries."""
+    # The sketch skips empty text, so every text gets a character of its own.
+    text = F.concat(F.lit("="), value.cast("string"))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(text, log_size)).cast("long")
 
 
-def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], rsd: float = 0.02) -> DataFrame:
+def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], log_size: int = 12) -> DataFrame:
     """Per column: exact row count and estimated distinct non-null values.
 
     The columns are stacked as (column_name, value) and sketched in one
-    grouped aggregation: one HyperLogLog++ sketch per column, built per task
-    and merged in the shuffle.  Columns whose estimate is small are then
-    recounted exactly in one grouped pass over just those columns, so small
-    cardinalities are exact.
+    grouped aggregation.  With the default size, counts of up to 4,096 are
+    exact and the standard error beyond is 1.6%.
     """
-    stacked = _stacked(df, columns)
-    est = stacked.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("value", rsd).alias("distinct_values")
-    )
-    small = [r["column_name"] for r in est.where(F.col("distinct_values") <= EXACT_BELOW).collect()]
-    if not small:
-        return est
-    exact = (
-        _stacked(df, small)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(F.count_distinct("value").alias("exact"))
-    )
-    return est.join(exact, "column_name", "left").select(
-        "column_name",
-        "rows",
-        F.when(F.col("column_name").isin(*small), F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("distinct_values"))
-        .cast("long")
-        .alias("distinct_values"),
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
+    stacked = df.select(F.explode(pairs).alias("e")).select("e.*")
+    return stacked.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), _distinct_estimate(F.col("value"), log_size).alias("distinct_values")
     )
 
 
-def approx_distinct_by_key(df: DataFrame, key: str, counted: str, rsd: float = 0.03, out: str = "distinct") -> DataFrame:
-    """Per key, an estimate of distinct non-null ``counted`` values; small groups exact.
-
-    One sketch aggregation over all rows (written once to the shared
-    folder, as it is read twice), then an exact recount restricted by a semi-join to keys whose
-    estimate is small, whose rows are few.
-    """
-    est = materialize(df.groupBy(col(key)).agg(F.approx_count_distinct(col(counted), rsd).alias("_est")), "estimates")
-    small_keys = est.where(F.col("_est") <= EXACT_BELOW).select(key)
-    rows = df.where(col(counted).isNotNull()).select(col(key), col(counted))
-    if small_keys.count() <= BROADCAST_ROWS:
-        # Few small keys: filter the rows map-side against a broadcast copy.
-        exact_rows = rows.join(F.broadcast(small_keys), key, "left_semi").distinct()
-    else:
-        # Many: deduplicate (key, value) pairs first, shuffled on both columns,
-        # so the hot keys shrink before the shuffle on the key alone.
-        exact_rows = rows.distinct().join(small_keys, key, "left_semi")
-    exact = exact_rows.groupBy(col(key)).agg(F.count(F.lit(1)).alias("_exact"))
-    return (
-        est.join(exact, key, "left")
-        .select(
-            col(key),
-            F.when(F.col("_est") <= EXACT_BELOW, F.coalesce(F.col("_exact"), F.lit(0)))
-            .otherwise(F.col("_est"))
-            .cast("long")
-            .alias(out),
-        )
-    )
+def approx_distinct_by_key(df: DataFrame, key: str, counted: str, log_size: int = 12, out: str = "distinct") -> DataFrame:
+    """Per key, an estimate of distinct non-null ``counted`` values in one pass; groups that fit the sketch are exact."""
+    return df.groupBy(col(key)).agg(_distinct_estimate(col(counted), log_size).alias(out))
 
 
 def approx_quantiles_by_key(
@@ -107,17 +61,14 @@ def approx_quantiles_by_key(
     return a.select(col(key), "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def frequent_items(
-    df: DataFrame, item: str, support: float, rows: int, out: str = "estimate", k: int = 10_000, tracked: int = 200_000
-) -> DataFrame:
+def frequent_items(df: DataFrame, item: str, support: float, rows: int, out: str = "estimate") -> DataFrame:
     """Items occurring at least ``support`` × ``rows`` times, with estimated counts.
 
-    One pass with a frequent-items sketch (``approx_top_k``): each task keeps
-    at most ``tracked`` counters, the sketches merge in the shuffle, and a
-    count is off by at most 3.5 / ``tracked`` of all occurrences.  ``k``
-    bounds how many items are reported.
+    One pass with a frequent-items sketch (``approx_top_k``) of the largest
+    size Spark accepts: a count is off by at most 3.5 / 1,000,000 of all
+    occurrences.
     """
-    top = df.agg(F.expr(f"approx_top_k({quote(item)}, {k}, {tracked})").alias("top"))
+    top = df.agg(F.expr(f"approx_top_k({quote(item)}, {MOST_COUNTERS}, {MOST_COUNTERS})").alias("top"))
     found = top.select(F.explode("top").alias("e")).select(
         F.col("e.item").alias(item), F.col("e.count").cast("long").alias(out)
     )

@@ -24,13 +24,13 @@ def join_with_suffixes(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Equi-join on ``on``; other names present on both sides get the suffixes.
+    """Equi-join on ``on``; other names present on both sides, in any case, get the suffixes.
 
     Null keys match each other only with ``null_safe=True``.
     """
-    clash = (set(left.columns) & set(right.columns)) - set(on)
-    lren = {c: c + suffixes[0] for c in left.columns if c in clash}
-    rren = {c: c + suffixes[1] for c in right.columns if c in clash}
+    clash = ({c.lower() for c in left.columns} & {c.lower() for c in right.columns}) - {k.lower() for k in on}
+    lren = {c: c + suffixes[0] for c in left.columns if c.lower() in clash}
+    rren = {c: c + suffixes[1] for c in right.columns if c.lower() in clash}
     l = left.withColumnsRenamed(lren)
     r = right.withColumnsRenamed({**rren, **{k: f"__r_{k}" for k in on}})
     cond = None
@@ -47,19 +47,3 @@ def left_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) ->
     """Left join on ``left_on = right_on``, keeping unmatched left rows and dropping the right key."""
     r = right.withColumnRenamed(right_on, "__rkey")
     return left.join(r, col(left_on) == F.col("__rkey"), "left").drop("__rkey")
-
-
-# Largest side, in rows, that ``join_checked`` broadcasts.
-BROADCAST_ROWS = 2_000_000
-
-
-def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join, broadcasting ``right`` only when it is measured to hold at most ``max_rows`` rows.
-
-    The measurement is one count of ``right``; above the bound the join is
-    left to the planner (sort-merge with adaptive skew splitting), so a side
-    that grows with the data is never shipped whole to every executor.
-    """
-    if right.count() <= max_rows:
-        return left.join(F.broadcast(right), on, how)
-    return left.join(right, on, how)

@@ -121,8 +121,7 @@ def exact_quantiles(
     partition holds a contiguous, ordered slice of one or more columns.  Only per-partition totals reach
     the driver; the partitions holding the wanted ranks are then scanned with
     a running sum inside each partition.  Memory per task is bounded by the
-    partition size whatever the number of rows or distinct values; when all
-    distinct values fit one partition's bound, the range step is skipped.
+    partition size whatever the number of rows or distinct values.
     """
     from pyspark.sql import Window
 
@@ -133,15 +132,10 @@ def exact_quantiles(
     counts = materialize(
         stacked.where(F.col("v").isNotNull()).groupBy("k", "v").agg(F.count(F.lit(1)).alias("c")), "value-counts"
     )
-    distinct = counts.count()
-    if distinct <= VALUES_PER_PARTITION:
-        # Every column's values fit one bounded slice: no range partitioning needed.
-        ranged = counts.withColumn("pid", F.lit(0))
-    else:
-        parts = -(-distinct // VALUES_PER_PARTITION)
-        ranged = materialize(
-            counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()), "value-ranges"
-        )
+    parts = -(-counts.count() // VALUES_PER_PARTITION) or 1
+    ranged = materialize(
+        counts.repartitionByRange(parts, "k", "v").withColumn("pid", F.spark_partition_id()), "value-ranges"
+    )
     totals = ranged.groupBy("k", "pid").agg(F.sum("c").alias("t")).orderBy("k", "pid").collect()
     spans: dict[str, list[tuple[int, int, int]]] = {c: [] for c in columns}
     for r in totals:

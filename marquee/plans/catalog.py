@@ -22,43 +22,40 @@ def raw_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "film_catalog")
 
 
-def conversion_problem():
+def conversion_problem(allow_missing: bool = False):
     """Name of the first typed column whose text would not convert, or null."""
-    checks = [(c, ~casts.is_whole_number(F.col(c))) for c in WHOLE_COLUMNS]
+    checks = [(c, ~casts.is_whole_number(F.col(c)) & (F.col(c).isNotNull() | F.lit(not allow_missing))) for c in WHOLE_COLUMNS]
     checks += [(c, F.col(c).isNotNull() & ~casts.is_decimal_number(F.col(c))) for c in DECIMAL_COLUMNS]
     checks += [(c, F.col(c).isNotNull() & ~casts.is_iso_date(F.col(c))) for c in DATE_COLUMNS]
     return F.coalesce(*[F.when(bad, F.lit(c)) for c, bad in checks])
 
 
-def clean(catalog: DataFrame, strict: bool = True) -> DataFrame:
+def clean(catalog: DataFrame, allow_missing: bool = False) -> DataFrame:
     """Keep rows whose adult flag is exactly 'False' and type the numeric, flag and date columns.
 
     Corrupt rows (fields shifted left) have text in ``adult`` and go with the
-    adult films.  With ``strict`` a kept row whose id or budget is null, or
-    whose typed text does not convert, stops the job; the check is a filter
-    over every kept row, so it runs whichever columns a caller reads.
-    Without ``strict`` such values become null, for reports that look at the
-    dirt rather than stop on it.
+    adult films.  A kept row whose typed text does not convert stops the job,
+    and so does a null id or budget unless ``allow_missing``; the check is a
+    filter over every kept row, so it runs whichever columns a caller reads.
     """
-    kept = keep_flag(catalog, "adult", "False")
-    if strict:
-        problem = conversion_problem()
-        kept = kept.where(
-            F.when(problem.isNull(), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("cannot convert catalog "), problem, F.lit(" of id "), F.coalesce(F.col("id"), F.lit("null"))))
-            )
+    problem = conversion_problem(allow_missing)
+    kept = keep_flag(catalog, "adult", "False").where(
+        F.when(problem.isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("cannot convert catalog "), problem, F.lit(" of id "), F.coalesce(F.col("id"), F.lit("null"))))
         )
+    )
     out = []
     for c in CATALOG_COLUMNS:
         if c == "adult":
             continue
         x = F.col(c)
         if c in WHOLE_COLUMNS:
-            out.append((casts.strict_bigint(x, c) if strict else F.when(casts.is_whole_number(x), x.try_cast("bigint"))).alias(c))
+            number = casts.strict_bigint(x, c)
+            out.append((F.when(x.isNotNull(), number) if allow_missing else number).alias(c))
         elif c in DECIMAL_COLUMNS:
-            out.append((casts.strict_double(x, c) if strict else casts.lenient_double(x)).alias(c))
+            out.append(casts.strict_double(x, c).alias(c))
         elif c in DATE_COLUMNS:
-            out.append((casts.strict_date(x, c) if strict else F.when(casts.is_iso_date(x), F.try_to_date(x, "yyyy-MM-dd"))).alias(c))
+            out.append(casts.strict_date(x, c).alias(c))
         elif c in FLAG_COLUMNS:
             out.append(casts.to_flag(x).alias(c))
         else:

@@ -156,11 +156,17 @@ def parsed_fields(recs: DataFrame) -> DataFrame:
 
 
 def parse_facts(texts: DataFrame) -> DataFrame:
-    """Replace the texts in box_office, budget, release_date and running_time by their parsed values."""
-    out = money.add_dollars(texts, "box_office", "box_office")
-    out = money.add_dollars(out, "budget", "budget", citations=True)
-    out = dates.add_release_date(out, "release_date", "release_date")
-    return durations.add_running_time(out, "running_time", "running_time")
+    """Replace those texts of box_office, budget, release_date and running_time that are there by their parsed values."""
+    out = texts
+    if "box_office" in texts.columns:
+        out = money.add_dollars(out, "box_office", "box_office")
+    if "budget" in texts.columns:
+        out = money.add_dollars(out, "budget", "budget", citations=True)
+    if "release_date" in texts.columns:
+        out = dates.add_release_date(out, "release_date", "release_date")
+    if "running_time" in texts.columns:
+        out = durations.add_running_time(out, "running_time", "running_time")
+    return out
 
 
 # ---------------------------------------------------------------- the cleaning job
@@ -471,7 +477,7 @@ def approx_infobox_key_frequencies(spark: SparkSession, tables_dir: str, support
     """Keys present in about ``support`` of the records or more, with estimated presence counts.
 
     One bounded-memory pass: a frequent-items sketch over the keys of every
-    record.  Its error is at most 3.5 / 200,000 of all key occurrences (a
+    record.  Its error is at most 3.5 / 1,000,000 of all key occurrences (a
     few dozen keys per record), well inside 0.1% of the record count, so
     with ``support`` between 0.5% and 1% every key present in 1% of the
     records is reported and none present in under 0.5%.

@@ -57,29 +57,26 @@ RATING_PREFIX = "rating_"
 # ---------------------------------------------------------------- matched films (check level)
 
 
-def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First film record per id joined to the cleaned catalog, with the facts the checks compare.
+def matched_frame(spark: SparkSession, tables_dir: str, *facts: str) -> DataFrame:
+    """First film record per id joined to the cleaned catalog, with the infobox ``facts`` a check compares.
 
-    Unused columns are pruned by the optimizer before the join.  Records
-    without an id are dropped before the dedup; they never match.
+    ``facts`` are ``title_wiki``, ``language``, ``box_office``, ``budget``,
+    ``release_date`` and ``running_time``; only those named are read and
+    shuffled.  Records without an id are dropped before the dedup; they never match.
     """
-    films = infobox.with_imdb_id(infobox.film_filter(infobox.records(spark, tables_dir)))
-    # The few texts the reports compare are projected before the dedup, so
-    # its shuffle moves narrow rows instead of whole parsed records.
-    texts = films.where(F.col("imdb_id").isNotNull()).select(
-        "imdb_id",
-        ORD,
-        infobox.field_text("title").alias("title_wiki"),
-        value_json(infobox.field_value("Language")).alias("language"),
-        infobox.field_text("Box office").alias("box_office"),
-        infobox.field_text("Budget").alias("budget"),
-        infobox.merged_field_text("Release date").alias("release_date"),
-        infobox.merged_field_text("Running time").alias("running_time"),
-    )
-    texts = dedup_first(texts, ["imdb_id"], ORD)
-    left = infobox.parse_facts(texts)
-    # Reports on the matches show dirty catalog values as null instead of stopping.
-    cat = clean(raw_catalog(spark, tables_dir), strict=False).select(
+    texts = {
+        "title_wiki": infobox.field_text("title"),
+        "language": value_json(infobox.field_value("Language")),
+        "box_office": infobox.field_text("Box office"),
+        "budget": infobox.field_text("Budget"),
+        "release_date": infobox.merged_field_text("Release date"),
+        "running_time": infobox.merged_field_text("Running time"),
+    }
+    films = infobox.with_imdb_id(infobox.film_filter(infobox.records(spark, tables_dir))).where(F.col("imdb_id").isNotNull())
+    wanted = dedup_first(films.select("imdb_id", ORD, *[texts[f].alias(f) for f in facts]), ["imdb_id"], ORD)
+    left = infobox.parse_facts(wanted)
+    # These reports also show rows whose id or budget is missing; text that does not convert stops them.
+    cat = clean(raw_catalog(spark, tables_dir), allow_missing=True).select(
         F.col("imdb_id").alias("_cat_imdb"),
         F.col("id").alias("kaggle_id"),
         F.col("title").alias("title_kaggle"),
@@ -94,12 +91,12 @@ def matched_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matched_films(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First film records joined to kept catalog rows on imdb_id, with both titles."""
-    return matched_frame(spark, tables_dir).select("imdb_id", ORD, "kaggle_id", "title_wiki", "title_kaggle")
+    return matched_frame(spark, tables_dir, "title_wiki").select("imdb_id", ORD, "kaggle_id", "title_wiki", "title_kaggle")
 
 
 def title_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches whose infobox and catalog titles differ (a missing title counts as different)."""
-    m = mismatched_rows(matched_frame(spark, tables_dir), "title_wiki", "title_kaggle")
+    m = mismatched_rows(matched_frame(spark, tables_dir, "title_wiki"), "title_wiki", "title_kaggle")
     return m.select(ORD, "kaggle_id", "title_wiki", "title_kaggle")
 
 
@@ -109,22 +106,22 @@ def _zero(c: str):
 
 def runtime_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infobox running time against catalog runtime of the matches, as a 10 x 10 grid of counts."""
-    return profile.pair_density(matched_frame(spark, tables_dir), _zero("running_time"), _zero("runtime_kaggle"))
+    return profile.pair_density(matched_frame(spark, tables_dir, "running_time"), _zero("running_time"), _zero("runtime_kaggle"))
 
 
 def budget_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infobox budget against catalog budget of the matches, as a 10 x 10 grid of counts."""
-    return profile.pair_density(matched_frame(spark, tables_dir), _zero("budget"), _zero("budget_kaggle"))
+    return profile.pair_density(matched_frame(spark, tables_dir, "budget"), _zero("budget"), _zero("budget_kaggle"))
 
 
 def revenue_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infobox box office against catalog revenue of the matches, as a 10 x 10 grid of counts."""
-    return profile.pair_density(matched_frame(spark, tables_dir), _zero("box_office"), _zero("revenue_kaggle"))
+    return profile.pair_density(matched_frame(spark, tables_dir, "box_office"), _zero("box_office"), _zero("revenue_kaggle"))
 
 
 def release_date_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Infobox against catalog release dates of the matches (both known), as a 10 x 10 grid."""
-    m = matched_frame(spark, tables_dir)
+    m = matched_frame(spark, tables_dir, "release_date")
     return profile.pair_density(m, F.unix_date(F.col("release_date")), F.unix_date(F.col("release_date_kaggle")))
 
 
@@ -137,7 +134,7 @@ def date_conflict(wiki: str, catalog: str):
 
 def date_conflict_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches whose release dates conflict, pointing at the wrong film."""
-    m = matched_frame(spark, tables_dir).withColumnRenamed("release_date", "release_date_wiki")
+    m = matched_frame(spark, tables_dir, "title_wiki", "release_date").withColumnRenamed("release_date", "release_date_wiki")
     return m.where(date_conflict("release_date_wiki", "release_date_kaggle")).select(
         ORD, "kaggle_id", "title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle"
     )
@@ -145,7 +142,7 @@ def date_conflict_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filled_runtime_budget_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog runtime, budget and revenue of the matches, zeros filled from the infobox."""
-    m = matched_frame(spark, tables_dir)
+    m = matched_frame(spark, tables_dir, "running_time", "budget", "box_office")
     m = fill_zero_from(m, "runtime_kaggle", "running_time")
     m = fill_zero_from(m, "budget_kaggle", "budget")
     m = fill_zero_from(m, "revenue_kaggle", "box_office")
@@ -160,7 +157,7 @@ def filled_runtime_budget_revenue(spark: SparkSession, tables_dir: str) -> DataF
 
 def language_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of the infobox 'Language' values of the matches, lists as whole values."""
-    m = matched_frame(spark, tables_dir)
+    m = matched_frame(spark, tables_dir, "language")
     return m.groupBy("language").agg(F.count(F.lit(1)).alias("rows"))
 
 

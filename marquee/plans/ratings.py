@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from marquee.functions import casts
 from marquee.operators import approx, profile
 from marquee.operators.aggregates import group_counts
-from marquee.operators.joins import join_checked
 from marquee.plans.catalog import clean_catalog, raw_catalog
+from marquee.session import materialize
 from marquee.sources.tables import read_table
 
 
@@ -82,27 +82,24 @@ def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def most_rated_films(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most rated films, ties at the boundary kept, with their catalog title.
 
-    The k-th largest count is found by a distributed top-k; only films at or
-    above it are ranked, so the ranking window sees a handful of rows.
+    The log is counted once.  Ranks come from the k largest distinct counts,
+    so ranking stays small however many films share a count.
     """
-    counts = (
+    counts = materialize(
         raw_ratings(spark, tables_dir)
         .where(F.col("rating").isNotNull())
         .groupBy("movieId")
-        .agg(F.count(F.lit(1)).alias("ratings"))
+        .agg(F.count(F.lit(1)).alias("ratings")),
+        "film-counts",
     )
-    # The k-th largest count, as a scalar subquery over a distributed top-k.
-    threshold = counts.orderBy(F.desc("ratings")).limit(k).select(F.min("ratings")).scalar()
-    top = counts.where(F.col("ratings") >= threshold)
-    ranked = top.withColumn("rank", F.rank().over(Window.orderBy(F.desc("ratings"))).cast("int"))
+    levels = counts.groupBy("ratings").agg(F.count(F.lit(1)).alias("films")).orderBy(F.desc("ratings")).limit(k)
+    before = F.sum("films").over(Window.orderBy(F.desc("ratings"))) - F.col("films")
+    ranks = levels.select("ratings", (before + 1).cast("int").alias("rank")).where(F.col("rank") <= k)
+    top = counts.join(ranks, "ratings").withColumn("id", F.col("movieId").cast("string"))
     titles = (
-        join_checked(raw_catalog(spark, tables_dir), ranked.select(F.col("movieId").cast("string").alias("id")), "id", "left_semi")
-        .groupBy("id")
-        .agg(F.min("title").alias("title"))
-    )
-    return ranked.join(titles, ranked["movieId"].cast("string") == titles["id"], "left").select(
-        "movieId", "ratings", "rank", "title"
+        raw_catalog(spark, tables_dir).join(top.select("id"), "id", "left_semi").groupBy("id").agg(F.min("title").alias("title"))
     )
+    return top.join(titles, "id", "left").select("movieId", "ratings", "rank", "title")
 
 
 def approx_rating_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +108,8 @@ def approx_rating_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_raters_per_film(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per film: estimated distinct raters (about 3% error), exact for small films."""
-    return approx.approx_distinct_by_key(raw_ratings(spark, tables_dir), "movieId", "userId", rsd=0.03, out="raters")
+    """Per film: estimated distinct raters (standard error 1.6%), exact up to 4,096 raters."""
+    return approx.approx_distinct_by_key(raw_ratings(spark, tables_dir), "movieId", "userId", out="raters")
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL
