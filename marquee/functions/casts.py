@@ -1,4 +1,4 @@
-"""Strict and lenient conversions of text columns.
+"""Conversions of text columns.
 
 Strict conversions stop the job on the first value they cannot read, as a
 cleaning step that must not silently lose data should; the checks they use
@@ -62,11 +62,6 @@ def strict_date(text: Column, name: str) -> Column:
     )
 
 
-def lenient_double(text: Column) -> Column:
-    """Decimal text to DOUBLE, anything unreadable to null."""
-    return F.when(is_decimal_number(text), text.try_cast("double"))
-
-
 def to_flag(text: Column, true_value: str = "True") -> Column:
     """True only for exactly ``true_value``; anything else, null included, is false."""
     return text.eqNullSafe(F.lit(true_value))

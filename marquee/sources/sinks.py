@@ -1,29 +1,27 @@
 """Loading tables into a relational target (JDBC) or a folder of parquet files.
 
 A load replaces the target once and then appends every row in batches of
-bounded size: into files, files of at most that many rows; over JDBC,
-partitions of at most that many rows, each one connection and one
-transaction.  The batches are written by one Spark job, in parallel across
+bounded size: files of at most that many rows, or batches that the JDBC writer
+sends over a bounded number of connections.  The batches are written by one Spark job, in parallel across
 executors; a rerun after a stop starts again by replacing the target, so it
 ends with every row stored exactly once.
 """
 
 from __future__ import annotations
 
-import math
-import threading
 import time
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.names import col as qcol
 
 BATCH_ROWS = 1_000_000
+# Connections, each with one transaction, that a JDBC load opens at most.
+CONNECTIONS = 32
 
 
 @dataclass(frozen=True)
@@ -46,6 +44,8 @@ class LoadReport:
     rows: int
     batches: int
     seconds: float
+    # One row per stored batch: batch, rows, and seconds from the load's start until it was stored.
+    stored: DataFrame
 
 
 def _jdbc_ready(df: DataFrame, url: str) -> DataFrame:
@@ -76,37 +76,14 @@ def read_table(spark: SparkSession, target: TableTarget) -> DataFrame:
 
 
 def _print_progress(table: str, rows: int, seconds: float) -> None:
-    print(f"{table}: {rows} rows loaded, {seconds:.1f} s elapsed", flush=True)
-
-
-class _Progress(threading.Thread):
-    """Polls the job group's finished write tasks (one per batch) and reports progress."""
-
-    def __init__(self, spark: SparkSession, group: str, batches: int, rows_per_batch: float, report, table: str):
-        super().__init__(daemon=True)
-        self.tracker = spark.sparkContext.statusTracker()
-        self.group, self.batches, self.per = group, batches, rows_per_batch
-        self.report, self.table = report, table
-        self.start_time = time.time()
-        self.done = threading.Event()
-        self.seen = 0
-
-    def completed(self) -> int:
-        n = 0
-        for job in self.tracker.getJobIdsForGroup(self.group):
-            info = self.tracker.getJobInfo(job)
-            for sid in info.stageIds if info else ():
-                st = self.tracker.getStageInfo(sid)
-                if st and st.numTasks == self.batches:
-                    n = max(n, st.numCompletedTasks)
-        return n
-
-    def run(self):
-        while not self.done.wait(1.0):
-            n = self.completed()
-            if n > self.seen:
-                self.seen = n
-                self.report(self.table, int(n * self.per), time.time() - self.start_time)
+    print(f"{table}: batch of {rows} rows stored after {seconds:.1f} s", flush=True)
+
+
+def _stored_files(spark: SparkSession, path: str, started: float) -> DataFrame:
+    """Each stored file's rows and the seconds until it was written, without reading its columns."""
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_modification_time")
+    seconds = F.greatest(F.col("file_modification_time").cast("double") - F.lit(started), F.lit(0.0))
+    return files.groupBy(F.col("file_path").alias("batch"), seconds.alias("seconds")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def load_in_batches(
@@ -118,43 +95,30 @@ def load_in_batches(
     """Replace the target once, then append every row in batches of at most ``batch_rows``.
 
     Into files, each task writes its rows as files of at most ``batch_rows``
-    rows (``maxRecordsPerFile``): no shuffle.  Over JDBC a batch is one
-    partition, committed as one transaction, so the rows are dealt
-    round-robin into ``ceil(rows / capacity)`` even partitions first; the
-    capacity leaves room for the few rows by which round-robin dealing can
-    overshoot the mean (one per input partition).  Progress (rows loaded,
-    seconds) is reported as write tasks finish.
+    rows: no shuffle, and ``report`` gets the table, the rows and the seconds
+    of every stored file, in the order in which they were stored.  Over JDBC
+    the writer sends batches of that size at most over ``CONNECTIONS``
+    connections, and the load is reported as a whole.
     """
     spark = df.sparkSession
     started = time.time()
-    total = df.count()
-    inputs = max(1, df.rdd.getNumPartitions())
     write_table(df.limit(0), target, mode="overwrite")
     if target.url is not None:
-        batches = max(1, math.ceil(total / max(1, batch_rows - inputs)))
-        staged, tasks = df.repartition(batches), batches
+        sent = Observation()
+        props = {"batchsize": str(min(batch_rows, 10_000)), "numPartitions": str(CONNECTIONS), **target.properties}
+        counted = _jdbc_ready(df, target.url).observe(sent, F.count(F.lit(1)).alias("rows"))
+        counted.write.jdbc(target.url, target.name, mode="append", properties=props)
+        whole = [(target.name, time.time() - started, sent.get["rows"])]
+        stored = spark.createDataFrame(whole, "batch STRING, seconds DOUBLE, rows BIGINT")
     else:
-        batches = max(1, math.ceil(total / batch_rows))
-        staged, tasks = df, inputs
-    group = f"marquee-load-{uuid.uuid4().hex[:8]}"
-    sc = spark.sparkContext
-    sc.setJobGroup(group, f"load {target.name}")
-    watcher = _Progress(spark, group, tasks, total / tasks, report or (lambda *a: None), target.name)
-    watcher.start()
-    try:
-        if target.url is not None:
-            props = {"batchsize": "10000", **target.properties}
-            _jdbc_ready(staged, target.url).write.jdbc(target.url, target.name, mode="append", properties=props)
-        else:
-            staged.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(target.path)
-    finally:
-        watcher.done.set()
-        watcher.join()
-        sc.setLocalProperty("spark.jobGroup.id", None)
+        df.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(target.path)
+        stored = _stored_files(spark, target.path, started)
     seconds = time.time() - started
     if report:
-        report(target.name, total, seconds)
-    return LoadReport(target.name, total, batches, seconds)
+        for batch in stored.orderBy("seconds", "batch").toLocalIterator():
+            report(target.name, batch["rows"], batch["seconds"])
+    total = stored.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("batches")).first()
+    return LoadReport(target.name, total["rows"], total["batches"], seconds, stored)
 
 
 def bulk_load_csv(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,70 +35,39 @@ def ingest_ratings(stream: DataFrame, table: str, checkpoint: str, available_now
     return _trigger(writer, available_now).start(table)
 
 
-def daily_activity(stream: DataFrame, folder: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Maintain daily rating activity under ``folder``; returns the two running queries.
+ACTIVITY_SCHEMA = "day DATE, userId BIGINT, rows BIGINT, rating_sum DOUBLE, rated BIGINT"
 
-    ``totals``: per UTC day the row count, rating sum and rated rows, kept in
-    the streaming state and written as updated rows per micro-batch (the
-    latest version of a day wins when read).  ``users``: the distinct (day,
-    user) pairs, deduplicated in the streaming state.  No watermark: rows of
-    any lateness update their own day.
+
+def daily_activity(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain daily rating activity under ``folder``, for ``read_daily_activity``.
+
+    Each micro-batch writes its sums per UTC day and user to a folder of its
+    own, so nothing is kept in streaming state, rows of any lateness count in
+    their own day, and a repeated micro-batch replaces what it wrote before.
     """
-    rows = stream.where(F.col("timestamp").isNotNull()).select(
-        epoch_day(F.col("timestamp")).alias("day"), "userId", "rating"
-    )
-    totals = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated")
-    )
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        # Rewriting the folder of one micro-batch is idempotent if it is replayed.
-        batch.write.mode("overwrite").parquet(f"{folder}/totals/batch={batch_id}")
-
-    q_totals = _trigger(
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
-        .option("checkpointLocation", f"{folder}/_checkpoints/totals"),
-        available_now,
-    ).start()
-    pairs = rows.select("day", "userId").dropDuplicates(["day", "userId"])
-    q_users = _trigger(
-        pairs.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{folder}/_checkpoints/users"),
-        available_now,
-    ).start(f"{folder}/users")
-    return [q_totals, q_users]
-
-
-ACTIVITY_SCHEMA = "day DATE, rows BIGINT, mean_rating DOUBLE, users BIGINT"
+    rows = stream.where(F.col("timestamp").isNotNull()).select(epoch_day(F.col("timestamp")).alias("day"), "userId", "rating")
+
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy("day", "userId").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated")
+        )
+        sums.write.mode("overwrite").parquet(f"{folder}/sums/batch={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(write_sums).option("checkpointLocation", f"{folder}/_checkpoint")
+    return _trigger(writer, available_now).start()
 
 
 def read_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The maintained result: day, rows, mean_rating, users (empty before the first rows arrive)."""
     try:
-        updates = spark.read.schema("day DATE, rows BIGINT, rating_sum DOUBLE, rated BIGINT, batch BIGINT").parquet(
-            f"{folder}/totals"
-        )
-    except Exception as err:  # no micro-batch has written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], ACTIVITY_SCHEMA)
-        raise
-    latest = updates.groupBy("day").agg(
-        F.max_by(F.struct("rows", "rating_sum", "rated"), F.col("batch")).alias("t")
-    )
-    users = (
-        spark.read.schema("day DATE, userId BIGINT")
-        .parquet(f"{folder}/users")
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("users"))
-    )
-    return latest.join(users, "day", "left").select(
-        "day",
-        F.col("t.rows").alias("rows"),
-        F.when(F.col("t.rated") > 0, F.col("t.rating_sum") / F.col("t.rated")).alias("mean_rating"),
-        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
-    )
+        sums = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{folder}/sums")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        sums = spark.createDataFrame([], ACTIVITY_SCHEMA)  # no micro-batch has written yet
+    totals = [F.sum(c).alias(c) for c in ("rows", "rating_sum", "rated")]
+    days = sums.groupBy("day", "userId").agg(*totals).groupBy("day").agg(*totals, F.count("userId").alias("users"))
+    return days.select("day", "rows", F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("mean_rating"), "users")
 
 
 def stream_ratings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,8 +81,7 @@ def stream_ratings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_daily_rating_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maintain daily activity over the ratings stream and return the final result."""
     work = new_work_dir(spark, "daily-activity")
-    for q in daily_activity(ratings_stream(spark, table_glob(tables_dir, "film_ratings")), work):
-        q.awaitTermination()
+    daily_activity(ratings_stream(spark, table_glob(tables_dir, "film_ratings")), work).awaitTermination()
     return read_daily_activity(spark, work)
 
 

@@ -29,12 +29,12 @@ def test_batched_load_bounds_batches_and_reruns(spark, data_dir):
     seen = []
     report = load_in_batches(ratings, target, batch_rows=1000, report=lambda t, n, s: seen.append((n, s)))
     total = ratings.count()
-    assert report.rows == total and report.batches >= total / 1000
+    assert report.rows == total and report.batches == len(seen) >= total / 1000
     stored = read_table(spark, target)
     per_file = stored.groupBy(F.input_file_name()).count().collect()
     assert max(r["count"] for r in per_file) <= 1000
     assert stored.count() == total
-    assert seen and seen[-1][0] == total
+    assert sum(n for n, _ in seen) == total and sorted(n for n, _ in seen) == sorted(r["count"] for r in per_file)
     load_in_batches(ratings, target, batch_rows=1000, report=None)
     assert read_table(spark, target).exceptAll(ratings).count() == 0
     assert read_table(spark, target).count() == total
@@ -75,12 +75,14 @@ def test_daily_activity_restart_matches_batch(spark, data_dir):
     def stream():
         return ratings_stream(spark, f"{landing}/*", max_files_per_trigger=1)
 
-    for q in daily_activity(stream(), f"{work}/out"):
-        q.awaitTermination()
+    daily_activity(stream(), f"{work}/out").awaitTermination()
+    # As if the job had stopped after writing the micro-batch but before committing it: it runs again.
+    commits = f"{work}/out/_checkpoint/commits"
+    for name in os.listdir(commits):
+        os.remove(f"{commits}/{name}")
     for p in ("part02", "part03"):
         os.rename(f"{src}/{p}", f"{landing}/{p}")
-    for q in daily_activity(stream(), f"{work}/out"):
-        q.awaitTermination()
+    daily_activity(stream(), f"{work}/out").awaitTermination()
     got = {r.day: (r.rows, r.users, r.mean_rating) for r in read_daily_activity(spark, f"{work}/out").collect()}
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     want = (
@@ -171,6 +173,5 @@ def test_whole_job_loads_both_tables(spark, data_dir):
 def test_daily_activity_of_an_empty_stream(spark):
     work = tempfile.mkdtemp(prefix="daily-empty-")
     os.makedirs(f"{work}/landing")
-    for q in daily_activity(ratings_stream(spark, f"{work}/landing"), f"{work}/out"):
-        q.awaitTermination()
+    daily_activity(ratings_stream(spark, f"{work}/landing"), f"{work}/out").awaitTermination()
     assert read_daily_activity(spark, f"{work}/out").count() == 0
