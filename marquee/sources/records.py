@@ -57,10 +57,10 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True, keep_f
     from pyspark.sql import Window
 
     allow_duplicate_json_keys(spark)
-    # One row per file here, so ranking the files is a small window.
-    whole = spark.read.text(path, wholetext=True).select(
-        F.dense_rank().over(Window.orderBy(F.col("_metadata.file_path"))).alias("_file"), F.parse_json("value").alias("_doc")
-    )
+    texts = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), "value")
+    # Only the paths are ranked; the documents stay where they were read.
+    numbers = texts.select("_path").distinct().select("_path", F.row_number().over(Window.orderBy("_path")).alias("_file"))
+    whole = texts.join(numbers, "_path").select("_file", F.parse_json("value").alias("_doc"))
     items = whole.select(
         "_file",
         F.posexplode(F.variant_get("_doc", "$", "array<variant>")).alias("_pos", "_item"),

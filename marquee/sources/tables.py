@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Column order of the catalog export.
@@ -25,19 +26,24 @@ RATINGS_SCHEMA = T.StructType(
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The catalog CSV with its header, every column as text.
+    """The catalog CSV, every column as text, found by its name in the header.
 
     Overviews hold quotes and line breaks, so records may span lines; such a
     file is read by one task per file, so split a large export into many
-    files.  Only empty fields are null: words like ``NA`` stay text.
+    files.  Only empty fields are null: words like ``NA`` stay text.  Files
+    whose headers differ stop the job.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in CATALOG_COLUMNS])
-    return spark.read.csv(path, header=True, schema=schema, multiLine=True, escape='"', mode="PERMISSIVE")
+    rows = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="PERMISSIVE")
+    return rows.select(*CATALOG_COLUMNS)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ratings CSV with its header and a fixed schema; splits across tasks."""
-    return spark.read.csv(path, header=True, schema=RATINGS_SCHEMA)
+    """The ratings CSV, typed, its columns found by name in the header; splits across tasks.
+
+    Unreadable numbers are null.  Files whose headers differ stop the job.
+    """
+    rows = spark.read.csv(path, header=True, enforceSchema=False)
+    return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RATINGS_SCHEMA])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -57,6 +57,22 @@ def test_ratings_csv(spark):
     assert rows[0].rating == 4.5 and rows[1].rating is None and rows[1].timestamp is None
 
 
+def test_csv_columns_are_found_by_name(spark):
+    folder = tempfile.mkdtemp(prefix="ratings-")
+    with open(os.path.join(folder, "ratings.csv"), "w") as out:
+        out.write("movieId,timestamp,userId,rating\n31,1260759144,1,4.5\n")
+    assert read_ratings_csv(spark, folder).first().asDict() == {"userId": 1, "movieId": 31, "rating": 4.5, "timestamp": 1260759144}
+
+
+def test_json_array_files_keep_file_order(spark):
+    folder = tempfile.mkdtemp(prefix="jsonarr-")
+    for f in range(3):
+        with open(os.path.join(folder, f"part{f}.json"), "w") as out:
+            json.dump([{"n": 10 * f + i} for i in range(10)], out)
+    rows = read_json_records(spark, folder, lines=False).orderBy("record_ord").collect()
+    assert [json.loads(r.record_json)["n"] for r in rows] == list(range(30))
+
+
 def test_json_lines_without_file_order_keeps_every_record(spark):
     folder = tempfile.mkdtemp(prefix="jsonl-")
     with open(os.path.join(folder, "part.json"), "w") as out:
