@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.tables import dedup_first
 from marquee.plans.infobox import film_filter, with_imdb_id
-from marquee.session import new_work_dir, table_glob
+from marquee.session import materialize, new_work_dir, table_glob
 from marquee.sources.records import JSON, ORD, parse_records
 
 RECORD_SCHEMA = T.StructType([T.StructField(ORD, T.LongType()), T.StructField(JSON, T.StringType())])
@@ -26,6 +27,8 @@ def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 # Buckets of the upserted table: a micro-batch rewrites only the buckets its records fall in.
 BUCKETS = 64
+# Tasks that write one bucket.
+WRITERS = 4
 
 
 def _bucket(buckets: int):
@@ -42,6 +45,20 @@ def _commits(spark: SparkSession, table: str) -> DataFrame | None:
         raise
 
 
+def _bucket_count(spark: SparkSession, table: str, wanted: int) -> int:
+    """The table's number of buckets, which stays as it was when the table was made."""
+    path = f"{table}/_buckets"
+    try:
+        made = spark.read.schema("buckets INT").json(path).first()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        made = None
+    if made is None:
+        spark.createDataFrame([(wanted,)], "buckets INT").coalesce(1).write.mode("overwrite").json(path)
+    return made["buckets"] if made else wanted
+
+
 def _bucket_paths(spark: SparkSession, table: str, before: int | None = None, buckets=None) -> list[str]:
     """Folder of the latest committed version of every bucket (older than ``before`` if given)."""
     marks = _commits(spark, table)
@@ -70,8 +87,9 @@ def upsert_first_records(
 
     The table is split into hash buckets of imdb_id.  Each micro-batch merges
     its records into the buckets they fall in (smaller record_ord wins),
-    writes those buckets as a new version and then commits them with a
-    marker; untouched buckets keep their files.  A replayed micro-batch
+    writes the buckets that change as a new version and then commits them
+    with a marker; the others keep their files.  ``buckets`` counts when the
+    table is made; later runs keep its number.  A replayed micro-batch
     rebuilds the same version from the same predecessors, so a restart
     neither loses nor duplicates records.
     """
@@ -80,18 +98,24 @@ def upsert_first_records(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = dedup_first(batch, ["imdb_id"], ORD).withColumn("b", _bucket(buckets))
-        touched = sorted(r["b"] for r in incoming.select("b").distinct().collect())
-        if not touched:
-            return
-        paths = _bucket_paths(spark, table, before=batch_id, buckets=touched)
+        count = _bucket_count(spark, table, buckets)
+        incoming = materialize(dedup_first(batch, ["imdb_id"], ORD).withColumn("b", _bucket(count)), "arrived-records")
+        arrived = [r["b"] for r in incoming.select("b").distinct().collect()]
+        paths = _bucket_paths(spark, table, before=batch_id, buckets=arrived) if arrived else []
         previous = (
-            spark.read.schema(TABLE_SCHEMA).parquet(*paths).withColumn("b", _bucket(buckets))
+            spark.read.schema(TABLE_SCHEMA).parquet(*paths).withColumn("b", _bucket(count))
             if paths
             else spark.createDataFrame([], TABLE_SCHEMA + ", b INT")
         )
-        merged = dedup_first(previous.unionByName(incoming), ["imdb_id"], ORD)
-        merged.repartition("b").write.mode("overwrite").partitionBy("b").parquet(f"{table}/v={batch_id}")
+        known = previous.select("imdb_id", F.col(ORD).alias("_known"))
+        earlier = F.col("_known").isNull() | (F.col(ORD) < F.col("_known"))
+        winners = incoming.join(known, "imdb_id", "left").where(earlier).drop("_known")
+        touched = sorted(r["b"] for r in winners.select("b").distinct().collect())
+        if not touched:
+            return
+        merged = dedup_first(previous.where(F.col("b").isin(*touched)).unionByName(winners), ["imdb_id"], ORD)
+        writer = F.pmod(F.xxhash64("imdb_id", F.lit("writer")), F.lit(WRITERS))
+        merged.repartition("b", writer).write.mode("overwrite").partitionBy("b").parquet(f"{table}/v={batch_id}")
         # A replayed micro-batch may add the same markers again; only the highest version counts.
         spark.createDataFrame([(batch_id, b) for b in touched], "version BIGINT, bucket INT").coalesce(1).write.mode(
             "append"

@@ -114,7 +114,8 @@ def test_infobox_upsert_any_order(spark, data_dir):
     upsert_first_records(stream(), f"{work}/table", f"{work}/cp").awaitTermination()
     for p in ("part02", "part03"):
         os.rename(f"{src}/{p}", f"{landing}/{p}")
-    upsert_first_records(stream(), f"{work}/table", f"{work}/cp").awaitTermination()
+    # Another number of buckets in a later run must not part an id from its stored record.
+    upsert_first_records(stream(), f"{work}/table", f"{work}/cp", buckets=7).awaitTermination()
     got = sorted((r.imdb_id, r.record_ord) for r in read_upserted(spark, f"{work}/table").collect())
     want = sorted(
         (r.imdb_id, r.record_ord)
