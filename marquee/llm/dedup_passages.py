@@ -56,9 +56,11 @@ def _anchors(rows: pa.RecordBatch, length: int) -> np.ndarray:
     """The anchors of each text's windows, once per text."""
     part = words(rows.column("text"))
     first, _, anchors = _windows(part, length)
-    changes = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))
-    anchors = anchors[changes]
-    return anchors[_distinct(part.text_of[first[changes]], anchors)]
+    text_of = part.text_of[first]
+    fresh = np.ones(len(anchors), bool)
+    fresh[1:] = (anchors[1:] != anchors[:-1]) | (text_of[1:] != text_of[:-1])
+    anchors = anchors[fresh]
+    return anchors[_distinct(text_of[fresh], anchors)]
 
 
 def repeated_windows(documents: DataFrame, length: int = WINDOW) -> DataFrame:
