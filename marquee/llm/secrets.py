@@ -33,6 +33,21 @@ class Rule:
     least: int = 1
 
 
+_KEY = "[A-Za-z0-9+/=]"
+_WRAP = r"""[\s\\"'>#|,]"""
+_LINE_END = r"""(?=[\x20\t\\"',]*+(?![^\r\n]))"""
+#: A private key from its BEGIN to its END line.  Where the next dashes are no
+#: END line, it ends with the key's lines: header fields, runs of at least 16
+#: base64 characters, and a shorter last one that fills its line or has a digit,
+#: a sign or mixed case.  Lines may be quoted, indented, or broken by ``\n``.
+#: Single characters are repeated, not groups, so long keys need no deep stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?>[\s\S]*?(?=-----))-----END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:(?:{_WRAP}*+[A-Za-z-]+:\x20[^\n\\]*+){{0,9}}+(?={_WRAP}*+{_KEY}{{16}})"
+    rf"(?>[\s\S]*?{_KEY}(?!{_KEY})(?!{_WRAP}*+{_KEY}{{16}}))(?:\r?\n[\x20\t>#|\"']*+{_KEY}++{_LINE_END})?)?"
+    rf"(?:{_WRAP}++(?=[A-Za-z]*+[0-9+/=]|[A-Z]*+[a-z]++[A-Z]){_KEY}++)?)?"
+)
+
 RULES = (
     Rule(
         "assign",
@@ -45,7 +60,7 @@ RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", "AIza[A-Za-z0-9_-]{35}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
