@@ -7,7 +7,9 @@ licence notice.  Everything runs as DataFrame functions.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from marquee.names import col
 from marquee.session import table_path
 
-#: Licence names and texts: notices by which authors license a work, and short licences in full.
+#: Licence names and texts: notices by which authors license a work, and licences in full.  Those in the data
+#: file stand there with and without the parts that copies often leave out, such as the heading.
 LICENCES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -33,11 +36,20 @@ LICENCES = (
         "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
         "THIS SOFTWARE.",
     ),
+    *((row["name"], row["text"]) for row in map(json.loads, files(__package__).joinpath("licences.jsonl").read_text("utf-8").splitlines())),
 )
 
 #: Spellings that count as the same word.
 SPELLINGS = (("licence", "license"), ("licenced", "licensed"), ("http ", "https "), ("noncommercial", "non commercial"))
 
+#: A line that says whose copyright it is, in lower case; others may begin with the word where a sentence is broken.
+COPYRIGHT_LINE = (
+    r"^\W*(?:copyright(?!\w|\s*$|\s*[,;.\"-]|\s+(?:holders?|notices?|and|or|owners?|ownership|laws?|licen[sc]es?|on|in|is|are|if|then|permission"
+    r"|treaty|patent|statement|those|lines?|disclaimer|interests?|including|resulting|doctrines|more|the software|the library)\b|\s*\(c\)\s+(?:year|yyyy)\s+name)|\(c\)\s*(?:copyright\s*)?\d|©)"
+)
+#: The clause of BSD licences that names the owner, in canonical form.
+OWNER = "neither the name .{1,200}? nor the names of its contributors"
+
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in lower case, without copyright lines, punctuation and extra spaces; empty lines go."""
@@ -48,8 +60,13 @@ def canonical_lines(text: Column) -> Column:
             plain = F.replace(plain, F.lit(spelling), F.lit(common))
         return F.trim(plain)
 
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda x: ~x.rlike("^\\W*(copyright|\\(c\\)|©)"))
-    return F.filter(F.transform(lines, canonical), lambda x: x != "")
+    lines = F.filter(F.split(F.lower(text), "\n"), lambda x: ~x.rlike(COPYRIGHT_LINE))
+    return F.filter(F.transform(lines, canonical), lambda x: ~x.isin("", "all rights reserved"))
+
+
+def _whole(lines: Column) -> Column:
+    """A text's canonical lines as one, whoever owns it."""
+    return F.regexp_replace(F.array_join(lines, " "), OWNER, "neither owner nor contributors")
 
 
 def find_licences(
@@ -62,7 +79,7 @@ def find_licences(
     A null or empty text matches nothing.  Rows that share a key give one row.
     """
     spark = documents.sparkSession
-    whole = F.array_join(canonical_lines(F.col("text")), " ")
+    whole = _whole(canonical_lines(F.col("text")))
     known = (
         spark.createDataFrame(list(licences), "name string, text string")
         .select(F.sha2(whole, 256).alias("digest"), "name")
@@ -73,7 +90,7 @@ def find_licences(
         col(key).alias("_key"), F.explode(F.array(canonical_lines(F.coalesce(col(text), F.lit(""))))).alias("lines")
     )
     units = F.concat(
-        F.array(F.struct(F.array_join("lines", " ").alias("unit"), F.lit(True).alias("whole"))),
+        F.array(F.struct(_whole(F.col("lines")).alias("unit"), F.lit(True).alias("whole"))),
         F.transform("lines", lambda x: F.struct(x.alias("unit"), F.lit(False).alias("whole"))),
     )
     digests = lines.select("_key", F.explode(units).alias("u")).select("_key", "u.whole", F.sha2("u.unit", 256).alias("digest"))
