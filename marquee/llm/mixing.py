@@ -21,6 +21,9 @@ from marquee.session import materialize, table_path
 
 #: Shares of the tokens by domain, as the corpus job mixes them.
 TARGETS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
+#: Expected share of all tokens up to which a domain with target zero counts as gone.  The classifier is never
+#: quite sure, so to reach zero itself nearly every document would have to go.
+ZERO_SHARE = 0.01
 
 
 def label_domains(labels: DataFrame) -> DataFrame:
@@ -79,12 +82,10 @@ class DomainClassifier:
         e = np.exp(x - x.max(axis=1, keepdims=True))
         return e / e.sum(axis=1, keepdims=True)
 
-    def posteriors(self, texts: pa.Array, least: float = 0.25) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's domain probabilities, those under ``least`` set to zero, and its number of words."""
+    def posteriors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's domain probabilities and its number of words."""
         x, n = _present(texts, self.features)
-        p = self._softmax(x @ self.weights[:-1] + self.weights[-1])
-        p[p < least] = 0
-        return p / p.sum(axis=1, keepdims=True), n
+        return self._softmax(x @ self.weights[:-1] + self.weights[-1]), n
 
 
 def fit_domains(documents: DataFrame, domains: DataFrame, key: str, text: str, most_texts: int = 5_000) -> DomainClassifier | None:
@@ -128,7 +129,8 @@ def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], s
     domains and is cut off at zero.  Steps are scaled by the domains' second
     moments over the documents still in use, so few are needed.  Only these
     sums reach the driver.  The domain with the largest target keeps its
-    present tokens, which sets the total.
+    present tokens, which sets the total.  A domain with target zero is no
+    longer reduced once it has at most ``ZERO_SHARE`` of that total.
     """
     size = len(names)
     weight = np.array([targets.get(n, 0.0) for n in names])
@@ -152,9 +154,11 @@ def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], s
         if goal is None:
             main = int(weight.argmax())
             goal = weight * now[main] / max(weight[main], 1e-9)
-        if np.abs(now - goal).max() <= near * max(goal.sum(), 1.0):
+        total = max(goal.sum(), 1.0)
+        error = np.where((weight == 0) & (now <= ZERO_SHARE * total), 0.0, now - goal)
+        if np.abs(error).max() <= near * total:
             break
-        moves.append(np.linalg.pinv(moment) @ (now - goal))
+        moves.append(np.linalg.pinv(moment) @ error)
     return rows.withColumn("rate", rate())
 
 
