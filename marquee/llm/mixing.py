@@ -162,6 +162,12 @@ def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], s
     return rows.withColumn("rate", rate())
 
 
+def _copies(key: Column, rate: Column) -> Column:
+    """The rate rounded up or down by a hash of the key, so that it equals the rate on average."""
+    steps = 1 << 40  # rates below one step are zero but for rounding errors
+    return F.floor(rate + F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(steps)) / steps).cast("long")
+
+
 def mix_documents(
     documents: DataFrame,
     domains: DataFrame,
@@ -181,8 +187,7 @@ def mix_documents(
         one = documents.select(col(key), F.lit(None).cast("long").alias("n_tokens"), F.lit(None).cast("array<double>").alias("posterior"))
         return one.withColumns({"rate": F.lit(1.0), "copies": F.lit(1).cast("long")})
     rows = materialize(domain_posteriors(documents, classifier, key, text), "domain-posteriors")
-    chance = F.pmod(F.xxhash64(col(key), F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    return fit_rates(rows, classifier.names, targets).withColumn("copies", F.floor(F.round("rate", 2) + chance).cast("long"))
+    return fit_rates(rows, classifier.names, targets).withColumn("copies", _copies(col(key), F.col("rate")))
 
 
 def take_mixture(documents: DataFrame, domains: DataFrame, targets: Mapping[str, float] = TARGETS, key: str = "doc_id") -> DataFrame:
