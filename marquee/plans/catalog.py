@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import casts
+from marquee.functions.literals import read_literal
 from marquee.operators import approx, profile
-from marquee.operators.tables import blank_rows, keep_flag, out_of_domain
+from marquee.operators.tables import blank_rows, keep_flag, out_of_domain, require_columns
 from marquee.sources.tables import CATALOG_COLUMNS, read_table
 
 WHOLE_COLUMNS = ("budget", "id")
 DECIMAL_COLUMNS = ("popularity", "revenue", "runtime", "vote_average", "vote_count")
 DATE_COLUMNS = ("release_date",)
 FLAG_COLUMNS = ("video",)
+# Nested columns, kept as literal text by the cleaning job, and their types.
+_NAMED = "ARRAY<STRUCT<id:BIGINT,name:STRING>>"
+NESTED_COLUMNS = {
+    "belongs_to_collection": "STRUCT<id:BIGINT,name:STRING,poster_path:STRING,backdrop_path:STRING>",
+    "genres": _NAMED,
+    "production_companies": _NAMED,
+    "production_countries": "ARRAY<STRUCT<iso_3166_1:STRING,name:STRING>>",
+    "spoken_languages": "ARRAY<STRUCT<iso_639_1:STRING,name:STRING>>",
+}
 NUMERIC_SUMMARY = ("budget", "popularity", "revenue", "runtime", "vote_average", "vote_count")
 
 
@@ -22,12 +34,22 @@ def raw_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "film_catalog")
 
 
-def conversion_problem(allow_missing: bool = False):
-    """Name of the first typed column whose text would not convert, or null."""
+def next_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The film_catalog_next table of ``tables_dir``, a later export of the catalog, every column text."""
+    return read_table(spark, tables_dir, "film_catalog_next")
+
+
+def conversion_checks(allow_missing: bool = False) -> list[tuple[str, Column]]:
+    """Every typed column with the condition that its text would not convert."""
     checks = [(c, ~casts.is_whole_number(F.col(c)) & (F.col(c).isNotNull() | F.lit(not allow_missing))) for c in WHOLE_COLUMNS]
     checks += [(c, F.col(c).isNotNull() & ~casts.is_decimal_number(F.col(c))) for c in DECIMAL_COLUMNS]
     checks += [(c, F.col(c).isNotNull() & ~casts.is_iso_date(F.col(c))) for c in DATE_COLUMNS]
-    return F.coalesce(*[F.when(bad, F.lit(c)) for c, bad in checks])
+    return checks
+
+
+def conversion_problem(allow_missing: bool = False) -> Column:
+    """Name of the first typed column whose text would not convert, or null."""
+    return F.coalesce(*[F.when(bad, F.lit(c)) for c, bad in conversion_checks(allow_missing)])
 
 
 def clean(catalog: DataFrame, allow_missing: bool = False) -> DataFrame:
@@ -37,7 +59,9 @@ def clean(catalog: DataFrame, allow_missing: bool = False) -> DataFrame:
     adult films.  A kept row whose typed text does not convert stops the job,
     and so does a null id or budget unless ``allow_missing``; the check is a
     filter over every kept row, so it runs whichever columns a caller reads.
+    A missing column stops it too.
     """
+    require_columns(catalog, CATALOG_COLUMNS)
     problem = conversion_problem(allow_missing)
     kept = keep_flag(catalog, "adult", "False").where(
         F.when(problem.isNull(), F.lit(True)).otherwise(
@@ -68,6 +92,16 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean(raw_catalog(spark, tables_dir))
 
 
+def with_typed_lists(catalog_clean: DataFrame, columns: Iterable[str] = tuple(NESTED_COLUMNS)) -> DataFrame:
+    """Replace the literal text of nested columns by structs and arrays of structs."""
+    return catalog_clean.withColumns({c: read_literal(F.col(c), NESTED_COLUMNS[c]) for c in columns})
+
+
+def typed_catalog_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection, genres, companies, countries and languages of the newest catalog's films, ready to query."""
+    return with_typed_lists(clean(next_catalog(spark, tables_dir)).select("id", *NESTED_COLUMNS))
+
+
 def catalog_out_of_domain_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows whose adult flag is neither 'True' nor 'False': the corrupt, shifted rows."""
     bad = out_of_domain(raw_catalog(spark, tables_dir), "adult", ["True", "False"])
@@ -102,13 +136,7 @@ def catalog_runtime_histogram(spark: SparkSession, tables_dir: str) -> DataFrame
 def catalog_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rows whose text would fail the strict conversions: column_name, id, value."""
     kept = raw_catalog(spark, tables_dir).where(F.col("adult") == "False")
-    checks = []
-    for c in WHOLE_COLUMNS:
-        checks.append((c, ~casts.is_whole_number(F.col(c))))
-    for c in DECIMAL_COLUMNS:
-        checks.append((c, F.col(c).isNotNull() & ~casts.is_decimal_number(F.col(c))))
-    for c in DATE_COLUMNS:
-        checks.append((c, F.col(c).isNotNull() & ~casts.is_iso_date(F.col(c))))
+    checks = conversion_checks()
     entries = F.array(
         *[
             F.when(bad, F.struct(F.lit(c).alias("column_name"), F.col("id").alias("id"), F.col(c).alias("value")))

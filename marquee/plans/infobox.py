@@ -128,8 +128,8 @@ def field_text(key: str) -> Column:
     return value_text(field_value(key))
 
 
-def merged_field_text(target: str) -> Column:
-    """Text of a canonical field after alias resolution, without rebuilding the record.
+def merged_field_value(target: str) -> Column:
+    """Value of a canonical field after alias resolution, without rebuilding the record.
 
     The first present key of the field's list wins, even when it holds JSON
     null; a plain CASE, so it compiles with the rest of the projection.
@@ -140,7 +140,12 @@ def merged_field_text(target: str) -> Column:
         value = F.try_element_at(fields, F.lit(key))
         present = F.map_contains_key(fields, F.lit(key))
         winner = F.when(present, value) if winner is None else F.when(present, value).otherwise(winner)
-    return value_text(winner)
+    return winner
+
+
+def merged_field_text(target: str) -> Column:
+    """Text of a canonical field after alias resolution."""
+    return value_text(merged_field_value(target))
 
 
 def parsed_fields(recs: DataFrame) -> DataFrame:
@@ -265,6 +270,39 @@ def clean_records(raw: DataFrame) -> DataFrame:
     return parse_facts(wide.select(*out))
 
 
+# Fields of the movies table that hold lists; those with aliases are resolved.
+MOVIE_LISTS = (
+    "Country", "Distributor", "Producer(s)", "Director", "Starring",
+    "Cinematography", "Editor(s)", "Writer(s)", "Composer(s)", "Based on",
+)
+
+
+def movie_fields(recs: DataFrame) -> DataFrame:
+    """Parsed records reduced to what the movies table reads; free-text facts are still text."""
+    merged = dict(ALIAS_RULES)
+    lists = {f: merged_field_value(f) if f in merged else field_value(f) for f in MOVIE_LISTS}
+    return with_imdb_id(recs).select(
+        ORD,
+        "imdb_id",
+        *[field_text(c).alias(c) for c in ("url", "title", LINK_KEY)],
+        *[text_list(v).alias(f) for f, v in lists.items()],
+        field_text("Box office").alias("box_office"),
+        field_text("Budget").alias("budget"),
+        merged_field_text("Release date").alias("release_date"),
+        merged_field_text("Running time").alias("running_time"),
+    )
+
+
+def film_facts(raw: DataFrame) -> DataFrame:
+    """One row per film-database id with the fields of the movies table, from its first film record.
+
+    The same values as ``clean_records`` gives, but only these fields are read
+    and shuffled, and no pass over the records is needed to find their keys.
+    """
+    films = movie_fields(film_filter(parse_records(raw))).where(F.col("imdb_id").isNotNull())
+    return parse_facts(dedup_first(films, ["imdb_id"], ORD))
+
+
 # ---------------------------------------------------------------- registered reports
 
 

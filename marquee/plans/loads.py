@@ -12,12 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import profile
+from marquee.operators.records import filter_by_keys
+from marquee.operators.tables import require_columns
 from marquee.plans import infobox, movies
 from marquee.plans.catalog import clean, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
 from marquee.session import materialize, new_work_dir, table_path
-from marquee.sources.records import read_record_table
+from marquee.sources.records import JSON, ORD, parse_records, read_json_records, read_record_table
 from marquee.sources.sinks import TableTarget, load_in_batches, read_table, write_table
+from marquee.sources.tables import RATINGS_SCHEMA, read_catalog_csv, read_ratings_csv
 
 
 @dataclass
@@ -43,10 +46,14 @@ def run_etl(
     columns as text and ``ratings`` the raw log.  The movies table is
     written once to the shared checkpoint folder, since it is both loaded and
     joined with the counts.
-    Bad input (a missing link column, an unconvertible catalog value) stops
-    the job.
+    Bad input (a missing column, no record with a link, an unconvertible
+    catalog value) stops the job.
     """
-    built = movies.build(infobox.clean_records(records), clean(catalog), drop_date_conflicts)
+    require_columns(records, (ORD, JSON))
+    require_columns(ratings, RATINGS_SCHEMA.names)
+    if filter_by_keys(parse_records(records), all_of=(infobox.LINK_KEY,)).isEmpty():
+        raise ValueError(f"missing columns: {infobox.LINK_KEY}")
+    built = movies.build(infobox.film_facts(records), clean(catalog), drop_date_conflicts)
     if movies_target is not None and movies_target.path is not None:
         # The loaded files double as the materialized table.
         write_table(built, movies_target, mode="overwrite")
@@ -62,6 +69,28 @@ def run_etl(
     return EtlResult(built, with_counts, typed_ratings, profile.constant_columns(built))
 
 
+def run_etl_from_files(
+    spark: SparkSession,
+    records_path: str,
+    catalog_path: str,
+    ratings_path: str,
+    movies_target: TableTarget | None = None,
+    ratings_target: TableTarget | None = None,
+    json_lines: bool = False,
+) -> EtlResult:
+    """The whole job from its source files: scraped records as JSON, the catalog and the ratings as CSV.
+
+    The records are one JSON array per file or, with ``json_lines``, one object per line.
+    """
+    return run_etl(
+        read_json_records(spark, records_path, lines=json_lines),
+        read_catalog_csv(spark, catalog_path),
+        read_ratings_csv(spark, ratings_path),
+        movies_target,
+        ratings_target,
+    )
+
+
 def _folder_target(spark: SparkSession, purpose: str, name: str) -> TableTarget:
     return TableTarget(name, path=f"{new_work_dir(spark, purpose)}/{name}")
 

@@ -15,12 +15,21 @@ from marquee.names import col as qcol
 from marquee.operators import profile
 from marquee.operators.aggregates import distinct_values, pivot_counts
 from marquee.operators.joins import join_with_suffixes, left_join
-from marquee.operators.tables import dedup_first, drop_rows, keep_flag, fill_zero_from, mismatched_rows, select_columns, rename_columns
+from marquee.operators.tables import (
+    dedup_first,
+    drop_rows,
+    fill_nulls,
+    fill_zero_from,
+    keep_flag,
+    mismatched_rows,
+    rename_columns,
+    select_columns,
+)
 from marquee.plans import infobox
 from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
 from marquee.plans.catalog import clean, clean_catalog, raw_catalog
 from marquee.plans.ratings import raw_ratings, typed
-from marquee.session import table_path
+from marquee.session import materialize, table_path
 from marquee.sources.records import ORD, read_record_table
 
 # Columns of the movies table, in order, before renaming.
@@ -209,31 +218,49 @@ def build(infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflict
     return rename_columns(select_columns(movies, MOVIE_COLUMNS), MOVIE_RENAMES)
 
 
+def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wiki_infobox table of ``tables_dir``: record_ord and record_json."""
+    return read_record_table(spark, table_path(tables_dir, "wiki_infobox"))
+
+
 def build_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 31-column movies table from the cleaned infobox and the cleaned catalog."""
-    return build(infobox.clean_infobox_frame(spark, tables_dir), clean_catalog(spark, tables_dir))
+    """The 31-column movies table from the scraped records and the catalog."""
+    return build(infobox.film_facts(raw_records(spark, tables_dir)), clean_catalog(spark, tables_dir))
 
 
 def build_movies_drop_date_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The movies table without the matches whose release dates conflict."""
-    return build(infobox.clean_infobox_frame(spark, tables_dir), clean_catalog(spark, tables_dir), drop_date_conflicts=True)
+    facts = infobox.film_facts(raw_records(spark, tables_dir))
+    return build(facts, clean_catalog(spark, tables_dir), drop_date_conflicts=True)
+
+
+def counts_by_value(ratings: DataFrame) -> DataFrame:
+    """Complete ratings per film and rating value: movieId, rating, users."""
+    rated = ratings.where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
+    return rated.groupBy("movieId", "rating").agg(F.count("userId").alias("users"))
 
 
 def rating_counts(ratings: DataFrame, values: list | None = None) -> DataFrame:
-    """One row per film, one ``rating_<value>`` count column per rating value (null when none)."""
-    if values is None:
-        values = distinct_values(ratings, "rating")
-    return pivot_counts(ratings, "movieId", "rating", "userId", prefix=RATING_PREFIX, values=values)
+    """One row per film, one ``rating_<value>`` count column per rating value (null when none).
+
+    Without ``values`` the ratings are counted once per film and value, and
+    both the columns and their cells come from those few counts.
+    """
+    if values is not None:
+        return pivot_counts(ratings, "movieId", "rating", "userId", prefix=RATING_PREFIX, values=values)
+    counts = materialize(counts_by_value(ratings), "rating-counts")
+    cells = [
+        F.sum(F.when((F.col("rating") == v) & (F.col("users") > 0), F.col("users"))).alias(f"{RATING_PREFIX}{v}")
+        for v in distinct_values(counts, "rating")
+    ]
+    return counts.groupBy("movieId").agg(*cells) if cells else counts.select("movieId").distinct()
 
 
 def attach_rating_counts(movies: DataFrame, ratings: DataFrame, values: list | None = None) -> DataFrame:
     """Movies with zero-filled per-value rating counts; unrated films get zeros."""
-    if values is None:
-        values = distinct_values(ratings, "rating")
     counts = rating_counts(ratings, values)
-    labels = [f"{RATING_PREFIX}{v}" for v in values]
-    joined = left_join(movies, counts, "kaggle_id", "movieId")
-    return joined.withColumns({c: F.coalesce(qcol(c), F.lit(0)).cast("long") for c in labels})
+    labels = [c for c in counts.columns if c != "movieId"]
+    return fill_nulls(left_join(movies, counts, "kaggle_id", "movieId"), labels)
 
 
 def movies_with_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,13 +456,27 @@ _MOVIE_SOURCES = {
     "based_on": (_sql_present("Based on"), "ARRAY<STRING>"),
 }
 
-MOVIES_COLUMN_PROFILE_SQL = f"""
+def _sql_column(source: str, kind: str) -> str:
+    """A column of the movies table in DuckDB; lists stay lists, one text becomes a list of one."""
+    if kind == "ARRAY<STRING>":
+        return f"CASE WHEN json_type({source}) = 'ARRAY' THEN CAST({source} AS VARCHAR[]) ELSE [({source})->>'$'] END"
+    return f"({source})->>'$'" if "record_json" in source and kind == "STRING" else source
+
+
+_MOVIE_ROWS_SQL = f"""
 WITH firsts AS ({infobox.FIRST_RECORD_PER_IMDB_SQL}),
 recs AS (SELECT f.imdb_id, w.record_ord, w.record_json FROM firsts f JOIN wiki_infobox w USING (record_ord)
          WHERE f.imdb_id IS NOT NULL),
 c AS ({CLEAN_CATALOG_SQL_REF}),
-j AS (SELECT r.record_json, c.* FROM recs r JOIN c ON r.imdb_id = c.imdb_id),
-mv AS (SELECT {", ".join(f"{src} AS {name}" for name, (src, _) in _MOVIE_SOURCES.items())} FROM j)
+j AS (SELECT r.record_json, c.* FROM recs r JOIN c ON r.imdb_id = c.imdb_id)
+"""
+
+BUILD_MOVIES_SQL = _MOVIE_ROWS_SQL + "SELECT " + ", ".join(
+    f"CASE WHEN ({source}) IS NOT NULL THEN {_sql_column(source, kind)} END AS {name}" for name, (source, kind) in _MOVIE_SOURCES.items()
+) + " FROM j"
+
+MOVIES_COLUMN_PROFILE_SQL = _MOVIE_ROWS_SQL + f"""
+, mv AS (SELECT {", ".join(f"{src} AS {name}" for name, (src, _) in _MOVIE_SOURCES.items())} FROM j)
 """ + "\nUNION ALL\n".join(
     f"SELECT '{name}' AS column_name, '{typ}' AS data_type, (count(*) - count({name}))::BIGINT AS nulls, "
     f"count({name})::BIGINT AS non_nulls FROM mv"

@@ -7,7 +7,7 @@ turned into columns once the set of keys is known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.variants import value_json
@@ -89,6 +89,11 @@ def parse_records(records: DataFrame, json_col: str = JSON, out: str = FIELDS) -
     return records.select(*others, F.inline(F.array(F.struct(checked.alias(out)))))
 
 
+def is_record(json: Column) -> Column:
+    """Whether the text is one JSON object."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(json)).startswith("OBJECT"), F.lit(False))
+
+
 def explode_fields(records: DataFrame, fields: str = FIELDS, keep: tuple[str, ...] = (ORD,)) -> DataFrame:
     """One row per record and present key: ``keep`` columns, ``key`` and ``value`` (VARIANT)."""
     return records.select(*keep, F.explode(F.col(fields)).alias("key", "value"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.operators.tables import require_columns
+
 # Column order of the catalog export.
 CATALOG_COLUMNS = (
     "adult", "belongs_to_collection", "budget", "genres", "homepage", "id",
@@ -30,11 +32,12 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Overviews hold quotes and line breaks, so records may span lines; such a
     file is read by one task per file, so split a large export into many
-    files.  Only empty fields are null: words like ``NA`` stay text.  Files
-    whose headers differ stop the job.
+    files.  Only empty fields are null, quoted or not: words like ``NA`` stay
+    text.  Files whose headers differ stop the job, and so does a missing column.
     """
     rows = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="PERMISSIVE")
-    return rows.select(*CATALOG_COLUMNS)
+    require_columns(rows, CATALOG_COLUMNS)
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in CATALOG_COLUMNS])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +46,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     Unreadable numbers are null.  Files whose headers differ stop the job.
     """
     rows = spark.read.csv(path, header=True, enforceSchema=False)
+    require_columns(rows, RATINGS_SCHEMA.names)
     return rows.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in RATINGS_SCHEMA])
 
 
