@@ -19,29 +19,33 @@ def has_key(fields: Column, key: str) -> Column:
     return F.map_contains_key(fields, F.lit(key))
 
 
-def filter_by_keys(
-    records: DataFrame,
-    any_of: Sequence[str] = (),
-    all_of: Sequence[str] = (),
-    none_of: Sequence[str] = (),
-    fields: str = FIELDS,
-) -> DataFrame:
-    """Keep records with at least one of ``any_of``, all of ``all_of`` and none of ``none_of``.
+def holds_keys(fields: Column, any_of: Sequence[str] = (), all_of: Sequence[str] = (), none_of: Sequence[str] = ()) -> Column:
+    """Whether a record has at least one of ``any_of``, all of ``all_of`` and none of ``none_of``.
 
     A key holding JSON null counts as present.
     """
-    m = F.col(fields)
     cond = F.lit(True)
     if any_of:
         anyc = F.lit(False)
         for k in any_of:
-            anyc = anyc | has_key(m, k)
+            anyc = anyc | has_key(fields, k)
         cond = cond & anyc
     for k in all_of:
-        cond = cond & has_key(m, k)
+        cond = cond & has_key(fields, k)
     for k in none_of:
-        cond = cond & ~has_key(m, k)
-    return records.where(cond)
+        cond = cond & ~has_key(fields, k)
+    return cond
+
+
+def filter_by_keys(
+    records: DataFrame,
+    any_of: Sequence[str] = (),
+    all_of: Sequence[str] = (),
+    none_of: Sequence[str] = (),
+    fields: str = FIELDS,
+) -> DataFrame:
+    """Keep the records for which ``holds_keys`` is true."""
+    return records.where(holds_keys(F.col(fields), any_of, all_of, none_of))
 
 
 def _key_list(keys: Sequence[str]) -> Column:

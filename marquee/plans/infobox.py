@@ -15,8 +15,8 @@ from marquee.functions.ids import imdb_id as extract_imdb_id
 from marquee.functions.variants import string_value, text_list, value_json, value_kind, value_text
 from marquee.names import col as qcol
 from marquee.operators import approx, profile
-from marquee.operators.records import alias_winners, filter_by_keys, fold_keys, folded_entries, merge_aliases
-from marquee.operators.tables import dedup_first, require_columns, unmatched_rows
+from marquee.operators.records import alias_winners, fold_keys, folded_entries, holds_keys, merge_aliases
+from marquee.operators.tables import dedup_first, filter_null, require_columns, unmatched_rows
 from marquee.session import materialize, table_path
 from marquee.sources.records import (
     FIELDS,
@@ -89,9 +89,14 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_records(read_record_table(spark, table_path(tables_dir, "wiki_infobox")))
 
 
+def is_film() -> Column:
+    """Whether a parsed record names a director, links to the film database and has no episode count."""
+    return holds_keys(F.col(FIELDS), any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,), none_of=(EPISODES_KEY,))
+
+
 def film_filter(recs: DataFrame) -> DataFrame:
-    """Records that name a director, link to the film database and have no episode count."""
-    return filter_by_keys(recs, any_of=DIRECTOR_KEYS, all_of=(LINK_KEY,), none_of=(EPISODES_KEY,))
+    """The parsed records that describe films."""
+    return recs.where(is_film())
 
 
 def link_id(fields: Column) -> Column:
@@ -222,7 +227,7 @@ def deduplicated_films(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deduplicate(raw: DataFrame) -> DataFrame:
     """Raw records (record_ord, record_json) to normalised film records, first per imdb_id."""
-    return first_per_imdb(normalize(film_filter(parse_records(raw))))
+    return normalize(first_per_imdb(film_filter(parse_records(raw))))
 
 
 def wide_films(deduped: DataFrame, keep_needed: bool = True) -> DataFrame:
@@ -277,13 +282,14 @@ MOVIE_LISTS = (
 )
 
 
-def movie_fields(recs: DataFrame) -> DataFrame:
-    """Parsed records reduced to what the movies table reads; free-text facts are still text."""
+def movie_fields(recs: DataFrame, *keep: str) -> DataFrame:
+    """Parsed records reduced to what the movies table reads, and ``keep``; free-text facts are still text."""
     merged = dict(ALIAS_RULES)
     lists = {f: merged_field_value(f) if f in merged else field_value(f) for f in MOVIE_LISTS}
     return with_imdb_id(recs).select(
         ORD,
         "imdb_id",
+        *keep,
         *[field_text(c).alias(c) for c in ("url", "title", LINK_KEY)],
         *[text_list(v).alias(f) for f, v in lists.items()],
         field_text("Box office").alias("box_office"),
@@ -299,7 +305,7 @@ def film_facts(raw: DataFrame) -> DataFrame:
     The same values as ``clean_records`` gives, but only these fields are read
     and shuffled, and no pass over the records is needed to find their keys.
     """
-    films = movie_fields(film_filter(parse_records(raw))).where(F.col("imdb_id").isNotNull())
+    films = filter_null(movie_fields(film_filter(parse_records(raw))), "imdb_id")
     return parse_facts(dedup_first(films, ["imdb_id"], ORD))
 
 
@@ -534,7 +540,7 @@ def infobox_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_sparse_infobox_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated film table without columns of 90% or more nulls, needed columns kept."""
-    wide = wide_films(deduplicated_films(spark, tables_dir))
+    wide = wide_films(materialize(deduplicated_films(spark, tables_dir), "deduplicated-records"))
     return wide.select(ORD, "imdb_id", *[value_json(qcol(c)).alias(c) for c in wide.columns if c not in (ORD, "imdb_id")])
 
 

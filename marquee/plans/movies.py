@@ -7,6 +7,8 @@ ratings are pivoted to one row per film before they meet the movies.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from marquee.operators.tables import (
     drop_rows,
     fill_nulls,
     fill_zero_from,
+    filter_bounds,
     keep_flag,
     mismatched_rows,
     rename_columns,
@@ -27,7 +30,7 @@ from marquee.operators.tables import (
 )
 from marquee.plans import infobox
 from marquee.plans.catalog import CLEAN_CATALOG_SQL as CLEAN_CATALOG_SQL_REF
-from marquee.plans.catalog import clean, clean_catalog, raw_catalog
+from marquee.plans.catalog import clean, clean_catalog, next_catalog, raw_catalog, with_typed_lists
 from marquee.plans.ratings import raw_ratings, typed
 from marquee.session import materialize, table_path
 from marquee.sources.records import ORD, read_record_table
@@ -58,8 +61,8 @@ MOVIE_RENAMES = {
     "Based on": "based_on",
 }
 # Matches whose dates are decades apart point at the wrong film.
-CONFLICT_WIKI_AFTER = "1996-01-01"
-CONFLICT_CATALOG_BEFORE = "1965-01-01"
+CONFLICT_WIKI_AFTER = date(1996, 1, 1)
+CONFLICT_CATALOG_BEFORE = date(1965, 1, 1)
 RATING_PREFIX = "rating_"
 
 
@@ -136,15 +139,14 @@ def release_date_pair_density(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def date_conflict(wiki: str, catalog: str):
     """Infobox date after 1996-01-01 while the catalog date is before 1965-01-01: a wrong match."""
-    return (F.col(wiki) > F.lit(CONFLICT_WIKI_AFTER).cast("date")) & (
-        F.col(catalog) < F.lit(CONFLICT_CATALOG_BEFORE).cast("date")
-    )
+    return (F.col(wiki) > F.lit(CONFLICT_WIKI_AFTER)) & (F.col(catalog) < F.lit(CONFLICT_CATALOG_BEFORE))
 
 
 def date_conflict_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matches whose release dates conflict, pointing at the wrong film."""
     m = matched_frame(spark, tables_dir, "title_wiki", "release_date").withColumnRenamed("release_date", "release_date_wiki")
-    return m.where(date_conflict("release_date_wiki", "release_date_kaggle")).select(
+    bounds = {"above": {"release_date_wiki": CONFLICT_WIKI_AFTER}, "below": {"release_date_kaggle": CONFLICT_CATALOG_BEFORE}}
+    return filter_bounds(m, **bounds).select(
         ORD, "kaggle_id", "title_wiki", "title_kaggle", "release_date_wiki", "release_date_kaggle"
     )
 
@@ -273,6 +275,70 @@ def typed_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed(raw_ratings(spark, tables_dir))
 
 
+# Infobox fields that the movies table replaces by catalog columns or parsed facts, or does not hold at all.
+REPLACED_FIELDS = (
+    "imdb_id", "title", "Release date", "Running time", "Budget", "Box office", "Language", "Production company(s)",
+)
+# Catalog columns whose names an infobox fact also has.
+CATALOG_LABELS = {"title": "title_kaggle", "budget": "budget_kaggle", "release_date": "release_date_kaggle"}
+
+
+def movies_constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the joined records and catalog that hold a single value (null counts as one), before any is dropped.
+
+    The infobox side has every key that survives the sparse-key rule or feeds
+    the movies table; values compare whole, as JSON.
+    """
+    deduped = materialize(infobox.deduplicated_films(spark, tables_dir), "deduplicated-records")
+    survivors = {r["key"] for r in infobox.sparse_report(deduped).where("kept").collect()}
+    keys = sorted((survivors | {"url", infobox.LINK_KEY, *infobox.MOVIE_LISTS}) - set(REPLACED_FIELDS))
+    facts = deduped.select(
+        F.col("imdb_id").alias("_imdb_id"),
+        infobox.field_text("Running time").alias("running_time"),
+        infobox.field_text("Budget").alias("budget"),
+        infobox.field_text("Box office").alias("box_office"),
+        *[value_json(infobox.field_value(k)).alias(f"_w{i}") for i, k in enumerate(keys)],
+    )
+    facts = infobox.parse_facts(facts).withColumnRenamed("budget", "budget_wiki")
+    films = clean(raw_catalog(spark, tables_dir), allow_missing=True)
+    joined = facts.join(films.withColumn("budget", F.col("budget").cast("double")), F.col("_imdb_id") == F.col("imdb_id"))
+    for column, fallback in (("runtime", "running_time"), ("budget", "budget_wiki"), ("revenue", "box_office")):
+        joined = fill_zero_from(joined, column, fallback)
+    # Keys may be alike up to case, so their columns are numbered and named again in the report.
+    names = {f"_w{i}": k for i, k in enumerate(keys)} | {c: CATALOG_LABELS.get(c, c) for c in films.columns}
+    labels = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    constant = profile.constant_columns(joined.drop("_imdb_id"))
+    return constant.select(F.element_at(labels, F.col("column_name")).alias("column_name"))
+
+
+def movies_collection_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Films and money per collection of the films matched in the newest catalog.
+
+    ``catalog_revenue`` and ``catalog_budget`` sum the catalog's own figures,
+    ``revenue`` and ``budget`` those with zeros filled from the infobox.
+    Repeated catalog rows count once; collections are told apart by id.
+    """
+    films = infobox.film_facts(raw_records(spark, tables_dir)).select("imdb_id", F.col("budget").alias("budget_wiki"), "box_office")
+    collected = clean(next_catalog(spark, tables_dir)).where(F.col("belongs_to_collection").isNotNull()).distinct()
+    collected = with_typed_lists(collected, ["belongs_to_collection"]).where(F.col("belongs_to_collection.id").isNotNull())
+    money = collected.select(
+        "imdb_id",
+        "id",
+        "belongs_to_collection",
+        F.col("revenue").alias("catalog_revenue"),
+        F.col("budget").alias("catalog_budget"),
+        "revenue",
+        F.col("budget").cast("double").alias("budget"),
+    )
+    matched = fill_zero_from(fill_zero_from(money.join(films, "imdb_id"), "budget", "budget_wiki"), "revenue", "box_office")
+    sums = ("catalog_revenue", "catalog_budget", "revenue", "budget")
+    return matched.groupBy(F.col("belongs_to_collection.id").alias("collection_id")).agg(
+        F.min("belongs_to_collection.name").alias("name"),
+        F.count_distinct("id").alias("films"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB statements of the same results over views named like the tables;
 # the tests compare the Spark jobs with them.

@@ -23,6 +23,21 @@ def raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "film_ratings")
 
 
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The newest change of each user's rating of a film: userId, movieId, changed_at, arrival_no, rating.
+
+    Of changes made at the same time, the one delivered last counts.  A null
+    rating means that the user withdrew it.
+    """
+    newest = changes.groupBy("userId", "movieId").agg(F.max(F.struct("changed_at", "arrival_no", "rating")).alias("newest"))
+    return newest.select("userId", "movieId", "newest.*")
+
+
+def current_ratings(changes: DataFrame) -> DataFrame:
+    """What every user currently gives each film, withdrawn ratings left out."""
+    return newest_changes(changes).where(F.col("rating").isNotNull())
+
+
 def typed(ratings: DataFrame) -> DataFrame:
     """Ratings with ``timestamp`` as TIMESTAMP_NTZ (UTC) instead of epoch seconds."""
     return ratings.withColumn("timestamp", casts.from_epoch_seconds(F.col("timestamp")))

@@ -1,137 +1,93 @@
-"""Upserting the first film record per film-database id while records keep arriving."""
+"""Tables of films kept right while scraped records arrive."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from marquee.operators.tables import dedup_first
-from marquee.plans.infobox import film_filter, with_imdb_id
-from marquee.session import materialize, new_work_dir, table_glob
+from marquee.operators.tables import dedup_first, drop_columns, filter_null
+from marquee.plans import movies
+from marquee.plans.infobox import film_filter, is_film, movie_fields, parse_facts, with_imdb_id
+from marquee.session import new_work_dir, table_glob
 from marquee.sources.records import JSON, ORD, parse_records
+from marquee.streaming.batches import read_batches, read_stream, write_batches
 
 RECORD_SCHEMA = T.StructType([T.StructField(ORD, T.LongType()), T.StructField(JSON, T.StringType())])
 TABLE_SCHEMA = "imdb_id STRING, record_ord BIGINT, record_json STRING"
+#: Deliveries of record versions; a null record_json says that the page is gone.
+VERSION_SCHEMA = "arrival_no BIGINT, record_ord BIGINT, revision BIGINT, record_json STRING"
 
 
 def records_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet record files (record_ord, record_json) arriving under ``path``, read as a stream."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
-# Buckets of the upserted table: a micro-batch rewrites only the buckets its records fall in.
-BUCKETS = 64
-# Tasks that write one bucket.
-WRITERS = 4
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("imdb_id")), F.lit(buckets)).cast("int")
-
-
-def _commits(spark: SparkSession, table: str) -> DataFrame | None:
-    """Commit markers (version, bucket): bucket ``bucket`` was rewritten in ``version``."""
-    try:
-        return spark.read.schema("version BIGINT, bucket INT").json(f"{table}/_commits")
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def _bucket_count(spark: SparkSession, table: str, wanted: int) -> int:
-    """The table's number of buckets, which stays as it was when the table was made."""
-    path = f"{table}/_buckets"
-    try:
-        made = spark.read.schema("buckets INT").json(path).first()
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        made = None
-    if made is None:
-        spark.createDataFrame([(wanted,)], "buckets INT").coalesce(1).write.mode("overwrite").json(path)
-    return made["buckets"] if made else wanted
-
-
-def _bucket_paths(spark: SparkSession, table: str, before: int | None = None, buckets=None) -> list[str]:
-    """Folder of the latest committed version of every bucket (older than ``before`` if given)."""
-    marks = _commits(spark, table)
-    if marks is None:
-        return []
-    if before is not None:
-        marks = marks.where(F.col("version") < before)
-    if buckets is not None:
-        marks = marks.where(F.col("bucket").isin(*buckets))
-    latest = marks.groupBy("bucket").agg(F.max("version").alias("version")).collect()
-    return [f"{table}/v={r['version']}/b={r['bucket']}" for r in latest]
-
-
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: the latest committed version of every bucket."""
-    paths = _bucket_paths(spark, table)
-    if not paths:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(*paths)
-
-
-def upsert_first_records(
-    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
-) -> StreamingQuery:
+    return read_stream(spark, path, RECORD_SCHEMA, max_files_per_trigger)
+
+
+def upsert_first_records(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Keep, per non-null imdb_id, the film record with the smallest record_ord seen so far.
 
-    The table is split into hash buckets of imdb_id.  Each micro-batch merges
-    its records into the buckets they fall in (smaller record_ord wins),
-    writes the buckets that change as a new version and then commits them
-    with a marker; the others keep their files.  ``buckets`` counts when the
-    table is made; later runs keep its number.  A replayed micro-batch
-    rebuilds the same version from the same predecessors, so a restart
-    neither loses nor duplicates records.
+    Each micro-batch stores its own first records; ``read_upserted`` picks the
+    first of them all.
     """
-    films = with_imdb_id(film_filter(parse_records(stream))).where(F.col("imdb_id").isNotNull())
-    films = films.select("imdb_id", ORD, JSON)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        count = _bucket_count(spark, table, buckets)
-        incoming = materialize(dedup_first(batch, ["imdb_id"], ORD).withColumn("b", _bucket(count)), "arrived-records")
-        arrived = [r["b"] for r in incoming.select("b").distinct().collect()]
-        paths = _bucket_paths(spark, table, before=batch_id, buckets=arrived) if arrived else []
-        previous = (
-            spark.read.schema(TABLE_SCHEMA).parquet(*paths).withColumn("b", _bucket(count))
-            if paths
-            else spark.createDataFrame([], TABLE_SCHEMA + ", b INT")
-        )
-        known = previous.select("imdb_id", F.col(ORD).alias("_known"))
-        earlier = F.col("_known").isNull() | (F.col(ORD) < F.col("_known"))
-        winners = incoming.join(known, "imdb_id", "left").where(earlier).drop("_known")
-        touched = sorted(r["b"] for r in winners.select("b").distinct().collect())
-        if not touched:
-            return
-        merged = dedup_first(previous.where(F.col("b").isin(*touched)).unionByName(winners), ["imdb_id"], ORD)
-        writer = F.pmod(F.xxhash64("imdb_id", F.lit("writer")), F.lit(WRITERS))
-        merged.repartition("b", writer).write.mode("overwrite").partitionBy("b").parquet(f"{table}/v={batch_id}")
-        # A replayed micro-batch may add the same markers again; only the highest version counts.
-        spark.createDataFrame([(batch_id, b) for b in touched], "version BIGINT, bucket INT").coalesce(1).write.mode(
-            "append"
-        ).json(f"{table}/_commits")
-
-    writer = films.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        films = filter_null(with_imdb_id(film_filter(parse_records(batch))), "imdb_id")
+        return dedup_first(films.select("imdb_id", ORD, JSON), ["imdb_id"], ORD)
+
+    return write_batches(stream, folder, firsts, available_now)
+
+
+def read_upserted(spark: SparkSession, folder: str) -> DataFrame:
+    """The current table: imdb_id, record_ord, record_json."""
+    return dedup_first(read_batches(spark, folder, TABLE_SCHEMA), ["imdb_id"], ORD)
 
 
 def stream_infobox_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert arriving records into a table keyed by imdb_id; return the final table."""
-    work = new_work_dir(spark, "infobox-upsert")
-    q = upsert_first_records(records_stream(spark, table_glob(tables_dir, "wiki_infobox")), f"{work}/table", f"{work}/_checkpoint")
-    q.awaitTermination()
-    return read_upserted(spark, f"{work}/table")
+    folder = new_work_dir(spark, "infobox-upsert")
+    upsert_first_records(records_stream(spark, table_glob(tables_dir, "wiki_infobox")), folder).awaitTermination()
+    return read_upserted(spark, folder)
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """The row with the highest revision per record_ord; of equal revisions, the one delivered last."""
+    others = [F.col(f"`{c}`") for c in rows.columns if c != ORD]
+    newest = rows.groupBy(ORD).agg(F.max_by(F.struct(*others), F.struct("revision", "arrival_no")).alias("row"))
+    return newest.select(ORD, "row.*")
+
+
+def version_facts(versions: DataFrame) -> DataFrame:
+    """The newest version of each record with its fields of the movies table.
+
+    Versions that are no film, or whose page is gone, stay as rows without an
+    imdb_id: they replace older versions that were.
+    """
+    parsed = parse_records(newest_versions(versions).withColumn(JSON, F.coalesce(JSON, F.lit("{}"))))
+    fields = movie_fields(parsed.withColumn("film", is_film()), "revision", "arrival_no", "film")
+    return parse_facts(fields.withColumn("imdb_id", F.when(F.col("film"), F.col("imdb_id"))).drop("film"))
+
+
+def keep_record_versions(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Take in versions of scraped records (see ``VERSION_SCHEMA``), for ``read_movies``.
+
+    Each record is parsed once, in the micro-batch that brings it; what is
+    stored is the newest version's fields.
+    """
+    return write_batches(stream, folder, version_facts, available_now)
+
+
+def read_movies(spark: SparkSession, folder: str, catalog_clean: DataFrame) -> DataFrame:
+    """The movies table as of the last micro-batch.
+
+    The newest version of every record counts, whenever it came.  A film has
+    the first of the records that now link to it, so a record whose link
+    changed moves to its new film, and a film without records is gone.
+    """
+    schema = version_facts(spark.createDataFrame([], VERSION_SCHEMA)).schema
+    current = drop_columns(newest_versions(read_batches(spark, folder, schema)), ["revision", "arrival_no"])
+    return movies.build(dedup_first(filter_null(current, "imdb_id"), ["imdb_id"], ORD), catalog_clean)
 
 
 # The same final table in DuckDB SQL over a view named wiki_infobox; the tests compare them.

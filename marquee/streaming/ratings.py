@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.functions.casts import epoch_day
-from marquee.plans.ratings import typed
+from marquee.plans.ratings import current_ratings, newest_changes, typed
 from marquee.session import new_work_dir, table_glob
 from marquee.sources.tables import RATINGS_SCHEMA
+from marquee.streaming.batches import read_batches, read_stream, trigger, write_batches
 
 
 def ratings_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet rating files arriving under ``path``, read as a stream."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
-
-
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return read_stream(spark, path, RATINGS_SCHEMA, max_files_per_trigger)
 
 
 def ingest_ratings(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -32,7 +25,7 @@ def ingest_ratings(stream: DataFrame, table: str, checkpoint: str, available_now
     progress, so every row is stored exactly once across restarts.
     """
     writer = typed(stream).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start(table)
+    return trigger(writer, available_now).start(table)
 
 
 ACTIVITY_SCHEMA = "day DATE, userId BIGINT, rows BIGINT, rating_sum DOUBLE, rated BIGINT"
@@ -41,35 +34,48 @@ ACTIVITY_SCHEMA = "day DATE, userId BIGINT, rows BIGINT, rating_sum DOUBLE, rate
 def daily_activity(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
     """Maintain daily rating activity under ``folder``, for ``read_daily_activity``.
 
-    Each micro-batch writes its sums per UTC day and user to a folder of its
-    own, so nothing is kept in streaming state, rows of any lateness count in
-    their own day, and a repeated micro-batch replaces what it wrote before.
+    Each micro-batch stores its sums per UTC day and user, so rows of any
+    lateness count in their own day.
     """
     rows = stream.where(F.col("timestamp").isNotNull()).select(epoch_day(F.col("timestamp")).alias("day"), "userId", "rating")
 
-    def write_sums(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("day", "userId").agg(
+    def sums(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("day", "userId").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("rated")
         )
-        sums.write.mode("overwrite").parquet(f"{folder}/sums/batch={batch_id}")
 
-    writer = rows.writeStream.foreachBatch(write_sums).option("checkpointLocation", f"{folder}/_checkpoint")
-    return _trigger(writer, available_now).start()
+    return write_batches(rows, folder, sums, available_now)
 
 
 def read_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The maintained result: day, rows, mean_rating, users (empty before the first rows arrive)."""
-    try:
-        sums = spark.read.schema(ACTIVITY_SCHEMA).parquet(f"{folder}/sums")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        sums = spark.createDataFrame([], ACTIVITY_SCHEMA)  # no micro-batch has written yet
+    sums = read_batches(spark, folder, ACTIVITY_SCHEMA)
     totals = [F.sum(c).alias(c) for c in ("rows", "rating_sum", "rated")]
     days = sums.groupBy("day", "userId").agg(*totals).groupBy("day").agg(*totals, F.count("userId").alias("users"))
     return days.select("day", "rows", F.when(F.col("rated") > 0, F.col("rating_sum") / F.col("rated")).alias("mean_rating"), "users")
 
 
+CHANGES_SCHEMA = "userId BIGINT, movieId BIGINT, changed_at BIGINT, arrival_no BIGINT, rating DOUBLE"
+
+
+def keep_newest_changes(stream: DataFrame, folder: str, available_now: bool = True) -> StreamingQuery:
+    """Take in rating changes (userId, movieId, changed_at, arrival_no, rating), for ``read_rating_counts``.
+
+    Each micro-batch stores the newest change per user and film.
+    """
+    return write_batches(stream, folder, newest_changes, available_now)
+
+
+def read_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who currently give each film each rating, as of the last micro-batch: movieId, rating, users.
+
+    A changed rating counts at its new value only and a withdrawn one nowhere,
+    in whatever order and in however many micro-batches the changes came.
+    """
+    current = current_ratings(read_batches(spark, folder, CHANGES_SCHEMA))
+    return current.groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("users"))
+
+
 def stream_ratings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the ratings into table ratings and return the stored rows."""
     work = new_work_dir(spark, "ratings-stream")

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("wiki_infobox", "film_catalog", "film_ratings")
+TABLES = ("wiki_infobox", "film_catalog", "film_ratings", "film_catalog_next", "infobox_arrivals", "rating_arrivals")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

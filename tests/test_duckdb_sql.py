@@ -54,6 +54,7 @@ CASES = [
     (movies.language_value_counts, movies.LANGUAGE_VALUE_COUNTS_SQL),
     (movies.original_language_counts, movies.ORIGINAL_LANGUAGE_COUNTS_SQL),
     (movies.stage_row_counts, movies.STAGE_ROW_COUNTS_SQL),
+    (movies.build_movies, movies.BUILD_MOVIES_SQL),
     (movies.movies_column_profile, movies.MOVIES_COLUMN_PROFILE_SQL),
     (movies.rating_count_totals, movies.RATING_COUNT_TOTALS_SQL),
     (catalog.catalog_genre_counts, catalog.CATALOG_GENRE_COUNTS_SQL),
@@ -82,6 +83,7 @@ STOPS_ON_ODD = {
     "catalog_numeric_summary",
     "catalog_runtime_histogram",
     "catalog_blank_titles",
+    "build_movies",
     "movies_column_profile",
     "rating_count_totals",
     "unrated_catalog_films",

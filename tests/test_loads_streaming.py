@@ -22,6 +22,19 @@ def _split(df, folder: str, parts: int, order: str):
         ranked.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{folder}/part{p:02d}")
 
 
+def _stop_before_commit(folder: str) -> None:
+    """As if the job had stopped while writing its last micro-batch: half of it is stored, and it is not committed."""
+    commits = f"{folder}/_checkpoint/commits"
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    os.remove(f"{commits}/{last}")
+    os.remove(f"{commits}/.{last}.crc")
+    written = f"{folder}/rows/batch={last}"
+    os.remove(f"{written}/_SUCCESS")
+    files = sorted(n for n in os.listdir(written) if n.endswith(".parquet"))
+    for name in files[: (len(files) + 1) // 2]:
+        os.remove(f"{written}/{name}")
+
+
 def test_batched_load_bounds_batches_and_reruns(spark, data_dir):
     ratings = raw_ratings(spark, f"{data_dir}/sf0.001")
     folder = tempfile.mkdtemp(prefix="load-")
@@ -111,11 +124,11 @@ def test_infobox_upsert_any_order(spark, data_dir):
     def stream():
         return records_stream(spark, f"{landing}/*", max_files_per_trigger=1)
 
-    upsert_first_records(stream(), f"{work}/table", f"{work}/cp").awaitTermination()
+    upsert_first_records(stream(), f"{work}/table").awaitTermination()
+    _stop_before_commit(f"{work}/table")
     for p in ("part02", "part03"):
         os.rename(f"{src}/{p}", f"{landing}/{p}")
-    # Another number of buckets in a later run must not part an id from its stored record.
-    upsert_first_records(stream(), f"{work}/table", f"{work}/cp", buckets=7).awaitTermination()
+    upsert_first_records(stream(), f"{work}/table").awaitTermination()
     got = sorted((r.imdb_id, r.record_ord) for r in read_upserted(spark, f"{work}/table").collect())
     want = sorted(
         (r.imdb_id, r.record_ord)

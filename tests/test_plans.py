@@ -6,6 +6,7 @@ import pytest
 
 from marquee.operators.tables import dedup_first
 from marquee.plans import catalog, infobox, movies, ratings
+from marquee.session import materialize
 
 JOBS = [
     catalog.clean_catalog,
@@ -36,11 +37,19 @@ def test_no_python_evaluation(spark, data_dir, job):
     assert not any(n in plan for n in PYTHON_NODES), plan
 
 
-def test_ratings_scan_reads_three_columns(spark, data_dir):
-    df = movies.movies_with_rating_counts(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "struct<userId:bigint,movieId:bigint,rating:double>" in plan
-    assert "timestamp" not in plan.split("film_ratings")[1].split("\n")[0]
+def test_ratings_are_scanned_once_for_three_columns(spark, data_dir, monkeypatch):
+    """Columns and cells of the pivot come from one count per film and value."""
+    written = []
+
+    def spy(df, purpose):
+        written.append(_plan(df))
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(movies, "materialize", spy)
+    plan = _plan(movies.movies_with_rating_counts(spark, f"{data_dir}/sf0.001"))
+    assert "film_ratings" not in plan
+    assert len(written) == 1 and written[0].count("film_ratings") == 1
+    assert "struct<userId:bigint,movieId:bigint,rating:double>" in written[0]
 
 
 def test_group_count_filter_reaches_scan(spark, data_dir):
