@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalog, infobox, loads, movies, ratings
+from marquee.plans import catalog, credits, infobox, linking, loads, movies, quarantine, ratings, recommend
 from marquee.streaming import infobox as infobox_stream
 from marquee.streaming import ratings as ratings_stream
 
@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "catalog_blank_titles": catalog.catalog_blank_titles,
     "catalog_genre_counts": catalog.catalog_genre_counts,
     "catalog_collection_sizes": catalog.catalog_collection_sizes,
+    "typed_catalog_lists": catalog.typed_catalog_lists,
     "approx_catalog_distinct_values": catalog.approx_catalog_distinct_values,
     # ratings
     "ratings_describe": ratings.ratings_describe,
@@ -68,6 +69,7 @@ JOBS: dict[str, Job] = {
     "duplicate_rating_rows": ratings.duplicate_rating_rows,
     "approx_rating_quartiles": ratings.approx_rating_quartiles,
     "approx_distinct_raters_per_film": ratings.approx_distinct_raters_per_film,
+    "recommend_films": recommend.recommend_films,
     # reconciliation checks
     "matched_films": movies.matched_films,
     "title_mismatches": movies.title_mismatches,
@@ -81,9 +83,15 @@ JOBS: dict[str, Job] = {
     "original_language_counts": movies.original_language_counts,
     "stage_row_counts": movies.stage_row_counts,
     "movies_column_profile": movies.movies_column_profile,
+    "movies_constant_columns": movies.movies_constant_columns,
     "rating_count_totals": movies.rating_count_totals,
+    # reports and tables from the movies
+    "film_credits": credits.film_credits,
+    "movies_collection_revenue": movies.movies_collection_revenue,
+    "link_unlinked_records": linking.link_unlinked_records,
     # the pipeline and its loads
     "run_movies_etl": loads.run_movies_etl,
+    "etl_with_quarantine": quarantine.etl_with_quarantine,
     "clean_infobox": infobox.clean_infobox,
     "clean_catalog": catalog.clean_catalog,
     "build_movies": movies.build_movies,
