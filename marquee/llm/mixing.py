@@ -8,7 +8,8 @@ their targets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from marquee.llm.arrow import mix, slices, words
 from marquee.names import col
 from marquee.session import materialize, table_path
 
+log = logging.getLogger(__name__)
+
 #: Shares of the tokens by domain, as the corpus job mixes them.
 TARGETS = {"good": 0.98, "poor": 0.02, "toxic": 0.0}
 #: Expected share of all tokens up to which a domain with target zero counts as gone.  The classifier is never
@@ -88,15 +91,17 @@ class DomainClassifier:
         return self._softmax(x @ self.weights[:-1] + self.weights[-1]), n
 
 
-def fit_domains(documents: DataFrame, domains: DataFrame, key: str, text: str, most_texts: int = 5_000) -> DomainClassifier | None:
-    """A classifier learned from at most about ``most_texts`` labelled texts of up to 20,000 characters.
+def fit_domains(
+    documents: DataFrame, domains: DataFrame, key: str, text: str, most_texts: int = 5_000, most_bytes: int = 32 << 20
+) -> DomainClassifier | None:
+    """A classifier learned from about ``most_texts`` labelled texts with ``most_bytes`` in all, at most.
 
-    The texts are chosen by a hash of their key; the bound is what the driver
-    holds.  ``None`` without labelled texts.
+    The texts are chosen by a hash of their key, whatever their length; the
+    bounds are what the driver holds.  ``None`` without labelled texts.
     """
-    known = documents.select(col(key).alias("doc_id"), col(text).alias("text")).join(domains, "doc_id")
-    known = known.where(F.char_length("text") <= 20_000)
-    share = most_texts / max(known.count(), most_texts)
+    known = documents.select(col(key).alias("doc_id"), col(text).alias("text")).join(domains, "doc_id").where("text is not null")
+    size = known.agg(F.count(F.lit(1)).alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    share = min(most_texts / max(size["texts"], most_texts), most_bytes / max(size["bytes"], most_bytes))
     rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("doc_id", "domain", "text").collect()
     if not rows:
         return None
@@ -121,8 +126,19 @@ def domain_posteriors(documents: DataFrame, classifier: DomainClassifier, key: s
     return rows.mapInArrow(predict, "doc_id long, n_tokens long, posterior array<double>").withColumnRenamed("doc_id", key)
 
 
-def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], steps: int = 25, near: float = 1e-3) -> DataFrame:
-    """Add ``rate``, the nonnegative least-squares solution nearest to using each document once.
+def _rate(moves: list[np.ndarray], tokens: list[Column]) -> Column:
+    """How often a document is used after the moves fitted so far; ``tokens`` are its expected ones per domain."""
+    r = F.lit(1.0)
+    if moves:
+        past = F.array(*[F.array(*[F.lit(float(v)) for v in m]) for m in moves])
+        r = F.aggregate(past, r, lambda a, m: F.greatest(a - sum(m[i] * t for i, t in enumerate(tokens)), F.lit(0.0)))
+    return r
+
+
+def fit_moves(
+    rows: DataFrame, names: list[str], targets: Mapping[str, float], limits: Collection[str] = (), steps: int = 25, near: float = 1e-3
+) -> list[np.ndarray]:
+    """Steps towards the nonnegative least-squares rates nearest to using each document once.
 
     Projected gradient descent: every step sums the expected tokens per domain
     over all documents, and each document moves against the error of its own
@@ -130,23 +146,17 @@ def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], s
     moments over the documents still in use, so few are needed.  Only these
     sums reach the driver.  The domain with the largest target keeps its
     present tokens, which sets the total.  A domain with target zero is no
-    longer reduced once it has at most ``ZERO_SHARE`` of that total.
+    longer reduced once it has at most ``ZERO_SHARE`` of that total, and one in
+    ``limits`` may have less than its target.
     """
     size = len(names)
     weight = np.array([targets.get(n, 0.0) for n in names])
+    at_most = np.array([n in limits for n in names])
     tokens = [F.col("n_tokens") * F.col("posterior")[i] for i in range(size)]
     moves: list[np.ndarray] = []
     goal = None
-
-    def rate() -> Column:
-        r = F.lit(1.0)
-        if moves:
-            past = F.array(*[F.array(*[F.lit(float(v)) for v in m]) for m in moves])
-            r = F.aggregate(past, r, lambda a, m: F.greatest(a - sum(m[i] * t for i, t in enumerate(tokens)), F.lit(0.0)))
-        return r
-
     for _ in range(steps):
-        used = rows.withColumn("_rate", rate())
+        used = rows.withColumn("_rate", _rate(moves, tokens))
         sums = [F.sum(F.col("_rate") * t) for t in tokens]
         moments = [F.sum(F.when(F.col("_rate") > 0, a * b)) for a in tokens for b in tokens]
         found = np.array([v or 0.0 for v in used.agg(*[s.alias(f"s{i}") for i, s in enumerate(sums + moments)]).first()])
@@ -156,16 +166,28 @@ def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], s
             goal = weight * now[main] / max(weight[main], 1e-9)
         total = max(goal.sum(), 1.0)
         error = np.where((weight == 0) & (now <= ZERO_SHARE * total), 0.0, now - goal)
+        error = np.where(at_most, np.maximum(error, 0.0), error)
         if np.abs(error).max() <= near * total:
-            break
+            return moves
         moves.append(np.linalg.pinv(moment) @ error)
-    return rows.withColumn("rate", rate())
+    log.warning("mixing: after %d steps the domains are off their targets by %s of all tokens", steps, dict(zip(names, error / total)))
+    return moves
 
 
-def _copies(key: Column, rate: Column) -> Column:
-    """The rate rounded up or down by a hash of the key, so that it equals the rate on average."""
+def fit_rates(rows: DataFrame, names: list[str], targets: Mapping[str, float], limits: Collection[str] = ()) -> DataFrame:
+    """Add ``rate``, how often each document is to be used; see ``fit_moves``."""
+    moves = fit_moves(rows, names, targets, limits)
+    return rows.withColumn("rate", _rate(moves, [F.col("n_tokens") * F.col("posterior")[i] for i in range(len(names))]))
+
+
+def _draw(key: Column) -> Column:
+    """A number from 0 to 1 by a hash of the key; added before rounding down, it makes copies equal the rate on average."""
     steps = 1 << 40  # rates below one step are zero but for rounding errors
-    return F.floor(rate + F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(steps)) / steps).cast("long")
+    return F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(steps)) / steps
+
+
+def _copies(key: Column, rate: Column) -> Column:
+    return F.floor(rate + _draw(key)).cast("long")
 
 
 def mix_documents(
@@ -190,11 +212,44 @@ def mix_documents(
     return fit_rates(rows, classifier.names, targets).withColumn("copies", _copies(col(key), F.col("rate")))
 
 
-def take_mixture(documents: DataFrame, domains: DataFrame, targets: Mapping[str, float] = TARGETS, key: str = "doc_id") -> DataFrame:
-    """The documents, each as often as its copies say, with their columns unchanged; keys are distinct."""
-    copies = mix_documents(documents, domains, targets, key).select(col(key).alias("_key"), F.col("copies").alias("_copies"))
-    taken = documents.join(copies.where("_copies > 0"), col(key).eqNullSafe(F.col("_key")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*[col(c) for c in documents.columns])
+def take_mixture(
+    documents: DataFrame,
+    domains: DataFrame,
+    targets: Mapping[str, float] = TARGETS,
+    limits: Collection[str] = ("poor", "toxic"),
+    key: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The documents, each as often as its copies say, with their columns unchanged.
+
+    Domains in ``limits`` are thinned down to their targets, but no document is
+    repeated to reach them.  The texts are classified again in the pass that
+    reads them, so they are neither joined nor shuffled.  Repeated rows are
+    taken equally often.
+    """
+    classifier = fit_domains(documents, domains, key, text)
+    if classifier is None:
+        return documents
+    rows = materialize(domain_posteriors(documents, classifier, key, text), "domain-posteriors")
+    fitted = documents.sparkSession.sparkContext.broadcast((vars(classifier), fit_moves(rows, classifier.names, targets, limits)))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = object.__new__(DomainClassifier)
+        known, moves = fitted.value
+        vars(model).update(known)
+        for batch in batches:
+            for part in slices(batch):
+                p, n = model.posteriors(part.column("text"))
+                tokens, rate = p.astype(float) * n[:, None], np.ones(len(n))
+                for move in moves:
+                    rate = np.maximum(rate - tokens @ move, 0)
+                copies = np.floor(rate + part.column("draw").to_numpy()).astype(int)
+                row = part.column("row").take(pa.array(np.repeat(np.arange(len(n)), copies)))
+                yield pa.RecordBatch.from_arrays([row], names=["row"])
+
+    # The caller's columns travel inside one, so none of their names can clash.
+    packed = documents.select(F.struct(*[col(c) for c in documents.columns]).alias("row"), col(text).alias("text"), _draw(col(key)).alias("draw"))
+    return packed.mapInArrow(take, packed.select("row").schema).select("row.*")
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
