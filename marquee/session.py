@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 VARIANT_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
+# Where this process wrote the tables that ``materialize`` returned.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def allow_duplicate_json_keys(spark: SparkSession) -> None:
     """Let ``parse_json`` keep the last value of a repeated key instead of failing."""
     spark.conf.set(VARIANT_DUPLICATE_KEYS, "true")
@@ -39,11 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh folder under the checkpoint root for one run of one job; writing to it makes it."""
+    return f"{checkpoint_root(spark)}/marquee/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -66,4 +67,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_written.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
