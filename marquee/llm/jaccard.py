@@ -28,7 +28,7 @@ from marquee.llm.arrow import mix, slices, window_hashes, words
 from marquee.llm.components import connected_components
 from marquee.llm.sketch import may_repeat, repeated_hashes, text_bytes
 from marquee.names import col
-from marquee.session import materialize, table_path
+from marquee.session import discard, materialize, table_path
 
 SHINGLE = 5
 PERCENT = 75
@@ -207,42 +207,61 @@ def _pairs_that_may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_sizes_fit(F.col("n_a"), F.col("n_b"))).mapInArrow(keep, "a long, b long")
 
 
-def _tile_pairs(members: DataFrame, nearest: bool = False) -> DataFrame:
+def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> DataFrame:
     """Pairs of unconnected sets that share a shingle and whose sizes and signatures allow a link.
 
-    ``members`` holds ``shingle, id, component, n, bits``.  A tile holds the
-    sets of one shingle in two neighbouring size bands.  Large tiles are dealt
-    into blocks, and every two blocks meet.  A task compares the sets of many
-    small tiles or of one pair of blocks.  ``nearest`` keeps only each set's
-    most similar partner in a task.
+    ``members`` holds ``shingle, id, component, n``.  A tile holds the sets of
+    one shingle in two neighbouring size bands.  Large tiles are dealt into
+    blocks, and every two blocks meet.  A task compares the sets of many small
+    tiles or of one pair of blocks; tiles with the same smallest id go
+    together, so that a task gets the signature of a set once for many of its
+    tiles.  ``nearest`` keeps only each set's most similar partner in a tile.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / PERCENT)))
     banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
-    sizes = (
+    blocks = F.ceil(F.count(F.lit(1)) / TILE_SETS)
+    tiles = materialize(
         banded.groupBy("shingle", "band")
         .agg(
-            F.ceil(F.count(F.lit(1)) / TILE_SETS).alias("blocks"),
+            blocks.alias("blocks"),
+            (F.count(F.lit(1)) * blocks).alias("rows"),
+            F.min("id").alias("lead"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
         )
         .where("low < high")
-        .drop("low", "high")
+        .drop("low", "high"),
+        "jaccard-tiles",
     )
+    tasks = (tiles.agg(F.sum("rows")).first()[0] or 0) // TILE_SETS + 1
+    # The tiles of one large group are more than a task should hold.
+    shares = tiles.groupBy("lead").agg(F.ceil(F.sum("rows") / (8 * TILE_SETS)).alias("shares"))
     tile = F.struct("shingle", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    task = F.struct("lead", F.pmod(F.xxhash64("shingle", "band"), F.col("shares")), "tile.x", "tile.y")
     dealt = materialize(
-        banded.join(sizes, ["shingle", "band"])
+        banded.join(tiles.join(shares, "lead"), ["shingle", "band"])
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select(F.xxhash64(tile).alias("tile"), (F.col("own") != F.col("other")).alias("across"), "own", "id", "component", "n", "bits"),
-        "jaccard-tiles",
+        .withColumn("tile", tile)
+        .select(
+            F.pmod(F.xxhash64(task), F.lit(tasks)).alias("task"),
+            F.xxhash64("tile").alias("tile"),
+            (F.col("own") != F.col("other")).alias("across"),
+            "own",
+            "id",
+            "component",
+            "n",
+        ),
+        "jaccard-dealt",
     )
-    tasks = dealt.count() // TILE_SETS + 1
+    wanted = dealt.select(F.col("task").alias("at"), F.col("id").alias("of")).distinct()
+    signatures = wanted.join(sets, F.col("of") == F.col("id")).select("at", "of", "bits")
 
-    def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("tile")
+    def compare(rows: pa.Table, signed: pa.Table) -> pa.Table:
+        rows, signed = rows.sort_by("tile"), signed.sort_by("of")
         tile, across, own, ids, component, n = (rows.column(c).to_numpy() for c in ("tile", "across", "own", "id", "component", "n"))
-        bits = rows.column("bits").to_pylist()
-        pairs, apart = [np.empty((0, 2), np.int64)], [np.empty(0)]
+        bits, at = signed.column("bits").to_pylist(), np.searchsorted(signed.column("of").to_numpy(), ids)
+        pairs, tile_of, apart = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
         near = np.arange(len(tile))
         for step in range(1, len(tile)):  # compare each set with the one ``step`` places on, while that is in its tile
             near = near[near + step < len(tile)]
@@ -254,25 +273,28 @@ def _tile_pairs(members: DataFrame, nearest: bool = False) -> DataFrame:
             fits = (component[near] != component[other]) & (100 * small >= PERCENT * large) & (~across[near] | (own[near] != own[other]))
             i, j = near[fits], other[fits]
             if len(i):
-                differ = _may_link(n[i], n[j], [bits[x] for x in i.tolist()], [bits[x] for x in j.tolist()])
+                differ = _may_link(n[i], n[j], [bits[x] for x in at[i].tolist()], [bits[x] for x in at[j].tolist()])
                 fits = differ < np.inf
                 pairs.append(np.stack([ids[i[fits]], ids[j[fits]]], axis=1))
+                tile_of.append(tile[i[fits]])
                 apart.append(differ[fits])
         found = np.concatenate(pairs)
-        if nearest:
-            both, differ = np.concatenate([found, found[:, ::-1]]), np.tile(np.concatenate(apart), 2)
-            both = both[np.lexsort((differ, both[:, 0]))]
-            found = both[np.unique(both[:, 0], return_index=True)[1]]
+        if nearest and len(found):
+            both, differ, inside = np.concatenate([found, found[:, ::-1]]), np.tile(np.concatenate(apart), 2), np.tile(np.concatenate(tile_of), 2)
+            order = np.lexsort((differ, inside, both[:, 0]))
+            both, inside = both[order], inside[order]
+            found = both[np.append(True, (both[1:, 0] != both[:-1, 0]) | (inside[1:] != inside[:-1]))]
         found = np.unique(np.sort(found, axis=1), axis=0)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    tasked = dealt.withColumn("task", F.pmod("tile", F.lit(tasks)))
-    return tasked.groupBy("task").applyInArrow(lambda rows: compare(rows), "a long, b long").distinct()
+    met = dealt.groupBy("task").cogroup(signatures.groupBy("at")).applyInArrow(lambda rows, signed: compare(rows, signed), "a long, b long")
+    pairs = materialize(met.distinct(), "jaccard-pairs")
+    discard(tiles, dealt)
+    return pairs
 
 
 def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of documents whose shingle sets overlap enough, by exact intersection."""
-    pairs = materialize(pairs, "jaccard-pairs")
+    """The pairs ``(a, b)`` of documents whose shingle sets overlap enough, by exact intersection; ends the use of ``pairs``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     arrays = materialize(
         _map_sets(
@@ -285,7 +307,9 @@ def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     a, b = (arrays.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     enough = 100 * both >= PERCENT * (F.size("set_a") + F.size("set_b") - both)
-    return pairs.join(a, "a").join(b, "b").where(enough).select("a", "b")
+    links = materialize(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "jaccard-links")
+    discard(pairs, arrays)
+    return links
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -326,15 +350,16 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     )
     leaders = nodes.select(F.col("set_id").alias("leader"), F.col("id").alias("b"))
     stars = shared.select("leader", F.col("id").alias("a")).distinct().join(leaders, "leader").where("a <> b").select("a", "b")
-    links = materialize(_links(_pairs_that_may_link(stars, sets), rows), "jaccard-links")
+    links = _links(materialize(_pairs_that_may_link(stars, sets), "jaccard-pairs"), rows)
+    discard(prefixes)
 
     def members() -> DataFrame:
         known = shared.select("shingle", "id").join(connected_components(links), "id", "left")
-        return known.withColumn("component", F.coalesce("component", "id")).join(sets.select("id", "n", "bits"), "id")
+        return known.withColumn("component", F.coalesce("component", "id")).join(sets.select("id", "n"), "id")
 
     for _ in range(NEAREST_ROUNDS):
-        links = materialize(links.union(_links(_tile_pairs(members(), nearest=True), rows)), "jaccard-links")
-    groups = connected_components(links.union(_links(_tile_pairs(members()), rows)))
+        links = links.union(_links(_tile_pairs(members(), sets, nearest=True), rows))
+    groups = connected_components(links.union(_links(_tile_pairs(members(), sets), rows)))
     named = nodes.join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")).join(named, "set_id", "left").select(
         F.col("doc_id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
