@@ -38,6 +38,8 @@ FREQUENT = 0.001
 MOST_FREQUENT = 1 << 18
 #: Sets of a tile that are compared in one task.
 TILE_SETS = 4096
+#: Rows of tiles that a task compares, about.
+TASK_ROWS = 8 * TILE_SETS
 #: Rounds in which each set is only compared exactly with its most similar partner, before all pairs left are.
 NEAREST_ROUNDS = 2
 
@@ -233,9 +235,9 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> D
         .drop("low", "high"),
         "jaccard-tiles",
     )
-    tasks = (tiles.agg(F.sum("rows")).first()[0] or 0) // TILE_SETS + 1
+    tasks = (tiles.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS + 1
     # The tiles of one large group are more than a task should hold.
-    shares = tiles.groupBy("lead").agg(F.ceil(F.sum("rows") / (8 * TILE_SETS)).alias("shares"))
+    shares = tiles.groupBy("lead").agg(F.ceil(F.sum("rows") / TASK_ROWS).alias("shares"))
     tile = F.struct("shingle", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
     task = F.struct("lead", F.pmod(F.xxhash64("shingle", "band"), F.col("shares")), "tile.x", "tile.y")
     dealt = materialize(
@@ -260,8 +262,11 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> D
     def compare(rows: pa.Table, signed: pa.Table) -> pa.Table:
         rows, signed = rows.sort_by("tile"), signed.sort_by("of")
         tile, across, own, ids, component, n = (rows.column(c).to_numpy() for c in ("tile", "across", "own", "id", "component", "n"))
-        bits, at = signed.column("bits").to_pylist(), np.searchsorted(signed.column("of").to_numpy(), ids)
-        pairs, tile_of, apart = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        sets, bits = signed.column("of").to_numpy(), signed.column("bits").to_pylist()
+        at = np.searchsorted(sets, ids)
+        best, partner = np.full(len(tile), np.inf), np.zeros(len(tile), np.int64)
+        pairs = np.empty(0, np.int64)  # two places in ``sets`` as one number; pairs met in several tiles are kept once
+        held: list[np.ndarray] = []
         near = np.arange(len(tile))
         for step in range(1, len(tile)):  # compare each set with the one ``step`` places on, while that is in its tile
             near = near[near + step < len(tile)]
@@ -272,20 +277,23 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> D
             small, large = np.minimum(n[near], n[other]), np.maximum(n[near], n[other])
             fits = (component[near] != component[other]) & (100 * small >= PERCENT * large) & (~across[near] | (own[near] != own[other]))
             i, j = near[fits], other[fits]
-            if len(i):
-                differ = _may_link(n[i], n[j], [bits[x] for x in at[i].tolist()], [bits[x] for x in at[j].tolist()])
-                fits = differ < np.inf
-                pairs.append(np.stack([ids[i[fits]], ids[j[fits]]], axis=1))
-                tile_of.append(tile[i[fits]])
-                apart.append(differ[fits])
-        found = np.concatenate(pairs)
-        if nearest and len(found):
-            both, differ, inside = np.concatenate([found, found[:, ::-1]]), np.tile(np.concatenate(apart), 2), np.tile(np.concatenate(tile_of), 2)
-            order = np.lexsort((differ, inside, both[:, 0]))
-            both, inside = both[order], inside[order]
-            found = both[np.append(True, (both[1:, 0] != both[:-1, 0]) | (inside[1:] != inside[:-1]))]
-        found = np.unique(np.sort(found, axis=1), axis=0)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+            if not len(i):
+                continue
+            differ = _may_link(n[i], n[j], [bits[x] for x in at[i].tolist()], [bits[x] for x in at[j].tolist()])
+            if nearest:
+                for one, two in ((i, j), (j, i)):
+                    closer = differ < best[one]
+                    best[one[closer]], partner[one[closer]] = differ[closer], at[two[closer]]
+                continue
+            i, j = at[i[differ < np.inf]], at[j[differ < np.inf]]
+            held.append(np.minimum(i, j) * len(sets) + np.maximum(i, j))
+            if sum(map(len, held)) > 1_000_000:
+                pairs, held = np.unique(np.concatenate([pairs, *held])), []
+        if nearest:
+            found = np.isfinite(best)
+            held = [np.minimum(at, partner)[found] * len(sets) + np.maximum(at, partner)[found]]
+        pairs = np.unique(np.concatenate([pairs, *held]))
+        return pa.table({"a": sets[pairs // max(len(sets), 1)], "b": sets[pairs % max(len(sets), 1)]})
 
     met = dealt.groupBy("task").cogroup(signatures.groupBy("at")).applyInArrow(lambda rows, signed: compare(rows, signed), "a long, b long")
     pairs = materialize(met.distinct(), "jaccard-pairs")
