@@ -116,7 +116,8 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW, key: st
                 drop = np.zeros(len(part.start) + 1, np.int64)
                 for i, gone in enumerate(rows.column("windows")):
                     if gone.is_valid:
-                        first, end = part.first[i], part.first[i + 1] - length + 1
+                        first = part.first[i]
+                        end = max(first, part.first[i + 1] - length + 1)  # a row that shares its id may be shorter than a window
                         hit = first + np.flatnonzero(np.isin(window[first:end], gone.values.to_numpy().view(np.uint64)))
                         np.add.at(drop, hit, 1)
                         np.subtract.at(drop, hit + length, 1)

@@ -200,9 +200,17 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str =
     Rows are judged one by one, so repeated rows share their fate.  Documents
     with a null or empty text fail the length rule.
     """
-    marked = documents.join(labels.select(col(key)).distinct(), key, "left_semi")
-    cutoffs = materialize(certified_cutoffs(with_measures(marked), labels, stratum, key), "quality-cutoffs")
-    return with_verdict(with_measures(documents), cutoffs, stratum).where("_kept").select(*[col(c) for c in documents.columns])
+    # The caller's columns travel inside one, so none of their names can clash.
+    rows = documents.select(
+        F.struct(*[col(c) for c in documents.columns]).alias("row"),
+        col(key).alias("key"),
+        col(stratum).alias("stratum"),
+        col("text").alias("text"),
+    )
+    known = labels.select(col(key).alias("key"), "quality")
+    marked = rows.drop("row").join(known.select("key").distinct(), "key", "left_semi")
+    cutoffs = materialize(certified_cutoffs(with_measures(marked), known, "stratum", "key"), "quality-cutoffs")
+    return with_verdict(with_measures(rows), cutoffs, "stratum").where("_kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,16 +182,19 @@ def mask_secrets(documents: DataFrame, rules: Sequence[Rule] = RULES, key: str =
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(a: Column, s: Column) -> Column:
-        fresh = F.concat(a["out"], F.substring(col(text), a["at"] + 1, s["start"] - a["at"]), F.lit("<secret>"))
+        fresh = F.concat(a["out"], F.substring("text", a["at"] + 1, s["start"] - a["at"]), F.lit("<secret>"))
         return F.struct(
             F.greatest(a["at"], s["end"]).alias("at"), F.when((s["start"] >= a["at"]), fresh).otherwise(a["out"]).alias("out")
         )
 
     masked = F.aggregate(
-        found, start, step, lambda a: F.concat(a["out"], F.substring(col(text), a["at"] + 1, F.char_length(col(text))))
+        found, start, step, lambda a: F.concat(a["out"], F.substring("text", a["at"] + 1, F.char_length("text")))
     )
-    clean = F.when(F.size(found) > 0, masked).otherwise(col(text))
-    return with_secrets(documents, rules, key, text).select(*[clean.alias(c) if c == text else col(c) for c in documents.columns])
+    clean = F.when(F.size(found) > 0, masked).otherwise(F.col("text"))
+    # The caller's columns travel inside one, so none of their names can clash.
+    others = F.struct(*[col(c) for c in documents.columns if c != text])
+    rows = with_secrets(documents.select(others.alias("row"), col(key).alias("key"), col(text).alias("text")), rules, "key", "text")
+    return rows.select(*[clean.alias(c) if c == text else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
