@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalog, credits, infobox, linking, loads, movies, quarantine, ratings, recommend
+from marquee.plans import catalog, changes, credits, genres, infobox, linking, loads, movies, quarantine, ratings, recommend, revenue, similar
 from marquee.streaming import infobox as infobox_stream
 from marquee.streaming import ratings as ratings_stream
 
@@ -69,7 +69,9 @@ JOBS: dict[str, Job] = {
     "duplicate_rating_rows": ratings.duplicate_rating_rows,
     "approx_rating_quartiles": ratings.approx_rating_quartiles,
     "approx_distinct_raters_per_film": ratings.approx_distinct_raters_per_film,
+    "ratings_so_far": ratings.ratings_so_far,
     "recommend_films": recommend.recommend_films,
+    "similar_films": similar.similar_films,
     # reconciliation checks
     "matched_films": movies.matched_films,
     "title_mismatches": movies.title_mismatches,
@@ -88,6 +90,10 @@ JOBS: dict[str, Job] = {
     # reports and tables from the movies
     "film_credits": credits.film_credits,
     "movies_collection_revenue": movies.movies_collection_revenue,
+    "movies_by_genre_and_year": genres.movies_by_genre_and_year,
+    "movies_history": changes.movies_history,
+    "movies_refresh_changes": changes.movies_refresh_changes,
+    "estimate_missing_revenue": revenue.estimate_missing_revenue,
     "link_unlinked_records": linking.link_unlinked_records,
     # the pipeline and its loads
     "run_movies_etl": loads.run_movies_etl,

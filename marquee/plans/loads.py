@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marquee.operators import profile
 from marquee.operators.records import filter_by_keys
@@ -20,7 +21,7 @@ from marquee.plans.ratings import raw_ratings, typed
 from marquee.session import materialize, new_work_dir, table_path
 from marquee.sources.records import JSON, ORD, parse_records, read_json_records, read_record_table
 from marquee.sources.sinks import TableTarget, load_in_batches, read_table, write_table
-from marquee.sources.tables import RATINGS_SCHEMA, read_catalog_csv, read_ratings_csv
+from marquee.sources.tables import CATALOG_COLUMNS, RATINGS_SCHEMA, read_catalog_csv, read_ratings_csv
 
 
 @dataclass
@@ -91,6 +92,33 @@ def run_etl_from_files(
     )
 
 
+def load_movies_from_changed_catalog(
+    spark: SparkSession,
+    records_path: str,
+    catalog_path: str,
+    target: TableTarget,
+    renamed: dict[str, str] | None = None,
+    json_lines: bool = False,
+) -> list[str]:
+    """Load the movies table from a catalog file whose columns changed; return the movies columns left out.
+
+    ``renamed`` maps the file's names to the catalog's.  A column of the movies
+    table that the file lacks is left out, also where the infobox could fill it:
+    such values would not mean the same.  All other columns are as from a
+    complete file.  Without ``imdb_id``, ``id`` or ``adult`` the job stops.
+    """
+    catalog = read_catalog_csv(spark, catalog_path, renamed, required=("imdb_id", "id", "adult"))
+    missing = [c for c in CATALOG_COLUMNS if c not in catalog.columns]
+    # The strict typing wants a budget; this one leaves with its column.
+    catalog = catalog.withColumns({c: F.lit("0" if c == "budget" else None).cast("string") for c in missing})
+    built = movies.build(infobox.film_facts(read_json_records(spark, records_path, lines=json_lines)), clean(catalog))
+    left_out = [c for c in built.columns if c in missing]
+    if left_out:
+        print(f"{target.name}: the catalog file has no {', '.join(left_out)}; left out", flush=True)
+    write_table(built.drop(*left_out), target)
+    return left_out
+
+
 def _folder_target(spark: SparkSession, purpose: str, name: str) -> TableTarget:
     return TableTarget(name, path=f"{new_work_dir(spark, purpose)}/{name}")
 

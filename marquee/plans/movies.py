@@ -204,11 +204,17 @@ def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 JOINED_FIELDS = ("imdb_id", "title", "release_date", "budget", "running_time", "box_office")
 
 
-def build(infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflicts: bool = False) -> DataFrame:
-    """The 31-column movies table: catalog wins, except zero runtime, budget or revenue."""
+def build(
+    infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflicts: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The 31-column movies table: catalog wins, except zero runtime, budget or revenue.
+
+    ``keep`` names further infobox columns to carry along, after the 31.
+    """
     # Scraped records can use any key, also one named like a catalog column; only the fields of the movies table join.
     catalog_names = {c.lower() for c in catalog_clean.columns}
-    fields = [c for c in infobox_clean.columns if c in JOINED_FIELDS or (c in MOVIE_COLUMNS and c.lower() not in catalog_names)]
+    wanted = (*JOINED_FIELDS, *keep)
+    fields = [c for c in infobox_clean.columns if c in wanted or (c in MOVIE_COLUMNS and c.lower() not in catalog_names)]
     wiki = infobox_clean.select(*[qcol(c) for c in fields])
     movies = join_with_suffixes(wiki, catalog_clean, ["imdb_id"], suffixes=("_wiki", "_kaggle"))
     if drop_date_conflicts:
@@ -217,7 +223,7 @@ def build(infobox_clean: DataFrame, catalog_clean: DataFrame, drop_date_conflict
     movies = fill_zero_from(movies, "runtime", "running_time")
     movies = fill_zero_from(movies, "budget_kaggle", "budget_wiki")
     movies = fill_zero_from(movies, "revenue", "box_office")
-    return rename_columns(select_columns(movies, MOVIE_COLUMNS), MOVIE_RENAMES)
+    return rename_columns(select_columns(movies, (*MOVIE_COLUMNS, *keep)), MOVIE_RENAMES)
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:

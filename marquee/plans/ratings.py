@@ -94,6 +94,48 @@ def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("rows"), F.avg("rating").alias("mean_rating"))
 
 
+def rated_before(ratings: DataFrame, key: str, name: str) -> DataFrame:
+    """Per ``key`` and second with ratings, the number and mean of the key's ratings in earlier seconds.
+
+    A running total over a hot film's whole history would be one task's work.
+    So ratings are first added up per second, totals then run over the seconds
+    of one day and over the days before it: a task orders at most one row per
+    second of a day, or one per day.
+    """
+    day = F.floor(F.col("timestamp") / 86400).alias("day")
+    seconds = ratings.groupBy(key, day, "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
+    days = seconds.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
+
+    def earlier(rows: DataFrame, within: list[str], order: str, prefix: str) -> DataFrame:
+        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        totals = {f"{prefix}_{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n", "stars")}
+        return rows.withColumns(totals).drop("n", "stars")
+
+    both = earlier(seconds, [key, "day"], "timestamp", "today").join(earlier(days, [key], "day", "past"), [key, "day"])
+    n = F.col("today_n") + F.col("past_n")
+    mean = F.when(n > 0, (F.col("today_stars") + F.col("past_stars")) / n)
+    return both.select(key, "timestamp", n.alias(f"{name}_ratings_before"), mean.alias(f"{name}_mean_before"))
+
+
+def with_ratings_before(ratings: DataFrame) -> DataFrame:
+    """Every complete rating with the number and mean of what its film and its user had by then.
+
+    Only strictly earlier seconds count, whatever the order of the rows, so
+    nothing learned from these columns looks ahead.
+    """
+    complete = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+    known = complete.join(rated_before(complete, "movieId", "film"), ["movieId", "timestamp"])
+    known = known.join(rated_before(complete, "userId", "user"), ["userId", "timestamp"])
+    return typed(known).select(
+        "userId", "movieId", "rating", "timestamp", "film_ratings_before", "film_mean_before", "user_ratings_before", "user_mean_before"
+    )
+
+
+def ratings_so_far(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every rating, how its film and its user had been rating until then."""
+    return with_ratings_before(raw_ratings(spark, tables_dir))
+
+
 def most_rated_films(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k most rated films, ties at the boundary kept, with their catalog title.
 
@@ -131,6 +173,15 @@ def approx_distinct_raters_per_film(spark: SparkSession, tables_dir: str) -> Dat
 # DuckDB statements of the same results over views named like the tables;
 # the tests compare the Spark jobs with them.
 
+RATINGS_SO_FAR_SQL = """
+SELECT userId, movieId, rating, TIMESTAMP '1970-01-01' + to_seconds(timestamp) AS timestamp,
+       count(*) OVER film AS film_ratings_before, avg(rating) OVER film AS film_mean_before,
+       count(*) OVER fan AS user_ratings_before, avg(rating) OVER fan AS user_mean_before
+FROM film_ratings WHERE rating IS NOT NULL AND timestamp IS NOT NULL
+WINDOW film AS (PARTITION BY movieId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       fan AS (PARTITION BY userId ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
 RATINGS_DESCRIBE_SQL = """
 SELECT count(rating)::BIGINT AS n, avg(rating) AS mean,
        CASE WHEN count(rating) >= 2 THEN stddev_samp(rating) END AS std, min(rating) AS min,

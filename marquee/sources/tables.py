@@ -27,17 +27,24 @@ RATINGS_SCHEMA = T.StructType(
 )
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_catalog_csv(
+    spark: SparkSession, path: str, renamed: dict[str, str] | None = None, required: tuple[str, ...] = CATALOG_COLUMNS
+) -> DataFrame:
     """The catalog CSV, every column as text, found by its name in the header.
 
+    ``renamed`` gives the catalog's name for columns that the file calls
+    otherwise.  Columns that are not ``required`` may be missing, and are then
+    missing in the result too; columns unknown to the catalog are ignored.
+
     Overviews hold quotes and line breaks, so records may span lines; such a
     file is read by one task per file, so split a large export into many
     files.  Only empty fields are null, quoted or not: words like ``NA`` stay
     text.  Files whose headers differ stop the job, and so does a missing column.
     """
     rows = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="PERMISSIVE")
-    require_columns(rows, CATALOG_COLUMNS)
-    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in CATALOG_COLUMNS])
+    rows = rows.withColumnsRenamed(renamed or {})
+    require_columns(rows, required)
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in CATALOG_COLUMNS if c in rows.columns])
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:

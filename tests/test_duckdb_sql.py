@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import catalog, infobox, loads, movies, ratings
+from marquee.plans import catalog, infobox, loads, movies, ratings, similar
 from marquee.streaming import infobox as infobox_stream
 from marquee.streaming import ratings as ratings_stream
 from tests.compare import assert_same
@@ -62,6 +62,8 @@ CASES = [
     (infobox.infobox_list_lengths, infobox.INFOBOX_LIST_LENGTHS_SQL),
     (ratings.rating_revisions, ratings.RATING_REVISIONS_SQL),
     (ratings.duplicate_rating_rows, ratings.DUPLICATE_RATING_ROWS_SQL),
+    (ratings.ratings_so_far, ratings.RATINGS_SO_FAR_SQL),
+    (similar.similar_films, similar.SIMILAR_FILMS_SQL),
     (movies.runtime_pair_density, movies.RUNTIME_PAIR_DENSITY_SQL),
     (movies.budget_pair_density, movies.BUDGET_PAIR_DENSITY_SQL),
     (movies.revenue_pair_density, movies.REVENUE_PAIR_DENSITY_SQL),
