@@ -1,92 +1,46 @@
-"""Fast subword ids of whole texts with a public byte-level tokenizer.
-
-Words repeat, so each distinct word is encoded once per task and looked up
-afterwards.  Cutting a text before a single space that stands between two
-other characters never changes its ids, because the tokenizer's own split
-starts a new part there.  Texts with longer runs of white space are encoded
-whole.
-"""
+"""Fast subword ids of whole texts with a public byte-level tokenizer."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
-from itertools import chain
 
 import numpy as np
 
 #: How the tokenizer splits a text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_RUN_WITH_SPACE = re.compile(r" \s|\s ")
-#: Marks a text's first word, which has no space before it; no valid text holds this character.
-_FIRST = "\ud800"
-
-
-def _word_encoder(path: str):
-    """A faster encoder of single words, from the file that holds the same vocabulary as ranks."""
-    import tiktoken
-
-    with open(path.removesuffix(".json") + ".tiktoken", "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+#: Begins the names of the tokenizer's special tokens.
+_SPECIAL = "<|"
 
 
 class SubwordEncoder:
-    """Ids of texts by a ``tokenizers`` file; keeps at most about ``most_words`` encoded words.
+    """Ids of texts by a ``tokenizers`` file.
 
-    A file of the same name that ends in ``.tiktoken`` holds the same vocabulary.
+    A file of the same name that ends in ``.tiktoken`` holds the same
+    vocabulary as ranks.  They encode a text several times faster, but know no
+    special tokens and no endless white space, so texts with either go through
+    the first file.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.encode_word = _word_encoder(path)
-        self.most_words = most_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self.code: dict[str, int] = {}
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.start = np.zeros(1 << 16, np.int64)  # where each word's ids begin; one more entry than words
-
-    def _learn(self, words: list[str]) -> None:
-        ids = []
-        for word in words:
-            part = word[1:] if word.startswith(_FIRST) else " " + word
-            plain = "<|" not in part and not _RUN_WITH_SPACE.search(part)  # else a special token or a whole text
-            ids.append(self.encode_word(part) if plain else self.tokenizer.encode(part, add_special_tokens=False).ids)
-        n, used = len(self.code), int(self.start[len(self.code)])
-        ends = used + np.cumsum([len(x) for x in ids])
-        while len(self.ids) < ends[-1]:
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        while len(self.start) < n + len(words) + 1:
-            self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-        self.ids[used : ends[-1]] = list(chain.from_iterable(ids))
-        self.start[n + 1 : n + 1 + len(words)] = ends
-        self.code.update(zip(words, range(n, n + len(words)), strict=True))
+        with open(path.removesuffix(".json") + ".tiktoken", "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.ranks = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> np.ndarray:
+        if _SPECIAL not in text:
+            try:
+                return self.ranks.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # a run of white space too long for its pattern
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after the other, and the number of ids of each text."""
-        if len(self.code) > self.most_words:
-            self._forget()
-        words: list[str] = []
-        counts = []
-        for text in texts:
-            parts = [text] if _RUN_WITH_SPACE.search(text) else text.split(" ")
-            parts[0] = _FIRST + parts[0]
-            words += parts
-            counts.append(len(parts))
-        codes = list(map(self.code.get, words))
-        if None in codes:
-            self._learn(list({w for w, c in zip(words, codes, strict=True) if c is None}))
-            codes = list(map(self.code.__getitem__, words))
-        code = np.array(codes, np.int64)
-        start = self.start[code]
-        length = self.start[code + 1] - start
-        end = np.cumsum(length)
-        ids = self.ids[np.repeat(start - end + length, length) + np.arange(end[-1] if len(end) else 0)]
-        last = np.cumsum(counts, dtype=np.int64) - 1
-        return ids, np.diff(end[last], prepend=0) if len(texts) else np.zeros(0, np.int64)
+        ids = [self._ids(text) for text in texts]
+        return np.concatenate([np.empty(0, np.uint32), *ids]), np.array([len(x) for x in ids], np.int64)
