@@ -7,7 +7,11 @@ turned into columns once the set of keys is known.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.variants import value_json
@@ -18,6 +22,8 @@ ORD = "record_ord"
 JSON = "record_json"
 FIELDS = "fields"
 
+_ESCAPED = re.compile(r"\\.", re.DOTALL)
+
 
 def read_record_table(spark: SparkSession, path: str) -> DataFrame:
     """A parquet table of ``record_ord`` (file order) and ``record_json`` (one object)."""
@@ -29,7 +35,8 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True, keep_f
 
     With ``lines=True`` each line holds one object (the layout to use at
     scale: files split across tasks).  Otherwise each file holds one JSON
-    array, which is parsed whole inside one task.  ``record_ord`` is unique
+    array of any length; one task per file cuts it into its items, and all
+    tasks parse them.  ``record_ord`` is unique
     and ascending in (file name, position) order, with gaps.  File order
     costs one sort of the records; with ``keep_file_order=False`` the ids
     are unique but only ascending within each input split, and no shuffle
@@ -54,19 +61,75 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True, keep_f
         # once by writing them: every later action sees the same record_ord.
         ordered = raw.orderBy("_file", "_block", "_pos")
         return materialize(ordered.select(F.monotonically_increasing_id().alias(ORD), JSON), "json-records")
-    from pyspark.sql import Window
+    return _read_json_arrays(spark, path)
+
 
+def _cut_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut JSON arrays behind each object among their items; every part is a JSON array again.
+
+    Rows (``path``, ``value``) hold the text of each file in order, split at
+    every ``}``.  All parts but a file's first start with a null that is no
+    item.  ``at`` is where in its file a part starts.  Only one part is held
+    at a time, however long the array.
+    """
+    file, held, start, at, depth, quoted = None, [], 0, 0, 0, 0
+    done: list[tuple[str, int, str]] = []
+
+    def cut(end: str) -> None:
+        nonlocal held, start
+        text = "".join(held)
+        done.append((file, start, (text if start == 0 else "[null" + text) + end))
+        held, start = [], at
+
+    def flush() -> pa.RecordBatch:
+        columns = list(zip(*done)) or [(), (), ()]
+        done.clear()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))], ["path", "at", "value"])
+
+    for batch in batches:
+        for path, text in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist()):
+            if path != file:
+                if file is not None:
+                    cut("")
+                file, start, at, depth, quoted = path, 0, 0, 0, 0
+            else:
+                held.append("}")
+                at += 1
+                if not quoted:
+                    depth -= 1
+                    if depth == 1:
+                        cut("]")
+            held.append(text)
+            at += len(text)
+            between = (_ESCAPED.sub("", text) if "\\" in text else text).split('"')
+            outside = "".join(between[quoted::2])
+            depth += outside.count("{") + outside.count("[") - outside.count("]")
+            quoted = (quoted + len(between) - 1) % 2
+        yield flush()
+    if file is not None:
+        cut("")
+        yield flush()
+
+
+def _read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """The items of files that hold one JSON array each; see ``read_json_records``."""
     allow_duplicate_json_keys(spark)
-    texts = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), "value")
-    # Only the paths are ranked; the documents stay where they were read.
-    numbers = texts.select("_path").distinct().select("_path", F.row_number().over(Window.orderBy("_path")).alias("_file"))
-    whole = texts.join(numbers, "_path").select("_file", F.parse_json("value").alias("_doc"))
-    items = whole.select(
-        "_file",
-        F.posexplode(F.variant_get("_doc", "$", "array<variant>")).alias("_pos", "_item"),
+    texts = spark.read.text(path, lineSep="}").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        "value",
+    )
+    in_order = texts.repartition("path").sortWithinPartitions("path", "_block", "_pos").select("path", "value")
+    # Dealt out again, so that parsing is not left to one task per file.
+    parts = materialize(in_order.mapInArrow(_cut_arrays, "path string, at long, value string").repartition("path", "at"), "json-arrays")
+    # Only the paths are ranked; the records stay where they are.
+    numbers = parts.select("path").distinct().select("path", F.row_number().over(Window.orderBy("path")).alias("_file"))
+    items = parts.join(F.broadcast(numbers), "path").select(
+        "_file", "at", F.posexplode(F.variant_get(F.parse_json("value"), "$", "array<variant>")).alias("_pos", "_item")
     )
-    return items.select(
-        ((F.col("_file").cast("long") * (1 << 32)) + F.col("_pos")).alias(ORD),
+    return items.where((F.col("at") == 0) | (F.col("_pos") > 0)).select(
+        (F.col("_file").cast("long") * (1 << 40) + F.col("at") + F.col("_pos")).alias(ORD),
         value_json(F.col("_item")).alias(JSON),
     )
 

@@ -6,6 +6,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from marquee.sources.records import parse_records, read_json_records
 from marquee.sources.tables import CATALOG_COLUMNS, read_catalog_csv, read_ratings_csv
 
@@ -35,6 +37,38 @@ def test_json_array_file(spark):
     assert "Budget" in rows[1].fields
 
 
+def test_json_array_of_any_items_keeps_them_in_order(spark):
+    folder = tempfile.mkdtemp(prefix="jsonarr-")
+    # Made-up items with brackets and quotes inside texts, nested values, and items that are no objects.
+    items = [1, {"a": 'x}, {"b": "\\'}, {"c": [{"d": {}}, "]"], "e": "\\\\"}, [], "t}", {}, None, {"f": "é}\n"}, 2.5]
+    for name, layout, some in (("a", {}, items), ("b", {"indent": 1}, items), ("c", {}, []), ("d", {}, [7]), ("e", {"ensure_ascii": False}, items[:4])):
+        with open(os.path.join(folder, name), "w") as out:
+            json.dump(some, out, **layout)
+    rows = read_json_records(spark, folder, lines=False).orderBy("record_ord").collect()
+    assert [json.loads(r.record_json or "null") for r in rows] == items + items + [7] + items[:4]
+    assert len({r.record_ord for r in rows}) == len(rows)
+
+
+def test_broken_json_array_stops_the_job(spark):
+    # Made-up files, each broken in another way.
+    for text in ('[{"a": 1}', '[{"a": 1},]', '[{"a": 1} {"a": 2}]', '{"a": {"b": 1}}'):
+        folder = tempfile.mkdtemp(prefix="jsonarr-")
+        with open(os.path.join(folder, "broken.json"), "w") as out:
+            out.write(text)
+        with pytest.raises(Exception, match="MALFORMED|INVALID"):
+            read_json_records(spark, folder, lines=False).collect()
+
+
+def test_json_array_longer_than_one_parsed_value_may_be(spark):
+    folder = tempfile.mkdtemp(prefix="jsonarr-")
+    # Made-up records; parsed as a whole, they would exceed the 128 MB that one value may have.
+    with open(os.path.join(folder, "movies.json"), "w") as out:
+        out.write("[" + ",".join(json.dumps({"n": i, "plot": "word " * 400}) for i in range(70_000)) + "]")
+    rows = read_json_records(spark, folder, lines=False)
+    found = rows.selectExpr("CAST(get_json_object(record_json, '$.n') AS BIGINT) AS n", "length(record_json) AS size")
+    assert found.selectExpr("count(DISTINCT n)", "max(n)", "min(size) > 2000").first()[:] == (70_000, 69_999, True)
+
+
 def test_catalog_csv_multiline_and_quotes(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     header = ",".join(CATALOG_COLUMNS)
