@@ -15,7 +15,7 @@ from marquee.operators import approx, profile
 from marquee.operators.aggregates import group_counts
 from marquee.plans.catalog import clean_catalog, raw_catalog
 from marquee.session import materialize
-from marquee.sources.tables import read_table
+from marquee.sources.tables import RATINGS_SCHEMA, read_table
 
 
 def raw_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,27 +94,30 @@ def ratings_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return r.groupBy(year.alias("year")).agg(F.count(F.lit(1)).alias("rows"), F.avg("rating").alias("mean_rating"))
 
 
-def rated_before(ratings: DataFrame, key: str, name: str) -> DataFrame:
-    """Per ``key`` and second with ratings, the number and mean of the key's ratings in earlier seconds.
+#: Seconds of a span, within which ratings are ordered: a year or so.
+SPAN = 1 << 25
 
-    A running total over a hot film's whole history would be one task's work.
-    So ratings are first added up per second, totals then run over the seconds
-    of one day and over the days before it: a task orders at most one row per
-    second of a day, or one per day.
-    """
-    day = F.floor(F.col("timestamp") / 86400).alias("day")
-    seconds = ratings.groupBy(key, day, "timestamp").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("stars"))
-    days = seconds.groupBy(key, "day").agg(F.sum("n").alias("n"), F.sum("stars").alias("stars"))
 
-    def earlier(rows: DataFrame, within: list[str], order: str, prefix: str) -> DataFrame:
-        before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        totals = {f"{prefix}_{c}": F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("n", "stars")}
-        return rows.withColumns(totals).drop("n", "stars")
+def add_rated_before(ratings: DataFrame, all_ratings: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number and mean of the ratings that each row's ``key`` had in earlier seconds.
 
-    both = earlier(seconds, [key, "day"], "timestamp", "today").join(earlier(days, [key], "day", "past"), [key, "day"])
-    n = F.col("today_n") + F.col("past_n")
-    mean = F.when(n > 0, (F.col("today_stars") + F.col("past_stars")) / n)
-    return both.select(key, "timestamp", n.alias(f"{name}_ratings_before"), mean.alias(f"{name}_mean_before"))
+    A running total over a hot film's whole history would be one task's work.
+    So rows are ordered within spans of time only, and what a key had in the
+    spans before is added from one total per key and span.  The rows are
+    shuffled once and the totals, added up per task first, stay few.
+    """
+    span = F.floor(F.col("timestamp") / SPAN)
+    spans = all_ratings.groupBy(F.col(key).alias("_key"), span.alias("_span")).agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_stars"))
+    past = Window.partitionBy("_key").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("_key", "_span", F.sum("_n").over(past).alias("_past_n"), F.sum("_stars").over(past).alias("_past_stars"))
+    earlier = Window.partitionBy("_key", "_span").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1)
+    rows = ratings.withColumns({"_key": F.col(key), "_span": span}).withColumns(
+        {"_n": F.count(F.lit(1)).over(earlier), "_stars": F.sum("rating").over(earlier)}
+    )
+    n, stars = (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_past{c}"), F.lit(0)) for c in ("_n", "_stars"))
+    return rows.join(spans, ["_key", "_span"]).select(
+        *ratings.columns, n.alias(f"{name}_ratings_before"), F.when(n > 0, stars / n).alias(f"{name}_mean_before")
+    )
 
 
 def with_ratings_before(ratings: DataFrame) -> DataFrame:
@@ -123,12 +126,9 @@ def with_ratings_before(ratings: DataFrame) -> DataFrame:
     Only strictly earlier seconds count, whatever the order of the rows, so
     nothing learned from these columns looks ahead.
     """
-    complete = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-    known = complete.join(rated_before(complete, "movieId", "film"), ["movieId", "timestamp"])
-    known = known.join(rated_before(complete, "userId", "user"), ["userId", "timestamp"])
-    return typed(known).select(
-        "userId", "movieId", "rating", "timestamp", "film_ratings_before", "film_mean_before", "user_ratings_before", "user_mean_before"
-    )
+    complete = ratings.where(F.col("rating").isNotNull() & F.col("timestamp").isNotNull()).select(*RATINGS_SCHEMA.names)
+    known = add_rated_before(complete, complete, "movieId", "film")
+    return typed(add_rated_before(known, complete, "userId", "user"))
 
 
 def ratings_so_far(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import re
+from itertools import groupby
 
 import duckdb
 import pytest
 
 from marquee.plans import infobox
+from marquee.plans.ratings import with_ratings_before
+from marquee.session import materialize
 
 
 def _records(data_dir: str, scale: str) -> list[tuple[int, dict]]:
@@ -92,3 +95,26 @@ def test_wide_table_has_every_key(spark, data_dir, scale):
     wide = infobox.infobox_wide_table(spark, f"{data_dir}/{scale}")
     assert len(wide.columns) == len(keys) + 1
     assert wide.count() == len(records)
+
+
+def test_ratings_before_every_rating(spark):
+    ratings = spark.range(20_000).selectExpr(
+        "id % 300 AS userId", "id % 7 AS movieId", "CAST(id % 10 AS DOUBLE) / 2 AS rating", "id * 40000 % 900000000 AS timestamp"
+    )
+    found = with_ratings_before(materialize(ratings, "test-ratings"))
+    rows = found.collect()
+    log = sorted((r["timestamp"], r["userId"], r["movieId"], r["rating"]) for r in rows)
+    for key, name, at in (("userId", "user", 1), ("movieId", "film", 2)):
+        before: dict = {}
+        expected = {}
+        for time, same in groupby(log, key=lambda r: r[0]):
+            same = list(same)
+            expected.update({(time, r[at]): before.get(r[at], (0, 0.0)) for r in same})
+            for r in same:
+                n, stars = before.get(r[at], (0, 0.0))
+                before[r[at]] = (n + 1, stars + r[3])
+        for r in rows:
+            n, stars = expected[r["timestamp"], r[key]]
+            assert (r[f"{name}_ratings_before"], r[f"{name}_mean_before"]) == (n, stars / n if n else None)
+    # The log is grouped for the totals per span only, not once more for every second.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
