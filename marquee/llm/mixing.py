@@ -99,10 +99,13 @@ def fit_domains(
     The texts are chosen by a hash of their key, whatever their length; the
     bounds are what the driver holds.  ``None`` without labelled texts.
     """
-    known = documents.select(col(key).alias("doc_id"), col(text).alias("text")).join(domains, "doc_id").where("text is not null")
-    size = known.agg(F.count(F.lit(1)).alias("texts"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    texts = documents.select(col(key).alias("doc_id"), col(text).alias("text")).where("text is not null")
+    # Only lengths meet all labels; a join of the texts would shuffle the whole corpus.
+    known = texts.select("doc_id", F.octet_length("text").alias("bytes")).join(domains, "doc_id")
+    size = known.agg(F.count(F.lit(1)).alias("texts"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")).first()
     share = min(most_texts / max(size["texts"], most_texts), most_bytes / max(size["bytes"], most_bytes))
-    rows = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("doc_id", "domain", "text").collect()
+    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = chosen.join(domains, "doc_id").orderBy("doc_id", "domain", "text").collect()
     if not rows:
         return None
     names = sorted({r["domain"] for r in rows})
