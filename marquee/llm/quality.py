@@ -208,8 +208,8 @@ def keep_good_documents(documents: DataFrame, labels: DataFrame, stratum: str =
         col("text").alias("text"),
     )
     known = labels.select(col(key).alias("key"), "quality")
-    marked = rows.drop("row").join(known.select("key").distinct(), "key", "left_semi")
-    cutoffs = materialize(certified_cutoffs(with_measures(marked), known, "stratum", "key"), "quality-cutoffs")
+    # All texts are measured before they meet the labels: a join of the texts would shuffle the whole corpus.
+    cutoffs = materialize(certified_cutoffs(with_measures(rows.drop("row")), known, "stratum", "key"), "quality-cutoffs")
     return with_verdict(with_measures(rows), cutoffs, "stratum").where("_kept").select("row.*")
 
 
