@@ -10,6 +10,36 @@ from marquee.session import materialize, table_path
 
 #: Lowest current rating that says a user likes a film.
 LIKED = 4.0
+#: Pairs of films that one task counts, about.
+TASK_PAIRS = 1 << 20
+
+
+def _common_fans(tastes: DataFrame) -> DataFrame:
+    """``(a, b, both, fans)``: how many users like both films, for ``a < b``, and the films' ``fans`` added up.
+
+    ``tastes`` holds each user's liked ``films`` (movieId, fans) in order.  Such
+    a list is short next to the pairs it makes, so users are dealt to tasks by
+    their pairs, and the pairs of a user with very many films to several tasks.
+    """
+    n = F.size("films").cast("long")
+    made = n * n / 2
+    tastes = tastes.where(n > 1)
+    tasks = int((tastes.agg(F.sum(made)).first()[0] or 0) // TASK_PAIRS) + 1
+    shares = F.least(F.ceil(made / (TASK_PAIRS / 4)), n - 1)  # small enough to even out
+    dealt = (
+        tastes.select("userId", "films", shares.alias("shares"), F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)).alias("share"))
+        .withColumn("task", F.pmod(F.xxhash64("userId", "share"), F.lit(tasks)))
+        .repartition(tasks, "task")
+    )
+    firsts = dealt.select("task", "films", F.explode(F.sequence(F.col("share"), n - 2, F.col("shares"))).alias("at"))
+    at = F.col("at").cast("int")
+    later = F.slice("films", at + 2, F.size("films"))
+    pairs = firsts.select("task", F.get("films", at).alias("one"), F.explode(later).alias("other"))
+    films = F.col("one.movieId").alias("a"), F.col("other.movieId").alias("b")
+    fans = F.max(F.col("one.fans") + F.col("other.fans")).alias("fans")
+    # Counted within each task first, as many users like the same films.
+    counts = pairs.groupBy("task", *films).agg(F.count(F.lit(1)).alias("both"), fans)
+    return counts.repartition(tasks, "a", "b").groupBy("a", "b").agg(F.sum("both").alias("both"), F.max("fans").alias("fans"))
 
 
 def similar(changes: DataFrame, k: int = 10) -> DataFrame:
@@ -22,11 +52,8 @@ def similar(changes: DataFrame, k: int = 10) -> DataFrame:
     """
     liked = materialize(current_ratings(changes).where(F.col("rating") >= LIKED).select("userId", "movieId"), "liked-films")
     fans = liked.groupBy("movieId").agg(F.count(F.lit(1)).alias("fans"))
-    likes = materialize(liked.join(fans, "movieId"), "likes")
-    one = likes.select("userId", F.col("movieId").alias("a"), F.col("fans").alias("a_fans"))
-    other = likes.select("userId", F.col("movieId").alias("b"), F.col("fans").alias("b_fans"))
-    pairs = one.join(other, "userId").where(F.col("a") < F.col("b")).groupBy("a", "b")
-    common = pairs.agg(F.count(F.lit(1)).alias("both"), F.max(F.col("a_fans") + F.col("b_fans")).alias("fans"))
+    films = F.sort_array(F.collect_list(F.struct("movieId", "fans"))).alias("films")
+    common = _common_fans(materialize(liked.join(fans, "movieId").groupBy("userId").agg(films), "liked-by-user"))
     ways = [F.struct(F.col(film).alias("movieId"), F.col(other).alias("similar_id")) for film, other in (("a", "b"), ("b", "a"))]
     similarity = F.col("both") / (F.col("fans") - F.col("both"))
     each = common.select(F.explode(F.array(*ways)).alias("way"), F.col("both").alias("common_users"), similarity.alias("similarity"))
