@@ -8,7 +8,7 @@ turned into columns once the set of keys is known.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,51 +64,58 @@ def read_json_records(spark: SparkSession, path: str, lines: bool = True, keep_f
     return _read_json_arrays(spark, path)
 
 
-def _cut_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _array_cutter() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Cut JSON arrays behind each object among their items; every part is a JSON array again.
 
     Rows (``path``, ``value``) hold the text of each file in order, split at
     every ``}``.  All parts but a file's first start with a null that is no
     item.  ``at`` is where in its file a part starts.  Only one part is held
     at a time, however long the array.
+
+    The function is made here so that it travels to the tasks whole: they need
+    not have this package installed.
     """
-    file, held, start, at, depth, quoted = None, [], 0, 0, 0, 0
-    done: list[tuple[str, int, str]] = []
-
-    def cut(end: str) -> None:
-        nonlocal held, start
-        text = "".join(held)
-        done.append((file, start, (text if start == 0 else "[null" + text) + end))
-        held, start = [], at
-
-    def flush() -> pa.RecordBatch:
-        columns = list(zip(*done)) or [(), (), ()]
-        done.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))], ["path", "at", "value"])
-
-    for batch in batches:
-        for path, text in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist()):
-            if path != file:
-                if file is not None:
-                    cut("")
-                file, start, at, depth, quoted = path, 0, 0, 0, 0
-            else:
-                held.append("}")
-                at += 1
-                if not quoted:
-                    depth -= 1
-                    if depth == 1:
-                        cut("]")
-            held.append(text)
-            at += len(text)
-            between = (_ESCAPED.sub("", text) if "\\" in text else text).split('"')
-            outside = "".join(between[quoted::2])
-            depth += outside.count("{") + outside.count("[") - outside.count("]")
-            quoted = (quoted + len(between) - 1) % 2
-        yield flush()
-    if file is not None:
-        cut("")
-        yield flush()
+
+    def cut_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, held, start, at, depth, quoted = None, [], 0, 0, 0, 0
+        done: list[tuple[str, int, str]] = []
+
+        def cut(end: str) -> None:
+            nonlocal held, start
+            text = "".join(held)
+            done.append((file, start, (text if start == 0 else "[null" + text) + end))
+            held, start = [], at
+
+        def flush() -> pa.RecordBatch:
+            columns = list(zip(*done)) or [(), (), ()]
+            done.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string()))], ["path", "at", "value"])
+
+        for batch in batches:
+            for path, text in zip(batch.column("path").to_pylist(), batch.column("value").to_pylist()):
+                if path != file:
+                    if file is not None:
+                        cut("")
+                    file, start, at, depth, quoted = path, 0, 0, 0, 0
+                else:
+                    held.append("}")
+                    at += 1
+                    if not quoted:
+                        depth -= 1
+                        if depth == 1:
+                            cut("]")
+                held.append(text)
+                at += len(text)
+                between = (_ESCAPED.sub("", text) if "\\" in text else text).split('"')
+                outside = "".join(between[quoted::2])
+                depth += outside.count("{") + outside.count("[") - outside.count("]")
+                quoted = (quoted + len(between) - 1) % 2
+            yield flush()
+        if file is not None:
+            cut("")
+            yield flush()
+
+    return cut_arrays
 
 
 def _read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
@@ -122,7 +129,7 @@ def _read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
     )
     in_order = texts.repartition("path").sortWithinPartitions("path", "_block", "_pos").select("path", "value")
     # Dealt out again, so that parsing is not left to one task per file.
-    parts = materialize(in_order.mapInArrow(_cut_arrays, "path string, at long, value string").repartition("path", "at"), "json-arrays")
+    parts = materialize(in_order.mapInArrow(_array_cutter(), "path string, at long, value string").repartition("path", "at"), "json-arrays")
     # Only the paths are ranked; the records stay where they are.
     numbers = parts.select("path").distinct().select("path", F.row_number().over(Window.orderBy("path")).alias("_file"))
     items = parts.join(F.broadcast(numbers), "path").select(

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
+from pyspark import cloudpickle
 
-from marquee.sources.records import parse_records, read_json_records
+from marquee.sources.records import _array_cutter, parse_records, read_json_records
 from marquee.sources.tables import CATALOG_COLUMNS, read_catalog_csv, read_ratings_csv
 
 
@@ -69,6 +72,12 @@ def test_json_array_longer_than_one_parsed_value_may_be(spark):
     assert found.selectExpr("count(DISTINCT n)", "max(n)", "min(size) > 2000").first()[:] == (70_000, 69_999, True)
 
 
+def test_json_arrays_are_cut_where_the_package_is_not_installed():
+    load = "import pickle, sys; print(pickle.load(sys.stdin.buffer).__name__)"
+    done = subprocess.run([sys.executable, "-I", "-c", load], input=cloudpickle.dumps(_array_cutter()), capture_output=True)
+    assert done.stdout.strip() == b"cut_arrays", done.stderr.decode()
+
+
 def test_catalog_csv_multiline_and_quotes(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     header = ",".join(CATALOG_COLUMNS)
