@@ -5,19 +5,22 @@ union.  Every step before the last only discards pairs that cannot link:
 
 1. Equal sets become one node.
 2. Linked sets share a shingle among the first quarter of each, in any order
-   common to all.  Very frequent shingles come last in that order.
+   common to all.  Shingles that only one document has come first in that
+   order, and very frequent ones last.  So a set with enough shingles of its own
+   meets no other.
 3. Sets that share such a shingle meet in tiles of similar set sizes.  There a
-   bitmap signature per set bounds the overlap from above.
-4. The sorted shingle arrays of the remaining pairs are intersected.
+   bitmap signature per set bounds the overlap from above.  Sets that may link,
+   directly or through others, form a class.
+4. The sorted shingle arrays of each class are intersected.
 
-Large groups of near copies would meet in full in step 3.  So each set is first
-compared with one other set per shared shingle, then with its most similar
-partner in each tile, and at last tiles compare all sets not yet connected.
+Steps 3 and 4 skip pairs that are connected already and report each connected
+set once.  So a large group of near copies costs about as much as
+its size, not its square.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.arrow import mix, slices, window_hashes, words
 from marquee.llm.components import connected_components
-from marquee.llm.sketch import may_repeat, repeated_hashes, text_bytes
+from marquee.llm.sketch import MOST_CELLS, may_repeat, repeated_hashes
 from marquee.names import col
 from marquee.session import discard, materialize, table_path
 
@@ -40,8 +43,10 @@ MOST_FREQUENT = 1 << 18
 TILE_SETS = 4096
 #: Rows of tiles that a task compares, about.
 TASK_ROWS = 8 * TILE_SETS
-#: Rounds in which each set is only compared exactly with its most similar partner, before all pairs left are.
-NEAREST_ROUNDS = 2
+#: Shingles that a task intersects, about.
+TASK_SHINGLES = 1 << 21
+#: Most ids sent to every executor to pick their texts; beyond that, texts are shuffled.
+MOST_SENT = 10_000_000
 
 
 def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -138,50 +143,48 @@ def _frequent_shingles(signed: DataFrame, n_documents: int) -> np.ndarray:
     return np.sort(np.array([r["shingle"] for r in found.collect()], np.int64).view(np.uint64))
 
 
-def _prefix_rows(texts: pa.Array, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of which linked sets share at least one, and the id of the set each belongs to."""
-    first, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for shingles in _sets(texts):
-        if len(shingles):
-            n = len(shingles) + 1 - -(-PERCENT * len(shingles) // 100)
-            often = last[np.minimum(np.searchsorted(last, shingles), len(last) - 1)] == shingles if len(last) else shingles < 0
-            first.append(np.concatenate([shingles[~often], shingles[often]])[:n])
-            owners.append(np.full(n, _set_id(shingles)))
-    return np.concatenate(first), np.concatenate(owners)
-
-
-def _prefixes(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(shingle, set_id)`` for the sets' first shingles, without most of those that only one document has."""
+def _prefixes(documents: DataFrame, frequent: np.ndarray, n_shingles: int) -> DataFrame:
+    """``(shingle, set_id)``: shingles of which linked sets share at least one."""
     context = documents.sparkSession.sparkContext
     last = context.broadcast(frequent)
-    # A word takes some six bytes, and a quarter of the shingles come first.
-    bits, width = repeated_hashes(
-        documents.select("text"), lambda part: _prefix_rows(part.column("text"), last.value)[0], text_bytes(documents) // 24, depth=1
-    )
+    # Half of all shingles are enough to find those of one document only; a sketch that overflows tells fewer apart.
+    limit = np.uint64(min(0.5, MOST_CELLS / max(n_shingles, 1)) * (1 << 24))
+
+    def counted(shingles: np.ndarray) -> np.ndarray:
+        return shingles >> np.uint64(40) < limit
+
+    def hashes(part: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([np.empty(0, np.uint64), *(s[counted(s)] for s in _sets(part.column("text")))])
+
+    bits, width = repeated_hashes(documents.select("text"), hashes, int(n_shingles * int(limit) / (1 << 24)), depth=1)
     sketch = context.broadcast(bits)
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                shingles, owners = _prefix_rows(part.column("text"), last.value)
-                maybe = may_repeat(sketch.value, width, shingles)
+                first, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+                sets = list(_sets(part.column("text")))
+                every = np.concatenate(sets)
+                shared = ~counted(every) | may_repeat(sketch.value, width, every)
+                often = last.value[np.minimum(np.searchsorted(last.value, every), len(last.value) - 1)] == every if len(last.value) else every < 0
+                stop = 0
+                for shingles in sets:
+                    at = slice(stop, stop := stop + len(shingles))
+                    n = int(shared[at].sum()) + 1 - -(-PERCENT * len(shingles) // 100)  # what is left after those of this document only
+                    if n > 0 and len(shingles):
+                        rest, late = shingles[shared[at]], often[at][shared[at]]
+                        first.append(np.concatenate([rest[~late], rest[late]])[:n])
+                        owners.append(np.full(len(first[-1]), _set_id(shingles)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingles[maybe].view(np.int64)), pa.array(owners[maybe])], names=["shingle", "set_id"]
+                    [pa.array(np.concatenate(first).view(np.int64)), pa.array(np.concatenate(owners))], names=["shingle", "set_id"]
                 )
 
     return documents.select("text").mapInArrow(prefix, "shingle long, set_id long")
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
-    return (F.least(a, b) * 100) >= (F.greatest(a, b) * PERCENT)
-
-
 def _may_link(n_a: np.ndarray, n_b: np.ndarray, bits_a: list[bytes], bits_b: list[bytes]) -> np.ndarray:
-    """The share of shingles by which two sets differ at least, or infinity if they cannot link.
-
-    Bits that differ between their signatures are shingles that differ.
-    """
-    out = np.full(len(n_a), np.inf)
+    """Whether the signatures of two sets allow a link; bits that differ between them are shingles that differ."""
+    out = np.zeros(len(n_a), bool)
     wide_a, wide_b = (np.array([len(x) for x in bits], np.int64) for bits in (bits_a, bits_b))
     for a, b in {*zip(wide_a.tolist(), wide_b.tolist(), strict=True)}:
         at = np.flatnonzero((wide_a == a) & (wide_b == b))
@@ -192,47 +195,72 @@ def _may_link(n_a: np.ndarray, n_b: np.ndarray, bits_a: list[bytes], bits_b: lis
         differ = np.bitwise_count(np.bitwise_or.reduce(one, axis=1) ^ np.bitwise_or.reduce(other, axis=1)).sum(axis=1, dtype=np.int64)
         total = n_a[at] + n_b[at]
         # The overlap is at most (total - differ) / 2, and the union is the total less the overlap.
-        out[at] = np.where(100 * (total - differ) >= PERCENT * (total + differ), differ / total, np.inf)
+        out[at] = 100 * (total - differ) >= PERCENT * (total + differ)
     return out
 
 
-def _pairs_that_may_link(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose sizes and signatures allow a link."""
-    a, b = (sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            fits = _may_link(n_a, n_b, batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist())
-            yield batch.select(["a", "b"]).filter(pa.array(fits < np.inf))
-
-    return pairs.join(a, "a").join(b, "b").where(_sizes_fit(F.col("n_a"), F.col("n_b"))).mapInArrow(keep, "a long, b long")
-
-
-def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> DataFrame:
-    """Pairs of unconnected sets that share a shingle and whose sizes and signatures allow a link.
+def _connecting_pairs(
+    tile: np.ndarray, at: np.ndarray, n: np.ndarray, known: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that join the first of all sets which links within the tiles connect to each of the others.
 
-    ``members`` holds ``shingle, id, component, n``.  A tile holds the sets of
-    one shingle in two neighbouring size bands.  Large tiles are dealt into
-    blocks, and every two blocks meet.  A task compares the sets of many small
-    tiles or of one pair of blocks; tiles with the same smallest id go
-    together, so that a task gets the signature of a set once for many of its
-    tiles.  ``nearest`` keeps only each set's most similar partner in a tile.
+    ``tile``, ascending, and ``at``, a set's place in ``n`` and ``known``, form
+    the rows.  Sets of one value in ``known`` are connected already.  ``linked``
+    tests pairs of places.
+    """
+    group = np.unique(known, return_inverse=True)[1]
+    parent = np.arange(len(group))
+    root = group.copy()
+
+    def top(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    near = np.arange(len(tile))
+    for step in range(1, len(tile)):  # compare each set with the one ``step`` places on, while that is in its tile
+        near = near[near + step < len(tile)]
+        near = near[tile[near] == tile[near + step]]
+        if not len(near):
+            break
+        i, j = at[near], at[near + step]
+        fits = (root[i] != root[j]) & (100 * np.minimum(n[i], n[j]) >= PERCENT * np.maximum(n[i], n[j]))
+        pairs = np.unique(np.minimum(i, j)[fits] * len(n) + np.maximum(i, j)[fits])  # some meet in several tiles
+        i, j = pairs // len(n), pairs % len(n)
+        hit = linked(i, j) if len(pairs) else np.zeros(0, bool)
+        fresh = False
+        for a, b in zip(i[hit].tolist(), j[hit].tolist(), strict=True):
+            x, y = top(group[a]), top(group[b])
+            if x != y:
+                parent[max(x, y)] = min(x, y)
+                fresh = True
+        if fresh:
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            root = parent[group]
+    first, part = np.unique(root, return_index=True, return_inverse=True)[1:]
+    others = np.flatnonzero(first[part] != np.arange(len(part)))
+    return first[part][others], others
+
+
+def _pairs_that_may_link(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all sets which share a shingle and whose sizes and signatures allow a link.
+
+    ``members`` holds ``shingle, id, n``.  A tile holds the sets of one shingle
+    in two neighbouring size bands.  Large tiles are dealt into blocks, and every
+    two blocks meet.  A task compares the sets of many small tiles or of one pair
+    of blocks; tiles with the same smallest id go together, so that a task gets
+    the signature of a set once for many of its tiles.
     """
     band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / PERCENT)))
     banded = members.withColumn("band", F.explode(F.array(band, band + 1)))
     blocks = F.ceil(F.count(F.lit(1)) / TILE_SETS)
     tiles = materialize(
         banded.groupBy("shingle", "band")
-        .agg(
-            blocks.alias("blocks"),
-            (F.count(F.lit(1)) * blocks).alias("rows"),
-            F.min("id").alias("lead"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        )
-        .where("low < high")
-        .drop("low", "high"),
+        .agg(blocks.alias("blocks"), (F.count(F.lit(1)) * blocks).alias("rows"), F.min("id").alias("lead"), F.max("id").alias("high"))
+        .where("lead < high")
+        .drop("high"),
         "jaccard-tiles",
     )
     tasks = (tiles.agg(F.sum("rows")).first()[0] or 0) // TASK_ROWS + 1
@@ -245,55 +273,19 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> D
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("tile", tile)
-        .select(
-            F.pmod(F.xxhash64(task), F.lit(tasks)).alias("task"),
-            F.xxhash64("tile").alias("tile"),
-            (F.col("own") != F.col("other")).alias("across"),
-            "own",
-            "id",
-            "component",
-            "n",
-        ),
+        .select(F.pmod(F.xxhash64(task), F.lit(tasks)).alias("task"), F.xxhash64("tile").alias("tile"), "id"),
         "jaccard-dealt",
     )
     wanted = dealt.select(F.col("task").alias("at"), F.col("id").alias("of")).distinct()
-    signatures = wanted.join(sets, F.col("of") == F.col("id")).select("at", "of", "bits")
+    signatures = wanted.join(sets, F.col("of") == F.col("id")).select("at", "of", "n", "bits")
 
     def compare(rows: pa.Table, signed: pa.Table) -> pa.Table:
-        rows, signed = rows.sort_by("tile"), signed.sort_by("of")
-        tile, across, own, ids, component, n = (rows.column(c).to_numpy() for c in ("tile", "across", "own", "id", "component", "n"))
-        sets, bits = signed.column("of").to_numpy(), signed.column("bits").to_pylist()
-        at = np.searchsorted(sets, ids)
-        best, partner = np.full(len(tile), np.inf), np.zeros(len(tile), np.int64)
-        pairs = np.empty(0, np.int64)  # two places in ``sets`` as one number; pairs met in several tiles are kept once
-        held: list[np.ndarray] = []
-        near = np.arange(len(tile))
-        for step in range(1, len(tile)):  # compare each set with the one ``step`` places on, while that is in its tile
-            near = near[near + step < len(tile)]
-            near = near[tile[near] == tile[near + step]]
-            if not len(near):
-                break
-            other = near + step
-            small, large = np.minimum(n[near], n[other]), np.maximum(n[near], n[other])
-            fits = (component[near] != component[other]) & (100 * small >= PERCENT * large) & (~across[near] | (own[near] != own[other]))
-            i, j = near[fits], other[fits]
-            if not len(i):
-                continue
-            differ = _may_link(n[i], n[j], [bits[x] for x in at[i].tolist()], [bits[x] for x in at[j].tolist()])
-            if nearest:
-                for one, two in ((i, j), (j, i)):
-                    closer = differ < best[one]
-                    best[one[closer]], partner[one[closer]] = differ[closer], at[two[closer]]
-                continue
-            i, j = at[i[differ < np.inf]], at[j[differ < np.inf]]
-            held.append(np.minimum(i, j) * len(sets) + np.maximum(i, j))
-            if sum(map(len, held)) > 1_000_000:
-                pairs, held = np.unique(np.concatenate([pairs, *held])), []
-        if nearest:
-            found = np.isfinite(best)
-            held = [np.minimum(at, partner)[found] * len(sets) + np.maximum(at, partner)[found]]
-        pairs = np.unique(np.concatenate([pairs, *held]))
-        return pa.table({"a": sets[pairs // max(len(sets), 1)], "b": sets[pairs % max(len(sets), 1)]})
+        rows, signed = rows.sort_by([("tile", "ascending"), ("id", "ascending")]), signed.sort_by("of")
+        ids, n, bits = signed.column("of").to_numpy(), signed.column("n").to_numpy(), signed.column("bits").to_pylist()
+        at = np.searchsorted(ids, rows.column("id").to_numpy())
+        may_link = lambda i, j: _may_link(n[i], n[j], [bits[x] for x in i.tolist()], [bits[x] for x in j.tolist()])
+        a, b = _connecting_pairs(rows.column("tile").to_numpy(), at, n, ids, may_link)
+        return pa.table({"a": ids[a], "b": ids[b]})
 
     met = dealt.groupBy("task").cogroup(signatures.groupBy("at")).applyInArrow(lambda rows, signed: compare(rows, signed), "a long, b long")
     pairs = materialize(met.distinct(), "jaccard-pairs")
@@ -301,25 +293,68 @@ def _tile_pairs(members: DataFrame, sets: DataFrame, nearest: bool = False) -> D
     return pairs
 
 
-def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of documents whose shingle sets overlap enough, by exact intersection; ends the use of ``pairs``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def _intersect(rows: pa.Table) -> pa.Table:
+    """Pairs ``(a, b)`` that connect all linked sets of each tile, by exact intersection."""
+    rows = rows.sort_by([("tile", "ascending"), ("id", "ascending")])
+    tile, ids, known, n = (rows.column(c).to_numpy() for c in ("tile", "id", "known", "n"))
+    lists = rows.column("shingles").combine_chunks()
+    stops = np.cumsum(n)
+    sets = np.split(lists.flatten().to_numpy().view(np.uint64), stops[:-1])
+    bits = [_signature(s) for s in sets]
+
+    def linked(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        out = _may_link(n[i], n[j], [bits[x] for x in i.tolist()], [bits[x] for x in j.tolist()])
+        for k in np.flatnonzero(out).tolist():
+            a, b = sets[i[k]], sets[j[k]]
+            both = len(np.intersect1d(a, b, assume_unique=True))
+            out[k] = 100 * both >= PERCENT * (len(a) + len(b) - both)
+        return out
+
+    a, b = _connecting_pairs(tile, np.arange(len(ids)), n, known, linked)
+    return pa.table({"a": ids[a], "b": ids[b]})
+
+
+def _links(classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that connect all linked sets of each class; ``classes`` holds ``id, component``.
+
+    A class of more shingles than a task should hold is dealt into blocks in a
+    ring.  Neighbouring blocks meet first.  If that leaves parts of the class
+    unconnected, all its blocks meet.
+    """
+    ids = classes.select(F.col("id").alias("doc_id"))
+    if classes.count() <= MOST_SENT:
+        ids = F.broadcast(ids)
     arrays = materialize(
         _map_sets(
-            documents.join(wanted, "doc_id", "left_semi"),
-            {"doc_id": pa.int64(), "shingles": pa.list_(pa.int64())},
-            lambda i, s: (i, s.view(np.int64)),
+            documents.join(ids, "doc_id", "left_semi"),
+            {"id": pa.int64(), "n": pa.int64(), "shingles": pa.list_(pa.int64())},
+            lambda i, s: (i, len(s), s.view(np.int64)),
         ),
         "jaccard-sets",
     )
-    a, b = (arrays.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    enough = 100 * both >= PERCENT * (F.size("set_a") + F.size("set_b") - both)
-    links = materialize(pairs.join(a, "a").join(b, "b").where(enough).select("a", "b"), "jaccard-links")
-    discard(pairs, arrays)
+    sized = arrays.select("id", "n").join(classes, "id")
+    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n") / TASK_SHINGLES).alias("blocks"))
+    placed = materialize(classes.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks")), "jaccard-classes")
+    tasks = (arrays.agg(F.sum("n")).first()[0] or 0) // TASK_SHINGLES + 1
+
+    def meet(rows: DataFrame, known: str, others: Column) -> DataFrame:
+        tile = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+        dealt = rows.withColumn("other", F.explode(others)).select("id", F.col(known).alias("known"), tile.alias("tile"))
+        dealt = dealt.withColumn("task", F.pmod("tile", F.lit(tasks))).join(arrays, "id")
+        return materialize(dealt.groupBy("task").applyInArrow(lambda rows: _intersect(rows), "a long, b long"), "jaccard-links")
+
+    beside = [F.pmod(F.col("own") + step, F.col("blocks")) for step in (1, -1)]
+    links = meet(placed, "id", F.array_distinct(F.array(*beside)))
+    large = placed.where("blocks > 3")  # in a smaller ring all blocks are neighbours
+    if not large.isEmpty():
+        found = large.join(connected_components(links).withColumnRenamed("component", "found"), "id", "left")
+        found = found.withColumn("found", F.coalesce("found", "id"))
+        apart = found.groupBy("component").agg(F.min("found").alias("low"), F.max("found").alias("high")).where("low < high")
+        every = F.expr("filter(sequence(0L, blocks - 1), x -> x <> own)")
+        links = links.union(meet(found.join(apart.select("component"), "component"), "found", every))
+    discard(arrays, placed)
     return links
 
-
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -336,38 +371,32 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         usable.groupBy("set_id").agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "jaccard-nodes"
     )
     rows = rows.where("doc_id is not null")
-    prefixes = materialize(_prefixes(rows, _frequent_shingles(made, signed.count())).distinct(), "jaccard-prefixes")
+    n_documents, n_shingles = signed.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    prefixes = materialize(_prefixes(rows, _frequent_shingles(made, n_documents), n_shingles).distinct(), "jaccard-prefixes")
     # Shingles of one shared passage have the same sets; one of them stands for all.
     member = F.xxhash64("set_id")
     groups = (
         prefixes.groupBy("shingle")
         .agg(
-            F.min("set_id").alias("leader"),
+            F.min("set_id").alias("low"),
             F.max("set_id").alias("high"),
             F.sum(member.bitwiseAND(0xFFFFFFFF)).alias("x"),
             F.sum(F.shiftrightunsigned(member, 32)).alias("y"),
         )
-        .where("leader < high")
-        .groupBy("leader", "high", "x", "y")
+        .where("low < high")
+        .groupBy("low", "high", "x", "y")
         .agg(F.min("shingle").alias("shingle"))
-        .select("shingle", "leader")
+        .select("shingle")
     )
     nodes = sets.select("set_id", "id")
-    shared = materialize(
-        prefixes.join(groups, "shingle").join(nodes, "set_id").select("shingle", "leader", "id"), "jaccard-shared"
+    members = materialize(
+        prefixes.join(groups, "shingle").join(sets.select("set_id", "id", "n"), "set_id").select("shingle", "id", "n"), "jaccard-shared"
     )
-    leaders = nodes.select(F.col("set_id").alias("leader"), F.col("id").alias("b"))
-    stars = shared.select("leader", F.col("id").alias("a")).distinct().join(leaders, "leader").where("a <> b").select("a", "b")
-    links = _links(materialize(_pairs_that_may_link(stars, sets), "jaccard-pairs"), rows)
     discard(prefixes)
-
-    def members() -> DataFrame:
-        known = shared.select("shingle", "id").join(connected_components(links), "id", "left")
-        return known.withColumn("component", F.coalesce("component", "id")).join(sets.select("id", "n"), "id")
-
-    for _ in range(NEAREST_ROUNDS):
-        links = links.union(_links(_tile_pairs(members(), sets, nearest=True), rows))
-    groups = connected_components(links.union(_links(_tile_pairs(members(), sets), rows)))
+    pairs = _pairs_that_may_link(members, sets)
+    links = _links(connected_components(pairs), rows)
+    discard(members, pairs)
+    groups = connected_components(links)
     named = nodes.join(groups, "id", "left").select("set_id", F.coalesce("component", "id").alias("component_id"))
     return signed.select("doc_id", "n", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")).join(named, "set_id", "left").select(
         F.col("doc_id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
