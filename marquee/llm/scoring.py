@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.arrow import slices, words
-from marquee.llm.attention import AttentionModel
+from marquee.llm.attention import BLOCK, LEAST_STEPS, STEP_BLOCKS, WIDTH, AttentionModel
 from marquee.llm.language import held_out
 from marquee.llm.subwords import SubwordEncoder
 from marquee.names import col
@@ -23,8 +23,8 @@ END_ID = 50_256
 END_WORD = 1
 #: Most frequent words whose counts are broadcast; those of all other words are joined.
 FREQUENT_WORDS = 1 << 18
-#: Texts, of up to 20,000 characters, that the attention model's weights are fitted to.
-MOST_TEXTS = 2_000
+#: Ids that one task reads before its weights are averaged with those of the others.
+TASK_IDS = 2_000_000
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -49,39 +49,43 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted_words(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``(doc_id, c, n)``: how many tokens ``n`` of a text have the training count ``c``."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    top = np.array(sorted((r["word"], r["n"]) for r in top), np.int64).reshape(-1, 2)
-    shared = texts.sparkSession.sparkContext.broadcast((top[:, 0].copy(), top[:, 1].copy()))
+def _word_scores(texts: DataFrame, counts: DataFrame, total: int, distinct: int) -> DataFrame:
+    """``(doc_id, n, known, score)``: parts of each text's tokens, of those with a training count, and of its log10 probability."""
+    smooth = total + 0.1 * (distinct + 1)
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    shared = texts.sparkSession.sparkContext.broadcast((top["word"].to_numpy(), np.log10((top["n"].to_numpy() + 0.1) / smooth)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, often = shared.value
+        frequent, score = shared.value
         for batch in batches:
             for part in slices(batch):
                 found = words(part.column("text"), lower=True)
                 hashes = np.concatenate([found.hashes(), np.full(part.num_rows, END_WORD, np.uint64)]).view(np.int64)
                 text_of = np.concatenate([found.text_of, np.arange(part.num_rows)])
-                at = np.minimum(np.searchsorted(known, hashes), max(0, len(known) - 1))
-                hit = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-                # Frequent words only matter by their count; the others keep their hash for the join.
-                value = np.where(hit, often[at] if len(known) else 0, hashes)
-                order = np.lexsort((value, hit, text_of))
-                text_of, value, hit = text_of[order], value[order], hit[order]
-                fresh = np.ones(len(order), bool)
-                fresh[1:] = (np.diff(text_of) != 0) | (np.diff(value) != 0) | (hit[1:] != hit[:-1])
-                first = np.flatnonzero(fresh)
-                ids = part.column("doc_id").take(pa.array(text_of[first]))
-                n = np.diff(np.append(first, len(order)))
+                at = np.minimum(np.searchsorted(frequent, hashes), max(0, len(frequent) - 1))
+                hit = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
+                # One row sums up a text's frequent words; each of the others is a row with its hash, for the join.
+                n = np.bincount(text_of[hit], minlength=part.num_rows)
+                sums = np.bincount(text_of[hit], score[at[hit]], part.num_rows)
+                rest = np.flatnonzero(~hit)
+                ids = part.column("doc_id").take(pa.array(np.concatenate([np.arange(part.num_rows), text_of[rest]])))
+                summed = np.arange(len(ids)) < part.num_rows
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(value[first], mask=hit[first]), pa.array(value[first], mask=~hit[first]), pa.array(n)],
-                    names=["doc_id", "word", "c", "n"],
+                    [
+                        ids,
+                        pa.array(np.concatenate([np.zeros(part.num_rows, np.int64), hashes[rest]]), mask=summed),
+                        pa.array(np.concatenate([n, np.ones(len(rest), np.int64)])),
+                        pa.array(np.concatenate([sums, np.zeros(len(rest))]), mask=~summed),
+                    ],
+                    names=["doc_id", "word", "n", "score"],
                 )
 
-    tokens = texts.select("doc_id", "text").mapInArrow(look_up, "doc_id long, word long, c long, n long")
-    tokens = materialize(tokens, "word-tokens")
-    rest = tokens.where("c is null").drop("c").join(counts.select("word", F.col("n").alias("c")), "word", "left")
-    return tokens.where("c is not null").select("doc_id", "c", "n").union(rest.select("doc_id", F.coalesce("c", F.lit(0)), "n"))
+    tokens = texts.select("doc_id", "text").mapInArrow(look_up, "doc_id long, word long, n long, score double")
+    tokens = materialize(tokens, "word-scores")
+    rest = tokens.where("word is not null").select("doc_id", "word", "n").join(counts.select("word", F.col("n").alias("c")), "word", "left")
+    known = F.when(F.col("c") > 0, F.col("n")).otherwise(0)
+    rare = rest.select("doc_id", "n", known.alias("known"), (F.col("n") * F.log10((F.coalesce("c", F.lit(0)) + 0.1) / smooth)).alias("score"))
+    return tokens.where("word is null").select("doc_id", "n", F.col("n").alias("known"), "score").union(rare)
 
 
 def _subword_ids(texts: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -119,15 +123,58 @@ def _id_counts(coded: DataFrame) -> np.ndarray:
     return out
 
 
-def fit_attention(coded: DataFrame, most_texts: int = MOST_TEXTS) -> AttentionModel:
-    """A model with the id counts of all texts and weights fitted to a bounded sample of them."""
-    model = AttentionModel(_id_counts(coded))
-    short = coded.where(F.octet_length("ids") <= 20_000)
-    share = most_texts / max(short.count(), most_texts)
-    chosen = short.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).orderBy("doc_id", "ids").select("ids").collect()
-    texts = [np.frombuffer(r["ids"], "<u2") for r in chosen]
-    if texts:
-        model.train(np.concatenate(texts), np.array([len(t) for t in texts]))
+def _trained(texts: DataFrame, model: AttentionModel, passes: int) -> DataFrame:
+    """``(row, n, w0, w1, ...)``: the model's weights after each task has fitted them to all its texts, averaged by the ``n`` steps that concerned them."""
+    names = [f"w{i}" for i in range(WIDTH)]
+    shared = texts.sparkSession.sparkContext.broadcast(vars(model))  # plain arrays
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = object.__new__(AttentionModel)
+        vars(own).update({**shared.value, "rows": shared.value["rows"].copy()})
+        used, held, size = np.zeros(len(own.rows), np.int64), [], 0
+
+        def learn() -> None:
+            nonlocal used
+            used += own.train(np.frombuffer(b"".join(held), "<u2"), np.array([len(x) // 2 for x in held], np.int64), passes)
+
+        for batch in batches:
+            for part in slices(batch, "ids"):
+                held += part.column("ids").to_pylist()
+                size += part.column("ids").nbytes
+                if size > 2 * TASK_IDS:
+                    learn()
+                    held, size = [], 0
+        if held:
+            learn()
+        some = np.flatnonzero(used)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(used[some]), *map(pa.array, own.rows[some].T.astype(float))], names=["row", "n", *names])
+
+    fitted = texts.select("ids").mapInArrow(train, "row long, n long, " + ", ".join(f"{name} double" for name in names))
+    return fitted.groupBy("row").agg(F.sum("n").alias("n"), *[(F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name) for name in names])
+
+
+def fit_attention(coded: DataFrame, task_ids: int = TASK_IDS) -> AttentionModel:
+    """A model fitted to every id of all texts.
+
+    One task begins with about ``task_ids`` ids.  Four tasks go on from its
+    weights with four times as many, and so on; each text has its turn once,
+    and the weights of tasks that run side by side are averaged.
+    """
+    counts = _id_counts(coded)
+    model = AttentionModel(counts)
+    total = int(counts.sum())
+    turn = F.pmod(F.xxhash64("doc_id", "ids"), F.lit(1_000_000))
+    passes = -(-LEAST_STEPS // (1 + total // (BLOCK * STEP_BLOCKS)))
+    done, tasks = 0, 1
+    while done < 1_000_000 and total:
+        share = max(1, 1_000_000 * tasks * task_ids // total)
+        to = done + share if done + 2 * share < 1_000_000 else 1_000_000
+        texts = coded.where((turn >= done) & (turn < to))
+        if to < 1_000_000 or tasks == 1:  # the last and largest turn stays where it is read
+            texts = texts.repartition(tasks)
+        fitted = _trained(texts, model, passes).toArrow()
+        model.rows[fitted["row"].to_numpy()] = np.stack([fitted[f"w{i}"].to_numpy() for i in range(WIDTH)], axis=1)
+        done, tasks = to, 4 * tasks
     return model
 
 
@@ -143,15 +190,14 @@ def score_texts(documents: DataFrame, learn: Column, tokenizer_file: str, key: s
     rows = documents.select(col(key).cast("long").alias("doc_id"), col(text).cast("string").alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     counts = materialize(_word_counts(rows.where("learn")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    token = F.log10((F.col("c") + 0.1) / (total + 0.1 * (distinct + 1)))
     base = (
-        _counted_words(rows, counts)
+        _word_scores(rows, counts, total, distinct)
         .groupBy("doc_id")
         .agg(
             F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum("known").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.col("n") * token).alias("base_score"),
+            F.sum("score").alias("base_score"),
         )
     )
     coded = materialize(_subword_ids(rows, tokenizer_file), "subword-ids")
